@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.text import Cell, cleaned, column, folded, mentions, or_empty, unless_empty
+from ledgerspark.functions.text import NO_PLACEHOLDER, Cell, cleaned, column, folded, has_shape, mentions, unless_empty
 
 GRABFOOD = "GrabFood"
 SHOPEEFOOD = "ShopeeFood"
@@ -17,13 +17,13 @@ def order_id(cell: Cell) -> Column:
 
 
 def is_plain(identifier: Cell) -> Column:
-    """Whether a cleaned id has only letters, digits and hyphens. Never null."""
-    return or_empty(identifier).rlike(r"^[A-Za-z0-9-]+\z")
+    """Whether an id, once cleaned, has only letters, digits and hyphens. Never null."""
+    return has_shape(identifier, rf"{NO_PLACEHOLDER}[A-Za-z0-9-]++")
 
 
 def is_punctuated(identifier: Cell) -> Column:
-    """Whether a cleaned id has more than letters and digits, as orders do and ad bills don't. Never null."""
-    return or_empty(identifier).rlike("[^A-Za-z0-9]")
+    """Whether an id, once cleaned, has more than letters and digits, as orders do and ad bills don't. Never null."""
+    return ~has_shape(identifier, "-|[A-Za-z0-9]*+")
 
 
 def platform_of(app_label: Cell) -> Column:

@@ -13,6 +13,12 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# The same white space at the start and end of a pattern.
+PADDED_START, PADDED_END = r"^(?U:\s)*+", r"(?U:\s)*+\z"
+
+# Holds where what is left of a cell isn't one of the placeholders for "no value".
+NO_PLACEHOLDER = rf"(?!(?:-|(?i:nan)){PADDED_END})"
+
 
 def column(cell: Cell) -> Column:
     return F.col(cell) if isinstance(cell, str) else cell
@@ -38,22 +44,27 @@ def unless_empty(cell: Cell) -> Column:
 
 def shaped(cell: Cell, pattern: str) -> Column:
     """The trimmed text if all of it matches ``pattern``, else null."""
-    return unless_empty(F.regexp_extract(cell, rf"^(?U:\s)*+({pattern})(?U:\s)*\z", 1))
+    return unless_empty(F.regexp_extract(cell, f"{PADDED_START}({pattern}){PADDED_END}", 1))
+
+
+def has_shape(cell: Cell, pattern: str) -> Column:
+    """Whether all of the trimmed text matches ``pattern``, with null as empty text."""
+    return or_empty(cell).rlike(f"{PADDED_START}(?:{pattern}){PADDED_END}")
 
 
 def cleaned(cell: Cell) -> Column:
     """The trimmed text, or null where the cell is blank or holds the placeholder ``-`` or ``nan``."""
-    return shaped(cell, r"(?sU:(?!(?:-|(?i:nan))\s*\z).*\S)")
+    return shaped(cell, rf"{NO_PLACEHOLDER}(?sU:.*\S)")
 
 
 def is_filled(cell: Cell) -> Column:
     """Whether the cell holds anything but white space. Never null."""
-    return or_empty(cell).rlike(r"(?U)\S")
+    return ~has_shape(cell, "")
 
 
 def is_one_of(cell: Cell, *labels: str) -> Column:
     """Whether the cell is one of these ASCII labels, ignoring case and outer white space. Never null."""
-    return or_empty(cell).rlike(rf"^(?U:\s)*(?i:{_any_of(labels)})(?U:\s)*\z")
+    return has_shape(cell, f"(?i){_any_of(labels)}")
 
 
 def mentions(cell: Cell, *words: str) -> Column:

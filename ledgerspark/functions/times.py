@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.text import Cell, column, shaped
+from ledgerspark.functions.text import PADDED_END, PADDED_START, Cell, column, shaped, unless_empty
 
 # Hours ahead of UTC. No Indonesian zone has daylight saving, so an offset names a zone exactly.
 JAKARTA = 7
@@ -24,7 +24,13 @@ _OTHER_MONTH_SPELLINGS = ("Ags", "Agt", "Sept")
 _ENGLISH_MONTHS = {"mei": "may", "agu": "aug", "ags": "aug", "agt": "aug", "okt": "oct", "des": "dec"}
 
 _YEAR = r"(?!0000)\d{4}"
-_ISO_SHAPE = rf"{_YEAR}-\d\d-\d\d (?:at \d\d:\d\d|\d\d:\d\d(?::\d\d)?)"
+_ORDER_MONTH = "|".join([*INDONESIAN_MONTHS, *_OTHER_MONTH_SPELLINGS, *(name[:3] for name in INDONESIAN_MONTHS)])
+_ISO_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
+
+# The ways of writing a time: the pattern of a date, and that of the clock which may follow it.
+_ISO_FORM = {rf"{_YEAR}-\d\d-\d\d": rf"(?:at {_ISO_MINUTE}|{_ISO_MINUTE}(?::[0-5]\d)?)"}
+_LEDGER_FORMS = {rf"\d\d? [a-z]{{3}} {_YEAR}": r"(?:0?[1-9]|1[0-2]):[0-5]\d [ap]m", **_ISO_FORM}
+_ORDER_FORMS = {rf"\d\d?(?: (?:{_ORDER_MONTH}) |/\d\d?/){_YEAR}": r"(?:[01]?\d|2[0-3]):[0-5]\d", **_ISO_FORM}
 _ISO_FORMAT = "[yyyy-MM-dd ['at ']HH:mm[:ss]]"
 
 # The epoch milliseconds that fall within the years 1 to 9999 in every zone.
@@ -40,18 +46,22 @@ def wall_time(moment: datetime) -> Column:
 
 def ledger_time(cell: Cell) -> Column:
     """A time like ``3 Feb 2026 9:15 AM`` or ``2026-02-03 09:15``; null if unreadable or impossible."""
-    text = shaped(cell, rf"(?i:\d\d? [a-z]{{3}} {_YEAR} \d\d?:\d\d [ap]m|{_ISO_SHAPE})")
-    return _parsed(text, f"[d MMM yyyy h:mm a]{_ISO_FORMAT}")
+    return _parsed(_time_text(cell, _LEDGER_FORMS), f"[d MMM yyyy h:mm a]{_ISO_FORMAT}")
+
+
+def ledger_day(cell: Cell) -> Column:
+    """The date of :func:`ledger_time`, at less than half its cost."""
+    return F.try_to_date(_date_text(cell, _LEDGER_FORMS), "[d MMM yyyy][yyyy-MM-dd]")
 
 
 def order_time(cell: Cell) -> Column:
     """A time like ``7 Mei 2026 23:16``, ``7/5/2026 23:16`` or ``2026-05-07 23:16``; null if unreadable."""
-    months = "|".join([*INDONESIAN_MONTHS, *_OTHER_MONTH_SPELLINGS, *(name[:3] for name in INDONESIAN_MONTHS)])
-    text = shaped(cell, rf"(?i:\d\d?(?: (?:{months}) |/\d\d?/){_YEAR} \d\d?:\d\d|{_ISO_SHAPE})")
-    text = F.regexp_replace(F.lower(text), r"^(\d+ [a-z]{3})[a-z]+", "$1")
-    for indonesian, english in _ENGLISH_MONTHS.items():
-        text = F.replace(text, F.lit(indonesian), F.lit(english))
-    return _parsed(text, f"[d MMM yyyy H:mm][d/M/yyyy H:mm]{_ISO_FORMAT}")
+    return _parsed(_in_english(_time_text(cell, _ORDER_FORMS)), f"[d MMM yyyy H:mm][d/M/yyyy H:mm]{_ISO_FORMAT}")
+
+
+def order_day(cell: Cell) -> Column:
+    """The date of :func:`order_time`, at about half its cost."""
+    return F.try_to_date(_in_english(_date_text(cell, _ORDER_FORMS)), "[d MMM yyyy][d/M/yyyy][yyyy-MM-dd]")
 
 
 def utc_minute(cell: Cell, zone: int = JAKARTA) -> Column:
@@ -129,7 +139,24 @@ def _epoch(zone: int) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + INTERVAL '{zone}' HOUR")
 
 
+def _time_text(cell: Cell, forms: dict[str, str]) -> Column:
+    return shaped(cell, "(?i)" + "|".join(f"{day} {clock}" for day, clock in forms.items()))
+
+
+def _date_text(cell: Cell, forms: dict[str, str]) -> Column:
+    dates = "|".join(f"{day}(?= {clock}{PADDED_END})" for day, clock in forms.items())
+    return unless_empty(F.regexp_extract(cell, f"(?i){PADDED_START}({dates})", 1))
+
+
+def _in_english(text: Column) -> Column:
+    """The text with its Indonesian month name as the English one of three letters."""
+    text = F.regexp_replace(F.lower(text), r"^(\d+ [a-z]{3})[a-z]+", "$1")
+    for indonesian, english in _ENGLISH_MONTHS.items():
+        text = F.replace(text, F.lit(indonesian), F.lit(english))
+    return text
+
+
 def _parsed(text: Column, pattern: str, shift: int = 0) -> Column:
     # The only parser that gives null for impossible times returns instants, so the text is pinned to UTC.
     instant = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{pattern}X"))
-    return F.timestamp_add("SECOND", F.unix_seconds(instant), _epoch(shift))
+    return _epoch(shift) + F.unix_seconds(instant) * F.expr("INTERVAL 1 SECOND")

@@ -20,7 +20,7 @@ from ledgerspark.functions.money import (
     truncated_quotient,
 )
 from ledgerspark.functions.text import cleaned, folded
-from ledgerspark.functions.times import INDONESIAN_MONTHS, month_of, order_time
+from ledgerspark.functions.times import INDONESIAN_MONTHS, month_of, order_day
 from ledgerspark.operators.columns import computed_once, distinct_values, stack
 from ledgerspark.operators.joins import lookup
 from ledgerspark.operators.months import MEASURES, month_columns, pivot_months
@@ -31,7 +31,7 @@ from ledgerspark.sources.ledger import BASELINE, counted_orders, food_insights,
 from ledgerspark.sources.orders import is_cancelled
 from ledgerspark.sources.roster import first_rows, is_live, login, only_named, with_gofood_outlet
 from ledgerspark.sources.tables import read_table
-from ledgerspark.workspace import checkpointed, output_folder, together
+from ledgerspark.workspace import checkpointed, measured, output_folder, together
 
 REPORT = "BASELINE_MASTER"
 
@@ -51,8 +51,8 @@ def grab_monthly(ledger: DataFrame, insights: DataFrame, period: Period) -> Data
 
 def shopee_monthly(orders: DataFrame, accepted_files: DataFrame, period: Period) -> DataFrame:
     """Net sales and orders per Shopee merchant and month. Lines are summed per file before they are joined."""
-    real = orders.where(~is_cancelled() & is_plain(order_id("transaction_id")))
-    dated = computed_once(real, day=F.to_date(order_time("complete_time"))).where(period.covers(F.col("day")))
+    lines = computed_once(orders.where(~is_cancelled()), id=order_id("transaction_id"), day=order_day("complete_time"))
+    dated = lines.where(is_plain("id") & period.covers(F.col("day")))
     sales = rupiah("food_original_price") - rupiah("item_discounts") - rupiah("flash_sale_discount")
     per_file = monthly_totals(dated.withColumns({"sales": sales, "orders": F.lit(1)}), "file_id")
     return (
@@ -201,7 +201,7 @@ def shopee_baseline(
     period = Period.previous_months(run_date).overridden(start, end)
     folder = f"{output_folder(spark, output)}/shopee_baseline/{period.folder}"
     listing, orders = (read_table(spark, data_dir, name, optional=True) for name in ("export_files", "shopee_orders"))
-    files = checkpointed(exports.screened_order_files(listing, read_table(spark, data_dir, "outlet_roster")))
+    files = measured(exports.screened_order_files(listing, read_table(spark, data_dir, "outlet_roster")))
     monthly = shopee_monthly(orders, exports.accepted(files), period)
     baseline, _ = together(
         spark,

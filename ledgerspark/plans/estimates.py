@@ -14,7 +14,7 @@ from ledgerspark.operators.columns import computed_once
 from ledgerspark.periods import DEFAULT_RUN_DATE, Period
 from ledgerspark.sinks.reports import write_report
 from ledgerspark.sources import bookings
-from ledgerspark.sources.ledger import is_open, is_paid, is_payment, with_required
+from ledgerspark.sources.ledger import is_open, is_paid, is_payment, with_account_month, with_required
 from ledgerspark.sources.orders import is_cancelled
 from ledgerspark.sources.tables import read_table
 from ledgerspark.workspace import checkpointed, output_folder
@@ -33,8 +33,8 @@ def distinct_orders_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     The lines are sketched once, per account and month; the subtotals merge those sketches.
     """
     paid = read_table(spark, data_dir, "grab_ledger").where(is_paid())
-    lines = with_required(paid, "account", "long_order_id", "updated_on")
-    sketches = lines.groupBy("account", F.trunc(F.to_date("updated_on"), "month").alias("month")).agg(
+    lines = with_account_month(with_required(paid, "long_order_id"))
+    sketches = lines.groupBy("account", "month").agg(
         F.count("*").alias("lines"), F.hll_sketch_agg("long_order_id", SKETCH_BITS).alias("orders")
     )
     levels = F.lit(["account_month", "account", "month", "all"])

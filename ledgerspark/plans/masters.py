@@ -22,7 +22,7 @@ from ledgerspark.sources.ledger import LINE, TIME_COLUMNS, transaction_key
 from ledgerspark.sources.roster import grab_outlets, only_named
 from ledgerspark.sources.tables import read_table
 from ledgerspark.sources.workbooks import stored_sheet_columns
-from ledgerspark.workspace import checkpointed, output_folder
+from ledgerspark.workspace import measured, output_folder, spread
 
 # A master for some outlets only must not pass for the full one.
 FILTERED_MASTER = "CUSTOM_Master"
@@ -78,7 +78,7 @@ def chosen_order_files(
 ) -> DataFrame:
     """The accepted order exports of a run, each with its ``merchant``."""
     files = exports.accepted(orders.read_order_files(spark, data_dir, period))
-    return only_named(files, "merchant", merchants, match="merchant")
+    return measured(only_named(files, "merchant", merchants, match="merchant").select("file_id", *RANGE, "merchant"))
 
 
 def grab_ledger_master(
@@ -183,11 +183,8 @@ def merchant_workbook_export(
 
     Returns a manifest whose numbers are read back from the written files.
     """
-    files = checkpointed(
-        chosen_order_files(spark, data_dir, merchants=merchants).selectExpr(
-            "file_id", "merchant AS book", "'Orders' AS sheet"
-        )
-    )
+    files = chosen_order_files(spark, data_dir, merchants=merchants)
+    files = files.selectExpr("file_id", "merchant AS book", "'Orders' AS sheet")
     sheets = files.select("book", "sheet").distinct().withColumns(
         {
             "headers": F.lit(list(orders.HEADERS.values())),

@@ -1,6 +1,6 @@
 """Landed portal responses as tables, and the listed exports that can serve a request."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.json_fields import elements, flag_field, id_field, number_field, text_field
@@ -134,30 +134,29 @@ def ready_order_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     Of an export's listings, the latest one that was created after the request speaks for it.
     """
     listed = pages.order_exports(read_table(spark, data_dir, "portal_pages").where(is_filled("account")))
-    is_ready = F.col("status").isin(*READY_ORDER_STATUSES) & is_filled("url")
-    ready = listed.where(is_ready).dropna(subset=["export_id", "create_time"])
+    ready = listed.where(F.col("status").isin(*READY_ORDER_STATUSES) & is_filled("url") & F.isnotnull("export_id"))
+    ready = ready.withColumn("created_at", local_time(F.try_multiply("create_time", F.lit(1000))))
 
     # Settling up front which requests each listing serves leaves no pairs to discard after the join.
     export, latest_first = ["account", "export_id"], [F.desc("page_id"), F.desc("position")]
     later_listings = Window.partitionBy(*export).orderBy(*latest_first).rowsBetween(Window.unboundedPreceding, -1)
-    serving = keep_first(ready, [*export, "create_time"], latest_first).select(
-        *export,
-        "export_name",
-        "url",
-        "create_time",
-        F.max("create_time").over(later_listings).alias("superseded_until"),
-        _epoch_day(F.col("create_time")).alias("created_day"),
+    serving = checkpointed(
+        keep_first(ready, [*export, "created_at"], latest_first).select(
+            *export,
+            "export_name",
+            "url",
+            "created_at",
+            F.to_date("created_at").alias("created_day"),
+            F.max("created_at").over(later_listings).alias("superseded_until"),
+        )
     )
-    serving = checkpointed(serving)
 
     # Joining by account and day spreads a busy account over tasks and skips the days before each request.
     requests = read_table(spark, data_dir, "run_requests").where("feed = 'shopee'")
-    asked = requests.select("request_id", "account", (epoch_millis("requested_at") / 1000).alias("asked"))
-    days = lookup(asked, serving.select("account", "created_day").distinct(), "account")
-    pairs = days.where(F.col("created_day") >= _epoch_day(F.col("asked"))).join(serving, ["account", "created_day"])
-    served = pairs.where("create_time >= asked AND (superseded_until IS NULL OR superseded_until < asked)")
-    created_at = local_time(F.try_multiply("create_time", F.lit(1000)))
-    return served.select("request_id", "export_id", "export_name", "url", created_at.alias("created_at"))
+    days = lookup(requests, serving.select("account", "created_day").distinct(), "account")
+    pairs = days.where("created_day >= to_date(requested_at)").join(serving, ["account", "created_day"])
+    served = pairs.where("created_at >= requested_at AND (superseded_until IS NULL OR superseded_until < requested_at)")
+    return served.select("request_id", "export_id", "export_name", "url", "created_at")
 
 
 def reusable_wallet_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +183,3 @@ def reusable_wallet_exports(spark: SparkSession, data_dir: str) -> DataFrame:
         "fresh.url",
         "coalesce(stale_records, 0) AS stale_records",
     )
-
-
-def _epoch_day(seconds: Column) -> Column:
-    return F.floor(seconds / _SECONDS_PER_DAY)

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerspark.functions.times import month_text
+from ledgerspark.operators.columns import quoted
 from ledgerspark.operators.upsert import upsert
 from ledgerspark.storage import Location
-from ledgerspark.workspace import checkpointed
+from ledgerspark.workspace import measured
 
 
 def by_month(moment: str) -> Column:
@@ -60,9 +61,10 @@ class StoredTable:
         version, kept = self.version(), {}
         if version and partitions is not None:
             listing = self._listing(version)
-            stored_columns = StructType.fromJson(listing["schema"]).simpleString()
-            if rows.schema.simpleString() != stored_columns:
-                raise ValueError(f"the rows don't have the columns of {self.root.path}: {stored_columns}")
+            columns = {field.name: field.dataType.simpleString() for field in StructType.fromJson(listing["schema"])}
+            if dict(rows.dtypes) != columns:
+                raise ValueError(f"the rows don't have the columns of {self.root.path}: {columns}")
+            rows = rows.select(*map(quoted, columns))
             kept = {folder: part for folder, part in listing["folders"].items() if part not in partitions}
 
         data = f"data-{version + 1:06d}-{uuid.uuid4().hex[:8]}"
@@ -74,23 +76,30 @@ class StoredTable:
         return self._read(rows.schema, written)
 
     def merge(self, batch: DataFrame, keys: Sequence[str], updates: Mapping[str, str] | None = None) -> DataFrame:
-        """Upsert a batch as :func:`~ledgerspark.operators.upsert.upsert` does. Returns the rows written.
+        """Upsert a batch as :func:`~ledgerspark.operators.upsert.upsert` does. Returns its keys' rows as stored.
 
-        Of the other partitions only the key and partition columns are read.
+        Only the partitions that hold or receive these keys are rewritten. Of the others just the keys are read.
         """
         if not self.version():
             return self.replace(batch)
-        batch = checkpointed(batch)
-        matched = self.read().join(batch, list(keys), "left_semi")
-        touched = matched.select(self.partition).union(batch.select(self.partition)).distinct()
+        batch = measured(batch)
+        touched = self._matching(batch, keys).select(self.partition).union(batch.select(self.partition)).distinct()
         partitions = {row[0] for row in touched.collect()}
         if not partitions:
             return batch
-        return self.replace(upsert(self.read(partitions), batch, keys, updates), partitions)
+        rewritten = self.replace(upsert(self.read(partitions), batch, keys, updates), partitions)
+        return rewritten.join(batch, list(keys), "left_semi")
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Append the rows whose key the table lacks, so that offering them again changes nothing."""
-        return self.append(rows.join(self.read(), list(keys), "left_anti") if self.version() else rows)
+        if self.version():
+            rows = measured(rows)
+            rows = rows.join(self._matching(rows, keys), list(keys), "left_anti")
+        return self.append(rows)
+
+    def _matching(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows with a key in ``batch``. While a batch is small, finding them shuffles nothing."""
+        return self.read().join(batch, list(keys), "left_semi")
 
     def _read(self, schema: StructType, folders: Collection[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.root.path}/{folder}" for folder in folders))

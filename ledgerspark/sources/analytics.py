@@ -13,6 +13,7 @@ from ledgerspark.operators.columns import computed_once
 from ledgerspark.operators.ranking import keep_first
 from ledgerspark.operators.series import spread_total
 from ledgerspark.sources.pages import list_items
+from ledgerspark.workspace import spread
 
 METRICS = ("gross", "net", "commission", "ads", "orders", "cancelled")
 STORE_RANGE = ["store_id", "range_start", "range_end"]
@@ -26,7 +27,8 @@ _EXACT = "decimal(26,8)"
 
 def current_answers(responses: DataFrame) -> DataFrame:
     """The answer of the last fetch of every store, metric and range, which counts even if it failed."""
-    return answers(keep_first(responses, [*STORE_RANGE, "metric"], [F.desc("fetched_at"), F.desc("response_id")]))
+    question = [*STORE_RANGE, "metric"]
+    return answers(keep_first(spread(responses, *question), question, [F.desc("fetched_at"), F.desc("response_id")]))
 
 
 def answers(responses: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.identifiers import SHOPEEFOOD
-from ledgerspark.functions.text import Cell, cleaned, folded
+from ledgerspark.functions.text import Cell, cleaned, folded, is_one_of
 from ledgerspark.operators.joins import lookup
 from ledgerspark.operators.matching import match_longest_prefix
 from ledgerspark.operators.ranking import keep_first
@@ -44,8 +44,9 @@ def is_leftover() -> Column:
 
 def lacking(headers: Cell, required: Sequence[str]) -> Column:
     """The sorted ``required`` headers that are not among ``headers``, compared folded."""
-    present = F.array_compact(F.transform(headers, folded))
-    return F.filter(F.lit(sorted(required)), lambda header: ~F.array_contains(present, F.lower(header)))
+    spellings = F.create_map(*(F.lit(text) for header in required for text in (header.lower(), header)))
+    found = F.filter(headers, lambda header: is_one_of(header, *required))
+    return F.array_except(F.lit(sorted(required)), F.transform(found, lambda header: spellings[folded(header)]))
 
 
 def of_feeds(files: DataFrame, *feeds: str) -> DataFrame:
@@ -96,9 +97,9 @@ def with_header_check(files: DataFrame) -> DataFrame:
     missing = (
         F.when(F.col("feed").isin(*LEDGER_FEEDS), lacking("header_cells", REQUIRED_LEDGER_HEADERS))
         .when(F.col("feed") == "shopee", lacking("header_cells", REQUIRED_ORDER_HEADERS))
-        .otherwise(F.array())
     )
-    return files.withColumns({"opens": F.isnotnull("header_cells"), "missing_headers": missing}).drop("header_cells")
+    checks = {"opens": F.isnotnull("header_cells"), "missing_headers": F.coalesce(missing, F.array())}
+    return files.withColumns(checks).drop("header_cells")
 
 
 def verdict(has_owner: Column | None = None, has_lines: Column | None = None) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.identifiers import is_plain, is_punctuated
 from ledgerspark.functions.money import MONEY, grouped_number, money_sum, or_zero, plain_number
 from ledgerspark.functions.text import cleaned, is_one_of, mentions
-from ledgerspark.functions.times import day_first_date, ledger_time, month_name, month_of
+from ledgerspark.functions.times import day_first_date, ledger_day, ledger_time, month_name, month_of
 from ledgerspark.operators.columns import computed_once
 
 LINE = ["file_id", "row_no"]
@@ -43,6 +43,12 @@ def with_required(ledger: DataFrame, *names: str) -> DataFrame:
     return computed_once(ledger, **{name: reader_for(name)(name) for name in names}).dropna(subset=list(names))
 
 
+def with_account_month(ledger: DataFrame) -> DataFrame:
+    """The lines that have an account, which is cleaned, and a ``month`` in which they were updated."""
+    lines = computed_once(ledger, account=cleaned("account"), month=month_of(ledger_day("updated_on")))
+    return lines.dropna(subset=["account", "month"])
+
+
 def transaction_key(collapse_unidentified: bool = False) -> Column:
     """What the repeats of a line share: its transaction id, else its order id.
 
@@ -81,15 +87,15 @@ def itemised_fees() -> Column:
 
 
 def _updated() -> Column:
-    return ledger_time("updated_on")
+    return ledger_day("updated_on")
 
 
 def _created_else_updated() -> Column:
-    return F.coalesce(ledger_time("created_on"), ledger_time("updated_on"))
+    return F.coalesce(ledger_day("created_on"), ledger_day("updated_on"))
 
 
 def _updated_if_present() -> Column:
-    return ledger_time(F.coalesce("updated_on", "created_on"))
+    return ledger_day(F.coalesce("updated_on", "created_on"))
 
 
 @dataclass(frozen=True)
@@ -132,7 +138,7 @@ AD_HOC_BASELINE = replace(BASELINE, dated_by=_updated)
 
 def counted_orders(ledger: DataFrame, rule: OrderRule) -> DataFrame:
     """The lines that count under a dated rule, as ``account``, ``day``, ``sales`` and ``orders`` (1)."""
-    lines = computed_once(ledger.where(rule.fits()), account=cleaned("account"), day=F.to_date(rule.dated_by()))
+    lines = computed_once(ledger.where(rule.fits()), account=cleaned("account"), day=rule.dated_by())
     return lines.dropna(subset=["account", "day"]).select(
         "account", "day", or_zero(plain_number("net_sales")).alias("sales"), F.lit(1).alias("orders")
     )

@@ -51,10 +51,17 @@ def is_cancelled() -> Column:
     return mentions("status", "batal", "cancel")
 
 
+def with_money(orders: DataFrame, money_type: str = "bigint") -> DataFrame:
+    """Read the money columns as whole rupiah."""
+    # Ten copies of the expression would generate a method too long for the JVM to compile, at twice the cost.
+    read = orders.withColumn("_amounts", F.transform(F.array(*MONEY_COLUMNS), rupiah))
+    amounts = {name: F.expr(f"CAST(_amounts[{index}] AS {money_type})") for index, name in enumerate(MONEY_COLUMNS)}
+    return read.withColumns(amounts).drop("_amounts")
+
+
 def with_amounts(orders: DataFrame) -> DataFrame:
     """Read the money columns as whole rupiah and repair the order id."""
-    amounts = {name: rupiah(name) for name in MONEY_COLUMNS}
-    return orders.withColumns({**amounts, "transaction_id": order_id("transaction_id")})
+    return with_money(orders).withColumn("transaction_id", order_id("transaction_id"))
 
 
 def with_completion(orders: DataFrame) -> DataFrame:

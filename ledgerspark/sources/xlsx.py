@@ -4,11 +4,22 @@ import posixpath
 import re
 import zlib
 from collections.abc import Iterator
+from lzma import LZMAError
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
 
 # What a file raises that is cut off, corrupted, encrypted or no workbook at all.
-DAMAGE = (BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, ValueError, RuntimeError)
+DAMAGE = (
+    BadZipFile,
+    zlib.error,
+    LZMAError,
+    ElementTree.ParseError,
+    EOFError,
+    OSError,
+    LookupError,
+    ValueError,
+    RuntimeError,
+)
 
 MAX_COLUMNS = 16_384
 

@@ -8,11 +8,12 @@ import re
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
+DEFINITIONS = _PACKAGE / "definitions.sql"
 
 
 def check_statements() -> dict[str, str]:
     """For each job that has one, its statement with everything that it uses written into it."""
-    definitions = (_PACKAGE / "definitions.sql").read_text(encoding="utf-8")
+    definitions = DEFINITIONS.read_text(encoding="utf-8")
     macros = re.findall(r"^CREATE MACRO (\w+)\(cell\) AS\s(.*?);$", definitions, re.M | re.S)
     views = dict(re.findall(r"^CREATE VIEW (\w+) AS\s(.*?);$", definitions, re.M | re.S))
     jobs = {path.stem: path.read_text(encoding="utf-8") for path in sorted(_PACKAGE.glob("*/sql/*.sql"))}

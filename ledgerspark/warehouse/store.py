@@ -35,14 +35,14 @@ class Warehouse:
         return self.dimension.read() if self.dimension.version() else initial
 
     def stage(self, feed: Feed, lines: DataFrame, run_time: datetime) -> DataFrame:
-        """Merge lines into staging and set the rejected ones aside. Returns the staged months they touched."""
+        """Merge lines into staging and set the rejected ones aside. Returns their orders as now staged."""
         table, batch = self.staging(feed), staged_rows(feed, lines, run_time)
-        touched, _ = together(
+        staged, _ = together(
             self.spark,
             lambda: table.merge(batch, [feed.key], update_rules(feed, batch)),
             lambda: self.rejects(feed).append_new(rejected_lines(lines, feed.read_key(feed.key)), LINE),
         )
-        return touched
+        return staged
 
     def load(
         self,
@@ -51,7 +51,7 @@ class Warehouse:
         run_time: datetime,
         fact_updates: Mapping[str, str] | None = FACT_UPDATES,
     ) -> None:
-        """Stage the lines of each feed and refresh the facts of the months that they touched.
+        """Stage the lines of each feed and refresh the facts of their orders.
 
         With ``fact_updates`` None, stored facts are rebuilt whole instead of corrected.
         """

@@ -43,6 +43,27 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def measured(frame: DataFrame) -> DataFrame:
+    """Compute one side of a join once into the shared folder, as Parquet, so that Spark knows its real size.
+
+    A checkpoint keeps the estimate of the plan behind it, which after a join is far too high. Spark would
+    then shuffle the large side of the next join before finding out that it could have broadcast this one.
+    """
+    spark = frame.sparkSession
+    path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle a scan whose rows are costly to decode, if it has too few splits to keep the cores busy.
+
+    Inputs of any size that matters have enough splits and are left alone.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps to Spark at the same time and return their results in order.
 

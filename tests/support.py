@@ -2,6 +2,7 @@
 
 import io
 import itertools
+import json
 import math
 from collections import Counter
 from datetime import date, datetime
@@ -16,10 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgerspark.sources import xlsx
 from ledgerspark.sources.exports import REQUIRED_LEDGER_HEADERS, REQUIRED_ORDER_HEADERS
 from ledgerspark.sources.tables import SCHEMAS
 
 MONDAY, SUNDAY = date(2026, 2, 2), date(2026, 2, 8)
+DAY_MS = 86_400_000
+MONDAY_MS = 1_769_965_200_000
 LANDED = datetime(2026, 2, 9, 6)
 
 # The column that numbers each table's rows, and values for the other columns that are never null.
@@ -84,6 +88,15 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, collected), key=lambda row: [(value is not None, value) for value in row])
 
 
+def names_in(folder: Path) -> list[str]:
+    """What a folder holds, without the checksum files of the local file system."""
+    return sorted(path.name for path in folder.iterdir() if not path.name.startswith("."))
+
+
+def json_lines(folder: Path | str) -> list:
+    return [json.loads(line) for part in sorted(Path(folder).glob("part-*")) for line in part.read_bytes().splitlines()]
+
+
 def plan(frame: DataFrame) -> str:
     """The physical plan after the frame has run, and so after adaptive execution."""
     frame.collect()
@@ -135,6 +148,22 @@ def workbook(sheets: dict[str, list[list]], shared_strings: bool = True) -> byte
     return content.getvalue()
 
 
+def stored_workbook(path: Path | str) -> dict[str, list[list]]:
+    """The rows of each sheet of a workbook that the library wrote."""
+    with ZipFile(str(path).removeprefix("file:")) as book:
+        assert book.testzip() is None
+        parts = xlsx.sheet_parts(book)
+        return {name: [cells for _, cells in xlsx.filled_rows(book, part, [])] for name, part in parts.items()}
+
+
+def response(metric: str, values: dict[int, float], total: int = 0) -> dict:
+    """An analytics response with a value for some days, counted from ``MONDAY``."""
+    buckets = [{"key": MONDAY_MS + day * DAY_MS, "doc_count": n, "1": {"value": n}} for day, n in values.items()]
+    answer = {"status": 200, "hits": {"total": {"value": total}}, "aggregations": {"2": {"buckets": buckets}}}
+    others = [{}] * 4 if metric == "cancelled" else []
+    return {"metric": metric, "body": json.dumps({"responses": [*others, answer]})}
+
+
 def _comparable(value):
     """A hashable form of a value in which floats differ only beyond what the order of addition explains."""
     if isinstance(value, (list, tuple)):

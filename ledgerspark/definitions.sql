@@ -198,7 +198,8 @@ WHERE is_absent(answer -> 'error') AND json_digits(answer -> 'status')::DOUBLE =
 
 CREATE VIEW answer_buckets AS
 WITH listed AS (
-    SELECT response_id, metric, generate_subscripts(buckets -> '$[*]', 1) AS position, unnest(buckets -> '$[*]') AS bucket
+    SELECT response_id, metric, generate_subscripts(buckets -> '$[*]', 1) AS position,
+        unnest(buckets -> '$[*]') AS bucket
     FROM good_answers
 ), opened AS (
     SELECT *, json_digits(bucket -> 'key')::BIGINT AS key_ms,

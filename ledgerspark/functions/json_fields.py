@@ -3,7 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.text import Cell
+from ledgerspark.functions.text import Cell, column
+
+_NUMBER_KINDS = "BIGINT|DECIMAL|DOUBLE"
 
 
 def enclosed(text: Cell) -> Column:
@@ -33,13 +35,8 @@ def is_absent(value: Cell) -> Column:
     return F.isnull(value) | F.is_variant_null(value)
 
 
-def is_object(value: Cell) -> Column:
-    return F.to_json(value).startswith("{")
-
-
 def as_number(value: Cell, number_type: str = "bigint") -> Column:
-    # As JSON text a string keeps its quotes, so only a number survives the cast.
-    return F.to_json(value).try_cast(number_type)
+    return _of_kind(value, _NUMBER_KINDS, number_type)
 
 
 def number_field(record: Cell, path: str, number_type: str = "bigint") -> Column:
@@ -47,18 +44,17 @@ def number_field(record: Cell, path: str, number_type: str = "bigint") -> Column
 
 
 def text_field(record: Cell, path: str) -> Column:
-    return _of_kind(record, path, "STRING", "string")
+    return _of_kind(field(record, path), "STRING", "string")
 
 
 def id_field(record: Cell, path: str) -> Column:
     """An id as text, whether the portal sent it as text or as a number."""
-    return _of_kind(record, path, "STRING|BIGINT|DECIMAL|DOUBLE", "string")
+    return _of_kind(field(record, path), f"STRING|{_NUMBER_KINDS}", "string")
 
 
 def flag_field(record: Cell, path: str) -> Column:
-    return _of_kind(record, path, "BOOLEAN", "boolean")
+    return _of_kind(field(record, path), "BOOLEAN", "boolean")
 
 
-def _of_kind(record: Cell, path: str, kinds: str, result_type: str) -> Column:
-    value = field(record, path)
-    return F.when(F.schema_of_variant(value).rlike(f"^(?:{kinds})"), value.cast(result_type))
+def _of_kind(value: Cell, kinds: str, result_type: str) -> Column:
+    return F.when(F.schema_of_variant(value).rlike(f"^(?:{kinds})"), column(value).try_cast(result_type))

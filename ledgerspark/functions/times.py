@@ -13,9 +13,7 @@ from ledgerspark.functions.text import PADDED_END, PADDED_START, Cell, column, s
 # Hours ahead of UTC. No Indonesian zone has daylight saving, so an offset names a zone exactly.
 JAKARTA = 7
 
-INDONESIAN_MONTHS = (
-    "Januari Februari Maret April Mei Juni Juli Agustus September Oktober November Desember".split()
-)
+INDONESIAN_MONTHS = ("Januari Februari Maret April Mei Juni Juli Agustus September Oktober November Desember".split())
 
 # Short month names in order exports besides the first three letters of each month.
 _OTHER_MONTH_SPELLINGS = ("Ags", "Agt", "Sept")
@@ -88,7 +86,10 @@ def local_time(epoch_ms: Cell, zone: int = JAKARTA) -> Column:
 
 
 def local_day(epoch_ms: Cell, zone: int = JAKARTA) -> Column:
-    return local_time(epoch_ms, zone).cast("date")
+    """The local date of epoch milliseconds; null if the number is no time."""
+    epoch_ms = column(epoch_ms)
+    days = F.floor((epoch_ms + zone * _MS_PER_HOUR) / MS_PER_DAY).cast("int")
+    return F.when(epoch_ms.between(*_EPOCH_MS_LIMITS), F.date_from_unix_date(days))
 
 
 def epoch_millis(moment: Cell, zone: int = JAKARTA) -> Column:

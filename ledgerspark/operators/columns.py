@@ -5,6 +5,9 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Values in the data become columns of their own only up to this many.
+WIDEST_TABLE = 1_000
+
 
 def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
     """Like ``withColumns``, for costly expressions that a later filter tests.
@@ -12,9 +15,10 @@ def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
     Catalyst pushes a filter below a projection by copying the projected expression into every term of the
     filter, which would parse the same cell several times per row. It leaves a generator's output alone.
     """
-    drafts = {f"_once_{name}": name for name in columns}
-    values = F.struct(*(columns[name].alias(draft) for draft, name in drafts.items()))
-    return frame.select("*", F.inline(F.array(values))).drop(*columns).withColumnsRenamed(drafts)
+    values = F.struct(*(value.alias(f"_once_{name}") for name, value in columns.items()))
+    names = dict.fromkeys([*frame.columns, *columns])
+    in_place = (f"_once_{name} AS {name}" if name in columns else quoted(name) for name in names)
+    return frame.select("*", F.inline(F.array(values))).selectExpr(*in_place)
 
 
 def quoted(name: str) -> str:
@@ -60,12 +64,10 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return stacked
 
 
-def distinct_values(frame: DataFrame, name: str, limit: int) -> list:
-    """The sorted distinct values of a column, for use as columns or folders. Fails beyond ``limit``."""
+def distinct_values(frame: DataFrame, name: str, limit: int = WIDEST_TABLE) -> list | None:
+    """The sorted distinct values of a column, for use as columns; None if there are more than ``limit``."""
     rows = frame.select(name).dropna().distinct().orderBy(name).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{name} has more than {limit} distinct values")
-    return [row[0] for row in rows]
+    return [row[0] for row in rows] if len(rows) <= limit else None
 
 
 def whole_row_json(frame: DataFrame) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.joins import lookup
-from ledgerspark.workspace import checkpointed
+from ledgerspark.workspace import measured
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -20,17 +20,16 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     # The nodes of a link are tied to its lowest node, which takes one edge each instead of one per pair.
     lowest = memberships.groupBy("link").agg(F.min("node").alias("low"))
     ties = lookup(memberships, lowest, "link").selectExpr("node AS high", "low").where("high <> low")
-    edges = checkpointed(ties.distinct())
+    edges = measured(ties.distinct())
     while not _only_stars(edges):
-        edges = checkpointed(_small_star(_large_star(edges)))
+        edges = measured(_small_star(_large_star(edges)))
     return edges.selectExpr("high AS node", "low AS root")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's higher neighbours to its lowest neighbour."""
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", "low")
-    moved = lookup(edges, lowest, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
-    return moved.distinct()
+    return lookup(edges, lowest, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

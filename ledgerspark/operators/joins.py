@@ -16,12 +16,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     """Join ``rows``, among which a key may be hot, to a ``table`` with few rows per key.
 
     Every table here grows with the business, so nothing is hinted: Spark broadcasts ``table`` while its
-    size allows, and beyond that adaptive execution splits the partitions of hot keys. It does so only if
-    both sides come straight from a shuffle. A table that was just grouped by these keys would be joined in
-    place instead, so its keys are derived anew to give it a shuffle of its own.
+    size allows, and beyond that adaptive execution splits the partitions of hot keys. It won't split a join
+    that shares its partitioning with an aggregation before or after it, so the keys are derived anew on the
+    way in and on the way out.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    return rows.join(computed_once(table, **{key: F.col(key) for key in keys}), keys, how)
+    anew = {key: F.col(key) for key in keys}
+    return computed_once(rows.join(computed_once(table, **anew), keys, how), **anew)
 
 
 def complete_grid(rows: DataFrame, axis: DataFrame, block_rows: int = BROADCAST_ROWS) -> DataFrame:

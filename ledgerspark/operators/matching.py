@@ -4,7 +4,7 @@ Comparing every text with every other grows with the product of two tables. Each
 pieces of a text that could match and joins on equality, so its work grows with the tables' sum.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.joins import lookup
@@ -32,12 +32,8 @@ def match_substrings(terms: DataFrame, candidates: DataFrame) -> DataFrame:
     Candidates have a ``text`` and a ``rank``. An equal text is best, then the lowest rank. Returns ``term``,
     ``exact`` and ``rank`` for the terms that have a match.
     """
-    # Distinct lengths number at most the square root of twice the terms' total length.
-    lengths = terms.agg(F.collect_set(F.length("term"))).scalar()
     pieces = (
-        _best_ranks(candidates)
-        .withColumn("_length", F.explode(lengths))
-        .where("_length <= length(text)")
+        _for_each_length(_best_ranks(candidates), "text", terms, "term")
         .withColumn("_start", F.expr("explode(sequence(1, length(text) - _length + 1))"))
         .selectExpr("substring(text, _start, _length) AS term", "_length = length(text) AS exact", "rank")
     )
@@ -50,14 +46,19 @@ def match_suffixes(terms: DataFrame, candidates: DataFrame) -> DataFrame:
     Candidates and the result are as in :func:`match_substrings`.
     """
     texts = _best_ranks(candidates)
-    text_endings = texts.withColumn("term", F.explode(_suffixes("text")))
-    term_endings = terms.withColumn("text", F.explode(_suffixes("term")))
+    text_endings = _for_each_length(texts, "text", terms, "term").selectExpr(
+        "right(text, _length) AS term", "text", "rank"
+    )
+    term_endings = _for_each_length(terms, "term", texts, "text").selectExpr("right(term, _length) AS text", "term")
     pairs = lookup(text_endings, terms, "term", "left_semi").unionByName(lookup(term_endings, texts, "text"))
     return _best_matches(pairs.selectExpr("term", "term = text AS exact", "rank"))
 
 
-def _suffixes(name: str) -> Column:
-    return F.transform(F.sequence(F.lit(1), F.length(name)), lambda start: F.substr(name, start))
+def _for_each_length(frame: DataFrame, name: str, others: DataFrame, other_name: str) -> DataFrame:
+    """Repeat each row for every ``_length`` that occurs among the other texts and fits into its own."""
+    # Distinct lengths number at most the square root of twice the texts' total length.
+    lengths = others.agg(F.collect_set(F.length(other_name))).scalar()
+    return frame.withColumn("_length", F.explode(lengths)).where(F.col("_length") <= F.length(name))
 
 
 def _best_ranks(candidates: DataFrame) -> DataFrame:

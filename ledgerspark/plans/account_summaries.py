@@ -14,9 +14,9 @@ from ledgerspark.operators.months import numbered_months, own_months
 from ledgerspark.operators.series import within_dates
 from ledgerspark.sinks.reports import write_report
 from ledgerspark.sinks.tables import StoredTable
-from ledgerspark.sources import requests as run_requests
 from ledgerspark.sources.exports import RANGE
 from ledgerspark.sources.ledger import AD_HOC_BASELINE, STRICT, UNFILTERED, counted_orders, monthly_totals
+from ledgerspark.sources.requests import has_names, selected_rows, with_range
 from ledgerspark.sources.roster import login, only_named, platform_rows
 from ledgerspark.sources.tables import read_table
 from ledgerspark.workspace import checkpointed, output_folder, together
@@ -91,8 +91,10 @@ def requested_months(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
 
     The ledger is summed per account and day first, so a request meets one row a day however busy the account.
     """
-    daily = counted_orders(ledger, AD_HOC_BASELINE).groupBy("account", "day").agg(
-        F.sum("sales").alias("sales"), F.sum("orders").alias("orders")
+    daily = (
+        counted_orders(ledger, AD_HOC_BASELINE)
+        .groupBy("account", "day")
+        .agg(F.sum("sales").alias("sales"), F.sum("orders").alias("orders"))
     )
     in_range = lookup(accounts, daily, "account").where("day BETWEEN range_start AND range_end")
     monthly = checkpointed(monthly_totals(in_range, "request_id", "account"))
@@ -109,20 +111,20 @@ def custom_baseline_runs(spark: SparkSession, data_dir: str, *, output: str | No
     Nothing is published.
     """
     folder = f"{output_folder(spark, output)}/grab_baseline/custom"
-    requests = read_table(spark, data_dir, "run_requests").where(F.col("feed") == "grab")
-    requests = run_requests.with_range(requests.where(run_requests.has_names()))
-    selected = run_requests.selected_rows(
-        requests.where("verdict = 'valid'"), read_table(spark, data_dir, "outlet_roster")
-    )
+    ledger, roster = (read_table(spark, data_dir, name) for name in ("grab_ledger", "outlet_roster"))
+    requests = with_range(read_table(spark, data_dir, "run_requests").where("feed = 'grab'"))
+    is_valid = F.col("verdict") == "valid"
+    selected = selected_rows(requests.where(is_valid), roster)
     accounts = checkpointed(selected.selectExpr("request_id", *RANGE, "login AS account").dropna().distinct())
-    unanswered = requests.join(accounts, "request_id", "left_anti").selectExpr(
-        "request_id", "outlet_names", "branch_name", "start_text", "end_text", "if(verdict = 'valid', 'no_account', verdict) AS reason"
+    reason = F.when(is_valid, "no_account").otherwise(F.col("verdict"))
+    unanswered = (
+        requests.where(~is_valid | has_names())
+        .join(accounts, "request_id", "left_anti")
+        .select("request_id", "outlet_names", "branch_name", "start_text", "end_text", reason.alias("reason"))
     )
     answers, _ = together(
         spark,
-        lambda: write_report(
-            requested_months(accounts, read_table(spark, data_dir, "grab_ledger")), folder, "BASELINE_CUSTOM_RUNS"
-        ),
+        lambda: write_report(requested_months(accounts, ledger), folder, "BASELINE_CUSTOM_RUNS"),
         lambda: write_report(unanswered, folder, "unanswered_requests"),
     )
     return answers

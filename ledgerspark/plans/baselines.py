@@ -21,7 +21,7 @@ from ledgerspark.functions.money import (
 )
 from ledgerspark.functions.text import cleaned, folded
 from ledgerspark.functions.times import INDONESIAN_MONTHS, month_of, order_day
-from ledgerspark.operators.columns import computed_once, distinct_values, stack
+from ledgerspark.operators.columns import computed_once, conform, distinct_values, stack
 from ledgerspark.operators.joins import lookup
 from ledgerspark.operators.months import MEASURES, month_columns, pivot_months
 from ledgerspark.periods import DEFAULT_RUN_DATE, Period
@@ -41,9 +41,10 @@ _SCORECARD_PREFIXES = {GRABFOOD: "grab", SHOPEEFOOD: "shopee", GOFOOD: "gofood"}
 def grab_monthly(ledger: DataFrame, insights: DataFrame, period: Period) -> DataFrame:
     """Sales and orders per Grab account (``merchant``) and month, from ledger lines and insights alike."""
     summarised = food_insights(insights).select(
-        cleaned("account").alias("account"), "day", F.col("net_sales").alias("sales"), F.col(
-            "transactions"
-        ).alias("orders")
+        cleaned("account").alias("account"),
+        "day",
+        F.col("net_sales").alias("sales"),
+        F.col("transactions").alias("orders"),
     )
     orders = counted_orders(ledger, BASELINE).unionByName(summarised.dropna(subset="account"))
     return monthly_totals(orders.where(period.covers(F.col("day"))), "account").withColumnRenamed("account", "merchant")
@@ -100,24 +101,21 @@ def store_baseline(responses: DataFrame, roster: DataFrame, period: Period, meas
 
 def with_month_count(baseline: DataFrame, count: int, sales_type: str) -> DataFrame:
     """The baseline with exactly ``count`` column pairs, which are null for months that it lacks."""
-    present, pairs = baseline.columns, month_columns(count)
-    labels = [name for name in present if name not in (*pairs, "avg_sales", "avg_orders")]
-    typed = [
-        f"CAST({name if name in present else 'NULL'} AS {sales_type if name.startswith('sales') else 'bigint'}) AS {name}"
-        for name in pairs
-    ]
-    return baseline.selectExpr(*labels, *typed, "avg_sales", "avg_orders")
+    pairs, averages = month_columns(count), ["avg_sales", "avg_orders"]
+    labels = [name for name in baseline.columns if name not in pairs + averages]
+    padded = conform(baseline, {name: name for name in labels + pairs + averages})
+    typed = [f"CAST({name} AS {kind})" for name, kind in zip(pairs, [sales_type, "bigint"] * count)]
+    return padded.selectExpr(*labels, *typed, *averages)
 
 
 def combine_baselines(baselines: Mapping[str, DataFrame], roster: DataFrame, month_count: int) -> DataFrame:
     """List each platform's baseline rows under the live outlets that point to them. Months line up by number."""
-    platform = platform_of("app_label")
     source = (
         F.when(F.col("platform") == GRABFOOD, login())
         .when(F.col("platform") == SHOPEEFOOD, cleaned("merchant_name"))
         .otherwise(cleaned("store_id"))
     )
-    live = roster.where(is_live()).withColumn("platform", platform)
+    live = roster.where(is_live()).withColumn("platform", platform_of("app_label"))
     pointers = live.select(F.lower(cleaned("outlet_name")).alias("outlet"), "platform", source.alias("source"))
     rows = stack(
         with_month_count(baseline, month_count, MONEY_TOTAL).selectExpr(
@@ -280,7 +278,13 @@ def baseline_scorecard(
     period = Period.previous_months(run_date).overridden(start, end)
     output = output_folder(spark, output)
     combined = combined_baseline(
-        spark, data_dir, start=period.start, end=period.end, outlets=outlets, calendar_months=calendar_months, output=output
+        spark,
+        data_dir,
+        start=period.start,
+        end=period.end,
+        outlets=outlets,
+        calendar_months=calendar_months,
+        output=output,
     )
     cards = checkpointed(
         scorecards(combined, read_table(spark, data_dir, "outlet_roster"), len(period.months), run_date)

@@ -23,15 +23,18 @@ from ledgerspark.sources.ledger import BRAND_MASTER, LINE
 from ledgerspark.sources.roster import brand_portals, login_sheet, only_named
 from ledgerspark.sources.tables import read_table
 from ledgerspark.sources.uploads import UPLOAD, cell, read_uploads
-from ledgerspark.sources.workbooks import all_headers, rejected_workbooks, workbook_sheets
-from ledgerspark.workspace import checkpointed, output_folder, together
+from ledgerspark.sources.workbooks import rejected_workbooks, workbook_sheets
+from ledgerspark.workspace import checkpointed, measured, output_folder, together
 
 
 def brand_portal_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted list of virtual-brand portals that may be run, and on which platforms."""
     rows = brand_portals(read_table(spark, data_dir, "portal_logins"))
-    portals = rows.select(cleaned("portal").alias("portal"), "sheet").dropna().groupBy("portal").agg(
-        F.expr("any(sheet = 'grab_vb') AS on_grab"), F.expr("any(sheet = 'shopee_vb') AS on_shopee")
+    portals = (
+        rows.select(cleaned("portal").alias("portal"), "sheet")
+        .dropna()
+        .groupBy("portal")
+        .agg(F.expr("any(sheet = 'grab_vb') AS on_grab"), F.expr("any(sheet = 'shopee_vb') AS on_shopee"))
     )
     return number_rows(portals, [F.lower("portal"), "portal"]).select("portal", "position", "on_grab", "on_shopee")
 
@@ -55,18 +58,16 @@ def brand_ledger_master(
     rows = login_sheet(brand_portals(read_table(spark, data_dir, "portal_logins")), "grab_vb")
     runnable = only_named(rows, "portal", portals).where(cleaned("username").isNotNull())
     names = runnable.select(cleaned("portal").alias("portal")).distinct()
+    bases = names.withColumn("base", F.concat(path_safe("portal"), F.lit("_")))
 
     listing = exports.in_period(exports.of_feeds(read_table(spark, data_dir, "export_files"), "grab_vb"), period)
     readable = listing.where(F.isnotnull("header_cells") & ~exports.is_leftover())
-    copies = lookup(
-        readable.withColumn("base", exports.base()), names.withColumn(
-            "base", F.concat(path_safe("portal"), F.lit("_"))
-        ), "base"
-    )
-    files = exports.latest_copies(copies, ["portal", *RANGE])
+    copies = lookup(readable.withColumns({"base": exports.base(), "file_stem": exports.stem()}), bases, "base")
+    files = measured(exports.latest_copies(copies, ["portal", *RANGE]).select("file_id", "portal", *RANGE, "file_stem"))
 
     real_orders = read_table(spark, data_dir, "grab_ledger").where(BRAND_MASTER.fits())
-    lines = exports.lines_of(real_orders, files, "portal", *RANGE, exports.stem().alias("file_stem"))
+    join = exports.scan_files if period else exports.lines_of
+    lines = join(real_orders, files, "portal", *RANGE, "file_stem")
     master = write_masters(
         lines.withColumn("long_order_id", cleaned("long_order_id")),
         f"{output_folder(spark, output)}/grab_vb",
@@ -96,22 +97,23 @@ def brand_wallet_master(
         exports.file_prefix(merchant).alias("prefix"), F.lit(True).alias("known")
     )
     uploads = _statement_uploads(spark, data_dir, folder)
-    owned = match_longest_prefix(uploads.select(*UPLOAD), "upload_id", "file_name", prefixes.distinct()).where("known")
-    sheets = checkpointed(workbook_sheets(uploads.join(owned, "upload_id", "left_semi"), list(wallets.MONEY_COLUMNS)))
+    matched = match_longest_prefix(uploads.select(*UPLOAD), "upload_id", "file_name", prefixes.distinct())
+    # Few uploads belong to no brand, so leaving those out usually spares the file contents a shuffle.
+    owned = uploads.join(measured(matched.where("known IS NULL")), "upload_id", "left_anti")
+    sheets = checkpointed(workbook_sheets(owned, list(wallets.MONEY_COLUMNS)))
 
     target = f"{output_folder(spark, output)}/shopee_vb"
     master = free_path(spark, target, FILTERED_MASTER if portals else MASTER)
-    statement_rows, headers = wallets.statement_rows(sheets), all_headers(sheets)
 
-    def write_sheet(sheet: str) -> None:
-        write_report(wallets.sheet_table(statement_rows, sheet, headers.get(sheet, [])), master, sheet)
+    def write_sheet(name: str) -> None:
+        write_report(wallets.sheet_table(sheets, name), master, name)
 
     together(
         spark,
-        *(partial(write_sheet, sheet) for sheet in wallets.MONEY_COLUMNS),
+        *(partial(write_sheet, name) for name in wallets.MONEY_COLUMNS),
         lambda: write_report(rejected_workbooks(sheets), target, "unreadable_workbooks"),
     )
-    return wallets.amounts(statement_rows)
+    return wallets.amounts(wallets.statement_rows(sheets))
 
 
 def wallet_order_reconciliation(
@@ -119,17 +121,24 @@ def wallet_order_reconciliation(
 ) -> DataFrame:
     """Compare what wallet statements paid for each order with the revenue that reports assume for it."""
     details = wallets.statement_rows(workbook_sheets(_statement_uploads(spark, data_dir), [wallets.DETAILS]))
-    payouts = details.where("order_id IS NOT NULL").groupBy("order_id").agg(
-        F.count("*").alias("statement_rows"), F.min_by(
-            cell("Net Income"), F.struct("upload_id", "row_no")
-        ).alias("paid")
+    payouts = (
+        details.where("order_id IS NOT NULL")
+        .groupBy("order_id")
+        .agg(
+            F.count("*").alias("statement_rows"),
+            F.min_by(cell("Net Income"), F.struct("upload_id", "row_no")).alias("paid"),
+        )
     )
-    first_lines = read_table(spark, data_dir, "shopee_orders").groupBy(order_id("transaction_id").alias("order_id")).agg(
-        F.min(F.struct(*LINE, "transaction_amount")).alias("line")
+    first_lines = (
+        read_table(spark, data_dir, "shopee_orders")
+        .groupBy(order_id("transaction_id").alias("order_id"))
+        .agg(F.min(F.struct(*LINE, "transaction_amount")).alias("line"))
     )
     amounts = {"paid": rupiah("paid"), "amount": F.when(F.isnotnull("line"), rupiah("line.transaction_amount"))}
-    compared = payouts.join(first_lines, "order_id", "left").withColumns(amounts).withColumn(
-        "expected", orders.revenue("amount", rate)
+    compared = (
+        payouts.join(first_lines, "order_id", "left")
+        .withColumns(amounts)
+        .withColumn("expected", orders.revenue("amount", rate))
     )
     difference = (F.col("paid") - F.col("expected")).cast(MONEY)
     verdict = (

@@ -62,13 +62,17 @@ def pending_wallet_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wallet statements still to fetch. A download in the history counts only while its file exists."""
     history = valid_requests(read_table(spark, data_dir, "run_requests"), "shopee_vb")
     history = history.withColumn("account", cleaned("account")).dropna(subset="account")
-    saved = read_uploads(spark, data_dir, "wallet_xlsx").selectExpr(
-        "file_name AS saved_file", "true AS landed"
-    ).distinct()
-    statements = lookup(history, saved, "saved_file", "left").groupBy("account", *RANGE).agg(
-        F.count("*").alias("requests"), F.count("landed").alias("landed"), F.bool_or(
-            is_filled("saved_file")
-        ).alias("was_saved")
+    saved = (
+        read_uploads(spark, data_dir, "wallet_xlsx").selectExpr("file_name AS saved_file", "true AS landed").distinct()
+    )
+    statements = (
+        lookup(history, saved, "saved_file", "left")
+        .groupBy("account", *RANGE)
+        .agg(
+            F.count("*").alias("requests"),
+            F.count("landed").alias("landed"),
+            F.bool_or(is_filled("saved_file")).alias("was_saved"),
+        )
     )
     return statements.where("landed = 0").select(
         "account",
@@ -84,8 +88,10 @@ def merchant_delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     roster = read_table(spark, data_dir, "outlet_roster")
     files = exports.of_feeds(read_table(spark, data_dir, "export_files"), "shopee")
     attributed = exports.with_merchant(files.where(~exports.is_leftover()), roster)
-    delivered = _with_line_counts(attributed, read_table(spark, data_dir, "shopee_orders")).groupBy("merchant").agg(
-        F.count_distinct(*RANGE).alias("received"), F.count("*").alias("files"), F.sum("lines").alias("lines")
+    delivered = (
+        _with_line_counts(attributed, read_table(spark, data_dir, "shopee_orders"))
+        .groupBy("merchant")
+        .agg(F.count_distinct(*RANGE).alias("received"), F.count("*").alias("files"), F.sum("lines").alias("lines"))
     )
     expected = files.agg(F.count_distinct(*RANGE)).scalar()
     merchants = exports.live_merchants(roster).select("merchant").distinct()

@@ -38,10 +38,14 @@ def distinct_orders_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("lines"), F.hll_sketch_agg("long_order_id", SKETCH_BITS).alias("orders")
     )
     levels = F.lit(["account_month", "account", "month", "all"])
-    totals = sketches.withColumn("month", month_text("month")).cube("account", "month").agg(
-        F.get(levels, F.grouping_id().cast("int")).alias("level"),
-        F.sum("lines").alias("lines"),
-        F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("distinct_orders"),
+    totals = (
+        sketches.withColumn("month", month_text("month"))
+        .cube("account", "month")
+        .agg(
+            F.get(levels, F.grouping_id().cast("int")).alias("level"),
+            F.sum("lines").alias("lines"),
+            F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("distinct_orders"),
+        )
     )
     return totals.select("level", "account", "month", "lines", "distinct_orders").fillna("")
 
@@ -55,9 +59,13 @@ def order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     values = grab.select(F.lit(GRABFOOD).alias("platform"), "store_id", "value").unionByName(
         shopee.select(F.lit(SHOPEEFOOD).alias("platform"), "store_id", "value")
     )
-    stores = values.where("store_id IS NOT NULL AND value > 0").groupBy("platform", "store_id").agg(
-        F.count("*").alias("orders"),
-        F.percentile_approx("value", list(PERCENTILES.values()), PERCENTILE_ACCURACY).alias("values"),
+    stores = (
+        values.where("store_id IS NOT NULL AND value > 0")
+        .groupBy("platform", "store_id")
+        .agg(
+            F.count("*").alias("orders"),
+            F.percentile_approx("value", list(PERCENTILES.values()), PERCENTILE_ACCURACY).alias("values"),
+        )
     )
     return stores.withColumns({name: F.get("values", index) for index, name in enumerate(PERCENTILES)}).drop("values")
 

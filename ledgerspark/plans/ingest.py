@@ -11,8 +11,8 @@ from ledgerspark.sources.delimited import csv_files, csv_rows, repaired_rows
 from ledgerspark.sources.exports import REQUIRED_LEDGER_HEADERS, lacking
 from ledgerspark.sources.ledger import food_insights, typed
 from ledgerspark.sources.tables import read_table
-from ledgerspark.sources.uploads import UPLOAD, cell, other_cells, place_by_words, place_of_repeated, read_uploads
-from ledgerspark.sources.workbooks import all_headers, rejected_workbooks, sheet_rows, workbook_sheets
+from ledgerspark.sources.uploads import UPLOAD, cell, place_by_words, place_of_repeated, read_uploads
+from ledgerspark.sources.workbooks import other_columns, rejected_workbooks, sheet_rows, workbook_sheets
 from ledgerspark.workspace import checkpointed, output_folder, together
 
 # The ledger columns that are kept; each one's header is its name with spaces for underscores.
@@ -116,9 +116,8 @@ def order_workbook_ingest(
     tags = ["upload_id", "row_no", "file_name"]
 
     def write_orders() -> DataFrame:
-        headers = all_headers(sheets, by=F.lit("first")).get("first", [])
         known = [cell(header).alias(name) for name, header in orders.HEADERS.items()]
-        others = other_cells(headers, known=orders.HEADERS.values(), taken=[*tags, *orders.HEADERS])
+        others = other_columns(sheets, known=orders.HEADERS.values(), taken=[*tags, *orders.HEADERS])
         return write_report(sheet_rows(sheets).select(*tags, *known, *others), target, "orders")
 
     rejected = rejected_workbooks(sheets, F.when(F.isnull(F.get("rows", 0)), "empty"))

@@ -14,73 +14,42 @@ from ledgerspark.functions.times import ledger_time, report_time
 from ledgerspark.operators.joins import lookup
 from ledgerspark.operators.ranking import keep_first, number_rows
 from ledgerspark.periods import Period
-from ledgerspark.sinks.reports import MASTER, write_keyed_report, write_masters, write_report
+from ledgerspark.plans.inputs import ledger_lines, order_files, order_lines
+from ledgerspark.sinks.reports import FILTERED_MASTER, MASTER, write_keyed_report, write_masters, write_report
 from ledgerspark.sinks.workbooks import ROWS_PER_SHEET, write_workbooks
 from ledgerspark.sources import exports, orders
 from ledgerspark.sources.exports import RANGE
 from ledgerspark.sources.ledger import LINE, TIME_COLUMNS, transaction_key
-from ledgerspark.sources.roster import grab_outlets, only_named
+from ledgerspark.sources.roster import grab_outlets
 from ledgerspark.sources.tables import read_table
 from ledgerspark.sources.workbooks import stored_sheet_columns
-from ledgerspark.workspace import measured, output_folder, spread
+from ledgerspark.workspace import output_folder
 
-# A master for some outlets only must not pass for the full one.
-FILTERED_MASTER = "CUSTOM_Master"
 
-
-def ledger_master(ledger: DataFrame, files: DataFrame, collapse_unidentified: bool = False) -> DataFrame:
-    """The lines of these files with each transaction once per range, and their times in report form.
+def ledger_master(lines: DataFrame, collapse_unidentified: bool = False) -> DataFrame:
+    """Ledger lines with each transaction once per range, and their times in report form.
 
     The first line wins, reading a range's files in name order.
     """
-    lines = exports.lines_of(ledger, files, *RANGE, "file_name")
-    lines = lines.withColumn("_transaction", transaction_key(collapse_unidentified))
-    unique = keep_first(lines, [*RANGE, "_transaction"], ["file_name", *LINE]).drop("_transaction")
+    keyed = lines.withColumn("_transaction", transaction_key(collapse_unidentified))
+    unique = keep_first(keyed, ["_transaction", *RANGE], ["file_name", *LINE]).drop("_transaction")
     return unique.withColumns({name: report_time(ledger_time(name), name) for name in TIME_COLUMNS})
 
 
-def order_master(lines: DataFrame, files: DataFrame, rate: Decimal = orders.COMMISSION_RATE) -> DataFrame:
-    """All lines of these files, cleaned, with their merchant and what the platform and the merchant earn."""
-    attributed = exports.lines_of(lines, files, *RANGE, "merchant")
-    return orders.with_completion(orders.with_amounts(attributed)).withColumns(
+def order_master(lines: DataFrame, rate: Decimal = orders.COMMISSION_RATE) -> DataFrame:
+    """Order lines cleaned, with what the platform and the merchant earn on each."""
+    revenue = orders.revenue("transaction_amount", rate)
+    return orders.with_completion(orders.with_amounts(lines)).withColumns(
         {
             "complete_time": report_time("completed_at", "complete_time"),
             "status": or_empty(folded("status")),
             "commission": orders.commission("transaction_amount", rate),
-            "ofd_fees": (F.col("food_original_price") - orders.revenue("transaction_amount", rate)).cast(MONEY),
-            "revenue": orders.revenue("transaction_amount", rate),
+            "ofd_fees": (F.col("food_original_price") - revenue).cast(MONEY),
+            "revenue": revenue,
         }
     )
 
 
-def chosen_ledger_files(
-    spark: SparkSession,
-    data_dir: str,
-    period: Period | None,
-    outlets: Sequence[str] | None = None,
-    branches: Sequence[str] | None = None,
-    accounts: Sequence[str] | None = None,
-) -> DataFrame:
-    """The accepted ledger exports of a run. Exports are named after their outlet, which is how names filter."""
-    listing = exports.in_period(read_table(spark, data_dir, "export_files"), period)
-    files = exports.accepted(exports.screened_ledger_files(listing, ["grab"]))
-    if not (outlets or branches or accounts):
-        return files
-    chosen = grab_outlets(read_table(spark, data_dir, "outlet_roster"))
-    for name, wanted in {"outlet_name": outlets, "branch_name": branches, "account": accounts}.items():
-        chosen = only_named(chosen, name, wanted)
-    named = exports.by_label(files).join(chosen, "label", "left_semi")
-    return files.join(named, "file_id", "left_semi")
-
-
-def chosen_order_files(
-    spark: SparkSession, data_dir: str, period: Period | None = None, merchants: Sequence[str] | None = None
-) -> DataFrame:
-    """The accepted order exports of a run, each with its ``merchant``."""
-    files = exports.accepted(orders.read_order_files(spark, data_dir, period))
-    return measured(only_named(files, "merchant", merchants, match="merchant").select("file_id", *RANGE, "merchant"))
-
-
 def grab_ledger_master(
     spark: SparkSession,
     data_dir: str,
@@ -100,8 +69,7 @@ def grab_ledger_master(
     Writes each range's master to ``grab/<range>``.
     """
     period = Period.previous_weeks(scheduled_on) if scheduled_on else Period.between(start, end)
-    files = chosen_ledger_files(spark, data_dir, period, outlets, branches, accounts)
-    master = ledger_master(read_table(spark, data_dir, "grab_ledger"), files, collapse_unidentified)
+    master = ledger_master(ledger_lines(spark, data_dir, period, outlets, branches, accounts), collapse_unidentified)
     name = FILTERED_MASTER if outlets or branches or accounts else MASTER
     return write_masters(master, f"{output_folder(spark, output)}/grab", ["file_name", *LINE], name)
 
@@ -122,8 +90,7 @@ def shopee_order_master(
     Takes its range like :func:`grab_ledger_master`. Writes each range's master to ``shopee/<range>``.
     """
     period = Period.previous_weeks(scheduled_on) if scheduled_on else Period.between(start, end)
-    files = chosen_order_files(spark, data_dir, period, merchants)
-    master = order_master(read_table(spark, data_dir, "shopee_orders"), files, rate)
+    master = order_master(order_lines(spark, data_dir, period, merchants), rate)
     master = master.select(*RANGE, *LINE, "merchant", *orders.HEADERS, "commission", "ofd_fees", "revenue")
     name = FILTERED_MASTER if merchants else MASTER
     return write_masters(master, f"{output_folder(spark, output)}/shopee", ["merchant", *LINE], name)
@@ -131,29 +98,19 @@ def shopee_order_master(
 
 def master_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per platform and range, what went into the master: files, merchants, lines read and repeats removed."""
-    grab = exports.lines_of(
-        read_table(spark, data_dir, "grab_ledger"), chosen_ledger_files(spark, data_dir, None), *RANGE
-    )
-    grab = grab.select(
-        F.lit(GRABFOOD).alias("platform"), *RANGE, "file_id", cleaned(
-            "merchant_name"
-        ).alias("merchant"), transaction_key().alias("key")
-    )
-    shopee = exports.lines_of(
-        read_table(spark, data_dir, "shopee_orders"), chosen_order_files(spark, data_dir), *RANGE, "merchant"
-    )
-    shopee = shopee.select(F.lit(SHOPEEFOOD).alias("platform"), *RANGE, "file_id", "merchant")
 
-    def summary(lines: DataFrame, kept: Column) -> DataFrame:
-        return lines.groupBy("platform", *RANGE).agg(
+    def summary(platform: str, lines: DataFrame, merchant: Column, master_rows: Column) -> DataFrame:
+        return lines.groupBy(F.lit(platform).alias("platform"), *RANGE).agg(
             F.count_distinct("file_id").alias("files"),
-            F.count_distinct("merchant").alias("merchants"),
+            F.count_distinct(merchant).alias("merchants"),
             F.count("*").alias("lines_read"),
-            kept.alias("master_rows"),
+            master_rows.alias("master_rows"),
         )
 
-    both = summary(grab, F.count_distinct("key")).unionByName(summary(shopee, F.count("*")))
-    return both.withColumn("repeats_removed", F.col("lines_read") - F.col("master_rows"))
+    transactions = F.count_distinct(transaction_key())
+    grab = summary(GRABFOOD, ledger_lines(spark, data_dir), cleaned("merchant_name"), transactions)
+    shopee = summary(SHOPEEFOOD, order_lines(spark, data_dir), F.col("merchant"), F.count("*"))
+    return grab.unionByName(shopee).withColumn("repeats_removed", F.col("lines_read") - F.col("master_rows"))
 
 
 def merged_order_report(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -161,10 +118,8 @@ def merged_order_report(spark: SparkSession, data_dir: str, *, output: str | Non
 
     Writes ``shopee/Merged_Report``, whose files in name order hold the rows in that order.
     """
-    lines = exports.lines_of(
-        read_table(spark, data_dir, "shopee_orders"), chosen_order_files(spark, data_dir), "merchant"
-    )
-    numbered = number_rows(orders.with_completion(lines), ["merchant", F.asc_nulls_last("completed_at"), *LINE])
+    lines = orders.with_completion(order_lines(spark, data_dir))
+    numbered = number_rows(lines, ["merchant", F.asc_nulls_last("completed_at"), *LINE])
     report = write_report(orders.with_amounts(numbered), f"{output_folder(spark, output)}/shopee", "Merged_Report")
     return report.selectExpr(
         "position", "merchant", "completed_at", *LINE, "transaction_id AS order_id", "transaction_amount"
@@ -183,32 +138,22 @@ def merchant_workbook_export(
 
     Returns a manifest whose numbers are read back from the written files.
     """
-    files = chosen_order_files(spark, data_dir, merchants=merchants)
-    files = files.selectExpr("file_id", "merchant AS book", "'Orders' AS sheet")
-    sheets = files.select("book", "sheet").distinct().withColumns(
-        {
-            "headers": F.lit(list(orders.HEADERS.values())),
-            "numeric": F.lit([name in orders.MONEY_COLUMNS for name in orders.HEADERS]),
-        }
+    folder = f"{output_folder(spark, output)}/shopee"
+    files = order_files(spark, data_dir, merchants=merchants).selectExpr(
+        "file_id", "merchant AS book", "'Orders' AS sheet"
     )
+    layout = {
+        "headers": F.lit(list(orders.HEADERS.values())),
+        "numeric": F.lit([name in orders.MONEY_COLUMNS for name in orders.HEADERS]),
+    }
+    sheets = files.select("book", "sheet").distinct().withColumns(layout)
     lines = orders.with_amounts(exports.lines_of(read_table(spark, data_dir, "shopee_orders"), files, "book", "sheet"))
     cells = F.array(*(F.col(name).cast("string") for name in orders.HEADERS))
     rows = lines.select("book", "sheet", *LINE, cells.alias("cells"))
-    manifest = write_workbooks(
-        sheets, rows, LINE, f"{output_folder(spark, output)}/shopee", "workbooks", rows_per_sheet
-    )
-
-    checked = [orders.HEADERS["transaction_id"], orders.HEADERS["transaction_amount"]]
-    stored = stored_sheet_columns(manifest.select("path", F.explode("sheets").alias("sheet")), checked)
-    totals = stored.selectExpr("path", "cells[0] AS order_id", "bigint(cells[1]) AS amount").groupBy("path").agg(
-        F.count("*").alias("order_rows"),
-        F.count_distinct("order_id").alias("distinct_orders"),
-        F.sum("amount").alias("transaction_amount"),
-    )
-    return manifest.join(totals, "path", "left").fillna(0).selectExpr("book AS merchant", *totals.columns)
+    return _read_back(write_workbooks(sheets, rows, LINE, folder, "workbooks", rows_per_sheet))
 
 
-def account_fan_out(spark: SparkSession, data_dir: str, *, buckets: int = 16, output: str | None = None) -> DataFrame:
+def account_fan_out(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Give every outlet the ledger lines of its Grab account, which several outlets may share.
 
     Writes them to ``grab/outlet_lines``, filed by label, so that
@@ -217,5 +162,17 @@ def account_fan_out(spark: SparkSession, data_dir: str, *, buckets: int = 16, ou
     outlets = grab_outlets(read_table(spark, data_dir, "outlet_roster")).select("account", "label").distinct()
     ledger = read_table(spark, data_dir, "grab_ledger").withColumn("account", cleaned("account"))
     lines = lookup(ledger, outlets, "account")
-    report = write_keyed_report(lines, f"{output_folder(spark, output)}/grab", "outlet_lines", "label", LINE, buckets)
+    report = write_keyed_report(lines, f"{output_folder(spark, output)}/grab", "outlet_lines", "label", LINE)
     return report.select(*LINE, "label", "account", "store_id", "transaction_id", "net_sales")
+
+
+def _read_back(manifest: DataFrame) -> DataFrame:
+    """The control totals of each merchant's workbook, from the stored file."""
+    checked = [orders.HEADERS["transaction_id"], orders.HEADERS["transaction_amount"]]
+    stored = stored_sheet_columns(manifest.select("path", F.explode("sheets").alias("sheet")), checked)
+    totals = stored.groupBy("path").agg(
+        F.count("*").alias("order_rows"),
+        F.count_distinct(F.get("cells", 0)).alias("distinct_orders"),
+        F.sum(F.get("cells", 1).cast("bigint")).alias("transaction_amount"),
+    )
+    return manifest.join(totals, "path", "left").fillna(0).selectExpr("book AS merchant", *totals.columns)

@@ -100,9 +100,9 @@ def portal_page_records(spark: SparkSession, data_dir: str, *, output: str | Non
         *listing,
         "sequence_no",
         F.when(is_merchant, id_field("record", "merchantId")).otherwise(id_field("record", "id")).alias("record_id"),
-        F.when(
-            is_merchant, text_field("record", "merchantName")
-        ).otherwise(text_field("record", "name")).alias("record_name"),
+        F.when(is_merchant, text_field("record", "merchantName"))
+        .otherwise(text_field("record", "name"))
+        .alias("record_name"),
         F.to_json("record").alias("record_json"),
     )
 

@@ -113,9 +113,10 @@ def merchant_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
         "request_id",
         "name",
         F.coalesce("of_branch", "of_outlet", "name").alias("merchants"),
-        F.when(
-            F.isnotnull("of_branch"), "branch"
-        ).when(F.isnotnull("of_outlet"), "outlet").otherwise("fallback").alias("rule"),
+        F.when(F.isnotnull("of_branch"), "branch")
+        .when(F.isnotnull("of_outlet"), "outlet")
+        .otherwise("fallback")
+        .alias("rule"),
     )
 
 
@@ -138,8 +139,10 @@ def managed_rows(terms: DataFrame, staff: DataFrame, roster: DataFrame) -> DataF
 
     A term stands for the usernames and manager names of the staff that it fits, or else for itself.
     """
-    staff = staff.select(_filled_fold("username"), _filled_fold("manager")).distinct().withColumn(
-        "bare", _untitled("manager")
+    staff = (
+        staff.select(_filled_fold("username"), _filled_fold("manager"))
+        .distinct()
+        .withColumn("bare", _untitled("manager"))
     )
     asked = _by_field(terms, username=["term"], manager=[_untitled("term")])
     fitting = lookup(

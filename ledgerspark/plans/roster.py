@@ -48,11 +48,17 @@ DEFAULT_SEARCH_TERMS = ("kedai", "café", "not live")
 def account_outlets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Grab download plan: each account once, with the outlets that it serves in roster order."""
     outlet = F.struct("roster_row", "label", trimmed("outlet_name").alias("name"))
-    accounts = grab_outlets(read_table(spark, data_dir, "outlet_roster")).groupBy("account").agg(
-        F.min("roster_row").alias("first_row"), F.sort_array(F.collect_list(outlet)).alias("outlets")
+    accounts = (
+        grab_outlets(read_table(spark, data_dir, "outlet_roster"))
+        .groupBy("account")
+        .agg(F.min("roster_row").alias("first_row"), F.sort_array(F.collect_list(outlet)).alias("outlets"))
     )
     return number_rows(accounts, ["first_row"]).selectExpr(
-        "account", "position", "outlets[0].name AS first_outlet", "outlets.roster_row AS roster_rows", "outlets.label AS labels"
+        "account",
+        "position",
+        "outlets[0].name AS first_outlet",
+        "outlets.roster_row AS roster_rows",
+        "outlets.label AS labels",
     )
 
 
@@ -153,7 +159,11 @@ def contact_store_index(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sort_array(F.collect_list(F.when(F.isnotnull("store_id"), F.col("mention")))).alias("stores"),
     )
     return entries.selectExpr(
-        "contact_key", "name_key", "outlet.name AS outlet_name", "stores.store_id AS store_ids", "stores.branch AS branches"
+        "contact_key",
+        "name_key",
+        "outlet.name AS outlet_name",
+        "stores.store_id AS store_ids",
+        "stores.branch AS branches",
     )
 
 
@@ -204,9 +214,9 @@ def account_store_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("hit_no", F.lit(0)).alias("hit_no"),
         F.coalesce("hit_store", unless_empty("wanted")).alias("store_id"),
         "branch",
-        F.when(names_a_branch, F.col("branch")).otherwise(
-            F.coalesce("hit_merchant", cleaned("outlet_name"))
-        ).alias("label"),
+        F.when(names_a_branch, F.col("branch"))
+        .otherwise(F.coalesce("hit_merchant", cleaned("outlet_name")))
+        .alias("label"),
         F.array_distinct(F.array_compact(F.array(cleaned("email"), cleaned("second_email")))).alias("emails"),
     )
 

@@ -1,5 +1,6 @@
 WITH entries AS (
-    SELECT DISTINCT roster_row, contact_key, outlet_name, branch_name, regexp_split_to_array(store_id, '[,;/\\|]') AS ids,
+    SELECT DISTINCT roster_row, contact_key, outlet_name, branch_name,
+        regexp_split_to_array(store_id, '[,;/\\|]') AS ids,
         unnest(['', coalesce(regexp_replace(folded(outlet_name), '[\p{Z}\t-\r\x{85}]+', ' ', 'g'), '')]) AS name_key
     FROM roster_rows WHERE live AND platform = 'GoFood' AND contact_key IS NOT NULL
 ), first_mentions AS (

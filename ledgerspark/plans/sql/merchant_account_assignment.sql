@@ -9,7 +9,8 @@ WITH staff AS (
 )
 SELECT merchant, roster_row, coalesce(own_account, 'default') AS username,
     coalesce(
-        (SELECT regexp_replace(first(number ORDER BY login_row), '^\+', '') FROM staff WHERE account = lower(own_account)),
+        (SELECT regexp_replace(first(number ORDER BY login_row), '^\+', '')
+         FROM staff WHERE account = lower(own_account)),
         'default'
     ) AS phone,
     coalesce(

@@ -1,7 +1,8 @@
 WITH named AS (
     SELECT *,
-        regexp_replace(concat('BASELINE_CUSTOM_', trimmed(outlet_names), '_', trimmed(branch_name)), '[ /\\|]', '_', 'g')
-            AS custom
+        regexp_replace(
+            concat('BASELINE_CUSTOM_', trimmed(outlet_names), '_', trimmed(branch_name)), '[ /\\|]', '_', 'g'
+        ) AS custom
     FROM typed_requests
 )
 SELECT request_id, start_date, end_date,

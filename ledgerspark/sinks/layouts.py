@@ -37,6 +37,5 @@ def column_name(header: str) -> str:
 GRAB_LAYOUT = {name: _GRAB_SOURCES.get(name, name) for name in map(column_name, GRAB_HEADERS)}
 
 SHOPEE_LAYOUT = {
-    name: name
-    for name in ("flag", "month", *orders.HEADERS, "net_sales", "commission", "revenue", "move_to_oe_op")
+    name: name for name in ("flag", "month", *orders.HEADERS, "net_sales", "commission", "revenue", "move_to_oe_op")
 }

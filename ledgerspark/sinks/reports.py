@@ -14,6 +14,9 @@ from ledgerspark.storage import DraftFolder, Location
 
 MASTER = "0Master"
 
+# A master for some outlets only must not pass for the full one.
+FILTERED_MASTER = "CUSTOM_Master"
+
 # Spark's defaults escape quotes with a backslash, which spreadsheets don't read, and trim the cells.
 _CSV_OPTIONS = {
     "header": True,
@@ -58,18 +61,17 @@ def write_masters(frame: DataFrame, folder: str, order: Sequence[str], name: str
     return spark.read.schema(frame.schema).parquet(*paths)
 
 
-def write_keyed_report(
-    frame: DataFrame, folder: str, name: str, key: str, order: Sequence[str], buckets: int
-) -> DataFrame:
+def write_keyed_report(frame: DataFrame, folder: str, name: str, key: str, order: Sequence[str]) -> DataFrame:
     """Write a report from which the rows of one ``key`` can be read alone, and return it as stored.
 
-    A folder per key would mean millions of tiny files. Instead a key's hash picks one of ``buckets`` folders,
-    and the files are sorted by key, so that Parquet statistics rule out the row groups of other keys.
-    Rebalancing lets several tasks write the bucket of a hot key.
+    A folder per key would mean millions of tiny files. Instead there is one folder per shuffle partition, which
+    a key's hash picks, and the files in it are sorted, so that Parquet statistics rule out the other keys.
+    Rebalancing lets several tasks write the folder of a hot key.
     """
     spark = frame.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = f"{free_path(spark, folder, name)}/buckets-{buckets}"
-    filed = frame.withColumn("_bucket", _bucket_of(F.col(key), buckets)).hint("rebalance", "_bucket")
+    filed = frame.hint("rebalance", key).withColumn("_bucket", _bucket_of(F.col(key), buckets))
     filed.sortWithinPartitions("_bucket", key, *order).write.partitionBy("_bucket").parquet(path)
     return spark.read.schema(filed.schema).parquet(path).drop("_bucket")
 
@@ -106,11 +108,11 @@ def write_json_arrays(frame: DataFrame, folder: str, name: str) -> str:
 def blank_nulls(frame: DataFrame) -> DataFrame:
     """Turn null text into empty text, as a shared sheet shows it. Numbers keep their zeros."""
 
-    def filled(name: str, kind: str) -> Column | str:
+    def filled(name: str, kind: str) -> str:
         return f"coalesce({quoted(name)}, '') AS {quoted(name)}" if kind == "string" else quoted(name)
 
     return frame.selectExpr(*(filled(name, kind) for name, kind in frame.dtypes))
 
 
 def _bucket_of(key: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    return F.pmod(F.hash(key), F.lit(buckets))

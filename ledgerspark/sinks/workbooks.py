@@ -62,8 +62,10 @@ def write_workbooks(
         f"if({line} = 2, numeric, NULL) AS numeric",
     )
     heads = sheets.selectExpr("book", "sheet", "1L AS part", "1L AS line", "headers", "numeric")
-    rendered = stack([placed, heads]).groupBy("book", "sheet", "part").applyInArrow(
-        _render_sheet, "book string, sheet string, part bigint, data binary, crc bigint, size bigint"
+    rendered = (
+        stack([placed, heads])
+        .groupBy("book", "sheet", "part")
+        .applyInArrow(_render_sheet, "book string, sheet string, part bigint, data binary, crc bigint, size bigint")
     )
 
     # The digest tells apart books whose names differ only in what a file name cannot hold.

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.json_fields import as_number, enclosed, is_absent, is_object, number_field
+from ledgerspark.functions.json_fields import as_number, enclosed, is_absent, number_field
 from ledgerspark.functions.money import or_zero
 from ledgerspark.functions.text import unless_empty
 from ledgerspark.functions.times import local_day
@@ -43,7 +43,7 @@ def answers(responses: DataFrame) -> DataFrame:
     failure = (
         F.when(F.isnull("_answer"), "unreadable")
         .when(~is_absent("_head.error"), "error")
-        .when(~as_number("_head.status").eqNullSafe(200), "status")
+        .when(~as_number("_head.status", "double").eqNullSafe(200), "status")
     )
     opened = computed_once(opened, failure=failure, total=number_field("_head.hits", "total.value"))
     return opened.withColumn("buckets", _buckets("_answer")).drop("body", "_answer", "_head")
@@ -57,13 +57,18 @@ def failures(answered: DataFrame) -> DataFrame:
 def day_buckets(answered: DataFrame) -> DataFrame:
     """One row per bucket that has a day: its ``position``, ``key_ms``, ``day`` and ``value``."""
     buckets = list_items(answered.where("failure IS NULL"), "buckets", "position", "bucket")
-    first_child = F.get(F.filter(F.map_values("bucket"), is_object), 0)
-    value = F.when(F.col("metric").isin(*_COUNTING_METRICS), as_number("bucket.doc_count", "double")).otherwise(
-        number_field(first_child, "value", "double")
+    # Only the objects among a bucket's fields survive the cast.
+    children = F.array_compact(F.map_values("bucket").try_cast("array<struct<value: variant>>"))
+    counts = F.col("metric").isin(*_COUNTING_METRICS)
+    value = F.when(counts, F.col("bucket.doc_count")).otherwise(F.get(children, 0)["value"])
+    return (
+        computed_once(
+            buckets.withColumn("value", value), key_ms=as_number("bucket.key"), value=as_number("value", "double")
+        )
+        .withColumns({"day": local_day("key_ms"), "value": or_zero("value")})
+        .where("key_ms <> 0 AND day IS NOT NULL")
+        .drop("failure", "total", "buckets", "bucket")
     )
-    buckets = buckets.withColumn("_key", F.nullifzero(as_number("bucket.key", "double").try_cast("bigint")))
-    buckets = computed_once(buckets, key_ms=F.col("_key"), day=local_day("_key"), value=or_zero(value))
-    return buckets.where("day IS NOT NULL").drop("failure", "total", "buckets", "bucket", "_key")
 
 
 def daily_values(answered: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:

@@ -95,8 +95,9 @@ def file_prefix(merchant: Cell) -> Column:
 def with_header_check(files: DataFrame) -> DataFrame:
     """Replace ``header_cells`` by whether the file ``opens`` and by its ``missing_headers``."""
     missing = (
-        F.when(F.col("feed").isin(*LEDGER_FEEDS), lacking("header_cells", REQUIRED_LEDGER_HEADERS))
-        .when(F.col("feed") == "shopee", lacking("header_cells", REQUIRED_ORDER_HEADERS))
+        F.when(F.col("feed").isin(*LEDGER_FEEDS), lacking("header_cells", REQUIRED_LEDGER_HEADERS)).when(
+            F.col("feed") == "shopee", lacking("header_cells", REQUIRED_ORDER_HEADERS)
+        )
     )
     checks = {"opens": F.isnotnull("header_cells"), "missing_headers": F.coalesce(missing, F.array())}
     return files.withColumns(checks).drop("header_cells")
@@ -139,3 +140,13 @@ def skipped(screened: DataFrame) -> DataFrame:
 def lines_of(lines: DataFrame, files: DataFrame, *file_columns: Column | str) -> DataFrame:
     """The lines that belong to these files, with the given columns of their file."""
     return lookup(lines, files.select("file_id", *file_columns), "file_id")
+
+
+def scan_files(lines: DataFrame, files: DataFrame, *file_columns: Column | str) -> DataFrame:
+    """Like :func:`lines_of`, for a run that covers a small part of the history.
+
+    Files that land together have ids close to each other, so the bounds of their ids let the scan skip the
+    lines of other weeks by their Parquet statistics.
+    """
+    lowest, highest = files.agg(F.min("file_id"), F.max("file_id")).first()
+    return lines_of(lines.where(F.col("file_id").between(lowest, highest)), files, *file_columns)

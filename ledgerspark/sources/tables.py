@@ -63,9 +63,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, optional: bool = F
     return reader.parquet(path)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read an input table as a stream of the files that land in its folder."""
     reader = spark.readStream.schema(SCHEMAS[name])
     # By default Spark skips a file whose modification time is a week behind the newest one it has seen.

@@ -1,7 +1,5 @@
 """Shopee wallet statements: workbooks of four differently shaped sheets."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +7,8 @@ from ledgerspark.functions.identifiers import is_plain
 from ledgerspark.functions.money import rupiah
 from ledgerspark.functions.text import cleaned
 from ledgerspark.operators.columns import computed_once
-from ledgerspark.sources.uploads import UPLOAD, Header, cell, has_header, other_cells
-from ledgerspark.sources.workbooks import sheet_rows
+from ledgerspark.sources.uploads import UPLOAD, cell, has_header
+from ledgerspark.sources.workbooks import other_columns, sheet_rows
 
 DETAILS = "Order_Payment_Details"
 
@@ -68,12 +66,11 @@ def amounts(rows: DataFrame) -> DataFrame:
     )
 
 
-def sheet_table(rows: DataFrame, sheet: str, headers: Sequence[Header]) -> DataFrame:
-    """The rows of one sheet under their headers: all its money columns, then whichever others occur."""
-    money = MONEY_COLUMNS[sheet]
-    tags = [*UPLOAD, "row_no"]
-    return rows.where(F.col("sheet") == sheet).select(
+def sheet_table(sheets: DataFrame, name: str) -> DataFrame:
+    """The rows of one sheet of all statements: whichever other columns occur, then all its money columns."""
+    sheets, money, tags = sheets.where(F.col("sheet") == name), MONEY_COLUMNS[name], [*UPLOAD, "row_no"]
+    return statement_rows(sheets).select(
         *tags,
-        *other_cells(headers, known=money, taken=[*tags, *money]),
+        *other_columns(sheets, known=money, taken=[*tags, *money]),
         *(F.get("amounts", index).alias(header) for index, header in enumerate(money)),
     )

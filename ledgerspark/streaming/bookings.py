@@ -56,7 +56,12 @@ def stream_store_week_orders(
 
 
 def _keep_counts(
-    spark: SparkSession, data_dir: str, grain: str, lateness: str | None, files_per_batch: int | None, output: str | None
+    spark: SparkSession,
+    data_dir: str,
+    grain: str,
+    lateness: str | None,
+    files_per_batch: int | None,
+    output: str | None,
 ) -> DataFrame:
     root, name = output_folder(spark, output), f"orders_per_{grain}"
     table = StoredTable(spark, f"{root}/{name}", by_month(grain))

@@ -4,6 +4,7 @@ import io
 import itertools
 import json
 import math
+import re
 from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
@@ -164,6 +165,18 @@ def response(metric: str, values: dict[int, float], total: int = 0) -> dict:
     return {"metric": metric, "body": json.dumps({"responses": [*others, answer]})}
 
 
+def python_rupiah(cell: str | None) -> int:
+    """Whole rupiah from text, worked out step by step."""
+    text = re.sub(r"[^0-9.,-]", "", cell or "")
+    marks = re.findall("[.,]", text)
+    if len(set(marks)) == 2:
+        text = re.sub("[.,]", "", text.partition(marks[-1])[0])
+    elif marks:
+        text = text.replace(marks[0], "" if len(text.rpartition(marks[0])[2]) == 3 else ".")
+    number = re.fullmatch(r"(-?\d{1,12})(\.\d*)?", text)
+    return int(number[1]) if number else 0
+
+
 def _comparable(value):
     """A hashable form of a value in which floats differ only beyond what the order of addition explains."""
     if isinstance(value, (list, tuple)):

@@ -1,7 +1,6 @@
 """The cell readers, against hand-worked cases and against plain Python on generated text."""
 
 import itertools
-import re
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -11,6 +10,7 @@ from hypothesis import strategies as st
 
 from ledgerspark.functions import identifiers, json_fields, money, text, times
 from ledgerspark.periods import Period
+from tests.support import python_rupiah
 
 few_large_examples = settings(max_examples=5, deadline=None, database=None, derandomize=True)
 
@@ -57,17 +57,8 @@ def test_rupiah_spellings(spark):
 
 
 def test_rupiah_on_every_short_text(spark):
-    def expected(cell):
-        marks = re.findall("[.,]", cell)
-        if len(set(marks)) == 2:
-            cell = re.sub("[.,]", "", cell.partition(marks[-1])[0])
-        elif marks:
-            cell = cell.replace(marks[0], "" if len(cell.rpartition(marks[0])[2]) == 3 else ".")
-        number = re.fullmatch(r"(-?\d+)(\.\d*)?", cell)
-        return int(number[1]) if number else 0
-
     cells = ["".join(letters) for size in range(9) for letters in itertools.product("7.,-", repeat=size)]
-    assert apply(spark, money.rupiah, cells) == list(map(expected, cells))
+    assert apply(spark, money.rupiah, cells) == list(map(python_rupiah, cells))
 
 
 def test_plain_grouped_and_legacy_numbers(spark):
@@ -190,8 +181,8 @@ def test_json_fields_of_the_wrong_kind_are_absent(spark):
 
 def test_periods():
     wednesday, sunday = date(2026, 6, 17), date(2026, 6, 21)
-    assert Period.previous_weeks(wednesday) == Period.previous_weeks(sunday) == Period(
-        date(2026, 6, 8), date(2026, 6, 14)
+    assert (
+        Period.previous_weeks(wednesday) == Period.previous_weeks(sunday) == Period(date(2026, 6, 8), date(2026, 6, 14))
     )
     assert Period.brand_week(wednesday).folder == "2026-06-08_to_2026-06-15"
     assert Period.previous_months(date(2026, 2, 1)).months == [date(2025, 11, 1), date(2025, 12, 1), date(2026, 1, 1)]

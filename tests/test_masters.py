@@ -169,9 +169,8 @@ def wallet_data(tables):
         inbox_files=[
             {"kind": "wallet_xlsx", "file_name": name, "file_bytes": content} for name, content in statements.items()
         ],
-        portal_logins=[portal | {"portal": "Dapur Satu"}] * 2 + [
-            portal | {"merchant_name": "Dapur Dua", "notes": "RESTRICTED"}
-        ],
+        portal_logins=[portal | {"portal": "Dapur Satu"}] * 2
+        + [portal | {"merchant_name": "Dapur Dua", "notes": "RESTRICTED"}],
         shopee_orders=[
             {"transaction_id": order, "transaction_amount": amount}
             for order, amount in [("7.0", "10.000"), ("7", "1"), ("8", "3")]

@@ -171,5 +171,5 @@ def test_layouts_and_names(spark):
     assert conform(frame, layout).first().asDict() == {"id": "1", "note": None}
     assert conform(frame, layout, keep_extra=True).columns == ["id", "note", "extra"]
     assert distinct_names(["A", "a", "", "id"], taken=["ID"]) == ["A", "a (2)", "(empty)", "id (2)"]
-    with pytest.raises(ValueError, match="more than 3"):
-        distinct_values(spark.range(4), "id", limit=3)
+    assert distinct_values(spark.range(3), "id", limit=3) == [0, 1, 2]
+    assert distinct_values(spark.range(4), "id", limit=3) is None

@@ -42,7 +42,7 @@ def test_masters_are_numbered_per_range_and_appear_whole(spark, output):
 
 def test_one_key_of_a_keyed_report_reads_alone(spark, output):
     lines = spark.range(100).selectExpr("concat('Café/', id % 10) AS label", "id")
-    reports.write_keyed_report(lines, str(output), "lines", "label", ["id"], buckets=4)
+    reports.write_keyed_report(lines, str(output), "lines", "label", ["id"])
     one = reports.read_keyed_report(spark, f"{output}/lines", "label", "Café/3")
     assert rows(one, "id") == [(number,) for number in range(3, 100, 10)]
     assert "PartitionFilters: [isnotnull(_bucket" in plan(one)

@@ -29,11 +29,9 @@ def test_buckets_are_found_at_any_depth_and_read_in_text_order(spark, tables, ou
     whole = json.dumps({"responses": [answer]}, indent=1)
     bodies = [whole, whole[:-2], None, whole.replace("200\n", '"200"\n'), whole.replace("null", '"busy"')]
     data = tables(gofood_responses=[{"metric": "gross", "body": body} for body in bodies])
-    assert rows(store_performance.analytics_buckets(spark, data, output=str(output)), "response_id", "position", "day", "value") == [
-        (1, 1, MONDAY, 12345678.9),
-        (1, 5, date(2026, 2, 1), 0.0),
-        (1, 6, date(2026, 2, 3), 0.0),
-    ]
+    assert rows(
+        store_performance.analytics_buckets(spark, data, output=str(output)), "response_id", "position", "day", "value"
+    ) == [(1, 1, MONDAY, 12345678.9), (1, 5, date(2026, 2, 1), 0.0), (1, 6, date(2026, 2, 3), 0.0),]
     failed = spark.read.parquet(f"{output}/gofood/failed_responses")
     assert rows(failed, "response_id", "failure") == [(2, "unreadable"), (3, "unreadable"), (4, "status"), (5, "error")]
 

@@ -10,16 +10,19 @@ from types import NoneType, UnionType
 from ledgerspark import catalog
 from ledgerspark.functions.times import JAKARTA
 from ledgerspark.session import build_session
+from ledgerspark.sinks.reports import write_csv, write_json_objects, write_report
+from ledgerspark.sinks.workbooks import write_workbook
 
+_WRITERS = {"parquet": write_report, "csv": write_csv, "json": write_json_objects, "xlsx": write_workbook}
 _DATE_FORMATS = ("%Y-%m-%d", "%d-%m-%Y", "%Y/%m/%d", "%d/%m/%Y")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    job, data_dir, shown, saved = (options.pop(name) for name in ("job", "data_dir", "show", "save"))
+    job, data_dir, shown, saved, form = (options.pop(name) for name in ("job", "data_dir", "show", "save", "format"))
     result = job(build_session(), data_dir, **options)
     if saved:
-        result.write.parquet(saved)
+        _WRITERS[form](result, saved, job.__name__)
     if shown:
         result.show(shown, truncate=40)
 
@@ -32,7 +35,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of the input tables")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="print this many result rows")
-        command.add_argument("--save", metavar="PATH", help="also write the result to this new Parquet folder")
+        command.add_argument("--save", metavar="FOLDER", help="also write the result into this folder")
+        command.add_argument("--format", choices=_WRITERS, default="parquet", help="the format to save it in")
         for option in catalog.options(job):
             command.add_argument(f"--{option.name.replace('_', '-')}", **_described(option))
     return parser

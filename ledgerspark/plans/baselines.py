@@ -28,12 +28,13 @@ from ledgerspark.periods import DEFAULT_RUN_DATE, Period
 from ledgerspark.sinks.reports import write_json_objects, write_report
 from ledgerspark.sources import analytics, exports
 from ledgerspark.sources.ledger import BASELINE, counted_orders, food_insights, monthly_totals
+from ledgerspark.sources.managers import managed_merchants
 from ledgerspark.sources.orders import is_cancelled
 from ledgerspark.sources.roster import first_rows, is_live, login, only_named, with_gofood_outlet
 from ledgerspark.sources.tables import read_table
 from ledgerspark.workspace import checkpointed, measured, output_folder, together
 
-REPORT = "BASELINE_MASTER"
+REPORT, FILTERED_REPORT = "BASELINE_MASTER", "BASELINE_CUSTOM"
 
 _SCORECARD_PREFIXES = {GRABFOOD: "grab", SHOPEEFOOD: "shopee", GOFOOD: "gofood"}
 
@@ -167,6 +168,7 @@ def grab_baseline(
     start: date | None = None,
     end: date | None = None,
     run_date: date = DEFAULT_RUN_DATE,
+    accounts: Sequence[str] | None = None,
     calendar_months: bool = False,
     output: str | None = None,
 ) -> DataFrame:
@@ -176,10 +178,14 @@ def grab_baseline(
     line counts.
     """
     period = Period.previous_months(run_date).overridden(start, end)
-    ledger, insights = (read_table(spark, data_dir, name, optional=True) for name in ("grab_ledger", "grab_insights"))
+    folder = f"{output_folder(spark, output)}/grab_baseline/{period.folder}"
+    ledger, insights = (
+        only_named(read_table(spark, data_dir, name, optional=True), "account", accounts)
+        for name in ("grab_ledger", "grab_insights")
+    )
     baseline = merchant_baseline(grab_monthly(ledger, insights, period), "Grab", period, calendar_months)
-    baseline = _write_if_traded(baseline, f"{output_folder(spark, output)}/grab_baseline/{period.folder}")
-    return with_month_count(baseline, len(period.months), MONEY_TOTAL)
+    written = _write_if_traded(baseline, folder, FILTERED_REPORT if accounts else REPORT)
+    return with_month_count(written, len(period.months), MONEY_TOTAL)
 
 
 def shopee_baseline(
@@ -189,24 +195,32 @@ def shopee_baseline(
     start: date | None = None,
     end: date | None = None,
     run_date: date = DEFAULT_RUN_DATE,
+    merchants: Sequence[str] | None = None,
+    managers: Sequence[str] | None = None,
     calendar_months: bool = False,
     output: str | None = None,
 ) -> DataFrame:
     """Each Shopee merchant's net sales and orders per month, side by side, with monthly averages.
 
-    Writes the report and the files that it skipped, with their reasons, to ``shopee_baseline/<range>``.
+    ``merchants`` and account ``managers`` narrow the run. Writes the report, and the files that it skipped
+    with their reasons, to ``shopee_baseline/<range>``.
     """
     period = Period.previous_months(run_date).overridden(start, end)
     folder = f"{output_folder(spark, output)}/shopee_baseline/{period.folder}"
     listing, orders = (read_table(spark, data_dir, name, optional=True) for name in ("export_files", "shopee_orders"))
-    files = measured(exports.screened_order_files(listing, read_table(spark, data_dir, "outlet_roster")))
-    monthly = shopee_monthly(orders, exports.accepted(files), period)
-    baseline, _ = together(
-        spark,
-        lambda: _write_if_traded(merchant_baseline(monthly, "Shopee", period, calendar_months), folder),
-        lambda: write_report(exports.skipped(files), folder, "skipped_files"),
-    )
-    return with_month_count(baseline, len(period.months), "bigint")
+    roster = read_table(spark, data_dir, "outlet_roster")
+    files = measured(exports.screened_order_files(listing, roster))
+    chosen = only_named(exports.accepted(files), "merchant", merchants, match="merchant")
+    if managers:
+        managed = managed_merchants(managers, read_table(spark, data_dir, "portal_logins"), roster)
+        chosen = chosen.join(managed, "merchant", "left_semi")
+
+    def write_baseline() -> DataFrame:
+        baseline = merchant_baseline(shopee_monthly(orders, chosen, period), "Shopee", period, calendar_months)
+        return _write_if_traded(baseline, folder, FILTERED_REPORT if merchants or managers else REPORT)
+
+    written, _ = together(spark, write_baseline, lambda: write_report(exports.skipped(files), folder, "skipped_files"))
+    return with_month_count(written, len(period.months), "bigint")
 
 
 def gofood_baseline(
@@ -293,6 +307,6 @@ def baseline_scorecard(
     return cards
 
 
-def _write_if_traded(baseline: DataFrame, folder: str) -> DataFrame:
+def _write_if_traded(baseline: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a baseline unless it has no month, which means that no line counted."""
-    return write_report(baseline, folder, REPORT) if "sales_1" in baseline.columns else baseline
+    return write_report(baseline, folder, name) if "sales_1" in baseline.columns else baseline

@@ -3,19 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.text import cleaned
 from ledgerspark.operators.columns import computed_once
 from ledgerspark.sinks.reports import write_report
-from ledgerspark.sources import orders
+from ledgerspark.sources import ledger, orders
 from ledgerspark.sources.delimited import csv_files, csv_rows, repaired_rows
 from ledgerspark.sources.exports import REQUIRED_LEDGER_HEADERS, lacking
-from ledgerspark.sources.ledger import food_insights, typed
+from ledgerspark.sources.roster_files import roster_rows
 from ledgerspark.sources.tables import read_table
-from ledgerspark.sources.uploads import UPLOAD, cell, place_by_words, place_of_repeated, read_uploads
+from ledgerspark.sources.uploads import UPLOAD, cell, read_uploads
 from ledgerspark.sources.workbooks import other_columns, rejected_workbooks, sheet_rows, workbook_sheets
 from ledgerspark.workspace import checkpointed, output_folder, together
 
-# The ledger columns that are kept; each one's header is its name with spaces for underscores.
 LEDGER_COLUMNS = (
     "store_id",
     "store_name",
@@ -31,15 +29,7 @@ LEDGER_COLUMNS = (
     "description",
 )
 
-# What the header of each roster column contains, the likeliest word first.
-ROSTER_HEADER_WORDS = {
-    "app_label": ["aplikasi"],
-    "outlet_name": ["nama outlet"],
-    "branch_name": ["cabang", "brand"],
-    "store_id": ["store id", "store_id", "merchant id"],
-    "status": ["status"],
-}
-USERNAME_HEADER = "Nama Pengguna"
+ROSTER_COLUMNS = ["app_label", "outlet_name", "branch_name", "store_id", "status", "username", "second_username"]
 
 # The column, from 1, in which people type unquoted commas, by the width of the sheet.
 FREE_TEXT_PLACES = {9: 6, 4: 4}
@@ -71,11 +61,11 @@ def ledger_csv_ingest(
     rejected = files.where("size(missing_headers) > 0").selectExpr(
         *UPLOAD, "if(headers IS NULL, 'empty', 'missing_columns') AS reason", "missing_headers"
     )
-    cells = [cell(name.replace("_", " ")).alias(name) for name in LEDGER_COLUMNS]
+    cells = [cell(ledger.HEADERS[name]).alias(name) for name in LEDGER_COLUMNS]
     lines = csv_rows(files.where("size(missing_headers) = 0")).select("upload_id", "row_no", *cells)
     table, _ = together(
         spark,
-        lambda: write_report(lines.select("upload_id", "row_no", *typed(*LEDGER_COLUMNS)), target, "ledger"),
+        lambda: write_report(lines.select("upload_id", "row_no", *ledger.typed(*LEDGER_COLUMNS)), target, "ledger"),
         lambda: write_report(rejected, target, "rejected_ledger_files"),
     )
     return table
@@ -83,7 +73,7 @@ def ledger_csv_ingest(
 
 def insights_ingest(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Type the daily pre-aggregated Grab sales of food-delivery services and write them to ``ingest/insights``."""
-    insights = food_insights(read_table(spark, data_dir, "grab_insights"))
+    insights = ledger.food_insights(read_table(spark, data_dir, "grab_insights"))
     return write_report(insights, f"{output_folder(spark, output)}/ingest", "insights")
 
 
@@ -95,13 +85,8 @@ def ragged_sheet_repair(spark: SparkSession, data_dir: str, *, folder: str | Non
 
 def roster_csv_ingest(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Read roster downloads whose headers repeat, carry stray spaces or go by other names, into one layout."""
-    places = {name: place_by_words(words) for name, words in ROSTER_HEADER_WORDS.items()}
-    places["username"] = place_of_repeated(USERNAME_HEADER, 1)
-    places["second_username"] = place_of_repeated(USERNAME_HEADER, 2)
-    files = csv_files(read_uploads(spark, data_dir, "roster_csv", folder)).withColumns(places)
-    cells = [cleaned(F.get("cells", F.col(name))).alias(name) for name in places]
-    rows = csv_rows(files).select("upload_id", "row_no", *cells)
-    return rows.withColumn("login", F.coalesce("second_username", "username"))
+    rows = roster_rows(read_uploads(spark, data_dir, "roster_csv", folder), ROSTER_COLUMNS)
+    return rows.select("upload_id", "row_no", *ROSTER_COLUMNS, F.coalesce("second_username", "username").alias("login"))
 
 
 def order_workbook_ingest(

@@ -11,7 +11,7 @@ from ledgerspark.operators.columns import computed_once, stack
 from ledgerspark.operators.joins import lookup
 from ledgerspark.operators.ranking import keep_first, number_within
 from ledgerspark.sinks.reports import write_csv, write_report
-from ledgerspark.sources import pages
+from ledgerspark.sources import ledger, pages
 from ledgerspark.sources.requests import valid_requests
 from ledgerspark.sources.tables import read_table
 from ledgerspark.workspace import checkpointed, output_folder, together
@@ -27,15 +27,6 @@ READY_WALLET_STATUS = 3
 PRICE_UNITS = 100_000
 
 _SECONDS_PER_DAY = 86_400
-_LEDGER_HEADERS = {
-    "account": "Account",
-    "long_order_id": "Long Order ID",
-    "category": "Category",
-    "status": "Status",
-    "created_on": "Created On",
-    "updated_on": "Updated On",
-    "net_sales": "Net Sales",
-}
 
 
 def ledger_rows(records: DataFrame) -> DataFrame:
@@ -66,8 +57,7 @@ def transaction_json_to_ledger(spark: SparkSession, data_dir: str, *, output: st
 
     def write_ledger() -> DataFrame:
         rows = checkpointed(ledger_rows(pages.page_records(pages.good_pages(opened))))
-        as_text = [F.col(name).cast("string").alias(header) for name, header in _LEDGER_HEADERS.items()]
-        write_csv(rows.select(*as_text), folder, "ledger_from_json")
+        write_csv(rows.withColumnsRenamed(ledger.HEADERS), folder, "ledger_from_json")
         return rows
 
     return together(spark, write_ledger, lambda: write_report(pages.bad_pages(opened), folder, "bad_pages"))[0]

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.identifiers import SHOPEEFOOD
 from ledgerspark.functions.text import (
-    Cell,
     cleaned,
     folded,
     is_filled,
@@ -19,8 +18,9 @@ from ledgerspark.functions.times import MS_PER_DAY, epoch_millis, month_of, rang
 from ledgerspark.operators.joins import lookup
 from ledgerspark.operators.matching import match_substrings
 from ledgerspark.operators.ranking import keep_first
+from ledgerspark.sources.managers import managed_rows
 from ledgerspark.sources.requests import by_name, selected_rows, with_range
-from ledgerspark.sources.roster import live_rows, login_sheet, platform_rows
+from ledgerspark.sources.roster import live_rows
 from ledgerspark.sources.tables import read_table
 
 LONGEST_REPORT_NAME = 50
@@ -134,52 +134,10 @@ def outlet_owner_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def managed_rows(terms: DataFrame, staff: DataFrame, roster: DataFrame) -> DataFrame:
-    """The roster rows that each distinct folded ``term`` finds, and whether by username, manager or both.
-
-    A term stands for the usernames and manager names of the staff that it fits, or else for itself.
-    """
-    staff = (
-        staff.select(_filled_fold("username"), _filled_fold("manager"))
-        .distinct()
-        .withColumn("bare", _untitled("manager"))
-    )
-    asked = _by_field(terms, username=["term"], manager=[_untitled("term")])
-    fitting = lookup(
-        asked, _by_field(staff, username=["username"], manager=["bare"]), ["field", "value"]
-    ).drop("field", "value")
-    known = _by_field(fitting, username=["username"], manager=["manager", "bare"]).select(*asked.columns)
-    unknown = _by_field(terms.join(fitting, "term", "left_anti"), username=["term"], manager=["term"])
-    rows = _by_field(roster, username=[folded("username")], manager=[folded("manager")])
-    hits = lookup(rows, known.unionByName(unknown).distinct(), ["field", "value"])
-    return hits.groupBy("term", "roster_row").agg(
-        F.when(F.count("*") > 1, "both").otherwise(F.min("field")).alias("matched_on")
-    )
-
-
 def manager_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Shopee outlets that each account manager named in a request looks after."""
-    terms = read_table(spark, data_dir, "run_requests").select(F.explode(listed_names("manager_names")).alias("term"))
-    staff = login_sheet(read_table(spark, data_dir, "portal_logins"), "staff")
-    return managed_rows(
-        terms.distinct(), staff, platform_rows(read_table(spark, data_dir, "outlet_roster"), SHOPEEFOOD)
+    requests, logins, roster = (
+        read_table(spark, data_dir, name) for name in ("run_requests", "portal_logins", "outlet_roster")
     )
-
-
-def _filled_fold(name: str) -> Column:
-    return unless_empty(folded(name)).alias(name)
-
-
-def _untitled(manager: Cell) -> Column:
-    """A folded manager name without the job title ``bd``."""
-    return trimmed(F.regexp_replace(manager, "^bd ", ""))
-
-
-def _by_field(frame: DataFrame, **values: list[Cell]) -> DataFrame:
-    """One row per ``field`` and ``value``, so that "this or that column matches" is a single equi-join."""
-    pairs = [
-        F.named_struct(F.lit("field"), F.lit(field), F.lit("value"), value)
-        for field in values
-        for value in values[field]
-    ]
-    return frame.select("*", F.inline(F.array(*pairs)))
+    terms = requests.select(F.explode(listed_names("manager_names")).alias("term")).distinct()
+    return managed_rows(terms, logins, roster)

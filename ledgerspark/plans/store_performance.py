@@ -14,11 +14,11 @@ from ledgerspark.functions.text import or_empty
 from ledgerspark.functions.times import month_of, month_text
 from ledgerspark.operators.series import days_in_range, each_day, each_period, sum_over_calendar
 from ledgerspark.periods import DEFAULT_RUN_DATE, Period
-from ledgerspark.sinks.reports import write_json_arrays, write_masters, write_report
+from ledgerspark.sinks.reports import FILTERED_MASTER, MASTER, write_json_arrays, write_masters, write_report
 from ledgerspark.sinks.tables import StoredTable, by_month
 from ledgerspark.sources import analytics, bookings
 from ledgerspark.sources.analytics import METRICS, STORE_RANGE
-from ledgerspark.sources.roster import with_gofood_outlet
+from ledgerspark.sources.roster import only_named, with_gofood_outlet
 from ledgerspark.sources.tables import read_table
 from ledgerspark.workspace import checkpointed, output_folder, together
 
@@ -57,20 +57,25 @@ def analytics_buckets(spark: SparkSession, data_dir: str, *, output: str | None
     )
 
 
-def gofood_daily_master(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def gofood_daily_master(
+    spark: SparkSession, data_dir: str, *, outlets: Sequence[str] | None = None, output: str | None = None
+) -> DataFrame:
     """Daily sales, fees, orders and cancellations per GoFood store, for every range that was fetched.
 
-    Writes each range's master to ``gofood/<range>``, and the current responses that failed beside them.
+    ``outlets`` are parts of outlet names. Writes each range's master to ``gofood/<range>``, and the current
+    responses that failed beside them.
     """
     folder = f"{output_folder(spark, output)}/gofood"
     responses = read_table(spark, data_dir, "gofood_responses")
     days = with_gofood_outlet(in_whole_rupiah(daily_totals(responses)), read_table(spark, data_dir, "outlet_roster"))
-    days = days.selectExpr(
+    days = only_named(days, "outlet_name", outlets, match="substring").selectExpr(
         *STORE_RANGE, "day", "outlet_name", *_REPORT_COLUMNS, "orders + cancelled AS total_orders", "order_value"
     )
     master, _ = together(
         spark,
-        lambda: write_masters(days.repartition(*STORE_RANGE), folder, ["store_id", "day"]),
+        lambda: write_masters(
+            days.repartition(*STORE_RANGE), folder, ["store_id", "day"], FILTERED_MASTER if outlets else MASTER
+        ),
         lambda: write_report(analytics.failures(analytics.current_answers(responses)), folder, "failed_responses"),
     )
     return master

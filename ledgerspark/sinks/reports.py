@@ -85,8 +85,9 @@ def read_keyed_report(spark: SparkSession, path: str, key: str, value: str) -> D
 
 
 def write_csv(frame: DataFrame, folder: str, name: str) -> str:
+    """Write CSV files with a header, and every value as its plain text."""
     path = free_path(frame.sparkSession, folder, name)
-    frame.write.csv(path, **_CSV_OPTIONS)
+    frame.selectExpr(*(f"string({quoted(column)})" for column in frame.columns)).write.csv(path, **_CSV_OPTIONS)
     return path
 
 
@@ -100,7 +101,7 @@ def write_json_objects(frame: DataFrame, folder: str, name: str) -> str:
 def write_json_arrays(frame: DataFrame, folder: str, name: str) -> str:
     """Write one JSON array per line, in column order; null text becomes empty text."""
     path = free_path(frame.sparkSession, folder, name)
-    values = F.array(*(F.col(quoted(name)).cast("variant") for name in frame.columns))
+    values = F.array(*(F.col(quoted(column)).cast("variant") for column in frame.columns))
     blank_nulls(frame).select(F.to_json(values)).write.text(path)
     return path
 

@@ -15,8 +15,9 @@ from zipfile import ZIP_DEFLATED, ZipFile, ZipInfo
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from ledgerspark.operators.columns import stack
+from ledgerspark.operators.columns import quoted, stack
 from ledgerspark.operators.joins import lookup
 from ledgerspark.operators.ranking import Order, number_within
 from ledgerspark.sinks.reports import free_path
@@ -81,6 +82,18 @@ def write_workbooks(
     return manifest.select("book", F.concat(F.lit(f"{target.qualified()}/"), "file_name").alias("path"), "sheets")
 
 
+def write_workbook(frame: DataFrame, folder: str, name: str) -> str:
+    """Write a whole table, in its present order, as one workbook in ``folder/name``. Returns the file's path."""
+    tags = [F.lit(name).alias("book"), F.lit("Report").alias("sheet")]
+    numeric = [isinstance(field.dataType, NumericType) for field in frame.schema]
+    sheets = frame.sparkSession.range(1).select(
+        *tags, F.lit(frame.columns).alias("headers"), F.lit(numeric).alias("numeric")
+    )
+    cells = F.array(*(F.col(quoted(column)).cast("string") for column in frame.columns))
+    rows = checkpointed(frame.select(*tags, cells.alias("cells"), F.monotonically_increasing_id().alias("place")))
+    return write_workbooks(sheets, rows, ["place"], folder, name).first().path
+
+
 def _render_sheet(key: tuple, rows: pa.Table) -> pa.Table:
     book, sheet, part = (value.as_py() for value in key)
     content = _deflate(_sheet_xml(rows.sort_by("line")))

@@ -13,6 +13,42 @@ from ledgerspark.functions.times import day_first_date, ledger_day, ledger_time,
 from ledgerspark.operators.columns import computed_once
 
 LINE = ["file_id", "row_no"]
+
+# The columns of a ledger export and of a sales-insights export, with their headers.
+HEADERS = {
+    "merchant_name": "Merchant Name",
+    "merchant_id": "Merchant ID",
+    "store_name": "Store Name",
+    "store_id": "Store ID",
+    "updated_on": "Updated On",
+    "created_on": "Created On",
+    "category": "Category",
+    "status": "Status",
+    "transaction_id": "Transaction ID",
+    "long_order_id": "Long Order ID",
+    "short_order_id": "Short Order ID",
+    "order_type": "Order Type",
+    "payment_method": "Payment Method",
+    "transfer_date": "Transfer Date",
+    "amount": "Amount",
+    "discount_merchant_funded": "Discount (Merchant-Funded)",
+    "delivery_fee_discount_merchant_funded": "Delivery Fee Discount (Merchant-Funded)",
+    "net_sales": "Net Sales",
+    "marketing_success_fee": "Marketing success fee",
+    "order_commission": "Order commission",
+    "step_up_commission": "Step-up commission",
+    "total": "Total",
+    "cancellation_reason": "Cancellation Reason",
+    "description": "Description",
+}
+INSIGHT_HEADERS = {
+    "report_date": "Date",
+    "merchant": "Merchant",
+    "grab_service": "Grab Service",
+    "net_sales_rp": "Net Sales (Rp)",
+    "number_of_transactions": "Number of Transactions",
+}
+
 TIME_COLUMNS = ("updated_on", "created_on", "transfer_date")
 MONEY_COLUMNS = (
     "amount",

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerspark.sinks.tables import StoredTable
 from ledgerspark.storage import Location
 
 SCHEMAS = {
@@ -55,11 +56,15 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, optional: bool = False) -> DataFrame:
-    """Read an input table. An ``optional`` one that has not landed reads as empty."""
+    """Read an input table, or the stored table of its name. An ``optional`` one that is absent reads as empty."""
     path = f"{data_dir}/{name}.parquet"
     reader = spark.read.schema(SCHEMAS[name])
-    if optional and not Location(spark, path).exists():
-        return reader.parquet()
+    if not Location(spark, path).exists():
+        stored = StoredTable(spark, f"{data_dir}/{name}")
+        if stored.version():
+            return stored.read()
+        if optional:
+            return reader.parquet()
     return reader.parquet(path)
 
 

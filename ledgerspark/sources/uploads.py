@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.text import folded, or_empty, trimmed
+from ledgerspark.functions.times import local_time
 from ledgerspark.sources.tables import read_table
 
 UPLOAD = ["upload_id", "file_name"]
@@ -22,11 +23,14 @@ def read_uploads(spark: SparkSession, data_dir: str, kind: str, folder: str | No
     """
     if folder is None:
         inbox = read_table(spark, data_dir, "inbox_files")
-        return inbox.where(F.col("kind") == kind).select(*UPLOAD, "file_bytes")
+        return inbox.where(F.col("kind") == kind).drop("kind")
     extension = kind.rpartition("_")[2]
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*.{extension}", recursiveFileLookup=True)
-    return files.selectExpr(
-        "xxhash64(path) AS upload_id", "substring_index(path, '/', -1) AS file_name", "content AS file_bytes"
+    return files.select(
+        F.xxhash64("path").alias("upload_id"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        local_time(F.unix_millis("modificationTime")).alias("modified_at"),
+        F.col("content").alias("file_bytes"),
     )
 
 

@@ -50,7 +50,8 @@ def workbook_sheets(uploads: DataFrame, names: Sequence[str] | None = None) -> D
                         pieces, rows = [], 0
         yield pa.RecordBatch.from_pylist(pieces, _PIECE)
 
-    return with_headers(uploads.mapInArrow(decode, from_arrow_schema(_PIECE)), "headers")
+    decoded = uploads.select(*UPLOAD, "file_bytes").mapInArrow(decode, from_arrow_schema(_PIECE))
+    return with_headers(decoded, "headers")
 
 
 def sheet_rows(sheets: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving exposes any expression that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    # Each task gets two attempts, so that tests can make the first one fail.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

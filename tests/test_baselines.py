@@ -201,3 +201,20 @@ def test_every_saved_baseline_shows_all_three_platforms(spark, saved_workbooks):
     summary = saved_baselines.saved_baseline_platforms(spark, saved_workbooks)
     assert rows(summary.groupBy("upload_id").count()) == [(1, 3), (2, 3)]
     assert rows(summary.where("portals > 0")) == [(1, "GrabFood", 2, 18500, 3, "Rp 18.500")]
+
+
+def test_a_manager_narrows_the_shopee_baseline(spark, tables, output):
+    names = {"Kedai": "BD Sari", "Warung": "Budi"}
+    data = tables(
+        export_files=[{"feed": "shopee", "file_name": f"{name}_1.xlsx"} for name in names],
+        shopee_orders=[{"file_id": n, "transaction_id": "1", "complete_time": "7/3/2026 9:00"} for n in (1, 2)],
+        outlet_roster=[
+            {"app_label": "Shopee", "status": "Live", "merchant_name": name, "manager": manager}
+            for name, manager in names.items()
+        ],
+        portal_logins=[{"sheet": "staff", "username": "staf.sari", "manager": "bd sari"}],
+    )
+    assert rows(
+        baselines.shopee_baseline(spark, data, managers=[" Staf.Sari"], output=str(output)), "merchant"
+    ) == [("Kedai",)]
+    assert names_in(output / "shopee_baseline" / RANGE) == ["BASELINE_CUSTOM", "skipped_files"]

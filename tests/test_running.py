@@ -9,7 +9,7 @@ import pytest
 
 from ledgerspark import cli, workspace
 from ledgerspark.sources.roster import only_named
-from tests.support import rows
+from tests.support import stored_workbook
 
 
 def test_options_follow_a_jobs_keywords():
@@ -27,9 +27,10 @@ def test_a_mistyped_date_is_refused(capsys):
 
 def test_a_job_runs_from_the_command_line(spark, tables, output, capsys):
     data = tables(outlet_roster=[{"outlet_name": "Sate 100%"}, {"outlet_name": "Sate"}])
-    cli.main(["roster_search", data, "--terms", "0%", "--save", str(output)])
+    cli.main(["roster_search", data, "--terms", "0%", "--save", str(output), "--format", "xlsx"])
     assert "Sate 100%" in capsys.readouterr().out
-    assert rows(spark.read.parquet(str(output))) == [(1, "Sate 100%", ["outlet_name"], ["0%"])]
+    [path] = output.glob("roster_search/*.xlsx")
+    assert stored_workbook(path)["Report"][1:] == [["1", "Sate 100%", "[outlet_name]", "[0%]"]]
 
 
 @pytest.mark.parametrize(("match", "found"), [("exact", 1), ("merchant", 2), ("substring", 3)])

@@ -1,17 +1,19 @@
 """Reports, stored tables, workbooks and the database: round trips, and what a failure leaves behind."""
 
 import csv
+from collections.abc import Iterator
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from ledgerspark.sinks import reports
+from ledgerspark.sinks import reports, workbooks
 from ledgerspark.sinks.database import Database
 from ledgerspark.sinks.tables import StoredTable, by_month
-from ledgerspark.sinks.workbooks import write_workbooks
 from tests.support import MONDAY, SUNDAY, json_lines, names_in, plan, rows, stored_workbook
 
 MARCH, APRIL = date(2026, 3, 1), date(2026, 4, 1)
@@ -94,7 +96,7 @@ def test_workbooks_round_trip_and_overflow_into_further_sheets(spark, tmp_path):
         [("A/B", "One", row) for row in reversed(cells)], "book string, sheet string, cells array<string>"
     )
 
-    manifest = write_workbooks(sheets, lines, [F.get("cells", 1)], str(output), "books", rows_per_sheet=2)
+    manifest = workbooks.write_workbooks(sheets, lines, [F.get("cells", 1)], str(output), "books", rows_per_sheet=2)
     header = ["Text", "N"]
     assert {book: stored_workbook(path) for book, path in rows(manifest, "book", "path")} == {
         "A/B": {
@@ -112,10 +114,26 @@ def test_a_failed_export_leaves_no_workbook(spark, output):
     sheets = spark.createDataFrame([("A", "One", ["N"], [True])], ["book", "sheet", "headers", "numeric"])
     lines = spark.createDataFrame([("A", "One", ["1"], 1)], ["book", "sheet", "cells", "n"])
     with pytest.raises(Exception, match="stopped midway"):
-        write_workbooks(sheets, failing(lines, "cells"), ["n"], str(output), "books")
+        workbooks.write_workbooks(sheets, failing(lines, "cells"), ["n"], str(output), "books")
     assert not list(output.rglob("*"))
 
 
+def test_a_task_lost_after_writing_leaves_no_second_workbook(spark, output, monkeypatch):
+    def assembler(folder, build=workbooks._assembler):
+        assemble = build(folder)
+
+        def lost_once(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from assemble(key, batches)
+            assert TaskContext.get().attemptNumber() > 0, "executor lost"
+
+        return lost_once
+
+    monkeypatch.setattr(workbooks, "_assembler", assembler)
+    path = workbooks.write_workbook(spark.range(3), str(output), "books")
+    assert stored_workbook(path) == {"Report": [["id"], ["0"], ["1"], ["2"]]}
+    assert [file.name for file in output.rglob("*") if file.is_file()] == [Path(path).name]
+
+
 def test_the_database_holds_each_key_once_however_often_it_is_loaded(spark, output):
     schema = "id string, n bigint, note string, moment timestamp_ntz, amount decimal(15,2)"
     first = [("a", 1, "面馆 🌶", datetime(2026, 3, 8, 2, 30), Decimal("-1.50")), ("A", 900, None, None, None)]

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerspark.plans import brands, ingest, saved_baselines
-from ledgerspark.sources import orders, wallets
+from ledgerspark.sources import orders, roster_files, wallets
 from tests.support import python_rupiah, rows
 
 
@@ -165,7 +165,7 @@ def test_rosters(spark, data):
             cells = [(header.strip().lower(), clean(cell)) for header, cell in zip(records[0], record)]
             values = [
                 next((cell for word in words for header, cell in cells if word in header), None)
-                for words in ingest.ROSTER_HEADER_WORDS.values()
+                for words in map(roster_files.HEADER_WORDS.get, ingest.ROSTER_COLUMNS[:5])
             ]
             first, second, *_ = [cell for header, cell in cells if header == "nama pengguna"] + [None, None]
             expected.append((upload["upload_id"], row_no, *values, first, second, second or first))

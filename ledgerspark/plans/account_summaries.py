@@ -115,7 +115,7 @@ def custom_baseline_runs(spark: SparkSession, data_dir: str, *, output: str | No
     requests = with_range(read_table(spark, data_dir, "run_requests").where("feed = 'grab'"))
     is_valid = F.col("verdict") == "valid"
     selected = selected_rows(requests.where(is_valid), roster)
-    accounts = checkpointed(selected.selectExpr("request_id", *RANGE, "login AS account").dropna().distinct())
+    accounts = selected.selectExpr("request_id", *RANGE, "login AS account").dropna().distinct()
     reason = F.when(is_valid, "no_account").otherwise(F.col("verdict"))
     unanswered = (
         requests.where(~is_valid | has_names())

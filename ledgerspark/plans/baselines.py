@@ -32,7 +32,7 @@ from ledgerspark.sources.managers import managed_merchants
 from ledgerspark.sources.orders import is_cancelled
 from ledgerspark.sources.roster import first_rows, is_live, login, only_named, with_gofood_outlet
 from ledgerspark.sources.tables import read_table
-from ledgerspark.workspace import checkpointed, measured, output_folder, together
+from ledgerspark.workspace import checkpointed, output_folder, together
 
 REPORT, FILTERED_REPORT = "BASELINE_MASTER", "BASELINE_CUSTOM"
 
@@ -209,7 +209,7 @@ def shopee_baseline(
     folder = f"{output_folder(spark, output)}/shopee_baseline/{period.folder}"
     listing, orders = (read_table(spark, data_dir, name, optional=True) for name in ("export_files", "shopee_orders"))
     roster = read_table(spark, data_dir, "outlet_roster")
-    files = measured(exports.screened_order_files(listing, roster))
+    files = exports.screened_order_files(listing, roster)
     chosen = only_named(exports.accepted(files), "merchant", merchants, match="merchant")
     if managers:
         managed = managed_merchants(managers, read_table(spark, data_dir, "portal_logins"), roster)

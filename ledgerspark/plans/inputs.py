@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerspark.periods import Period
 from ledgerspark.sources import exports
 from ledgerspark.sources.exports import RANGE
+from ledgerspark.sources.ledger import LINE
 from ledgerspark.sources.roster import grab_outlets, only_named
 from ledgerspark.sources.tables import read_table
-from ledgerspark.workspace import measured
+from ledgerspark.workspace import measured, spread
 
 
 def ledger_lines(
@@ -51,4 +52,4 @@ def order_lines(
     """The lines of a run's Shopee exports, each with the range and ``merchant`` of its file."""
     files = order_files(spark, data_dir, period, merchants)
     join = exports.scan_files if period else exports.lines_of
-    return join(read_table(spark, data_dir, "shopee_orders"), files, *RANGE, "merchant")
+    return join(spread(read_table(spark, data_dir, "shopee_orders"), *LINE), files, *RANGE, "merchant")

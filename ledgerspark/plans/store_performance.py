@@ -20,7 +20,7 @@ from ledgerspark.sources import analytics, bookings
 from ledgerspark.sources.analytics import METRICS, STORE_RANGE
 from ledgerspark.sources.roster import only_named, with_gofood_outlet
 from ledgerspark.sources.tables import read_table
-from ledgerspark.workspace import checkpointed, output_folder, together
+from ledgerspark.workspace import checkpointed, output_folder, spread, together
 
 BOOKING_WEEKS = 16
 
@@ -50,7 +50,7 @@ def analytics_buckets(spark: SparkSession, data_dir: str, *, output: str | None
 
     Reports the responses that failed in ``gofood/failed_responses``.
     """
-    answered = analytics.answers(read_table(spark, data_dir, "gofood_responses"))
+    answered = analytics.answers(spread(read_table(spark, data_dir, "gofood_responses"), "response_id"))
     write_report(analytics.failures(answered), f"{output_folder(spark, output)}/gofood", "failed_responses")
     return analytics.day_buckets(answered).select(
         "response_id", "position", "store_id", "metric", "key_ms", "day", month_text("day").alias("month"), "value"

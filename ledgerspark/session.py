@@ -9,6 +9,12 @@ RECOMMENDED_SETTINGS = {
     # Split a hot join key even where that costs the next operator another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming counts keep a row per store and day, which outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A warehouse load generates more classes than the default cache holds, and each micro-batch reuses them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Building the ICU case tables takes seconds in every JVM; Java's own mapping lower-cases the same.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every column operation doubles the time spent building a plan.

@@ -78,15 +78,12 @@ class StoredTable:
     def merge(self, batch: DataFrame, keys: Sequence[str], updates: Mapping[str, str] | None = None) -> DataFrame:
         """Upsert a batch as :func:`~ledgerspark.operators.upsert.upsert` does. Returns its keys' rows as stored.
 
-        Only the partitions that hold or receive these keys are rewritten. Of the others just the keys are read.
+        Only the partitions that hold one of these keys are rewritten. Of the others just the keys are read.
         """
         if not self.version():
             return self.replace(batch)
         batch = measured(batch)
-        touched = self._matching(batch, keys).select(self.partition).union(batch.select(self.partition)).distinct()
-        partitions = {row[0] for row in touched.collect()}
-        if not partitions:
-            return batch
+        partitions = {row[0] for row in self._matching(batch, keys).select(self.partition).distinct().collect()}
         rewritten = self.replace(upsert(self.read(partitions), batch, keys, updates), partitions)
         return rewritten.join(batch, list(keys), "left_semi")
 
@@ -97,6 +94,14 @@ class StoredTable:
             rows = rows.join(self._matching(rows, keys), list(keys), "left_anti")
         return self.append(rows)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of older versions and failed changes. They may be deleted while no job is running."""
+        version = self.version()
+        current = self._listing(version)["folders"] if version else {}
+        changes = [name for name in self.root.names() if name.startswith("data-")]
+        folders = (f"{change}/{name}" for change in changes for name in (self.root / change).names())
+        return [f"{self.root.path}/{folder}" for folder in folders if folder not in current and "_SUCCESS" not in folder]
+
     def _matching(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The stored rows with a key in ``batch``. While a batch is small, finding them shuffles nothing."""
         return self.read().join(batch, list(keys), "left_semi")

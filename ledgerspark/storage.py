@@ -3,12 +3,14 @@
 import uuid
 from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
 
 def task_file_system(qualified_path: str) -> tuple[FileSystem, str]:
     """The file system and path through which a Python task, which has no JVM, reaches a qualified path."""
+    if qualified_path.startswith("/"):
+        return LocalFileSystem(), qualified_path
     return FileSystem.from_uri(quote(qualified_path.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
@@ -32,8 +34,8 @@ class Location:
         return self._files.isFile(self._path)
 
     def qualified(self) -> str:
-        """The absolute path with its scheme, which means the same on every machine."""
-        return self._files.makeQualified(self._path).toString()
+        """The path as programs other than Spark take it: absolute, and with a scheme unless it is mounted."""
+        return self._files.makeQualified(self._path).toString().removeprefix("file:")
 
     def names(self) -> list[str]:
         """The sorted names inside this folder; none if it does not exist."""

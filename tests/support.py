@@ -151,7 +151,7 @@ def workbook(sheets: dict[str, list[list]], shared_strings: bool = True) -> byte
 
 def stored_workbook(path: Path | str) -> dict[str, list[list]]:
     """The rows of each sheet of a workbook that the library wrote."""
-    with ZipFile(str(path).removeprefix("file:")) as book:
+    with ZipFile(path) as book:
         assert book.testzip() is None
         parts = xlsx.sheet_parts(book)
         return {name: [cells for _, cells in xlsx.filled_rows(book, part, [])] for name, part in parts.items()}

@@ -68,6 +68,7 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, output):
     assert rows(table.merge(batch((2, APRIL), (4, APRIL)), ["id"])) == [(2, APRIL), (4, APRIL)]
     assert rows(table.read()) == [(1, MONDAY), (2, APRIL), (3, None), (4, APRIL)]
     assert rows(table.read(["2026-03", "undated"])) == [(3, None)]
+    assert [Path(folder).name for folder in table.superseded_folders()] == ["_part=2026-03"]
 
 
 def test_a_failed_change_leaves_the_table_as_it_was(spark, output):

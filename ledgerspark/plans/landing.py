@@ -4,23 +4,23 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerspark.functions.text import unless_empty
-from ledgerspark.functions.times import local_time, typed_date
+from ledgerspark.functions.times import default_periods, local_time, typed_date
 from ledgerspark.operators.columns import conform, stack
 from ledgerspark.operators.joins import lookup
 from ledgerspark.operators.ranking import number_rows
-from ledgerspark.plans.requests import default_periods
 from ledgerspark.sinks.tables import StoredTable
 from ledgerspark.sources import exports, ledger, orders
 from ledgerspark.sources.delimited import csv_files, csv_rows
 from ledgerspark.sources.exports import LEDGER_FEEDS, RANGE
 from ledgerspark.sources.roster import first_rows, grab_outlets
 from ledgerspark.sources.roster_files import roster_rows
-from ledgerspark.sources.tables import read_table
+from ledgerspark.sources.tables import SCHEMAS, read_table
 from ledgerspark.sources.uploads import cell, read_uploads
 from ledgerspark.sources.workbooks import sheet_rows, workbook_sheets
-from ledgerspark.workspace import checkpointed, output_folder, together
+from ledgerspark.workspace import checkpointed, measured, output_folder, together
 
 # The table that takes each feed's lines, with the header of each of its columns.
 LINE_TABLES = {
@@ -41,8 +41,8 @@ def export_landing(
     export of the week before it came in. Returns the whole listing. A run that stopped can be started again.
     """
     target = output_folder(spark, output)
-    offered = _folder_exports(spark, folder, target) if folder else _inbox_exports(spark, data_dir)
-    new = offered.join(read_table(spark, target, "export_files", optional=True), "file_id", "left_anti")
+    done = read_table(spark, target, "export_files", optional=True)
+    new = _folder_exports(spark, folder, target, done) if folder else _inbox_exports(spark, data_dir, done)
 
     uploads = new.selectExpr("file_id AS upload_id", "file_name", "file_bytes")
     is_workbook = F.col("file_name").rlike(r"(?i)\.xlsx\z")
@@ -64,9 +64,8 @@ def export_landing(
         feeds, columns = LINE_TABLES[name]
         tags = [] if name == "shopee_orders" else ["account"]
         cells = [unless_empty(cell(header)).alias(column) for column, header in columns.items()]
-        append(
-            name, exports.lines_of(rows, exports.of_feeds(listing, *feeds), *tags).select(*ledger.LINE, *tags, *cells)
-        )
+        inputs = exports.of_feeds(listing, *feeds).where(~exports.is_leftover())
+        append(name, exports.lines_of(rows, inputs, *tags).select(*ledger.LINE, *tags, *cells))
 
     together(spark, *(partial(append_lines, name) for name in LINE_TABLES))
     # The listing comes last, because it is what marks a file as done.
@@ -83,20 +82,20 @@ def roster_landing(
     """
     rows = roster_rows(read_uploads(spark, data_dir, "roster_csv", folder))
     numbered = number_rows(rows, [F.desc("modified_at"), F.desc("upload_id"), "row_no"], "roster_row")
-    columns = read_table(spark, data_dir, "outlet_roster", optional=True).columns
+    columns = StructType.fromDDL(SCHEMAS["outlet_roster"]).names
     table = StoredTable(spark, f"{output_folder(spark, output)}/outlet_roster")
     return table.replace(conform(numbered, {name: name for name in columns}))
 
 
-def _inbox_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+def _inbox_exports(spark: SparkSession, data_dir: str, done: DataFrame) -> DataFrame:
     uploads = read_table(spark, data_dir, "inbox_files").where("kind IN ('ledger_csv', 'orders_xlsx')")
     week = dict(zip(RANGE, default_periods(F.to_date("modified_at"))["week"]))
     feed = F.when(F.col("kind") == "ledger_csv", "grab").otherwise("shopee")
-    return uploads.withColumns({"file_id": F.col("upload_id"), "feed": feed, **week})
+    return uploads.withColumns({"file_id": F.col("upload_id"), "feed": feed, **week}).join(done, "file_id", "left_anti")
 
 
-def _folder_exports(spark: SparkSession, folder: str, target: str) -> DataFrame:
-    """The files below a folder. Each version of a file gets the next id once and keeps it."""
+def _folder_exports(spark: SparkSession, folder: str, target: str, done: DataFrame) -> DataFrame:
+    """The files below a folder that aren't ``done``. Each version of a file gets the next id once and keeps it."""
     feeds = ",".join(feed for feeds, _ in LINE_TABLES.values() for feed in feeds)
     files = spark.read.load(f"{folder}/{{{feeds}}}/*_to_*", "binaryFile", pathGlobFilter="*.{csv,xlsx}")
     version = ["modificationTime", "path"]
@@ -106,9 +105,13 @@ def _folder_exports(spark: SparkSession, folder: str, target: str) -> DataFrame:
         unnumbered, highest = unnumbered.join(ids.read(), version, "left_anti"), ids.read().count()
     ids.append(number_rows(unnumbered, version).select(*version, (F.col("position") + highest).alias("file_id")))
 
+    # A bound on the modification time keeps the scan from opening the files of earlier runs.
+    pending = measured(ids.read().join(done, "file_id", "left_anti"))
+    oldest = pending.agg(F.unix_micros(F.min("modificationTime"))).first()[0]
+    recent = files.where(F.col("modificationTime") >= F.timestamp_micros(F.lit(oldest).cast("bigint")))
     feed, dates, name = (F.split_part("path", F.lit("/"), F.lit(place)) for place in (-3, -2, -1))
     return (
-        files.join(ids.read(), version)
+        recent.join(pending, version)
         .select(
             "file_id",
             feed.alias("feed"),
@@ -123,7 +126,7 @@ def _folder_exports(spark: SparkSession, folder: str, target: str) -> DataFrame:
 
 
 def _with_account(files: DataFrame, roster: DataFrame) -> DataFrame:
-    """Add the Grab ``account`` of the outlet that a file is named after; failing that, it is named after it."""
+    """Add each file's Grab ``account``. A file is named after an outlet of the account, or after the account."""
     accounts = first_rows(grab_outlets(roster), "base", F.col("label")).select("base", "account")
     named = lookup(files.withColumn("base", exports.base()), accounts, "base", "left")
     return named.withColumn("account", F.coalesce("account", "base"))

@@ -16,13 +16,12 @@ from ledgerspark.operators.ranking import keep_first, number_rows
 from ledgerspark.periods import Period
 from ledgerspark.plans.inputs import ledger_lines, order_files, order_lines
 from ledgerspark.sinks.reports import FILTERED_MASTER, MASTER, write_keyed_report, write_masters, write_report
-from ledgerspark.sinks.workbooks import ROWS_PER_SHEET, write_workbooks
+from ledgerspark.sinks.workbooks import ROWS_PER_SHEET, write_workbooks, written_cell, written_rows
 from ledgerspark.sources import exports, orders
 from ledgerspark.sources.exports import RANGE
 from ledgerspark.sources.ledger import LINE, TIME_COLUMNS, transaction_key
 from ledgerspark.sources.roster import grab_outlets
 from ledgerspark.sources.tables import read_table
-from ledgerspark.sources.workbooks import stored_sheet_columns
 from ledgerspark.workspace import output_folder
 
 
@@ -142,14 +141,11 @@ def merchant_workbook_export(
     files = order_files(spark, data_dir, merchants=merchants).selectExpr(
         "file_id", "merchant AS book", "'Orders' AS sheet"
     )
-    layout = {
-        "headers": F.lit(list(orders.HEADERS.values())),
-        "numeric": F.lit([name in orders.MONEY_COLUMNS for name in orders.HEADERS]),
-    }
-    sheets = files.select("book", "sheet").distinct().withColumns(layout)
+    sheets = files.select("book", "sheet").distinct().withColumn("headers", F.lit(list(orders.HEADERS.values())))
     lines = orders.with_amounts(exports.lines_of(read_table(spark, data_dir, "shopee_orders"), files, "book", "sheet"))
     cells = F.array(*(F.col(name).cast("string") for name in orders.HEADERS))
-    rows = lines.select("book", "sheet", *LINE, cells.alias("cells"))
+    numeric = F.lit([name in orders.MONEY_COLUMNS for name in orders.HEADERS])
+    rows = lines.select("book", "sheet", *LINE, cells.alias("cells"), numeric.alias("numeric"))
     return _read_back(write_workbooks(sheets, rows, LINE, folder, "workbooks", rows_per_sheet))
 
 
@@ -168,11 +164,16 @@ def account_fan_out(spark: SparkSession, data_dir: str, *, output: str | None =
 
 def _read_back(manifest: DataFrame) -> DataFrame:
     """The control totals of each merchant's workbook, from the stored file."""
-    checked = [orders.HEADERS["transaction_id"], orders.HEADERS["transaction_amount"]]
-    stored = stored_sheet_columns(manifest.select("path", F.explode("sheets").alias("sheet")), checked)
-    totals = stored.groupBy("path").agg(
-        F.count("*").alias("order_rows"),
-        F.count_distinct(F.get("cells", 0)).alias("distinct_orders"),
-        F.sum(F.get("cells", 1).cast("bigint")).alias("transaction_amount"),
+    order_id, amount = (
+        written_cell(list(orders.HEADERS).index(name)) for name in ("transaction_id", "transaction_amount")
     )
-    return manifest.join(totals, "path", "left").fillna(0).selectExpr("book AS merchant", *totals.columns)
+    totals = (
+        written_rows(manifest)
+        .groupBy("book")
+        .agg(
+            F.count("*").alias("order_rows"),
+            F.count_distinct(order_id).alias("distinct_orders"),
+            F.sum(amount.cast("bigint")).alias("transaction_amount"),
+        )
+    )
+    return manifest.drop("sheets").join(totals, "book", "left").fillna(0).withColumnRenamed("book", "merchant")

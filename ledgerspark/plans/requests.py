@@ -14,7 +14,7 @@ from ledgerspark.functions.text import (
     unless_empty,
     without_closing_underscores,
 )
-from ledgerspark.functions.times import MS_PER_DAY, epoch_millis, month_of, range_folder
+from ledgerspark.functions.times import MS_PER_DAY, default_periods, epoch_millis, range_folder
 from ledgerspark.operators.joins import lookup
 from ledgerspark.operators.matching import match_substrings
 from ledgerspark.operators.ranking import keep_first
@@ -55,21 +55,6 @@ def request_range_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def default_periods(as_of: Column) -> dict[str, tuple[Column, Column]]:
-    """The first and last day of each standard reporting period, seen from the date ``as_of``."""
-    monday, month = F.date_sub(as_of, F.weekday(as_of)), month_of(as_of)
-    months = {back: F.add_months(month, -back) for back in (1, 2, 3)}
-    return {
-        "week": (monday - 7, monday - 1),
-        "brand_week": (monday - 7, monday),
-        "last_7": (as_of - 6, as_of),
-        "last_90": (as_of - 90, as_of),
-        "last_120": (as_of - 120, as_of),
-        **{f"month_{back}": (first, F.last_day(first)) for back, first in months.items()},
-        "three_months": (months[3], month - 1),
-    }
-
-
 def reporting_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine standard reporting ranges of every request, as of the day on which it was made."""
     requests = read_table(spark, data_dir, "run_requests").select(

@@ -129,12 +129,9 @@ def _write_recalculated(sheets: DataFrame, folder: str) -> DataFrame:
         text = F.get("cells", place)
         return F.when(is_month(place), or_zero(plain_number(text)).cast("string")).otherwise(text)
 
-    layouts = sheets.select(
-        "book",
-        "sheet",
-        F.concat(F.transform("kept", lambda place: F.get("headers", place)), F.lit(list(AVERAGES))).alias("headers"),
-        F.concat(F.transform("kept", is_month), F.lit([True, True])).alias("numeric"),
-    ).distinct()
+    headers = F.concat(F.transform("kept", lambda place: F.get("headers", place)), F.lit(list(AVERAGES)))
     cells = F.concat(F.transform("kept", written_cell), F.array("avg_sales", "avg_orders").cast("array<string>"))
-    rows = recalculated_rows(sheets).select("book", "sheet", "row_no", cells.alias("cells"))
+    numeric = F.concat(F.transform("kept", is_month), F.lit([True, True]))
+    layouts = sheets.select("book", "sheet", headers.alias("headers")).distinct()
+    rows = recalculated_rows(sheets.withColumn("numeric", numeric)).withColumn("cells", cells)
     return write_workbooks(layouts, rows, ["row_no"], folder, "recalculated")

@@ -100,7 +100,9 @@ class StoredTable:
         current = self._listing(version)["folders"] if version else {}
         changes = [name for name in self.root.names() if name.startswith("data-")]
         folders = (f"{change}/{name}" for change in changes for name in (self.root / change).names())
-        return [f"{self.root.path}/{folder}" for folder in folders if folder not in current and "_SUCCESS" not in folder]
+        return [
+            f"{self.root.path}/{folder}" for folder in folders if folder not in current and "_SUCCESS" not in folder
+        ]
 
     def _matching(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The stored rows with a key in ``batch``. While a batch is small, finding them shuffles nothing."""

@@ -1,82 +1,72 @@
 """XLSX workbooks, written by the executors.
 
-A workbook is one file, but its rows need not pass through one task. Spark numbers them and cuts them into
-sheets, each sheet is rendered and compressed on its own, and the last step only copies compressed sheets
-into the archive.
+A workbook is one file, but its rows need not pass through one task. Spark numbers them, every task renders
+and compresses the rows that it holds, and the last step only strings compressed pieces together.
 """
 
-import re
+import io
 import uuid
-import zlib
-from collections.abc import Iterable, Iterator, Sequence
-from xml.sax.saxutils import quoteattr
-from zipfile import ZIP_DEFLATED, ZipFile, ZipInfo
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import batched, chain, groupby, pairwise
+from operator import itemgetter
+from zipfile import ZipFile
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from ledgerspark.functions.text import unless_empty
 from ledgerspark.operators.columns import quoted, stack
-from ledgerspark.operators.joins import lookup
 from ledgerspark.operators.ranking import Order, number_within
 from ledgerspark.sinks.reports import free_path
+from ledgerspark.sinks.xlsx import add_contents, add_sheet, column_letters, packed_rows, sheet_member
 from ledgerspark.storage import DraftFolder, Location, task_file_system
 from ledgerspark.workspace import checkpointed
 
 # The format allows 1,048,576 rows in a sheet, and the header takes one.
 ROWS_PER_SHEET = 1_048_575
 
-# The namespaces and content types that the Office Open XML standard prescribes.
-_MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
-_LINK = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-_PACKAGE = "http://schemas.openxmlformats.org/package/2006"
-_SHEET_TYPES = "application/vnd.openxmlformats-officedocument.spreadsheetml"
-_LINKS_TYPE = "application/vnd.openxmlformats-package.relationships+xml"
+Batches = Iterable[pa.RecordBatch]
 
-_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
-_NEEDS_ESCAPE = re.compile(r"[&<>\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
+_PLACE = ["book", "sheet", "part", "line"]
 
 
 def write_workbooks(
     sheets: DataFrame, rows: DataFrame, order: Order, folder: str, name: str, rows_per_sheet: int = ROWS_PER_SHEET
 ) -> DataFrame:
-    """Write one workbook per ``book`` into ``folder/name`` and return its ``path`` and the names of its ``sheets``.
+    """Write one workbook per ``book`` into ``folder/name`` and return its ``path`` and number of ``sheets``.
 
-    ``sheets`` has one row per ``book`` and ``sheet`` name, with the arrays ``headers`` and ``numeric``, which
-    tells the columns that hold numbers. ``rows`` has ``book``, ``sheet`` and ``cells`` as text. A sheet without
-    rows keeps its header, and one with too many goes on in ``<name> 2``. The folder appears only when all its
-    workbooks are complete, so failed attempts leave nothing behind.
+    ``sheets`` has one row per ``book`` and ``sheet`` name, with its ``headers``. ``rows`` has ``book``, ``sheet``,
+    the ``cells`` as text, and ``numeric``, which tells the cells that hold numbers. A sheet without rows keeps
+    its header, and one with too many goes on in ``<sheet> 2``. The folder appears only when all its workbooks
+    are complete, so failed attempts leave nothing behind.
     """
     spark = sheets.sparkSession
     if not 1 <= rows_per_sheet <= ROWS_PER_SHEET:
         raise ValueError(f"a sheet holds 1 to {ROWS_PER_SHEET} rows")
-    numbered = lookup(number_within(rows, ["book", "sheet"], order), sheets, ["book", "sheet"])
-    line = f"(position - 1) % {rows_per_sheet} + 2"
-    placed = numbered.selectExpr(
-        "book",
-        "sheet",
-        f"(position - 1) div {rows_per_sheet} + 1 AS part",
-        f"{line} AS line",
-        "cells",
-        f"if({line} = 2, headers, NULL) AS headers",
-        f"if({line} = 2, numeric, NULL) AS numeric",
-    )
-    heads = sheets.selectExpr("book", "sheet", "1L AS part", "1L AS line", "headers", "numeric")
-    rendered = (
-        stack([placed, heads])
-        .groupBy("book", "sheet", "part")
-        .applyInArrow(_render_sheet, "book string, sheet string, part bigint, data binary, crc bigint, size bigint")
+    index = F.col("position") - 1
+    pieces = (
+        number_within(rows, ["book", "sheet"], order)
+        .withColumns({"part": F.floor(index / rows_per_sheet) + 1, "line": index % rows_per_sheet + 2})
+        .select(*_PLACE, "cells", "numeric")
+        .sortWithinPartitions(*_PLACE)
+        .mapInArrow(_render, "book string, sheet string, part bigint, line bigint, data binary")
     )
+    heads = sheets.selectExpr("book", "sheet", "1L AS part", "1L AS line", "binary('') AS data", "headers")
 
     # The digest tells apart books whose names differ only in what a file name cannot hold.
-    readable = F.substring(F.regexp_replace("book", "[^A-Za-z0-9]+", "_"), 1, 80)
+    readable = F.substring(F.regexp_replace("book", r"\W+", "_"), 1, 80)
     file_name = F.format_string("%s-%s.xlsx", readable, F.substring(F.sha2("book", 256), 1, 20))
+    in_order = (
+        stack([pieces, heads]).withColumn("file_name", file_name).repartition("book").sortWithinPartitions(*_PLACE)
+    )
+
     target = Location(spark, free_path(spark, folder, name))
     with DraftFolder(spark, folder) as draft:
-        books = rendered.withColumn("file_name", file_name).groupBy("book", "file_name")
-        assemble = _assembler(draft.qualified())
-        manifest = checkpointed(books.applyInArrow(assemble, "book string, file_name string, sheets array<string>"))
+        assemble = partial(_assemble, draft.qualified())
+        manifest = checkpointed(in_order.mapInArrow(assemble, "book string, file_name string, sheets bigint"))
         if (draft / "done").exists():
             (draft / "done").move_to(target)
     return manifest.select("book", F.concat(F.lit(f"{target.qualified()}/"), "file_name").alias("path"), "sheets")
@@ -85,107 +75,72 @@ def write_workbooks(
 def write_workbook(frame: DataFrame, folder: str, name: str) -> str:
     """Write a whole table, in its present order, as one workbook in ``folder/name``. Returns the file's path."""
     tags = [F.lit(name).alias("book"), F.lit("Report").alias("sheet")]
-    numeric = [isinstance(field.dataType, NumericType) for field in frame.schema]
-    sheets = frame.sparkSession.range(1).select(
-        *tags, F.lit(frame.columns).alias("headers"), F.lit(numeric).alias("numeric")
+    sheets = frame.sparkSession.range(1).select(*tags, F.lit(frame.columns).alias("headers"))
+    rows = frame.select(
+        *tags,
+        F.array(*(F.col(quoted(column)).cast("string") for column in frame.columns)).alias("cells"),
+        F.lit([isinstance(field.dataType, NumericType) for field in frame.schema]).alias("numeric"),
+        F.monotonically_increasing_id().alias("place"),
     )
-    cells = F.array(*(F.col(quoted(column)).cast("string") for column in frame.columns))
-    rows = checkpointed(frame.select(*tags, cells.alias("cells"), F.monotonically_increasing_id().alias("place")))
-    return write_workbooks(sheets, rows, ["place"], folder, name).first().path
-
-
-def _render_sheet(key: tuple, rows: pa.Table) -> pa.Table:
-    book, sheet, part = (value.as_py() for value in key)
-    content = _deflate(_sheet_xml(rows.sort_by("line")))
-    return pa.Table.from_pylist([{"book": book, "sheet": sheet, "part": part, **content}])
-
-
-def _sheet_xml(rows: pa.Table) -> Iterator[str]:
-    headers, numeric = rows["headers"][0].as_py(), rows["numeric"][0].as_py()
-    letters = [_column_letters(number) for number in range(1, len(headers) + 1)]
-
-    def row_xml(line: int, cells: Sequence[str | None], is_number: Sequence[bool]) -> str:
-        filled = (
-            f'<c r="{letter}{line}"><v>{text}</v></c>'
-            if number
-            else f'<c r="{letter}{line}" t="inlineStr"><is><t xml:space="preserve">{_escaped(text)}</t></is></c>'
-            for letter, text, number in zip(letters, cells, is_number)
-            if text
-        )
-        return f'<row r="{line}">{"".join(filled)}</row>'
-
-    yield f'<worksheet xmlns="{_MAIN}"><sheetData>{row_xml(1, headers, [False] * len(headers))}'
-    for batch in rows.to_batches(max_chunksize=2_000):
-        lines = zip(batch["line"].to_pylist(), batch["cells"].to_pylist())
-        yield "".join(row_xml(line, cells, numeric) for line, cells in lines if cells)
-    yield "</sheetData></worksheet>"
+    return write_workbooks(sheets, checkpointed(rows), ["place"], folder, name).first().path
 
 
-def _column_letters(number: int) -> str:
-    higher, last = divmod(number - 1, 26)
-    return (_column_letters(higher) if higher else "") + chr(ord("A") + last)
+def written_rows(manifest: DataFrame) -> DataFrame:
+    """Read the workbooks of a manifest back: the ``book`` and ``xml`` of every row below a header."""
+    sheets = manifest.selectExpr("book", "path", "explode(sequence(1, sheets)) AS number")
+    # These rows are tiny and each stands for much work, so partitioning them by size would be too coarse.
+    tasks = manifest.sparkSession.sparkContext.defaultParallelism
+    blocks = sheets.repartition(tasks).mapInArrow(_unzip, "book string, xml string")
+    rows = blocks.select("book", F.explode(F.split("xml", "<row ")).alias("xml"))
+    return rows.where(F.col("xml").startswith('r="') & ~F.col("xml").startswith('r="1"'))
 
 
-def _escaped(text: str) -> str:
-    return _NEEDS_ESCAPE.sub(lambda found: _ENTITIES.get(found[0]) or f"_x{ord(found[0]):04X}_", text)
+def written_cell(index: int) -> Column:
+    """A cell of :func:`written_rows`, with its XML escapes still in place; null if it is empty."""
+    return unless_empty(F.regexp_extract("xml", rf'<c r="{column_letters(index)}\d+".*?<[vt]\b.*?>([^<]*)', 1))
 
 
-def _deflate(pieces: Iterable[str]) -> dict:
-    compressor = zlib.compressobj(level=3, wbits=-zlib.MAX_WBITS)
-    chunks, crc, size = [], 0, 0
-    for piece in map(str.encode, pieces):
-        chunks.append(compressor.compress(piece))
-        crc, size = zlib.crc32(piece, crc), size + len(piece)
-    return {"data": b"".join([*chunks, compressor.flush()]), "crc": crc, "size": size}
+def _render(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """One packed piece for every run of consecutive lines."""
+    for batch in batches:
+        places, cells = batch.select(_PLACE).to_pylist(), batch["cells"].to_pylist()
+        successors = [None, *(place | {"line": place["line"] + 1} for place in places)]
+        starts = [index for index, place in enumerate(places) if place != successors[index]]
+        pieces = [
+            packed_rows(places[start]["line"], cells[start:end], batch["numeric"][start].as_py())
+            for start, end in pairwise([*starts, len(places)])
+        ]
+        yield batch.select(_PLACE).take(starts).append_column("data", pa.array(pieces, pa.binary()))
 
 
-def _assembler(draft_folder: str):
-    """The step that stores one workbook. Each attempt writes a file of its own and then renames it."""
+def _assemble(draft_folder: str, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Store the workbooks of a task. Each attempt writes files of its own and then renames them."""
+    files, draft = task_file_system(draft_folder)
+    files.create_dir(f"{draft}/done")
 
-    def assemble(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        book, file_name = (value.as_py() for value in key)
-        files, draft = task_file_system(draft_folder)
-        files.create_dir(f"{draft}/done")
-        attempt = f"{draft}/{uuid.uuid4().hex}.part"
-        arrived = []
+    def store(book: str, file_name: str, pieces: Iterable[dict]) -> dict:
+        attempt, names = f"{draft}/{uuid.uuid4().hex}.part", []
         with files.open_output_stream(attempt) as stream, ZipFile(stream, "w") as archive:
-            for batch in batches:
-                for sheet in batch.to_pylist():
-                    member = f"sheet{len(arrived) + 1}"
-                    _add_member(archive, f"xl/worksheets/{member}.xml", sheet)
-                    arrived.append((sheet["sheet"], sheet["part"], member))
-            members = {name if part == 1 else f"{name} {part}": member for name, part, member in sorted(arrived)}
-            for member, xml in _package_parts(members).items():
-                _add_member(archive, member, _deflate([xml]))
+            for sheet, of_sheet in groupby(pieces, key=itemgetter("sheet")):
+                head = next(of_sheet)
+                for part, of_part in groupby(chain([head], of_sheet), key=itemgetter("part")):
+                    names.append(sheet if part == 1 else f"{sheet} {part}")
+                    add_sheet(archive, len(names), head["headers"], map(itemgetter("data"), of_part))
+            add_contents(archive, names)
         files.move(attempt, f"{draft}/done/{file_name}")
-        yield pa.RecordBatch.from_pylist([{"book": book, "file_name": file_name, "sheets": list(members)}])
-
-    return assemble
-
-
-def _add_member(archive: ZipFile, name: str, content: dict) -> None:
-    """Add content that is compressed already, for which ``ZipFile`` has no method."""
-    entry = ZipInfo(name)
-    entry.compress_type, entry.compress_size = ZIP_DEFLATED, len(content["data"])
-    entry.CRC, entry.file_size, entry.header_offset = content["crc"], content["size"], archive.fp.tell()
-    archive.fp.write(entry.FileHeader() + content["data"])
-    archive.filelist.append(entry)
-    archive.start_dir = archive.fp.tell()
-
-
-def _package_parts(members: dict[str, str]) -> dict[str, str]:
-    """The archive members that tell a reader which sheets there are, given each sheet's member by its name."""
-    sheets = links = types = ""
-    for number, (name, member) in enumerate(members.items(), start=1):
-        sheets += f'<sheet name={quoteattr(name)} sheetId="{number}" r:id="rId{number}"/>'
-        links += f'<Relationship Id="rId{number}" Type="{_LINK}/worksheet" Target="worksheets/{member}.xml"/>'
-        types += f'<Override PartName="/xl/worksheets/{member}.xml" ContentType="{_SHEET_TYPES}.worksheet+xml"/>'
-    types += f'<Override PartName="/xl/workbook.xml" ContentType="{_SHEET_TYPES}.sheet.main+xml"/>'
-    types = f'<Default Extension="rels" ContentType="{_LINKS_TYPE}"/>{types}'
-    root_link = f'<Relationship Id="rId1" Type="{_LINK}/officeDocument" Target="xl/workbook.xml"/>'
-    return {
-        "[Content_Types].xml": f'<Types xmlns="{_PACKAGE}/content-types">{types}</Types>',
-        "_rels/.rels": f'<Relationships xmlns="{_PACKAGE}/relationships">{root_link}</Relationships>',
-        "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINK}"><sheets>{sheets}</sheets></workbook>',
-        "xl/_rels/workbook.xml.rels": f'<Relationships xmlns="{_PACKAGE}/relationships">{links}</Relationships>',
-    }
+        return {"book": book, "file_name": file_name, "sheets": len(names)}
+
+    books = groupby((piece for batch in batches for piece in batch.to_pylist()), key=itemgetter("book", "file_name"))
+    for stored in batched((store(*names, pieces) for names, pieces in books), 1_000):
+        yield pa.RecordBatch.from_pylist(list(stored))
+
+
+def _unzip(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The text of each sheet in blocks that end with a row. Unzipping checks the sheet against its checksum."""
+    for sheet in (sheet for batch in batches for sheet in batch.to_pylist()):
+        files, path = task_file_system(sheet["path"])
+        with files.open_input_file(path) as stream, ZipFile(stream) as archive:
+            text, rest = io.TextIOWrapper(archive.open(sheet_member(sheet["number"])), "utf-8", newline=""), ""
+            while block := text.read(1 << 20):
+                rows, _, rest = (rest + block).rpartition("</row>")
+                yield pa.RecordBatch.from_pydict({"book": [sheet["book"]], "xml": [rows]})

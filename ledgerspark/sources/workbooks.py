@@ -2,7 +2,6 @@
 
 import io
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched
 from zipfile import ZipFile
 
 import pyarrow as pa
@@ -13,7 +12,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from ledgerspark.operators.columns import WIDEST_TABLE, distinct_names
 from ledgerspark.sources.uploads import UPLOAD, place_of_repeated, with_headers
 from ledgerspark.sources.xlsx import DAMAGE, filled_rows, shared_strings, sheet_parts
-from ledgerspark.storage import task_file_system
 
 # A long sheet is handed on in pieces of this many rows, so that no single value grows with the file.
 _PIECE_ROWS = 2_000
@@ -59,32 +57,6 @@ def sheet_rows(sheets: DataFrame) -> DataFrame:
     return sheets.select("*", F.inline("rows")).drop("rows")
 
 
-def stored_sheet_columns(sheets: DataFrame, headers: Sequence[str]) -> DataFrame:
-    """Stream the ``cells`` under ``headers`` out of stored workbooks, along with their ``path``.
-
-    ``sheets`` has a qualified ``path`` and a ``sheet`` name. The sheets of one workbook go to different tasks.
-    """
-    schema = pa.schema({"path": pa.string(), "cells": _CELLS})
-
-    def rows_of(path: str, sheet: str) -> Iterator[dict]:
-        files, inner_path = task_file_system(path)
-        with files.open_input_file(inner_path) as stream, ZipFile(stream) as book:
-            rows = filled_rows(book, sheet_parts(book)[sheet], shared_strings(book))
-            _, first_row = next(rows)
-            places = [first_row.index(header) for header in headers]
-            for _, cells in rows:
-                yield {"path": path, "cells": [cells[place] if place < len(cells) else None for place in places]}
-
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for sheet in batch.to_pylist() for row in rows_of(**sheet))
-        for piece in batched(rows, _PIECE_ROWS):
-            yield pa.RecordBatch.from_pylist(list(piece), schema)
-
-    # The rows are tiny and each stands for much work, so Spark's size-based partitioning would be too coarse.
-    tasks = sheets.sparkSession.sparkContext.defaultParallelism
-    return sheets.select("path", "sheet").repartition(tasks).mapInArrow(read, from_arrow_schema(schema))
-
-
 def rejected_workbooks(sheets: DataFrame, reason: Column | None = None) -> DataFrame:
     """The unreadable uploads, and the others for which ``reason`` is not null."""
     reason = F.when(F.isnotnull("damage"), "unreadable").otherwise(reason)

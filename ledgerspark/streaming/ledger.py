@@ -10,7 +10,7 @@ from ledgerspark.operators.ranking import keep_first
 from ledgerspark.periods import DEFAULT_RUN_TIME
 from ledgerspark.sinks.tables import StoredTable
 from ledgerspark.sources.ledger import LINE, transaction_key, typed
-from ledgerspark.sources.tables import read_table, stream_table
+from ledgerspark.sources.tables import stream_table
 from ledgerspark.streaming.runner import catch_up, for_each_batch
 from ledgerspark.warehouse.staging import GRAB
 from ledgerspark.warehouse.store import Warehouse
@@ -72,7 +72,7 @@ def stream_warehouse_corrections(
     looked like, so its facts are rebuilt from staging rather than corrected.
     """
     store = Warehouse(spark, warehouse)
-    dimension = store.current_dimension(read_table(spark, data_dir, "dim_merchants"))
+    dimension = store.current_dimension(data_dir)
     lines = stream_table(spark, data_dir, "grab_ledger", files_per_batch)
     lines = lines.withColumn("modified_at", F.lit(None).cast("timestamp_ntz"))
 

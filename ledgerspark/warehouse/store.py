@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.sinks.tables import StoredTable, by_month
 from ledgerspark.sources.ledger import LINE
+from ledgerspark.sources.tables import read_table
 from ledgerspark.warehouse.facts import FACT_KEY, FACT_UPDATES, fact_rows
 from ledgerspark.warehouse.staging import Feed, rejected_lines, staged_rows, update_rules
 from ledgerspark.workspace import output_folder, together
@@ -21,6 +22,7 @@ class Warehouse:
         self.spark = spark
         self.root = output_folder(spark, root)
         self.dimension = StoredTable(spark, f"{self.root}/dim_merchants")
+        self.loaded_files = StoredTable(spark, f"{self.root}/loaded_files")
         by_platform_and_month = F.concat_ws("-", "platform", by_month("created_on"))
         self.facts = StoredTable(spark, f"{self.root}/fact_transactions", by_platform_and_month)
 
@@ -30,9 +32,15 @@ class Warehouse:
     def rejects(self, feed: Feed) -> StoredTable:
         return StoredTable(self.spark, f"{self.root}/rejected_{feed.table}")
 
-    def current_dimension(self, initial: DataFrame) -> DataFrame:
-        """The stored dimension, or ``initial`` while the warehouse has none."""
-        return self.dimension.read() if self.dimension.version() else initial
+    def current_dimension(self, data_dir: str) -> DataFrame:
+        """The stored dimension or, while the warehouse has none, that among the input tables."""
+        if self.dimension.version():
+            return self.dimension.read()
+        return read_table(self.spark, data_dir, "dim_merchants", optional=True)
+
+    def unloaded(self, files: DataFrame) -> DataFrame:
+        """The files that no complete load has covered yet."""
+        return files.join(self.loaded_files.read(), "file_id", "left_anti") if self.loaded_files.version() else files
 
     def stage(self, feed: Feed, lines: DataFrame, run_time: datetime) -> DataFrame:
         """Merge lines into staging and set the rejected ones aside. Returns their orders as now staged."""

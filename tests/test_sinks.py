@@ -1,12 +1,10 @@
 """Reports, stored tables, workbooks and the database: round trips, and what a failure leaves behind."""
 
 import csv
-from collections.abc import Iterator
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
-import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -17,6 +15,7 @@ from ledgerspark.sinks.tables import StoredTable, by_month
 from tests.support import MONDAY, SUNDAY, json_lines, names_in, plan, rows, stored_workbook
 
 MARCH, APRIL = date(2026, 3, 1), date(2026, 4, 1)
+WORKBOOK_ROWS = "book string, sheet string, cells array<string>, numeric array<boolean>"
 
 
 def failing(frame, column):
@@ -88,17 +87,12 @@ def test_workbooks_round_trip_and_overflow_into_further_sheets(spark, tmp_path):
     output = tmp_path / "with space and 100%"
     # Made up for the test: text that XML cannot hold as it is.
     texts = ["3000241214070011433", ' <a> & "b"\r\n', "bell\x07 _x0007_", "面馆 🌶", None]
-    layouts = [
-        (book, sheet, ["Text", "N"], [False, True]) for book, sheet in [("A/B", "One"), ("A/B", "Two"), ("A?B", "One")]
-    ]
-    sheets = spark.createDataFrame(layouts, ["book", "sheet", "headers", "numeric"])
-    cells = [[text, str(number)] for number, text in enumerate(texts)]
-    lines = spark.createDataFrame(
-        [("A/B", "One", row) for row in reversed(cells)], "book string, sheet string, cells array<string>"
-    )
+    header, cells = ["Text", "N"], [[text, str(number)] for number, text in enumerate(texts)]
+    names = [("A/B", "One"), ("A/B", "Two"), ("A?B", "One")]
+    sheets = spark.createDataFrame([(*name, header) for name in names], ["book", "sheet", "headers"])
+    lines = spark.createDataFrame([("A/B", "One", row, [False, True]) for row in reversed(cells)], WORKBOOK_ROWS)
 
     manifest = workbooks.write_workbooks(sheets, lines, [F.get("cells", 1)], str(output), "books", rows_per_sheet=2)
-    header = ["Text", "N"]
     assert {book: stored_workbook(path) for book, path in rows(manifest, "book", "path")} == {
         "A/B": {
             "One": [header, *cells[:2]],
@@ -111,25 +105,31 @@ def test_workbooks_round_trip_and_overflow_into_further_sheets(spark, tmp_path):
     assert names_in(output) == ["books"] and len(names_in(output / "books")) == 2
 
 
+def test_many_tasks_render_one_large_sheet(spark, configure, output):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    sheets = spark.createDataFrame([("A", "One", ["N"])], ["book", "sheet", "headers"])
+    lines = spark.range(30_000).selectExpr(
+        "'A' book", "'One' sheet", "array(string(id)) cells", "array(true) numeric", "id"
+    )
+    manifest = workbooks.write_workbooks(sheets, lines, ["id"], str(output), "books")
+    assert stored_workbook(manifest.first().path) == {"One": [["N"], *([str(number)] for number in range(30_000))]}
+    assert rows(workbooks.written_rows(manifest).select(workbooks.written_cell(0).cast("long"))) == rows(lines, "id")
+
+
 def test_a_failed_export_leaves_no_workbook(spark, output):
-    sheets = spark.createDataFrame([("A", "One", ["N"], [True])], ["book", "sheet", "headers", "numeric"])
-    lines = spark.createDataFrame([("A", "One", ["1"], 1)], ["book", "sheet", "cells", "n"])
+    sheets = spark.createDataFrame([("A", "One", ["N"])], ["book", "sheet", "headers"])
+    lines = spark.createDataFrame([("A", "One", ["1"], [True])], WORKBOOK_ROWS)
     with pytest.raises(Exception, match="stopped midway"):
-        workbooks.write_workbooks(sheets, failing(lines, "cells"), ["n"], str(output), "books")
+        workbooks.write_workbooks(sheets, failing(lines, "cells"), ["numeric"], str(output), "books")
     assert not list(output.rglob("*"))
 
 
 def test_a_task_lost_after_writing_leaves_no_second_workbook(spark, output, monkeypatch):
-    def assembler(folder, build=workbooks._assembler):
-        assemble = build(folder)
-
-        def lost_once(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield from assemble(key, batches)
-            assert TaskContext.get().attemptNumber() > 0, "executor lost"
-
-        return lost_once
+    def lost_once(folder, batches, assemble=workbooks._assemble):
+        yield from assemble(folder, batches)
+        assert TaskContext.get().attemptNumber() > 0, "executor lost"
 
-    monkeypatch.setattr(workbooks, "_assembler", assembler)
+    monkeypatch.setattr(workbooks, "_assemble", lost_once)
     path = workbooks.write_workbook(spark.range(3), str(output), "books")
     assert stored_workbook(path) == {"Report": [["id"], ["0"], ["1"], ["2"]]}
     assert [file.name for file in output.rglob("*") if file.is_file()] == [Path(path).name]

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from ledgerspark.operators.columns import computed_once
 
 # A table of at most this many short rows may be sent to every executor.
-BROADCAST_ROWS = 10_000
+BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_few(frame: DataFrame, counted_rows: int) -> DataFrame:
+    """Hint a broadcast for a table of short rows that have been counted; more than that are joined by shuffle."""
+    return F.broadcast(frame) if counted_rows <= BROADCAST_ROWS else frame
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -25,12 +30,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     return computed_once(rows.join(computed_once(table, **anew), keys, how), **anew)
 
 
-def complete_grid(rows: DataFrame, axis: DataFrame, block_rows: int = BROADCAST_ROWS) -> DataFrame:
+def complete_grid(rows: DataFrame, axis: DataFrame, block_rows: int = 1_000) -> DataFrame:
     """Repeat each row for every value of ``axis``, for reports that must also show their empty cells.
 
-    A short axis is broadcast. A long one is cut into blocks that different tasks fill in.
+    The axis is cut into blocks, so that different tasks fill them in if it is too long to broadcast.
     """
-    blocks = max(1, math.ceil(axis.count() / block_rows))
+    length = axis.count()
+    blocks = max(1, math.ceil(length / block_rows))
     axis = axis.withColumn("_block", F.pmod(F.hash(*axis.columns), F.lit(blocks)))
     rows = rows.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    return rows.join(F.broadcast(axis) if blocks == 1 else axis, "_block").drop("_block")
+    return rows.join(broadcast_if_few(axis, length), "_block").drop("_block")

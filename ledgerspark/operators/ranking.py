@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.operators.joins import lookup
-from ledgerspark.workspace import checkpointed
+from ledgerspark.operators.joins import broadcast_if_few, lookup
+from ledgerspark.workspace import checkpointed, measured
 
 Order = Sequence[Column | str]
 
@@ -54,8 +54,10 @@ def number_within(
     grouped = frame.withColumn("_group", F.struct(*keys))
     sizes = frame.groupBy(*keys).count() if sizes is None else sizes
     large = checkpointed(sizes.where(F.col("count") > large_group).select(F.struct(*keys).alias("_group")))
-    if large.isEmpty():
+    large_count = large.count()
+    if not large_count:
         return _number_by_window(frame, keys, order, position)
+    large = broadcast_if_few(large, large_count)
     small_groups = _number_by_window(grouped.join(large, "_group", "left_anti"), keys, order, position)
     large_groups = _number_by_slices(grouped.join(large, "_group", "left_semi"), order, position)
     return small_groups.unionByName(large_groups).drop("_group")
@@ -103,5 +105,5 @@ def _number_by_slices(frame: DataFrame, order: Order, position: str) -> DataFram
         (F.sum("_rows").over(group.orderBy("_slice")) - F.col("_last")).alias("_shift"),
         F.sum("_rows").over(group).alias("group_size"),
     )
-    numbered = lookup(sliced, shifts, ["_group", "_slice"]).withColumn(position, F.expr("_tick + _shift"))
+    numbered = lookup(sliced, measured(shifts), ["_group", "_slice"]).withColumn(position, F.expr("_tick + _shift"))
     return numbered.drop("_slice", "_tick", "_shift")

@@ -1,9 +1,11 @@
 WITH landed AS (
     SELECT DISTINCT range_start, range_end, unnest([stem, base]) AS label, true AS found
     FROM listed_files WHERE feed = 'grab'
+), folders AS (
+    SELECT DISTINCT range_start, range_end FROM landed
 ), expected AS (
     SELECT DISTINCT login AS account, label,
-        unnest((SELECT list(DISTINCT struct_pack(range_start, range_end)) FROM landed), recursive := true)
+        unnest((SELECT list(struct_pack(range_start, range_end)) FROM folders), recursive := true)
     FROM grab_outlets
 )
 SELECT range_start, range_end, account, count(*) AS expected_labels,

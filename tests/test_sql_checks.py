@@ -1,61 +1,24 @@
 """Every job that SQL can state must return exactly what DuckDB computes from that statement."""
 
-import random
 from concurrent.futures import ThreadPoolExecutor
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 from ledgerspark.catalog import all_jobs
 from ledgerspark.sources.tables import SCHEMAS
 from ledgerspark.sql_checks import check_statements
+from tests.odd_tables import write_odd_tables
 from tests.support import assert_same_rows, duckdb_over, land
 
 JOBS = all_jobs()
 STATEMENTS = check_statements()
 
-# Made up for the test: text that no well-kept sheet would hold.
-JUNK = [
-    "",
-    " ",
-    "\xa0\t",
-    "-",
-    " NaN ",
-    "0",
-    "-0.004",
-    "1.2.3",
-    "12,5",
-    "a_b|c/d\\e",
-    "_",
-    "O'Neil \"x\"",
-    "面馆 🌶",
-    "x\ny",
-]
-NEVER_NULL = {"feed", "file_name", "booking_id", "metric", "endpoint", "sheet", "kind"}
-
-
-def scrambled(name: str, table: pa.Table, chance: random.Random) -> pa.Table:
-    """The table with some text cells emptied, spoilt, padded, upper-cased or copied from other rows."""
-    for index, field in enumerate(table.schema):
-        is_key = field.name == "store_id" and name in ("dim_merchants", "gofood_responses")
-        if field.type != pa.string() or field.name in NEVER_NULL or is_key:
-            continue
-        cells = table[field.name].to_pylist()
-        for place, cell in enumerate(cells):
-            if chance.random() < 0.2:
-                changes = [None, chance.choice(JUNK), chance.choice(cells), f" {cell} ", str(cell).upper()]
-                cells[place] = chance.choice(changes[:3] if field.name == "body" else changes)
-        table = table.set_column(index, field, pa.array(cells, pa.string()))
-    return table
-
 
 @pytest.fixture(scope="module")
 def folders(spark, sample_data, tmp_path_factory):
     odd, empty = tmp_path_factory.mktemp("odd"), tmp_path_factory.mktemp("empty")
+    write_odd_tables(sample_data / "sf0.01", odd)
     for name in SCHEMAS:
-        sample = pq.read_table(sample_data / "sf0.01" / f"{name}.parquet")
-        pq.write_table(scrambled(name, sample, random.Random(name)), odd / f"{name}.parquet")
         land(empty, name, [])
     return {"sample": str(sample_data / "sf0.01"), "odd": str(odd), "empty": str(empty)}
 

@@ -4,9 +4,8 @@ WITH landed AS (
 ), folders AS (
     SELECT DISTINCT range_start, range_end FROM landed
 ), expected AS (
-    SELECT DISTINCT login AS account, label,
-        unnest((SELECT list(struct_pack(range_start, range_end)) FROM folders), recursive := true)
-    FROM grab_outlets
+    SELECT *, unnest((SELECT list(struct_pack(range_start, range_end)) FROM folders), recursive := true)
+    FROM (SELECT DISTINCT login AS account, label FROM grab_outlets)
 )
 SELECT range_start, range_end, account, count(*) AS expected_labels,
     list(label ORDER BY label) FILTER (found IS NULL) AS missing_labels

@@ -33,12 +33,9 @@ def current_answers(responses: DataFrame) -> DataFrame:
 
 def answers(responses: DataFrame) -> DataFrame:
     """Replace each ``body`` by its ``total``, its ``buckets`` and, if it failed, its ``failure``."""
-    body = enclosed("body")
     # A body answers several questions at once; that about cancellations within the range is the fifth.
-    answer = F.when(F.col("metric") == "cancelled", F.get_json_object(body, "$[0].responses[4]")).otherwise(
-        F.get_json_object(body, "$[0].responses[0]")
-    )
-    opened = computed_once(responses, _answer=answer)
+    first, fifth = (F.get_json_object(enclosed("body"), f"$[0].responses[{index}]") for index in (0, 4))
+    opened = computed_once(responses, _answer=F.when(F.col("metric") == "cancelled", fifth).otherwise(first))
     opened = opened.withColumn("_head", F.from_json("_answer", "status variant, error variant, hits variant"))
     failure = (
         F.when(F.isnull("_answer"), "unreadable")
@@ -61,14 +58,10 @@ def day_buckets(answered: DataFrame) -> DataFrame:
     children = F.array_compact(F.map_values("bucket").try_cast("array<struct<value: variant>>"))
     counts = F.col("metric").isin(*_COUNTING_METRICS)
     value = F.when(counts, F.col("bucket.doc_count")).otherwise(F.get(children, 0)["value"])
-    return (
-        computed_once(
-            buckets.withColumn("value", value), key_ms=as_number("bucket.key"), value=as_number("value", "double")
-        )
-        .withColumns({"day": local_day("key_ms"), "value": or_zero("value")})
-        .where("key_ms <> 0 AND day IS NOT NULL")
-        .drop("failure", "total", "buckets", "bucket")
-    )
+    buckets = buckets.withColumn("value", value)
+    read = computed_once(buckets, key_ms=as_number("bucket.key"), value=or_zero(as_number("value", "double")))
+    dated = read.withColumn("day", local_day("key_ms")).where("key_ms <> 0 AND day IS NOT NULL")
+    return dated.drop("failure", "total", "buckets", "bucket")
 
 
 def daily_values(answered: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:

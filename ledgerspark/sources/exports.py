@@ -94,12 +94,12 @@ def file_prefix(merchant: Cell) -> Column:
 
 def with_header_check(files: DataFrame) -> DataFrame:
     """Replace ``header_cells`` by whether the file ``opens`` and by its ``missing_headers``."""
-    missing = (
-        F.when(F.col("feed").isin(*LEDGER_FEEDS), lacking("header_cells", REQUIRED_LEDGER_HEADERS)).when(
-            F.col("feed") == "shopee", lacking("header_cells", REQUIRED_ORDER_HEADERS)
-        )
+    missing = F.coalesce(
+        F.when(F.col("feed").isin(*LEDGER_FEEDS), lacking("header_cells", REQUIRED_LEDGER_HEADERS)),
+        F.when(F.col("feed") == "shopee", lacking("header_cells", REQUIRED_ORDER_HEADERS)),
+        F.array(),
     )
-    checks = {"opens": F.isnotnull("header_cells"), "missing_headers": F.coalesce(missing, F.array())}
+    checks = {"opens": F.isnotnull("header_cells"), "missing_headers": missing}
     return files.withColumns(checks).drop("header_cells")
 
 

@@ -16,15 +16,41 @@ from ledgerspark.sinks.workbooks import write_workbook
 _WRITERS = {"parquet": write_report, "csv": write_csv, "json": write_json_objects, "xlsx": write_workbook}
 _DATE_FORMATS = ("%Y-%m-%d", "%d-%m-%Y", "%Y/%m/%d", "%d/%m/%Y")
 
+# What the options mean that several jobs share. A job's description explains its other ones.
+_OPTION_HELP = {
+    "start": "the first day to cover",
+    "end": "the last day to cover",
+    "run_date": "the day from which default ranges are counted back",
+    "run_time": "the time to stamp on changed rows",
+    "scheduled_on": "cover the last full week before this day",
+    "accounts": "only these Grab accounts",
+    "outlets": "only these outlets",
+    "branches": "only these branches",
+    "merchants": "only these Shopee merchants",
+    "managers": "only the merchants of these account managers",
+    "portals": "only these brand portals",
+    "calendar_months": "count every month of the range, with or without trade",
+    "rate": "the share of an order that the platform keeps",
+    "folder": "read the files in this folder instead of the inbox",
+    "append": "add to the shared table instead of replacing its rows",
+    "files_per_batch": "take at most this many landed files at a time",
+    "output": "the folder to write to",
+    "warehouse": "the warehouse's root folder",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
-    job, data_dir, shown, saved, form = (options.pop(name) for name in ("job", "data_dir", "show", "save", "format"))
-    result = job(build_session(), data_dir, **options)
-    if saved:
-        _WRITERS[form](result, saved, job.__name__)
-    if shown:
-        result.show(shown, truncate=40)
+    parser = build_parser()
+    given = parser.parse_args(arguments)
+    options = {option.name: getattr(given, option.name) for option in catalog.options(given.job)}
+    try:
+        result = given.job(build_session(settings=dict(given.conf)), given.data_dir, **options)
+    except (ValueError, FileNotFoundError) as mistake:
+        parser.exit(2, f"{parser.prog}: error: {mistake}\n")
+    if given.save:
+        _WRITERS[given.format](result, given.save, given.job.__name__)
+    if given.show:
+        result.show(given.show, truncate=40)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -37,6 +63,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="print this many result rows")
         command.add_argument("--save", metavar="FOLDER", help="also write the result into this folder")
         command.add_argument("--format", choices=_WRITERS, default="parquet", help="the format to save it in")
+        command.add_argument(
+            "--conf", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="a Spark setting"
+        )
         for option in catalog.options(job):
             command.add_argument(f"--{option.name.replace('_', '-')}", **_described(option))
     return parser
@@ -63,10 +92,11 @@ def _described(option: inspect.Parameter) -> dict:
     kind = option.annotation
     if isinstance(kind, UnionType):
         [kind] = set(typing.get_args(kind)) - {NoneType}
+    meaning = _OPTION_HELP.get(option.name, "")
     if kind is bool:
-        return {"action": "store_true"}
-    if typing.get_origin(kind) is Sequence:
-        return {"nargs": "+", "default": option.default}
+        return {"action": "store_true", "help": meaning}
     default = {"run_date": _now().date(), "run_time": _now()}.get(option.name, option.default)
-    reader = {date: typed_date, datetime: datetime.fromisoformat}.get(kind, kind)
-    return {"type": reader, "default": default, "help": None if default is None else f"default: {default}"}
+    described = {"default": default, "help": meaning if default is None else f"{meaning} (default: {default})"}
+    if typing.get_origin(kind) is Sequence:
+        return described | {"nargs": "+", "metavar": "NAME"}
+    return described | {"type": {date: typed_date, datetime: datetime.fromisoformat}.get(kind, kind)}

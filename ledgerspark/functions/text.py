@@ -26,7 +26,7 @@ def column(cell: Cell) -> Column:
 
 def trimmed(cell: Cell) -> Column:
     """The text without Unicode white space at its ends."""
-    return F.trim(cell, F.lit(WHITE_SPACE))
+    return F.btrim(cell, F.lit(WHITE_SPACE))
 
 
 def folded(cell: Cell) -> Column:
@@ -79,7 +79,7 @@ def name_key(cell: Cell) -> Column:
 
 def without_closing_underscores(cell: Cell) -> Column:
     """Drop the underscores with which a portal tells equal merchant names apart."""
-    return F.rtrim(cell, F.lit("_"))
+    return F.regexp_replace(cell, r"_+\z", "")
 
 
 def capitalized(cell: Cell) -> Column:

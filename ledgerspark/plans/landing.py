@@ -20,6 +20,7 @@ from ledgerspark.sources.roster_files import roster_rows
 from ledgerspark.sources.tables import SCHEMAS, read_table
 from ledgerspark.sources.uploads import cell, read_uploads
 from ledgerspark.sources.workbooks import sheet_rows, workbook_sheets
+from ledgerspark.storage import Location
 from ledgerspark.workspace import checkpointed, measured, output_folder, together
 
 # The table that takes each feed's lines, with the header of each of its columns.
@@ -39,8 +40,10 @@ def export_landing(
 
     Takes the files ``folder/<feed>/<start>_to_<end>/*``, or else the inbox's ledgers and orders, each as the
     export of the week before it came in. Returns the whole listing. A run that stopped can be started again.
+    Spark doesn't see files of no bytes or whose name starts with ``_`` or ``.``, so those count as not landed.
     """
     target = output_folder(spark, output)
+    Location(spark, target).make_folder()
     done = read_table(spark, target, "export_files", optional=True)
     new = _folder_exports(spark, folder, target, done) if folder else _inbox_exports(spark, data_dir, done)
 
@@ -96,8 +99,9 @@ def _inbox_exports(spark: SparkSession, data_dir: str, done: DataFrame) -> DataF
 
 def _folder_exports(spark: SparkSession, folder: str, target: str, done: DataFrame) -> DataFrame:
     """The files below a folder that aren't ``done``. Each version of a file gets the next id once and keeps it."""
-    feeds = ",".join(feed for feeds, _ in LINE_TABLES.values() for feed in feeds)
-    files = spark.read.load(f"{folder}/{{{feeds}}}/*_to_*", "binaryFile", pathGlobFilter="*.{csv,xlsx}")
+    feeds = "|".join(feed for feeds, _ in LINE_TABLES.values() for feed in feeds)
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{csv,xlsx}", recursiveFileLookup=True)
+    files = files.where(F.col("path").rlike(f"/(?:{feeds})/[^/]+_to_[^/]+/[^/]+$"))
     version = ["modificationTime", "path"]
     ids = StoredTable(spark, f"{target}/file_ids")
     unnumbered, highest = files.select(*version), 0

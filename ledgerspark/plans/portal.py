@@ -157,10 +157,10 @@ def reusable_wallet_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     finished = listed.where(F.col("status") == READY_WALLET_STATUS).withColumn("stamp", F.explode(stamps))
     last_day = F.try_to_date(F.substring("stamp", 10, 8), "yyyyMMdd")
     last_second = epoch_millis(last_day) / 1000 + (_SECONDS_PER_DAY - 1)
-    judged = computed_once(
+    marked = computed_once(
         finished, is_fresh=(is_filled("url") & (F.col("last_modified") >= last_second)).eqNullSafe(True)
     )
-    offers = judged.groupBy("account", "stamp").agg(
+    offers = marked.groupBy("account", "stamp").agg(
         F.min(F.when(F.col("is_fresh"), F.struct("page_id", "position", "export_id", "url"))).alias("fresh"),
         F.count_if(~F.col("is_fresh")).alias("stale_records"),
     )

@@ -2,7 +2,7 @@ WITH lines AS (
     SELECT *, updated_on IS NOT NULL AS dated, category IN ('payment', 'adjustment') AS paid,
         is_plain(long_order_id) AS plain, is_punctuated(long_order_id) AS punctuated
     FROM ledger_lines WHERE account IS NOT NULL
-), judged AS (
+), marked AS (
     SELECT account, net_sales, unnest([
         {'profile': 'grab_unfiltered', 'passes': dated},
         {'profile': 'grab_***', 'passes': dated AND open AND plain},
@@ -15,4 +15,4 @@ WITH lines AS (
 )
 SELECT account, profile, count(*) FILTER (passes) AS orders,
     coalesce(sum(net_sales) FILTER (passes), 0)::DECIMAL(25, 2) AS net_sales
-FROM judged GROUP BY 1, 2
+FROM marked GROUP BY 1, 2

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.times import range_folder
 from ledgerspark.operators.columns import quoted
-from ledgerspark.storage import DraftFolder, Location
+from ledgerspark.storage import DraftFolder, Location, read_parquet
 
 MASTER = "0Master"
 
@@ -58,7 +58,7 @@ def write_masters(frame: DataFrame, folder: str, order: Sequence[str], name: str
             if part.startswith("_range="):
                 paths.append(free_path(spark, f"{folder}/{part.removeprefix('_range=')}", name))
                 (draft / part).move_to(Location(spark, paths[-1]))
-    return spark.read.schema(frame.schema).parquet(*paths)
+    return read_parquet(spark, frame.schema, paths)
 
 
 def write_keyed_report(frame: DataFrame, folder: str, name: str, key: str, order: Sequence[str]) -> DataFrame:

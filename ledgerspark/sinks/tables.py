@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from ledgerspark.functions.times import month_text
 from ledgerspark.operators.columns import quoted
 from ledgerspark.operators.upsert import upsert
-from ledgerspark.storage import Location
+from ledgerspark.storage import Location, read_parquet
 from ledgerspark.workspace import measured
 
 
@@ -109,7 +109,7 @@ class StoredTable:
         return self.read().join(batch, list(keys), "left_semi")
 
     def _read(self, schema: StructType, folders: Collection[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.root.path}/{folder}" for folder in folders))
+        return read_parquet(self.spark, schema, [f"{self.root.path}/{folder}" for folder in folders])
 
     def _listing(self, version: int) -> dict:
         return json.loads((self._versions / f"{version:06d}.json").read_text())

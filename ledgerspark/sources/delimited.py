@@ -58,7 +58,7 @@ def repaired_rows(uploads: DataFrame, free_text_places: Mapping[int, int]) -> Da
 
 def _text() -> Column:
     """The file as text without its byte-order mark; bytes that are no UTF-8 become U+FFFD."""
-    return F.ltrim(F.make_valid_utf8(F.col("file_bytes").cast("string")), F.lit("\N{BYTE ORDER MARK}"))
+    return F.regexp_replace(F.make_valid_utf8(F.col("file_bytes").cast("string")), "^\N{BYTE ORDER MARK}", "")
 
 
 def _below_header(files: DataFrame) -> DataFrame:

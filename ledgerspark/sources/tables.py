@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.sinks.tables import StoredTable
-from ledgerspark.storage import Location
+from ledgerspark.storage import Location, read_parquet
 
 SCHEMAS = {
     "export_files": """
@@ -56,16 +56,19 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, optional: bool = False) -> DataFrame:
-    """Read an input table, or the stored table of its name. An ``optional`` one that is absent reads as empty."""
+    """Read an input table, or the stored table of its name.
+
+    An ``optional`` table that is absent reads as empty, provided that ``data_dir`` itself is there.
+    """
     path = f"{data_dir}/{name}.parquet"
-    reader = spark.read.schema(SCHEMAS[name])
     if not Location(spark, path).exists():
         stored = StoredTable(spark, f"{data_dir}/{name}")
         if stored.version():
             return stored.read()
-        if optional:
-            return reader.parquet()
-    return reader.parquet(path)
+        if not (optional and Location(spark, str(data_dir)).exists()):
+            raise FileNotFoundError(f"there is no table {name} in {data_dir}")
+        return read_parquet(spark, SCHEMAS[name], [])
+    return read_parquet(spark, SCHEMAS[name], [path])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

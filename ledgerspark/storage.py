@@ -1,10 +1,19 @@
 """Folder-level file operations on whatever file system Spark is configured for."""
 
 import uuid
+from collections.abc import Sequence
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+def read_parquet(spark: SparkSession, schema: StructType | str, paths: Sequence[str]) -> DataFrame:
+    """The rows in these files or folders, of which there may be none."""
+    if not paths:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def task_file_system(qualified_path: str) -> tuple[FileSystem, str]:
@@ -33,6 +42,9 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
     def qualified(self) -> str:
         """The path as programs other than Spark take it: absolute, and with a scheme unless it is mounted."""
         return self._files.makeQualified(self._path).toString().removeprefix("file:")

@@ -1,4 +1,7 @@
-"""Baselines and account summaries on hand-worked cases, and what they write."""
+"""Baselines and account summaries on hand-worked cases, and what they write.
+
+The people, accounts and outlets are made up for the tests.
+"""
 
 from datetime import date
 from decimal import Decimal

@@ -1,4 +1,7 @@
-"""From a folder of downloads to reports, with nothing but the library in between."""
+"""From a folder of downloads to reports, with nothing but the library in between.
+
+The people, accounts and outlets are made up for the tests.
+"""
 
 from datetime import date
 

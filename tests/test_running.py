@@ -25,6 +25,12 @@ def test_a_mistyped_date_is_refused(capsys):
     assert "is not a date" in capsys.readouterr().err
 
 
+def test_a_mistyped_folder_gives_an_error_and_not_an_empty_report(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["grab_baseline", str(tmp_path / "absent")])
+    assert "there is no table grab_ledger" in capsys.readouterr().err
+
+
 def test_a_job_runs_from_the_command_line(spark, tables, output, capsys):
     data = tables(outlet_roster=[{"outlet_name": "Sate 100%"}, {"outlet_name": "Sate"}])
     cli.main(["roster_search", data, "--terms", "0%", "--save", str(output), "--format", "xlsx"])

@@ -44,7 +44,6 @@ def number_within(
     order: Order,
     position: str = "position",
     sizes: DataFrame | None = None,
-    large_group: int = LARGE_GROUP,
 ) -> DataFrame:
     """Number the rows of every key from 1 in ``order`` and add its ``group_size``. Null keys are equal.
 
@@ -53,7 +52,7 @@ def number_within(
     """
     grouped = frame.withColumn("_group", F.struct(*keys))
     sizes = frame.groupBy(*keys).count() if sizes is None else sizes
-    large = checkpointed(sizes.where(F.col("count") > large_group).select(F.struct(*keys).alias("_group")))
+    large = checkpointed(sizes.where(F.col("count") > LARGE_GROUP).select(F.struct(*keys).alias("_group")))
     large_count = large.count()
     if not large_count:
         return _number_by_window(frame, keys, order, position)

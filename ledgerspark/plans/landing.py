@@ -56,7 +56,7 @@ def export_landing(
     )
     headers = stack([texts, sheets]).selectExpr("file_id", "headers AS header_cells").distinct()
     roster = read_table(spark, data_dir, "outlet_roster", optional=True)
-    listing = checkpointed(_with_account(new.select("file_id", *_LISTED), roster).join(headers, "file_id"))
+    listing = measured(_with_account(new.select("file_id", *_LISTED), roster).join(headers, "file_id"))
     rows = stack([csv_rows(texts), sheet_rows(sheets)])
 
     def append(name: str, frame: DataFrame) -> None:

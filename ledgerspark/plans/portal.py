@@ -7,7 +7,7 @@ from ledgerspark.functions.json_fields import elements, flag_field, id_field, nu
 from ledgerspark.functions.money import MONEY, or_zero
 from ledgerspark.functions.text import capitalized, is_filled
 from ledgerspark.functions.times import epoch_millis, local_time, range_stamp, utc_minute
-from ledgerspark.operators.columns import computed_once, stack
+from ledgerspark.operators.columns import stack
 from ledgerspark.operators.joins import lookup
 from ledgerspark.operators.ranking import keep_first, number_within
 from ledgerspark.sinks.reports import write_csv, write_report
@@ -76,7 +76,6 @@ def portal_page_records(spark: SparkSession, data_dir: str, *, output: str | Non
     Reports the pages that are errors or cut off in ``portal/bad_pages``.
     """
     opened = checkpointed(pages.opened_pages(read_table(spark, data_dir, "portal_pages"), *RECORD_ENDPOINTS))
-    is_merchant = F.col("endpoint") == "merchants"
     listing = ["endpoint", "account", "store_id"]
     records = pages.page_records(pages.good_pages(opened))
     numbered, _ = together(
@@ -84,17 +83,11 @@ def portal_page_records(spark: SparkSession, data_dir: str, *, output: str | Non
         lambda: number_within(records, listing, ["page_no", "page_id", "position"], "sequence_no"),
         lambda: write_report(pages.bad_pages(opened), f"{output_folder(spark, output)}/portal", "bad_pages"),
     )
-    return numbered.select(
-        "page_id",
-        "position",
-        *listing,
-        "sequence_no",
-        F.when(is_merchant, id_field("record", "merchantId")).otherwise(id_field("record", "id")).alias("record_id"),
-        F.when(is_merchant, text_field("record", "merchantName"))
-        .otherwise(text_field("record", "name"))
-        .alias("record_name"),
-        F.to_json("record").alias("record_json"),
-    )
+    is_merchant = F.col("endpoint") == "merchants"
+    record_id = F.when(is_merchant, id_field("record", "merchantId")).otherwise(id_field("record", "id"))
+    name = F.when(is_merchant, text_field("record", "merchantName")).otherwise(text_field("record", "name"))
+    fields = {"record_id": record_id, "record_name": name, "record_json": F.to_json("record")}
+    return numbered.withColumns(fields).select("page_id", "position", *listing, "sequence_no", *fields)
 
 
 def menu_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +120,7 @@ def ready_order_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     ready = listed.where(F.col("status").isin(*READY_ORDER_STATUSES) & is_filled("url") & F.isnotnull("export_id"))
     ready = ready.withColumn("created_at", local_time(F.try_multiply("create_time", F.lit(1000))))
 
-    # Settling up front which requests each listing serves leaves no pairs to discard after the join.
+    # Settling up front which requests each listing serves saves ranking the pairs after the join.
     export, latest_first = ["account", "export_id"], [F.desc("page_id"), F.desc("position")]
     later_listings = Window.partitionBy(*export).orderBy(*latest_first).rowsBetween(Window.unboundedPreceding, -1)
     serving = checkpointed(
@@ -157,9 +150,8 @@ def reusable_wallet_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     finished = listed.where(F.col("status") == READY_WALLET_STATUS).withColumn("stamp", F.explode(stamps))
     last_day = F.try_to_date(F.substring("stamp", 10, 8), "yyyyMMdd")
     last_second = epoch_millis(last_day) / 1000 + (_SECONDS_PER_DAY - 1)
-    marked = computed_once(
-        finished, is_fresh=(is_filled("url") & (F.col("last_modified") >= last_second)).eqNullSafe(True)
-    )
+    is_fresh = is_filled("url") & (F.col("last_modified") >= last_second)
+    marked = finished.withColumn("is_fresh", is_fresh.eqNullSafe(True))
     offers = marked.groupBy("account", "stamp").agg(
         F.min(F.when(F.col("is_fresh"), F.struct("page_id", "position", "export_id", "url"))).alias("fresh"),
         F.count_if(~F.col("is_fresh")).alias("stale_records"),

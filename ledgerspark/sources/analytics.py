@@ -22,7 +22,7 @@ STORE_RANGE = ["store_id", "range_start", "range_end"]
 _COUNTING_METRICS = ("orders", "cancelled")
 
 # Values are added as decimals, so that a total doesn't depend on the order in which tasks deliver them.
-_EXACT = "decimal(26,8)"
+_EXACT = "decimal(23,8)"
 
 
 def current_answers(responses: DataFrame) -> DataFrame:

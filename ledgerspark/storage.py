@@ -30,7 +30,7 @@ class Location:
         context = spark.sparkContext
         self.spark = spark
         self.path = path
-        self._path = context._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":

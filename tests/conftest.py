@@ -12,7 +12,7 @@ from tests.support import land
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "3g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with daylight saving exposes any expression that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",

@@ -58,8 +58,11 @@ def test_number_rows_numbers_in_order_across_tasks(many_tasks, skewed, skewed_ro
 
 
 @pytest.mark.parametrize("large_group", [0, 100, 5000])
-def test_number_within_does_not_depend_on_which_groups_are_large(many_tasks, skewed, skewed_rows, large_group):
-    numbered = rows(number_within(skewed, ["key"], [F.desc("score"), "id"], large_group=large_group))
+def test_number_within_is_the_same_whichever_groups_are_large(
+    many_tasks, monkeypatch, skewed, skewed_rows, large_group
+):
+    monkeypatch.setattr("ledgerspark.operators.ranking.LARGE_GROUP", large_group)
+    numbered = rows(number_within(skewed, ["key"], [F.desc("score"), "id"]))
     assert len(numbered) == len(skewed_rows) and set(numbered) == ranked(skewed_rows)
 
 

@@ -60,9 +60,6 @@ class Period:
     def preceding(self, days: int) -> "Period":
         return Period(self.start - timedelta(days=days), self.start - timedelta(days=1))
 
-    def following(self, days: int) -> "Period":
-        return Period(self.end + timedelta(days=1), self.end + timedelta(days=days))
-
     @property
     def days(self) -> int:
         return (self.end - self.start).days + 1

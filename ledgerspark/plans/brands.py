@@ -15,8 +15,7 @@ from ledgerspark.operators.joins import lookup
 from ledgerspark.operators.matching import match_longest_prefix
 from ledgerspark.operators.ranking import number_rows
 from ledgerspark.periods import Period
-from ledgerspark.plans.masters import FILTERED_MASTER
-from ledgerspark.sinks.reports import MASTER, free_path, write_masters, write_report
+from ledgerspark.sinks.reports import FILTERED_MASTER, MASTER, free_path, write_masters, write_report
 from ledgerspark.sources import exports, orders, wallets
 from ledgerspark.sources.exports import RANGE
 from ledgerspark.sources.ledger import BRAND_MASTER, LINE

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -66,7 +66,7 @@ def export_landing(
     def append_lines(name: str) -> None:
         feeds, columns = LINE_TABLES[name]
         tags = [] if name == "shopee_orders" else ["account"]
-        cells = [unless_empty(cell(header)).alias(column) for column, header in columns.items()]
+        cells = [_stored_text(header).alias(column) for column, header in columns.items()]
         inputs = exports.of_feeds(listing, *feeds).where(~exports.is_leftover())
         append(name, exports.lines_of(rows, inputs, *tags).select(*ledger.LINE, *tags, *cells))
 
@@ -129,6 +129,11 @@ def _folder_exports(spark: SparkSession, folder: str, target: str, done: DataFra
     )
 
 
+def _stored_text(header: str) -> Column:
+    spellings = filter(None, [header, ledger.OTHER_HEADERS.get(header)])
+    return unless_empty(F.coalesce(*map(cell, spellings)))
+
+
 def _with_account(files: DataFrame, roster: DataFrame) -> DataFrame:
     """Add each file's Grab ``account``. A file is named after an outlet of the account, or after the account."""
     accounts = first_rows(grab_outlets(roster), "base", F.col("label")).select("base", "account")

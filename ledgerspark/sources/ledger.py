@@ -49,6 +49,9 @@ INSIGHT_HEADERS = {
     "number_of_transactions": "Number of Transactions",
 }
 
+# What other ledger layouts call some of these columns.
+OTHER_HEADERS = {"Updated On": "Update Time", "Category": "Main Category"}
+
 TIME_COLUMNS = ("updated_on", "created_on", "transfer_date")
 MONEY_COLUMNS = (
     "amount",

@@ -51,6 +51,14 @@ def test_downloads_become_a_scorecard(spark, download, tmp_path, output):
     ]
 
 
+def test_other_ledger_layouts_land_in_the_same_columns_and_leftovers_not_at_all(spark, download, tmp_path, output):
+    download(f"grab/{WEEK}/Kedai.csv", b"Update Time,Main Category\n2026-02-03 09:15,Payment\n")
+    download(f"grab/{WEEK}/0Master.csv", LEDGER)
+    assert landing.export_landing(spark, str(output), folder=str(tmp_path), output=str(output)).count() == 2
+    lines = read_table(spark, str(output), "grab_ledger")
+    assert rows(lines, "updated_on", "category") == [("2026-02-03 09:15", "Payment")]
+
+
 def test_each_file_lands_once_even_after_a_stop(spark, download, tmp_path, output, monkeypatch):
     def land():
         return landing.export_landing(spark, str(output), folder=str(tmp_path), output=str(output))

@@ -48,11 +48,13 @@ class RunHasher:
 
     def __init__(self, words: Words):
         hashes = words.hashes()
-        self._powers = np.cumprod(np.full(len(hashes), _GOLDEN))
-        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * self._powers[::-1])])
+        terms = hashes * np.cumprod(np.full(len(hashes), _GOLDEN))
+        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms)])
+        # Dividing by the power of its first word makes a run's hash the same wherever it stands.
+        self._inverse_powers = np.cumprod(np.full(len(hashes), pow(int(_GOLDEN), -1, 2**64), np.uint64))
 
     def __call__(self, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
-        return scrambled((self._sums[stop] - self._sums[first]) * self._powers[first])
+        return scrambled((self._sums[stop] - self._sums[first]) * self._inverse_powers[first])
 
     def shingles(self, first: np.ndarray, stop: np.ndarray) -> "Shingles":
         """The shingles of each word range. A range that is too short for one is its own; an empty one has none."""

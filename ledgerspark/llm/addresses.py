@@ -14,8 +14,13 @@ def host_of(url: Column) -> Column:
 
 
 def domain_of(host: Column) -> Column:
+    """The part of a host that its owner registered. A host without a suffix, such as a number, is its own domain."""
     has_second_level = host.rlike(rf"\.({_SECOND_LEVELS})\.[a-z]{{2}}$")
-    return F.when(has_second_level, F.substring_index(host, ".", -3)).otherwise(F.substring_index(host, ".", -2))
+    return (
+        F.when(suffix_of(host) == "", host)
+        .when(has_second_level, F.substring_index(host, ".", -3))
+        .otherwise(F.substring_index(host, ".", -2))
+    )
 
 
 def suffix_of(host: Column) -> Column:

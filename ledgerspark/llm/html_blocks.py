@@ -48,7 +48,7 @@ class Block(NamedTuple):
 def read_blocks(html: str) -> list[Block]:
     """The blocks of a page in order, with references decoded and white space collapsed. Any text is accepted."""
     reader = _Reader()
-    reader.feed(_DECIMAL_REFERENCE.sub(r"&#\1", html.removeprefix("﻿")))
+    reader.feed(_DECIMAL_REFERENCE.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}")))
     reader.close()
     _mark_furniture(reader.elements)
     main_parts = _main_parts(reader.blocks)

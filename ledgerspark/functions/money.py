@@ -12,11 +12,12 @@ _WHOLE = r"-?\d{1,12}"
 _PLAIN = rf"{_WHOLE}(?:\.\d+)?"
 
 # Each alternative matches one way of writing decimals and captures what stands before the decimal mark.
+# (?>.*[.,]) finds the last mark and never tries an earlier one, so the time stays linear in the text.
 _DECIMALS = r"""(?x) ^(?:
-      (?=.*\..*,[^.]*$) ([^,]*) .*       # both marks, a comma last
-    | (?=.*,.*\.[^,]*$) ([^.]*) .*       # both marks, a dot last
-    | ([^.,]*) [.,] (?!\d{3}$) \d*       # a single mark that does not group thousands
-    | .* [.,] (?![^.,]{3}$) [^.,]*       # any other text that ends without a group of three is no number
+      (?=[^.]*+\.) (?=(?>.*[.,])(?<=,)) ([^,]*+) .*+    # both marks, a comma last
+    | (?=[^,]*+,) (?=(?>.*[.,])(?<=\.)) ([^.]*+) .*+    # both marks, a dot last
+    | ([^.,]*+) [.,] (?!\d{3}$) \d*+                    # a single mark that does not group thousands
+    | (?>.*[.,]) (?![^.,]{3}$) .*+                      # any other text that ends without a group of three is no number
 )$"""
 
 
@@ -80,7 +81,8 @@ def rupiah_text(amount: Cell, prefix: str = "Rp ") -> Column:
 def percent_text(part: Cell, whole: Cell) -> Column:
     """A share like ``-20.00%``: ``0%`` if there is no whole, else null if there is no part."""
     whole = column(whole)
-    share = F.round((column(part) * 100).cast("decimal(17,0)") / whole, 2)
+    # Counting whole halves of the last place loses nothing that the rounding depends on, for amounts of any size.
+    share = F.round(truncated_quotient(column(part) * 20_000, whole).cast("decimal(20,0)") / 200, 2)
     return F.when(whole != 0, F.concat(share.cast("string"), F.lit("%"))).otherwise("0%")
 
 

@@ -5,9 +5,6 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Values in the data become columns of their own only up to this many.
-WIDEST_TABLE = 1_000
-
 
 def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
     """Like ``withColumns``, for costly expressions that a later filter tests.
@@ -64,10 +61,14 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return stacked
 
 
-def distinct_values(frame: DataFrame, name: str, limit: int = WIDEST_TABLE) -> list | None:
-    """The sorted distinct values of a column, for use as columns; None if there are more than ``limit``."""
-    rows = frame.select(name).dropna().distinct().orderBy(name).limit(limit + 1).collect()
-    return [row[0] for row in rows] if len(rows) <= limit else None
+def distinct_values(frame: DataFrame, name: str) -> list:
+    """The sorted distinct values of a column, for use as columns. More than Spark will pivot on are an error."""
+    setting = "spark.sql.pivotMaxValues"
+    most = int(frame.sparkSession.conf.get(setting))
+    rows = frame.select(name).dropna().distinct().orderBy(name).limit(most + 1).collect()
+    if len(rows) > most:
+        raise ValueError(f"{name} has more than {most} values; raise {setting} to give each a column")
+    return [row[0] for row in rows]
 
 
 def whole_row_json(frame: DataFrame) -> Column:

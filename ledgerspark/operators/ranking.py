@@ -13,6 +13,9 @@ Order = Sequence[Column | str]
 # A group with more rows than this is numbered across tasks instead of by a window.
 LARGE_GROUP = 10_000
 
+# Spark numbers part files with five digits, so files in name order keep their rows' order only up to this many.
+MOST_SLICES = 100_000
+
 
 def keep_first(frame: DataFrame, keys: Sequence[Column | str], order: Order) -> DataFrame:
     """The first row of every key; null keys form one group.
@@ -83,7 +86,12 @@ def _sorted_slices(frame: DataFrame, order: Order) -> DataFrame:
     Range bounds are sampled, so the result is checkpointed for all its readers to see the same slices.
     """
     marks = {"_slice": F.spark_partition_id(), "_tick": F.monotonically_increasing_id()}
-    return checkpointed(frame.orderBy(*order).withColumns(marks))
+    settings = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    if any(int(frame.sparkSession.conf.get(name, None) or 0) > MOST_SLICES for name in settings):
+        in_order = frame.repartitionByRange(MOST_SLICES, *order).sortWithinPartitions(*order)
+    else:
+        in_order = frame.orderBy(*order)
+    return checkpointed(in_order.withColumns(marks))
 
 
 def _number_by_window(frame: DataFrame, keys: Sequence[str], order: Order, position: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The cell readers, against hand-worked cases and against plain Python on generated text."""
 
 import itertools
+import time
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -56,6 +57,12 @@ def test_rupiah_spellings(spark):
     check(spark, money.rupiah, cases | dict.fromkeys(unreadable, 0))
 
 
+def test_long_junk_is_read_in_linear_time(spark):
+    started = time.monotonic()
+    assert apply(spark, money.rupiah, [mark * 200_000 for mark in (".", ",.", "1.,", "1,1.")]) == [0, 0, 1, 11]
+    assert time.monotonic() - started < 20
+
+
 def test_rupiah_on_every_short_text(spark):
     cells = ["".join(letters) for size in range(9) for letters in itertools.product("7.,-", repeat=size)]
     assert apply(spark, money.rupiah, cells) == list(map(python_rupiah, cells))

@@ -30,3 +30,13 @@ def upsert(
     new = batch.withColumn("_batch", F.lit(True)).alias("batch")
     both = old.join(new, keys, "full_outer")
     return both.selectExpr(*(quoted(name) if name in keys else merged(name) for name in stored.columns))
+
+
+def would_change(columns: Sequence[str], updates: Mapping[str, str] | None = None) -> str:
+    """An SQL condition, on as few columns as possible, that holds wherever :func:`upsert` changes a stored row."""
+    rules = dict.fromkeys(columns, ALWAYS) if updates is None else updates
+    tests = {
+        f"NOT (batch.{quoted(name)} <=> stored.{quoted(name)})" if rule == ALWAYS else f"({rule})"
+        for name, rule in rules.items()
+    }
+    return " OR ".join(sorted(tests)) or "false"

@@ -15,10 +15,13 @@ from pyspark.sql.types import StructType
 
 from ledgerspark.functions.times import month_text
 from ledgerspark.operators.columns import quoted
-from ledgerspark.operators.upsert import upsert
+from ledgerspark.operators.upsert import upsert, would_change
 from ledgerspark.storage import Location, read_parquet
 from ledgerspark.workspace import measured
 
+# After this many changes their folders are merged into one per partition, and so on for every power of it.
+COMPACTION_STEP = 16
+
 
 def by_month(moment: str) -> Column:
     """A partitioning by the month of a date or time column."""
@@ -29,11 +32,13 @@ class StoredTable:
     """The table in the folder ``path``.
 
     ``partition`` computes a row's partition: one of a few labels that are safe in a path, such as a month.
-    A merge rewrites only the partitions that it touches.
+    A merge rewrites only the partitions in which a row changes. If the partition ``follows_key``, it does not even
+    read those that the batch has no row for.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: Column | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition: Column | None = None, follows_key: bool = False):
         self.spark = spark
+        self.follows_key = follows_key
         self.root = Location(spark, path)
         self.partition = (F.lit("all") if partition is None else partition).alias("_part")
         self._versions = self.root / "_versions"
@@ -56,8 +61,13 @@ class StoredTable:
         """Add rows, which must have the table's columns. Returns the rows written."""
         return self.replace(rows, partitions=())
 
-    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
-        """Put ``rows`` in place of the whole table or of some partitions. Returns the rows written."""
+    def replace(
+        self, rows: DataFrame, partitions: Collection[str] | None = None, unless_empty: bool = False
+    ) -> DataFrame:
+        """Put ``rows`` in place of the whole table or of some partitions. Returns the rows written.
+
+        With ``unless_empty``, no rows leave an existing table as it is.
+        """
         version, kept = self.version(), {}
         if version and partitions is not None:
             listing = self._listing(version)
@@ -67,31 +77,34 @@ class StoredTable:
             rows = rows.select(*map(quoted, columns))
             kept = {folder: part for folder, part in listing["folders"].items() if part not in partitions}
 
-        data = f"data-{version + 1:06d}-{uuid.uuid4().hex[:8]}"
-        rows.select("*", self.partition).write.partitionBy("_part").parquet(f"{self.root.path}/{data}")
-        parts = [name for name in (self.root / data).names() if name.startswith("_part=")]
-        written = {f"{data}/{name}": name.removeprefix("_part=") for name in parts}
-        listing = {"schema": rows.schema.jsonValue(), "folders": kept | written}
-        self._versions.add_file(f"{version + 1:06d}.json", json.dumps(listing))
+        written = self._write(rows, version + 1)
+        if written or not (version and unless_empty):
+            folders = self._compacted(kept, rows.schema, version + 1) | written
+            listing = {"schema": rows.schema.jsonValue(), "folders": folders}
+            self._versions.add_file(f"{version + 1:06d}.json", json.dumps(listing))
         return self._read(rows.schema, written)
 
     def merge(self, batch: DataFrame, keys: Sequence[str], updates: Mapping[str, str] | None = None) -> DataFrame:
         """Upsert a batch as :func:`~ledgerspark.operators.upsert.upsert` does. Returns its keys' rows as stored.
 
-        Only the partitions that hold one of these keys are rewritten. Of the others just the keys are read.
+        New keys are appended, and a batch that changes nothing writes nothing.
         """
         if not self.version():
             return self.replace(batch)
-        batch = measured(batch)
-        partitions = {row[0] for row in self._matching(batch, keys).select(self.partition).distinct().collect()}
-        rewritten = self.replace(upsert(self.read(partitions), batch, keys, updates), partitions)
-        return rewritten.join(batch, list(keys), "left_semi")
+        batch, keys = measured(batch), list(keys)
+        stored = self._candidates(batch).select("*", self.partition)
+        pairs = stored.alias("stored").join(batch.alias("batch"), keys)
+        held = dict(pairs.groupBy("_part").agg(F.expr(f"any({would_change(batch.columns, updates)})")).collect())
+        changing = {part for part, changes in held.items() if changes}
+        untouched = self.read(held.keys() - changing).join(batch, keys, "left_semi")
+        pending = upsert(self.read(changing), batch.join(untouched, keys, "left_anti"), keys, updates)
+        return self.replace(pending, changing, unless_empty=True).join(batch, keys, "left_semi").unionByName(untouched)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Append the rows whose key the table lacks, so that offering them again changes nothing."""
         if self.version():
             rows = measured(rows)
-            rows = rows.join(self._matching(rows, keys), list(keys), "left_anti")
+            rows = rows.join(self._candidates(rows).join(rows, list(keys), "left_semi"), list(keys), "left_anti")
         return self.append(rows)
 
     def superseded_folders(self) -> list[str]:
@@ -104,9 +117,26 @@ class StoredTable:
             f"{self.root.path}/{folder}" for folder in folders if folder not in current and "_SUCCESS" not in folder
         ]
 
-    def _matching(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The stored rows with a key in ``batch``. While a batch is small, finding them shuffles nothing."""
-        return self.read().join(batch, list(keys), "left_semi")
+    def _candidates(self, batch: DataFrame) -> DataFrame:
+        """The stored rows among which the keys of ``batch`` can be. A small batch finds them without a shuffle."""
+        if not self.follows_key:
+            return self.read()
+        return self.read({row[0] for row in batch.select(self.partition).distinct().collect()})
+
+    def _write(self, rows: DataFrame, version: int) -> dict[str, str]:
+        data = f"data-{version:06d}-{uuid.uuid4().hex[:8]}"
+        rows.select("*", self.partition).write.partitionBy("_part").parquet(f"{self.root.path}/{data}")
+        parts = [name for name in (self.root / data).names() if name.startswith("_part=")]
+        return {f"{data}/{name}": name.removeprefix("_part=") for name in parts}
+
+    def _compacted(self, folders: dict[str, str], schema: StructType, version: int) -> dict[str, str]:
+        """Merge recent folders when it is due, so that their number grows with the logarithm of the changes."""
+        span = 1
+        while version % (span * COMPACTION_STEP) == 0:
+            span *= COMPACTION_STEP
+        older = {folder: part for folder, part in folders.items() if int(folder.split("-")[1]) <= version - span}
+        recent = folders.keys() - older.keys()
+        return older | self._write(self._read(schema, recent), version) if len(recent) > 1 else folders
 
     def _read(self, schema: StructType, folders: Collection[str]) -> DataFrame:
         return read_parquet(self.spark, schema, [f"{self.root.path}/{folder}" for folder in folders])

@@ -64,7 +64,7 @@ def _keep_counts(
     output: str | None,
 ) -> DataFrame:
     root, name = output_folder(spark, output), f"orders_per_{grain}"
-    table = StoredTable(spark, f"{root}/{name}", by_month(grain))
+    table = StoredTable(spark, f"{root}/{name}", by_month(grain), follows_key=True)
     counts = period_counts(stream_table(spark, data_dir, "gofood_bookings", files_per_batch), grain, lateness)
     # A batch holds the new totals of the periods that changed, so merging it twice does no harm.
     for_each_batch(

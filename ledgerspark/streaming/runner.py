@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerspark.sinks.tables import StoredTable
+from ledgerspark.workspace import own_scratch
 
 
 def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -24,6 +25,11 @@ def for_each_batch(
 
     If nothing has ever landed, ``store`` gets an empty batch, so that the ``table`` it fills exists.
     """
-    catch_up(stream.writeStream.outputMode(mode).foreachBatch(lambda batch, _: store(batch)), checkpoint)
+
+    def store_batch(batch: DataFrame, _: int) -> None:
+        with own_scratch(stream.sparkSession):
+            store(batch)
+
+    catch_up(stream.writeStream.outputMode(mode).foreachBatch(store_batch), checkpoint)
     if not table.version():
         store(stream.sparkSession.createDataFrame([], stream.schema))

@@ -3,16 +3,21 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerspark.storage import DraftFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _checkpoint_setup = threading.Lock()
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,11 +55,22 @@ def measured(frame: DataFrame) -> DataFrame:
     then shuffle the large side of the next join before finding out that it could have broadcast this one.
     """
     spark = frame.sparkSession
-    path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    path = f"{_scratch_folder.get() or shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def own_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put what :func:`measured` stores within the block into a new folder, which is removed at the block's end."""
+    with DraftFolder(spark, shared_folder(spark)) as folder:
+        token = _scratch_folder.set(folder.path)
+        try:
+            yield
+        finally:
+            _scratch_folder.reset(token)
+
+
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Shuffle a scan whose rows are costly to decode, if it has too few splits to keep the cores busy.
 
@@ -70,5 +86,5 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     Every step has ended before the first failure is raised.
     """
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

@@ -1,6 +1,7 @@
 """Streams must end where their batch twins do, however the files land and wherever a run stops."""
 
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -88,6 +89,24 @@ def test_each_transaction_passes_once_across_restarts(spark, sample_data, tables
     assert rows(passed, "dedup_key") == sorted({line[:1] for line in lines})
 
 
+def test_a_days_bookings_read_no_other_month_and_leave_no_scratch(spark, tables, output, monkeypatch):
+    def land_day(day):
+        data = tables(gofood_bookings=[{"store_id": "G1", "time_ms": MONDAY_MS + day * DAY_MS}])
+        stream_daily_store_orders(spark, data, output=str(output))
+
+    def noting(table, partitions=None, read=StoredTable.read):
+        asked.append(partitions)
+        return read(table, partitions)
+
+    land_day(0)
+    shared, asked = Path(spark.conf.get("spark.checkpoint.dir")), []
+    before = set(shared.iterdir())
+    monkeypatch.setattr(StoredTable, "read", noting)
+    land_day(30)
+    *merging, _ = asked
+    assert set().union(*merging) == {"2026-03"} and set(shared.iterdir()) == before
+
+
 @pytest.mark.parametrize(("lateness", "counted"), [(None, 2), ("14 days", 1)])
 def test_only_a_watermark_drops_late_bookings(spark, tables, output, lateness, counted):
     for day in (0, 30, 0):

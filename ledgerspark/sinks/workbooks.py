@@ -1,7 +1,7 @@
 """XLSX workbooks, written by the executors.
 
-A workbook is one file, but its rows need not pass through one task. Spark numbers them, every task renders
-and compresses the rows that it holds, and the last step only strings compressed pieces together.
+A workbook is one file, but its rows need not pass through one task. Spark numbers them, every task renders,
+compresses and checksums the rows that it holds, and the last step only streams the pieces into the file.
 """
 
 import io
@@ -10,6 +10,7 @@ from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import batched, chain, groupby, pairwise
 from operator import itemgetter
+from typing import NamedTuple
 from zipfile import ZipFile
 
 import pyarrow as pa
@@ -20,10 +21,11 @@ from pyspark.sql.types import NumericType
 from ledgerspark.functions.text import unless_empty
 from ledgerspark.operators.columns import quoted, stack
 from ledgerspark.operators.ranking import Order, number_within
+from ledgerspark.sinks.archive import Archive, Piece
 from ledgerspark.sinks.reports import free_path
-from ledgerspark.sinks.xlsx import add_contents, add_sheet, column_letters, packed_rows, sheet_member
-from ledgerspark.storage import DraftFolder, Location, task_file_system
-from ledgerspark.workspace import checkpointed
+from ledgerspark.sinks.xlsx import ENTITIES, add_contents, add_sheet, column_letters, packed_rows, sheet_member
+from ledgerspark.storage import DraftFolder, Location, list_files, task_file_system
+from ledgerspark.workspace import checkpointed, measured
 
 # The format allows 1,048,576 rows in a sheet, and the header takes one.
 ROWS_PER_SHEET = 1_048_575
@@ -31,45 +33,66 @@ ROWS_PER_SHEET = 1_048_575
 Batches = Iterable[pa.RecordBatch]
 
 _PLACE = ["book", "sheet", "part", "line"]
+_PIECE = pa.struct({"data": pa.binary(), "size": pa.int64(), "crc": pa.int64(), "shift": pa.int64()})
+
+
+class Numbering(NamedTuple):
+    """How the copies of a workbook are named: after this ``mark``, from this number on, with so many ``digits``."""
+
+    mark: str
+    first: int
+    digits: int
 
 
 def write_workbooks(
     sheets: DataFrame, rows: DataFrame, order: Order, folder: str, name: str, rows_per_sheet: int = ROWS_PER_SHEET
 ) -> DataFrame:
-    """Write one workbook per ``book`` into ``folder/name`` and return its ``path`` and number of ``sheets``.
+    """Write one workbook per ``book`` into ``folder/name`` and return its ``path`` and its ``sheets``.
 
-    ``sheets`` has one row per ``book`` and ``sheet`` name, with its ``headers``. ``rows`` has ``book``, ``sheet``,
-    the ``cells`` as text, and ``numeric``, which tells the cells that hold numbers. A sheet without rows keeps
-    its header, and one with too many goes on in ``<sheet> 2``. The folder appears only when all its workbooks
-    are complete, so failed attempts leave nothing behind.
+    ``sheets`` has one row per ``book`` and ``sheet`` name, with its ``headers`` and optionally its ``sheet_no``, which
+    orders the sheets. ``rows`` has ``book``, ``sheet``, the ``cells`` as text, and ``numeric``, which tells the cells
+    that hold numbers. A sheet without rows keeps its header, and one with too many goes on in ``<sheet> 2``. The
+    folder appears only when all its workbooks are complete, so failed attempts leave nothing behind.
     """
     spark = sheets.sparkSession
-    if not 1 <= rows_per_sheet <= ROWS_PER_SHEET:
-        raise ValueError(f"a sheet holds 1 to {ROWS_PER_SHEET} rows")
-    index = F.col("position") - 1
-    pieces = (
-        number_within(rows, ["book", "sheet"], order)
-        .withColumns({"part": F.floor(index / rows_per_sheet) + 1, "line": index % rows_per_sheet + 2})
-        .select(*_PLACE, "cells", "numeric")
-        .sortWithinPartitions(*_PLACE)
-        .mapInArrow(_render, "book string, sheet string, part bigint, line bigint, data binary")
-    )
-    heads = sheets.selectExpr("book", "sheet", "1L AS part", "1L AS line", "binary('') AS data", "headers")
-
-    # The digest tells apart books whose names differ only in what a file name cannot hold.
-    readable = F.substring(F.regexp_replace("book", r"\W+", "_"), 1, 80)
-    file_name = F.format_string("%s-%s.xlsx", readable, F.substring(F.sha2("book", 256), 1, 20))
-    in_order = (
-        stack([pieces, heads]).withColumn("file_name", file_name).repartition("book").sortWithinPartitions(*_PLACE)
-    )
-
+    named = sheets.withColumn("file_name", F.concat(file_stem(F.col("book")), F.lit(".xlsx")))
     target = Location(spark, free_path(spark, folder, name))
     with DraftFolder(spark, folder) as draft:
-        assemble = partial(_assemble, draft.qualified())
-        manifest = checkpointed(in_order.mapInArrow(assemble, "book string, file_name string, sheets bigint"))
+        manifest = _store(_pieces(named, rows, order, rows_per_sheet), draft, draft / "done")
         if (draft / "done").exists():
             (draft / "done").move_to(target)
-    return manifest.select("book", F.concat(F.lit(f"{target.qualified()}/"), "file_name").alias("path"), "sheets")
+    return _with_paths(manifest, target)
+
+
+def add_workbooks(
+    sheets: DataFrame,
+    rows: DataFrame,
+    order: Order,
+    root: str,
+    numbering: Numbering,
+    rows_per_sheet: int = ROWS_PER_SHEET,
+) -> DataFrame:
+    """Like :func:`write_workbooks`, but put each workbook beside those of earlier runs, numbered after them.
+
+    ``sheets`` also has each book's ``folder`` below ``root`` and the ``stem`` of its file name. The names are settled
+    before anything is written, so a retried task replaces its own file and no other.
+    """
+    target = Location(sheets.sparkSession, root)
+    pattern = rf"^([^/]+)/([^/]+?)(?:{numbering.mark}(\d{{1,9}}))?\.xlsx\z"
+    folder, stem, number = (unless_empty(F.regexp_extract("relative_path", pattern, group)) for group in (1, 2, 3))
+    earlier = list_files(target, sheets.select("folder").distinct()).groupBy(folder.alias("folder"), stem.alias("stem"))
+    copies = earlier.agg(F.coalesce(F.max(number.cast("int")) + 1, F.lit(numbering.first)).alias("copy"))
+    suffix = F.when(F.isnull("copy"), "").otherwise(F.format_string(f"{numbering.mark}%0{numbering.digits}d", "copy"))
+    named = sheets.join(copies, ["folder", "stem"], "left")
+    named = measured(named.withColumn("file_name", F.format_string("%s/%s%s.xlsx", "folder", "stem", suffix)))
+    with DraftFolder(target.spark, root) as draft:
+        return _with_paths(_store(_pieces(named, rows, order, rows_per_sheet), draft, target), target)
+
+
+def file_stem(name: Column, identity: Column | None = None) -> Column:
+    """A safe file name. A digest of ``identity``, or of the name, tells apart what would otherwise read the same."""
+    readable = F.substring(F.regexp_replace(F.regexp_replace(name, r"\W+", "_"), "^_+", ""), 1, 120)
+    return F.format_string("%s-%s", readable, F.substring(F.sha2(name if identity is None else identity, 256), 1, 20))
 
 
 def write_workbook(frame: DataFrame, folder: str, name: str) -> str:
@@ -85,19 +108,68 @@ def write_workbook(frame: DataFrame, folder: str, name: str) -> str:
     return write_workbooks(sheets, checkpointed(rows), ["place"], folder, name).first().path
 
 
-def written_rows(manifest: DataFrame) -> DataFrame:
-    """Read the workbooks of a manifest back: the ``book`` and ``xml`` of every row below a header."""
-    sheets = manifest.selectExpr("book", "path", "explode(sequence(1, sheets)) AS number")
+def written_rows(manifest: DataFrame, rows_per_sheet: int = ROWS_PER_SHEET) -> DataFrame:
+    """Read the workbooks of a manifest back: the ``book``, ``sheet``, ``row_no`` and ``xml`` of every data row."""
+    sheets = manifest.select("*", F.posexplode("sheets").alias("index", "sheet"))
+    sheets = sheets.withColumn("before", F.expr("index + 1 - array_position(sheets, sheet)") * rows_per_sheet)
     # These rows are tiny and each stands for much work, so partitioning them by size would be too coarse.
     tasks = manifest.sparkSession.sparkContext.defaultParallelism
-    blocks = sheets.repartition(tasks).mapInArrow(_unzip, "book string, xml string")
-    rows = blocks.select("book", F.explode(F.split("xml", "<row ")).alias("xml"))
-    return rows.where(F.col("xml").startswith('r="') & ~F.col("xml").startswith('r="1"'))
+    blocks = sheets.repartition(tasks).mapInArrow(_unzip, "book string, sheet string, before bigint, xml string")
+    rows = blocks.withColumn("xml", F.explode(F.split("xml", "<row ")))
+    line = F.regexp_extract("xml", r'^r="(\d+)"', 1).try_cast("bigint")
+    return rows.where(line > 1).select("book", "sheet", (F.col("before") + line - 1).alias("row_no"), "xml")
+
+
+def written_cell(index: int | Column) -> Column:
+    """The text of a cell of :func:`written_rows`; null if it is empty."""
+    letters = F.lit(column_letters(index)) if isinstance(index, int) else _column_letters(index)
+    pattern = F.concat(F.lit('<c r="'), letters, F.lit(r'\d+".*?<[vt]\b.*?>([^<]*)'))
+    return F.transform(F.array(F.call_function("regexp_extract", F.col("xml"), pattern)), _unescaped)[0]
+
+
+def _column_letters(index: Column) -> Column:
+    def letter(first: int, step: int) -> Column:
+        return F.when(index >= first, F.char(F.floor((index - first) / step) % 26 + ord("A")))
+
+    return F.concat_ws("", letter(26 * 27, 26 * 26), letter(26, 26), letter(0, 1))
+
+
+def _unescaped(text: Column) -> Column:
+    entities = F.create_map(*(F.lit(part) for plain, entity in ENTITIES.items() for part in (entity, plain)))
+
+    def plain(token: Column) -> Column:
+        coded = F.when(token.startswith("_x"), F.decode(F.unhex(F.substring(token, 3, 4)), "UTF-16BE"))
+        return F.coalesce(entities[token], coded, token)
+
+    tokens = F.regexp_extract_all(text, F.lit("_x[0-9A-F]{4}_|&[^;]+;|[^_&]+|_"), 0)
+    return F.when(text.rlike("&|_x"), F.array_join(F.transform(tokens, plain), "")).when(text != "", text)
+
+
+def _pieces(sheets: DataFrame, rows: DataFrame, order: Order, rows_per_sheet: int) -> DataFrame:
+    """The rendered pieces of every book in order, each sheet's led by a row with its headers and ``file_name``."""
+    if not 1 <= rows_per_sheet <= ROWS_PER_SHEET:
+        raise ValueError(f"a sheet holds 1 to {ROWS_PER_SHEET} rows")
+    index = F.col("position") - 1
+    piece = "struct<data: binary, size: bigint, crc: bigint, shift: bigint>"
+    pieces = (
+        number_within(rows, ["book", "sheet"], order)
+        .withColumns({"part": F.floor(index / rows_per_sheet) + 1, "line": index % rows_per_sheet + 2})
+        .select(*_PLACE, "cells", "numeric")
+        .sortWithinPartitions(*_PLACE)
+        .mapInArrow(_render, f"book string, sheet string, part bigint, line bigint, piece {piece}")
+    )
+    sheet_no = "sheet_no" if "sheet_no" in sheets.columns else "0 AS sheet_no"
+    heads = sheets.selectExpr("book", "sheet", "1L AS part", "1L AS line", "headers", "file_name", sheet_no)
+    return stack([pieces, heads]).repartition("book").sortWithinPartitions(*_PLACE)
+
+
+def _store(pieces: DataFrame, draft: Location, target: Location) -> DataFrame:
+    assemble = partial(_assemble, (draft.qualified(), target.qualified()))
+    return measured(pieces.mapInArrow(assemble, "book string, file_name string, sheets array<string>"))
 
 
-def written_cell(index: int) -> Column:
-    """A cell of :func:`written_rows`, with its XML escapes still in place; null if it is empty."""
-    return unless_empty(F.regexp_extract("xml", rf'<c r="{column_letters(index)}\d+".*?<[vt]\b.*?>([^<]*)', 1))
+def _with_paths(manifest: DataFrame, folder: Location) -> DataFrame:
+    return manifest.select("book", F.concat(F.lit(f"{folder.qualified()}/"), "file_name").alias("path"), "sheets")
 
 
 def _render(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -110,28 +182,34 @@ def _render(batches: Batches) -> Iterator[pa.RecordBatch]:
             packed_rows(places[start]["line"], cells[start:end], batch["numeric"][start].as_py())
             for start, end in pairwise([*starts, len(places)])
         ]
-        yield batch.select(_PLACE).take(starts).append_column("data", pa.array(pieces, pa.binary()))
+        yield batch.select(_PLACE).take(starts).append_column("piece", pa.array(pieces, _PIECE))
 
 
-def _assemble(draft_folder: str, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Store the workbooks of a task. Each attempt writes files of its own and then renames them."""
-    files, draft = task_file_system(draft_folder)
-    files.create_dir(f"{draft}/done")
+def _assemble(folders: tuple[str, str], batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Store the workbooks of a task. Each attempt writes its own drafts in one folder and moves them to the other."""
+    (files, draft), (_, target) = map(task_file_system, folders)
+    files.create_dir(draft)
 
-    def store(book: str, file_name: str, pieces: Iterable[dict]) -> dict:
-        attempt, names = f"{draft}/{uuid.uuid4().hex}.part", []
-        with files.open_output_stream(attempt) as stream, ZipFile(stream, "w") as archive:
+    def store(book: str, pieces: Iterable[dict]) -> dict:
+        attempt, parts = f"{draft}/{uuid.uuid4().hex}.part", []
+        with files.open_output_stream(attempt, buffer_size=1 << 16) as stream:
+            archive = Archive(stream)
             for sheet, of_sheet in groupby(pieces, key=itemgetter("sheet")):
                 head = next(of_sheet)
                 for part, of_part in groupby(chain([head], of_sheet), key=itemgetter("part")):
-                    names.append(sheet if part == 1 else f"{sheet} {part}")
-                    add_sheet(archive, len(names), head["headers"], map(itemgetter("data"), of_part))
-            add_contents(archive, names)
-        files.move(attempt, f"{draft}/done/{file_name}")
-        return {"book": book, "file_name": file_name, "sheets": len(names)}
-
-    books = groupby((piece for batch in batches for piece in batch.to_pylist()), key=itemgetter("book", "file_name"))
-    for stored in batched((store(*names, pieces) for names, pieces in books), 1_000):
+                    parts.append((head["sheet_no"], sheet, part))
+                    body = (Piece(**row["piece"]) for row in of_part if row["piece"])
+                    add_sheet(archive, len(parts), head["headers"], body)
+            shown = sorted(enumerate(parts, 1), key=itemgetter(1))
+            add_contents(archive, {at: sheet if part == 1 else f"{sheet} {part}" for at, (_, sheet, part) in shown})
+            archive.finish()
+        path = f"{target}/{head['file_name']}"
+        files.create_dir(path.rpartition("/")[0])
+        files.move(attempt, path)
+        return {"book": book, "file_name": head["file_name"], "sheets": [sheet for _, sheet, _ in parts]}
+
+    books = groupby((piece for batch in batches for piece in batch.to_pylist()), key=itemgetter("book"))
+    for stored in batched((store(book, pieces) for book, pieces in books), 1_000):
         yield pa.RecordBatch.from_pylist(list(stored))
 
 
@@ -139,8 +217,9 @@ def _unzip(batches: Batches) -> Iterator[pa.RecordBatch]:
     """The text of each sheet in blocks that end with a row. Unzipping checks the sheet against its checksum."""
     for sheet in (sheet for batch in batches for sheet in batch.to_pylist()):
         files, path = task_file_system(sheet["path"])
+        tags = {name: sheet[name] for name in ("book", "sheet", "before")}
         with files.open_input_file(path) as stream, ZipFile(stream) as archive:
-            text, rest = io.TextIOWrapper(archive.open(sheet_member(sheet["number"])), "utf-8", newline=""), ""
+            text, rest = io.TextIOWrapper(archive.open(sheet_member(sheet["index"] + 1)), "utf-8", newline=""), ""
             while block := text.read(1 << 20):
                 rows, _, rest = (rest + block).rpartition("</row>")
-                yield pa.RecordBatch.from_pydict({"book": [sheet["book"]], "xml": [rows]})
+                yield pa.RecordBatch.from_pylist([tags | {"xml": rows}])

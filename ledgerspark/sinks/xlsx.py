@@ -1,10 +1,11 @@
 """The parts of an XLSX file. Spark has no sink for the format, so tasks encode it with this."""
 
 import re
-import zlib
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import chain
 from xml.sax.saxutils import quoteattr
-from zipfile import ZIP_DEFLATED, ZipFile, ZipInfo
+
+from ledgerspark.sinks.archive import Archive, Piece, packed
 
 # The namespaces and content types that the Office Open XML standard prescribes.
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -13,7 +14,7 @@ _PACKAGE = "http://schemas.openxmlformats.org/package/2006"
 _SHEET_TYPES = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 _LINKS_TYPE = "application/vnd.openxmlformats-package.relationships+xml"
 
-_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
+ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 _NEEDS_ESCAPE = re.compile(r"[&<>\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
 
 
@@ -26,7 +27,7 @@ def sheet_member(number: int) -> str:
     return f"xl/worksheets/sheet{number}.xml"
 
 
-def packed_rows(first_line: int, rows: Iterable[Sequence[str | None]], numeric: Sequence[bool]) -> bytes:
+def packed_rows(first_line: int, rows: Iterable[Sequence[str | None]], numeric: Sequence[bool]) -> Piece:
     """Consecutive rows of a sheet, compressed so that such pieces can be joined without unpacking them."""
     letters = [column_letters(index) for index in range(len(numeric))]
     xml = []
@@ -39,30 +40,19 @@ def packed_rows(first_line: int, rows: Iterable[Sequence[str | None]], numeric:
                 text = _NEEDS_ESCAPE.sub(_escape, text)
                 xml.append(f'<c r="{letter}{line}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>')
         xml.append("</row>")
-    return _packed("".join(xml))
+    return packed("".join(xml))
 
 
-def add_sheet(archive: ZipFile, number: int, headers: Sequence[str], pieces: Iterable[bytes]) -> None:
+def add_sheet(archive: Archive, number: int, headers: Sequence[str], pieces: Iterable[Piece]) -> None:
     """Add a sheet made of a header and pieces from :func:`packed_rows`."""
-    head = _packed(f'<worksheet xmlns="{_MAIN}"><sheetData>') + packed_rows(1, [headers], [False] * len(headers))
-    pieces = [head, *pieces, _packed("</sheetData></worksheet>", zlib.Z_FINISH)]
-
-    entry, unpacker = ZipInfo(sheet_member(number)), zlib.decompressobj(-zlib.MAX_WBITS)
-    entry.compress_type, entry.compress_size, entry.CRC = ZIP_DEFLATED, sum(map(len, pieces)), 0
-    for content in map(unpacker.decompress, pieces):
-        entry.CRC, entry.file_size = zlib.crc32(content, entry.CRC), entry.file_size + len(content)
-    # ZipFile has no method for content that is compressed already.
-    entry.header_offset = archive.fp.tell()
-    for piece in (entry.FileHeader(), *pieces):
-        archive.fp.write(piece)
-    archive.filelist.append(entry)
-    archive.start_dir = archive.fp.tell()
-
-
-def add_contents(archive: ZipFile, sheet_names: Sequence[str]) -> None:
-    """Add the members that tell a reader which sheets there are."""
+    head = [packed(f'<worksheet xmlns="{_MAIN}"><sheetData>'), packed_rows(1, [headers], [False] * len(headers))]
+    archive.add(sheet_member(number), chain(head, pieces, [packed("</sheetData></worksheet>")]))
+
+
+def add_contents(archive: Archive, sheet_names: Mapping[int, str]) -> None:
+    """Add the members that tell a reader which sheets there are: their names by number, in the order to show them."""
     sheets = links = types = ""
-    for number, name in enumerate(sheet_names, start=1):
+    for number, name in sheet_names.items():
         member = sheet_member(number)
         sheets += f'<sheet name={quoteattr(name)} sheetId="{number}" r:id="rId{number}"/>'
         links += f'<Relationship Id="rId{number}" Type="{_LINK}/worksheet" Target="{member.removeprefix("xl/")}"/>'
@@ -77,13 +67,8 @@ def add_contents(archive: ZipFile, sheet_names: Sequence[str]) -> None:
         "xl/_rels/workbook.xml.rels": f'<Relationships xmlns="{_PACKAGE}/relationships">{links}</Relationships>',
     }
     for member, xml in members.items():
-        archive.writestr(ZipInfo(member), xml, ZIP_DEFLATED)
-
-
-def _packed(xml: str, ending: int = zlib.Z_SYNC_FLUSH) -> bytes:
-    packer = zlib.compressobj(level=3, wbits=-zlib.MAX_WBITS)
-    return packer.compress(xml.encode()) + packer.flush(ending)
+        archive.add(member, [packed(xml)])
 
 
 def _escape(found: re.Match) -> str:
-    return _ENTITIES.get(found[0]) or f"_x{ord(found[0]):04X}_"
+    return ENTITIES.get(found[0]) or f"_x{ord(found[0]):04X}_"

@@ -1,10 +1,11 @@
 """Folder-level file operations on whatever file system Spark is configured for."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from urllib.parse import quote
 
-from pyarrow.fs import FileSystem, LocalFileSystem
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -23,6 +24,27 @@ def task_file_system(qualified_path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(qualified_path.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
+def list_files(root: "Location", entries: DataFrame) -> DataFrame:
+    """Every file in or below the ``entries`` of a folder: its ``relative_path`` from ``root``, and its ``size``.
+
+    Tasks do the listing. Unlike Spark's own, it includes empty files and those whose name starts with ``_`` or ``.``.
+    """
+    qualified = root.qualified()
+
+    def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, top = task_file_system(qualified)
+        for entry in (entry for batch in batches for entry in batch[0].to_pylist()):
+            found = [files.get_file_info(f"{top}/{entry}")]
+            if not found[0].is_file:
+                below = FileSelector(found[0].path, allow_not_found=True, recursive=True)
+                found = [file for file in files.get_file_info(below) if file.is_file]
+            paths = pa.array([file.path[len(top) + 1 :] for file in found], pa.string())
+            yield pa.record_batch({"relative_path": paths, "size": pa.array([file.size for file in found], pa.int64())})
+
+    tasks = root.spark.sparkContext.defaultParallelism
+    return entries.repartition(tasks).mapInArrow(walk, "relative_path string, size bigint")
+
+
 class Location:
     """A file or folder on a Hadoop-compatible file system."""
 

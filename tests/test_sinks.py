@@ -1,15 +1,18 @@
 """Reports, stored tables, workbooks and the database: round trips, and what a failure leaves behind."""
 
 import csv
+import io
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from zipfile import ZipFile
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from ledgerspark.sinks import reports, workbooks
+from ledgerspark.sinks.archive import Archive, packed
 from ledgerspark.sinks.database import Database
 from ledgerspark.sinks.tables import StoredTable, by_month
 from tests.support import MONDAY, SUNDAY, json_lines, names_in, plan, rows, stored_workbook
@@ -70,6 +73,35 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, output):
     assert [Path(folder).name for folder in table.superseded_folders()] == ["_part=2026-03"]
 
 
+def test_a_merge_that_changes_nothing_writes_nothing(spark, output):
+    table = StoredTable(spark, str(output), by_month("day"))
+    batch = spark.createDataFrame([(1, MONDAY), (2, MARCH), (3, MARCH)], "id int, day date")
+    for offered in (batch.where("id < 3"), batch, batch):
+        assert rows(table.merge(offered, ["id"])) == rows(offered)
+    assert rows(table.read()) == rows(batch) and table.version() == 2 and table.superseded_folders() == []
+
+
+def test_many_appends_leave_few_folders(spark, output, monkeypatch):
+    monkeypatch.setattr("ledgerspark.sinks.tables.COMPACTION_STEP", 3)
+    table = StoredTable(spark, str(output))
+    assert [rows(table.append(spark.range(n, n + 1, 1, 1))) for n in range(10)] == [[(n,)] for n in range(10)]
+    assert rows(table.read()) == rows(spark.range(10))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+
+
+@pytest.mark.parametrize("largest_plain", [2**32 - 2, 20])
+def test_pieces_make_an_archive_with_plain_or_long_fields(largest_plain):
+    stream, members = io.BytesIO(), {"a": ["面馆 " * 999, "", "🌶"], "b/c": ["x"], "none": []}
+    archive = Archive(stream, largest_plain)
+    for name, texts in members.items():
+        archive.add(name, map(packed, texts))
+    archive.finish()
+    with ZipFile(stream) as read:
+        assert {name: read.read(name).decode() for name in read.namelist()} == {
+            name: "".join(texts) for name, texts in members.items()
+        }
+
+
 def test_a_failed_change_leaves_the_table_as_it_was(spark, output):
     table = StoredTable(spark, str(output))
     with pytest.raises(FileNotFoundError):

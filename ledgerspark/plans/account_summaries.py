@@ -19,7 +19,7 @@ from ledgerspark.sources.ledger import AD_HOC_BASELINE, STRICT, UNFILTERED, coun
 from ledgerspark.sources.requests import has_names, selected_rows, with_range
 from ledgerspark.sources.roster import login, only_named, platform_rows
 from ledgerspark.sources.tables import read_table
-from ledgerspark.workspace import checkpointed, output_folder, together
+from ledgerspark.workspace import checkpointed, measured, output_folder, together
 
 SCORECARD_MONTHS = 3
 
@@ -114,8 +114,8 @@ def custom_baseline_runs(spark: SparkSession, data_dir: str, *, output: str | No
     ledger, roster = (read_table(spark, data_dir, name) for name in ("grab_ledger", "outlet_roster"))
     requests = with_range(read_table(spark, data_dir, "run_requests").where("feed = 'grab'"))
     is_valid = F.col("verdict") == "valid"
-    selected = selected_rows(requests.where(is_valid), roster)
-    accounts = selected.selectExpr("request_id", *RANGE, "login AS account").dropna().distinct()
+    selected = selected_rows(requests.where(is_valid), roster, ["login"])
+    accounts = measured(selected.selectExpr("request_id", *RANGE, "login AS account").dropna().distinct())
     reason = F.when(is_valid, "no_account").otherwise(F.col("verdict"))
     unanswered = (
         requests.where(~is_valid | has_names())

@@ -1,5 +1,7 @@
 """Report runs as people typed them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from ledgerspark.functions.identifiers import GOFOOD, GRABFOOD, SHOPEEFOOD, plat
 from ledgerspark.functions.text import cleaned, folded, listed_names, or_empty, without_closing_underscores
 from ledgerspark.functions.times import typed_date
 from ledgerspark.operators.columns import computed_once
+from ledgerspark.operators.joins import lookup
 from ledgerspark.sources.roster import is_live, label, login
 
 FEEDS = {GRABFOOD: "grab", SHOPEEFOOD: "shopee", GOFOOD: "gofood"}
@@ -33,9 +36,12 @@ def by_name(requests: DataFrame) -> DataFrame:
     return requests.withColumn("name", F.explode(listed_names("outlet_names")))
 
 
-def selected_rows(requests: DataFrame, roster: DataFrame) -> DataFrame:
-    """One row per request and live roster row that it names, with its ``roster_row``, ``label`` and ``login``.
+def selected_rows(
+    requests: DataFrame, roster: DataFrame, columns: Sequence[str] = ("roster_row", "label", "login")
+) -> DataFrame:
+    """One row per request and live roster row that it names, with that row's ``columns``.
 
+    Rows of one name that agree in those columns count once, and are merged before they meet the requests.
     Shopee requests name merchants. The others name outlets, and may narrow them to a branch.
     """
     wanted = by_name(requests).withColumns({"name": _match_name(F.col("name")), "branch": _branch()})
@@ -53,7 +59,8 @@ def selected_rows(requests: DataFrame, roster: DataFrame) -> DataFrame:
         label().alias("label"),
         login().alias("login"),
     )
-    return wanted.join(offered, ["feed", "name", "branch"]).drop("name", "branch")
+    match = ["feed", "name", "branch"]
+    return lookup(wanted, offered.select(*match, *columns).distinct(), match).drop("name", "branch")
 
 
 def _is_shopee() -> Column:

@@ -29,6 +29,8 @@ _OPTION_HELP = {
     "merchants": "only these Shopee merchants",
     "managers": "only the merchants of these account managers",
     "portals": "only these brand portals",
+    "platforms": "only these of grab, shopee and gofood",
+    "loose_status": "count every roster status that mentions live as live",
     "calendar_months": "count every month of the range, with or without trade",
     "rate": "the share of an order that the platform keeps",
     "folder": "read the files in this folder instead of the inbox",

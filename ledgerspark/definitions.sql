@@ -212,9 +212,9 @@ SELECT response_id, position::INT AS position, key_ms, jakarta_time(key_ms)::DAT
 FROM opened WHERE key_ms <> 0;
 
 CREATE VIEW counted_values AS
-SELECT a.store_id, range_start, range_end, a.metric, day, value::DECIMAL(26, 8) AS value
+SELECT a.store_id, range_start, range_end, a.metric, day, value::VARCHAR::DECIMAL(38, 18) AS value
 FROM good_answers a JOIN answer_buckets USING (response_id)
-WHERE is_current AND day BETWEEN range_start AND range_end
+WHERE is_current AND day BETWEEN range_start AND range_end AND abs(value) < 2 ** 63
 UNION ALL
 SELECT store_id, range_start, range_end, metric, range_start + n::INT,
     total // (range_end - range_start + 1) + (n < total % (range_end - range_start + 1))::INT

@@ -42,8 +42,12 @@ def sum_over_calendar(facts: DataFrame, calendar: DataFrame, measures: Sequence[
     return stack([facts, calendar]).groupBy(*calendar.columns).agg(*totals)
 
 
-def spread_total(ranges: DataFrame, total: str, share: str) -> DataFrame:
-    """Share a whole ``total`` out over the days of its range; the earliest days take the remainder."""
+def even_shares(total: str) -> Column:
+    """A whole ``total`` shared out over its range, as a list of ``day`` and ``value``. Early days take the rest."""
     days = days_in_range()
-    extra = F.datediff("day", "range_start") < F.col(total) % days
-    return each_day(ranges).withColumn(share, truncated_quotient(total, days) + extra.cast("int"))
+
+    def share(day: Column, index: Column) -> Column:
+        value = truncated_quotient(total, days) + (index < F.col(total) % days).cast("int")
+        return F.struct(day.alias("day"), value.alias("value"))
+
+    return F.when(days > 0, F.transform(F.sequence("range_start", "range_end"), share))

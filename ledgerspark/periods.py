@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # No job reads the clock, so that a run can be repeated. These apply when the caller names no run date;
 # the command line passes the current one.
@@ -77,3 +78,40 @@ class Period:
 
     def covers(self, day: Column) -> Column:
         return day.between(self.start.isoformat(), self.end.isoformat())
+
+    def overlaps_range(self) -> Column:
+        """Whether a row's ``range_start`` to ``range_end`` has a day in this period."""
+        return (F.col("range_end") >= self.start.isoformat()) & (F.col("range_start") <= self.end.isoformat())
+
+    def as_range(self) -> dict[str, Column]:
+        """The bounds as the columns ``range_start`` and ``range_end``."""
+        return {"range_start": F.expr(f"DATE '{self.start}'"), "range_end": F.expr(f"DATE '{self.end}'")}
+
+
+@dataclass(frozen=True)
+class Scope:
+    """What a run covers: everything, the ``download`` of exactly one range, or whatever is dated on some ``days``.
+
+    A scheduled run takes its range's downloads whole, with any late lines in them. A run for chosen dates instead
+    looks at each line's own day, in whichever download the line came.
+    """
+
+    download: Period | None = None
+    days: Period | None = None
+
+    @classmethod
+    def of(cls, start: date | None, end: date | None, scheduled_on: date | None = None) -> "Scope":
+        """The last full week's downloads if the run is scheduled, else the days between the optional bounds."""
+        if scheduled_on and (start or end):
+            raise ValueError("a run is either scheduled or for chosen dates")
+        return cls(scheduled_on and Period.previous_weeks(scheduled_on), Period.between(start, end))
+
+    def takes_range(self) -> Column:
+        """Whether the run covers a day of a row's ``range_start`` to ``range_end``."""
+        if self.download:
+            start, end = (F.col(name) == bound for name, bound in self.download.as_range().items())
+            return start & end
+        return self.days.overlaps_range() if self.days else F.lit(True)
+
+    def takes_day(self, day: Column) -> Column:
+        return self.days.covers(day) if self.days else F.lit(True)

@@ -7,7 +7,7 @@ traded; GoFood averages over every calendar month of the range.
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.identifiers import GOFOOD, GRABFOOD, SHOPEEFOOD, is_plain, order_id, platform_of
@@ -24,9 +24,11 @@ from ledgerspark.functions.times import INDONESIAN_MONTHS, month_of, order_day
 from ledgerspark.operators.columns import computed_once, conform, distinct_values, stack
 from ledgerspark.operators.joins import lookup
 from ledgerspark.operators.months import MEASURES, month_columns, pivot_months
-from ledgerspark.periods import DEFAULT_RUN_DATE, Period
+from ledgerspark.periods import DEFAULT_RUN_DATE, Period, Scope
+from ledgerspark.plans.inputs import Run
+from ledgerspark.plans.store_performance import counted_values
 from ledgerspark.sinks.reports import write_json_objects, write_report
-from ledgerspark.sources import analytics, exports
+from ledgerspark.sources import exports
 from ledgerspark.sources.ledger import BASELINE, counted_orders, food_insights, monthly_totals
 from ledgerspark.sources.managers import managed_merchants
 from ledgerspark.sources.orders import is_cancelled
@@ -36,6 +38,9 @@ from ledgerspark.workspace import checkpointed, output_folder, together
 
 REPORT, FILTERED_REPORT = "BASELINE_MASTER", "BASELINE_CUSTOM"
 
+# What each platform's own baseline calls it.
+APP_LABELS = {GRABFOOD: "Grab", SHOPEEFOOD: "Shopee", GOFOOD: GOFOOD}
+
 _SCORECARD_PREFIXES = {GRABFOOD: "grab", SHOPEEFOOD: "shopee", GOFOOD: "gofood"}
 
 
@@ -72,7 +77,7 @@ def merchant_baseline(monthly: DataFrame, platform: str, period: Period, calenda
     months = period.months
     if not calendar_months:
         monthly = checkpointed(monthly)
-        months = distinct_values(monthly, "month", limit=len(months))
+        months = distinct_values(monthly, "month")
     return pivot_months(monthly, "merchant", months).select(
         "merchant",
         F.lit(platform).alias("platform"),
@@ -82,15 +87,11 @@ def merchant_baseline(monthly: DataFrame, platform: str, period: Period, calenda
     )
 
 
-def store_baseline(responses: DataFrame, roster: DataFrame, period: Period, measure: str = "gross") -> DataFrame:
-    """One row per GoFood store with whole-rupiah sales and orders for each calendar month, and the averages."""
-    values = analytics.daily_values(analytics.current_answers(responses), [measure, "orders"])
-    monthly = values.where(period.covers(F.col("day"))).select(
-        "store_id", month_of("day").alias("month"), F.col(measure).alias("sales"), "orders"
-    )
+def store_baseline(values: DataFrame, stores: DataFrame, roster: DataFrame, period: Period, measure: str) -> DataFrame:
+    """One row for each of the GoFood ``stores``: whole-rupiah sales and orders per calendar month, and the averages."""
+    monthly = values.select("store_id", month_of("day").alias("month"), F.col(measure).alias("sales"), "orders")
     months = period.months
-    stores = pivot_months(stack([monthly, responses.select("store_id")]), "store_id", months)
-    return with_gofood_outlet(stores, roster).select(
+    return with_gofood_outlet(pivot_months(stack([monthly, stores]), "store_id", months), roster).select(
         "store_id",
         F.col("outlet_name").alias("merchant"),
         F.lit(GOFOOD).alias("platform"),
@@ -122,6 +123,8 @@ def combine_baselines(baselines: Mapping[str, DataFrame], roster: DataFrame, mon
         with_month_count(baseline, month_count, MONEY_TOTAL).selectExpr(
             f"'{name}' AS platform",
             f"{'store_id' if name == GOFOOD else 'merchant'} AS source",
+            "merchant",
+            "platform AS app_label",
             *month_columns(month_count),
             "double(avg_sales)",
             "avg_orders",
@@ -132,10 +135,14 @@ def combine_baselines(baselines: Mapping[str, DataFrame], roster: DataFrame, mon
     return combined.select("outlet", *rows.columns)
 
 
+def last_month(month_count: int) -> Column:
+    """The number of the last month for which a baseline row has sales."""
+    return F.coalesce(*(F.when(F.isnotnull(f"sales_{number}"), number) for number in range(month_count, 0, -1)))
+
+
 def scorecards(combined: DataFrame, roster: DataFrame, month_count: int, run_date: date) -> DataFrame:
     """One row per outlet of a combined baseline: its owner, and monthly averages per platform and in total."""
     numbers = range(1, month_count + 1)
-    last_month = F.coalesce(*(F.when(F.isnotnull(f"sales_{number}"), number) for number in reversed(numbers)))
     totals = {}
     for measure in MEASURES:
         row_total = " + ".join(f"coalesce({measure}_{number}, 0)" for number in numbers)
@@ -143,7 +150,8 @@ def scorecards(combined: DataFrame, roster: DataFrame, month_count: int, run_dat
             totals[f"{prefix}_{measure}"] = f"sum({row_total}) FILTER (WHERE platform = '{platform}')"
         totals[f"total_{measure}"] = f"sum({row_total})"
     outlets = combined.groupBy("outlet").agg(
-        F.max(last_month).alias("months"), *(or_zero(F.expr(total)).alias(name) for name, total in totals.items())
+        F.max(last_month(month_count)).alias("months"),
+        *(or_zero(F.expr(total)).alias(name) for name, total in totals.items()),
     )
 
     averages = []
@@ -183,7 +191,7 @@ def grab_baseline(
         only_named(read_table(spark, data_dir, name, optional=True), "account", accounts)
         for name in ("grab_ledger", "grab_insights")
     )
-    baseline = merchant_baseline(grab_monthly(ledger, insights, period), "Grab", period, calendar_months)
+    baseline = merchant_baseline(grab_monthly(ledger, insights, period), APP_LABELS[GRABFOOD], period, calendar_months)
     written = _write_if_traded(baseline, folder, FILTERED_REPORT if accounts else REPORT)
     return with_month_count(written, len(period.months), MONEY_TOTAL)
 
@@ -216,7 +224,8 @@ def shopee_baseline(
         chosen = chosen.join(managed, "merchant", "left_semi")
 
     def write_baseline() -> DataFrame:
-        baseline = merchant_baseline(shopee_monthly(orders, chosen, period), "Shopee", period, calendar_months)
+        monthly = shopee_monthly(orders, chosen, period)
+        baseline = merchant_baseline(monthly, APP_LABELS[SHOPEEFOOD], period, calendar_months)
         return _write_if_traded(baseline, folder, FILTERED_REPORT if merchants or managers else REPORT)
 
     written, _ = together(spark, write_baseline, lambda: write_report(exports.skipped(files), folder, "skipped_files"))
@@ -240,9 +249,31 @@ def gofood_baseline(
     if measure not in ("gross", "net"):
         raise ValueError(f"sales are gross or net, not {measure}")
     period = Period.previous_months(run_date).overridden(start, end)
-    responses = read_table(spark, data_dir, "gofood_responses", optional=True)
-    baseline = store_baseline(responses, read_table(spark, data_dir, "outlet_roster"), period, measure)
-    return write_report(baseline, f"{output_folder(spark, output)}/gofood_baseline/{period.folder}", REPORT)
+    run, output = Run(spark, data_dir, Scope(days=period)), output_folder(spark, output)
+    responses = run.responses(optional=True)
+    values = counted_values(run, responses, output, [measure, "orders"])
+    baseline = store_baseline(values, responses.select("store_id"), run.roster(), period, measure)
+    return write_report(baseline, f"{output}/gofood_baseline/{period.folder}", REPORT)
+
+
+def outlet_baselines(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period,
+    outlets: Sequence[str] | None,
+    calendar_months: bool,
+    output: str,
+) -> DataFrame:
+    """Write the three platform baselines, and list their rows under the outlets that they belong to."""
+    run = {"start": period.start, "end": period.end, "output": output}
+    grab, shopee, gofood = together(
+        spark,
+        lambda: grab_baseline(spark, data_dir, calendar_months=calendar_months, **run),
+        lambda: shopee_baseline(spark, data_dir, calendar_months=calendar_months, **run),
+        lambda: gofood_baseline(spark, data_dir, **run),
+    )
+    roster = only_named(read_table(spark, data_dir, "outlet_roster"), "outlet_name", outlets)
+    return combine_baselines({GRABFOOD: grab, SHOPEEFOOD: shopee, GOFOOD: gofood}, roster, len(period.months))
 
 
 def combined_baseline(
@@ -261,17 +292,10 @@ def combined_baseline(
     Writes the three platform baselines and ``baseline/<range>``. A platform without data adds no rows.
     """
     period = Period.previous_months(run_date).overridden(start, end)
-    run = {"start": period.start, "end": period.end, "output": output_folder(spark, output)}
-    grab, shopee, gofood = together(
-        spark,
-        lambda: grab_baseline(spark, data_dir, calendar_months=calendar_months, **run),
-        lambda: shopee_baseline(spark, data_dir, calendar_months=calendar_months, **run),
-        lambda: gofood_baseline(spark, data_dir, **run),
-    )
-    roster = only_named(read_table(spark, data_dir, "outlet_roster"), "outlet_name", outlets)
-    combined = combine_baselines({GRABFOOD: grab, SHOPEEFOOD: shopee, GOFOOD: gofood}, roster, len(period.months))
+    output = output_folder(spark, output)
+    combined = outlet_baselines(spark, data_dir, period, outlets, calendar_months, output)
     name = "BASELINE_CUSTOM_COMBINED" if outlets else "BASELINE_COMBINED"
-    return write_report(combined, f"{run['output']}/baseline/{period.folder}", name)
+    return write_report(combined.drop("merchant", "app_label"), f"{output}/baseline/{period.folder}", name)
 
 
 def baseline_scorecard(

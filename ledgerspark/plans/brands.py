@@ -14,16 +14,18 @@ from ledgerspark.functions.text import cleaned
 from ledgerspark.operators.joins import lookup
 from ledgerspark.operators.matching import match_longest_prefix
 from ledgerspark.operators.ranking import number_rows
-from ledgerspark.periods import Period
+from ledgerspark.periods import Period, Scope
+from ledgerspark.plans.inputs import Lines
+from ledgerspark.plans.masters import report_undated
 from ledgerspark.sinks.reports import FILTERED_MASTER, MASTER, free_path, write_masters, write_report
 from ledgerspark.sources import exports, orders, wallets
 from ledgerspark.sources.exports import RANGE
-from ledgerspark.sources.ledger import BRAND_MASTER, LINE
+from ledgerspark.sources.ledger import BRAND_MASTER, LINE, line_day, transaction_key
 from ledgerspark.sources.roster import brand_portals, login_sheet, only_named
 from ledgerspark.sources.tables import read_table
 from ledgerspark.sources.uploads import UPLOAD, cell, read_uploads
 from ledgerspark.sources.workbooks import rejected_workbooks, workbook_sheets
-from ledgerspark.workspace import checkpointed, measured, output_folder, together
+from ledgerspark.workspace import measured, output_folder, together
 
 
 def brand_portal_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,33 +52,47 @@ def brand_ledger_master(
 ) -> DataFrame:
     """Merge the real orders in the latest Grab ledger of every virtual-brand portal, per range.
 
-    Covers the exports within the dates given, or all of them. A run ``scheduled_on`` a day covers the last
-    full week and the Monday after it. Writes each range's master to ``grab_vb/<range>``.
+    Covers every downloaded range or, if ``scheduled_on`` a day, the last full week and the Monday after it. Given
+    dates, it makes one master of the lines created on those days, in which a Monday that two downloads share counts
+    once. Writes each master to ``grab_vb/<range>``.
     """
-    period = Period.brand_week(scheduled_on) if scheduled_on else Period.between(start, end)
+    scope = Scope(Period.brand_week(scheduled_on)) if scheduled_on else Scope.of(start, end)
+    folder = f"{output_folder(spark, output)}/grab_vb"
     rows = login_sheet(brand_portals(read_table(spark, data_dir, "portal_logins")), "grab_vb")
     runnable = only_named(rows, "portal", portals).where(cleaned("username").isNotNull())
     names = runnable.select(cleaned("portal").alias("portal")).distinct()
     bases = names.withColumn("base", F.concat(path_safe("portal"), F.lit("_")))
 
-    listing = exports.in_period(exports.of_feeds(read_table(spark, data_dir, "export_files"), "grab_vb"), period)
+    listing = exports.in_scope(exports.of_feeds(read_table(spark, data_dir, "export_files"), "grab_vb"), scope)
     readable = listing.where(F.isnotnull("header_cells") & ~exports.is_leftover())
     copies = lookup(readable.withColumns({"base": exports.base(), "file_stem": exports.stem()}), bases, "base")
     files = measured(exports.latest_copies(copies, ["portal", *RANGE]).select("file_id", "portal", *RANGE, "file_stem"))
 
     real_orders = read_table(spark, data_dir, "grab_ledger").where(BRAND_MASTER.fits())
-    join = exports.scan_files if period else exports.lines_of
-    lines = join(real_orders, files, "portal", *RANGE, "file_stem")
-    master = write_masters(
-        lines.withColumn("long_order_id", cleaned("long_order_id")),
-        f"{output_folder(spark, output)}/grab_vb",
-        ["portal", *LINE],
-        FILTERED_MASTER if portals else MASTER,
-    )
+    lines = Lines.of(real_orders, files, line_day(), scope)
+    report_undated(lines, folder)
+    dated = _first_downloads(lines.dated()) if scope.days else lines.rows
+    dated = dated.withColumn("long_order_id", cleaned("long_order_id"))
+    master = write_masters(dated, folder, ["portal", *LINE], FILTERED_MASTER if portals else MASTER, scope.days)
     shown = ["store_id", "transaction_id", "long_order_id", "category", "status", "created_on", "net_sales", "total"]
     return master.select("portal", *LINE, *RANGE, "file_stem", *shown)
 
 
+def brand_statements(
+    spark: SparkSession, data_dir: str, portals: Sequence[str] | None, folder: str | None, reports: str
+) -> tuple[DataFrame, DataFrame]:
+    """The decoded sheets of the brands' wallet statements, and the ``merchant`` that each upload is named after."""
+    rows = login_sheet(brand_portals(read_table(spark, data_dir, "portal_logins")), "shopee_vb")
+    merchant = F.coalesce(cleaned("merchant_name"), cleaned("portal"))
+    by_prefix = only_named(rows, "portal", portals).groupBy(exports.file_prefix(merchant).alias("prefix"))
+    uploads = _statement_uploads(spark, data_dir, folder, reports)
+    prefixes = by_prefix.agg(F.min(merchant).alias("merchant"))
+    owners = measured(match_longest_prefix(uploads.select(*UPLOAD), "upload_id", "file_name", prefixes))
+    # Few uploads belong to no brand, so leaving those out usually spares the file contents a shuffle.
+    owned = uploads.join(measured(owners.where("merchant IS NULL")), "upload_id", "left_anti")
+    return measured(workbook_sheets(owned, list(wallets.MONEY_COLUMNS))), owners.select("upload_id", "merchant")
+
+
 def brand_wallet_master(
     spark: SparkSession,
     data_dir: str,
@@ -90,18 +106,8 @@ def brand_wallet_master(
     Reads the inbox, or the workbooks in ``folder``. Writes a master of one table per sheet, and the unreadable
     workbooks, to ``shopee_vb``. Returns one row per statement row and money column.
     """
-    rows = login_sheet(brand_portals(read_table(spark, data_dir, "portal_logins")), "shopee_vb")
-    merchant = F.coalesce(cleaned("merchant_name"), cleaned("portal"))
-    prefixes = only_named(rows, "portal", portals).select(
-        exports.file_prefix(merchant).alias("prefix"), F.lit(True).alias("known")
-    )
-    uploads = _statement_uploads(spark, data_dir, folder)
-    matched = match_longest_prefix(uploads.select(*UPLOAD), "upload_id", "file_name", prefixes.distinct())
-    # Few uploads belong to no brand, so leaving those out usually spares the file contents a shuffle.
-    owned = uploads.join(measured(matched.where("known IS NULL")), "upload_id", "left_anti")
-    sheets = checkpointed(workbook_sheets(owned, list(wallets.MONEY_COLUMNS)))
-
     target = f"{output_folder(spark, output)}/shopee_vb"
+    sheets, _ = brand_statements(spark, data_dir, portals, folder, target)
     master = free_path(spark, target, FILTERED_MASTER if portals else MASTER)
 
     def write_sheet(name: str) -> None:
@@ -151,5 +157,14 @@ def wallet_order_reconciliation(
     )
 
 
-def _statement_uploads(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    return read_uploads(spark, data_dir, "wallet_xlsx", folder).where(~exports.is_leftover())
+def _first_downloads(lines: DataFrame) -> DataFrame:
+    """A portal's lines of each transaction from the first download that has it. Repeats within that one stay."""
+    keyed = lines.withColumns({"_transaction": transaction_key(), "_download": F.struct(*RANGE)})
+    first = keyed.groupBy("portal", "_transaction").agg(F.min("_download").alias("_download"))
+    return lookup(keyed, first, first.columns, "left_semi").drop("_transaction", "_download")
+
+
+def _statement_uploads(
+    spark: SparkSession, data_dir: str, folder: str | None = None, reports: str | None = None
+) -> DataFrame:
+    return read_uploads(spark, data_dir, "wallet_xlsx", folder, reports).where(~exports.is_leftover())

@@ -1,4 +1,8 @@
-"""Raw uploads to tables. Each file job reads the inbox or, if ``folder`` is given, the files in that folder."""
+"""Raw uploads to tables.
+
+Each file job reads the inbox or, if ``folder`` is given, the files in that folder. It then lists every file there that
+it did not read in ``ingest/unread_files``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +14,8 @@ from ledgerspark.sources.delimited import csv_files, csv_rows, repaired_rows
 from ledgerspark.sources.exports import REQUIRED_LEDGER_HEADERS, lacking
 from ledgerspark.sources.roster_files import roster_rows
 from ledgerspark.sources.tables import read_table
-from ledgerspark.sources.uploads import UPLOAD, cell, read_uploads
-from ledgerspark.sources.workbooks import other_columns, rejected_workbooks, sheet_rows, workbook_sheets
+from ledgerspark.sources.uploads import UPLOAD, cell, other_cells, read_uploads, with_other_headers
+from ledgerspark.sources.workbooks import rejected_workbooks, sheet_rows, workbook_sheets
 from ledgerspark.workspace import checkpointed, output_folder, together
 
 LEDGER_COLUMNS = (
@@ -56,7 +60,7 @@ def ledger_csv_ingest(
     A file that lacks required columns goes to ``ingest/rejected_ledger_files`` with their names.
     """
     target = f"{output_folder(spark, output)}/ingest"
-    files = csv_files(read_uploads(spark, data_dir, "ledger_csv", folder))
+    files = csv_files(read_uploads(spark, data_dir, "ledger_csv", folder, target))
     files = computed_once(files, missing_headers=lacking(F.coalesce("headers", F.array()), REQUIRED_LEDGER_HEADERS))
     rejected = files.where("size(missing_headers) > 0").selectExpr(
         *UPLOAD, "if(headers IS NULL, 'empty', 'missing_columns') AS reason", "missing_headers"
@@ -77,15 +81,21 @@ def insights_ingest(spark: SparkSession, data_dir: str, *, output: str | None =
     return write_report(insights, f"{output_folder(spark, output)}/ingest", "insights")
 
 
-def ragged_sheet_repair(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+def ragged_sheet_repair(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, output: str | None = None
+) -> DataFrame:
     """Read hand-made CSV sheets with unquoted commas or short rows, giving every row the header's width."""
-    rows = repaired_rows(read_uploads(spark, data_dir, "ragged_csv", folder), FREE_TEXT_PLACES)
+    uploads = read_uploads(spark, data_dir, "ragged_csv", folder, f"{output_folder(spark, output)}/ingest")
+    rows = repaired_rows(uploads, FREE_TEXT_PLACES)
     return rows.selectExpr("upload_id", "row_no", "header_keys AS headers", "cells", "repair")
 
 
-def roster_csv_ingest(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+def roster_csv_ingest(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, output: str | None = None
+) -> DataFrame:
     """Read roster downloads whose headers repeat, carry stray spaces or go by other names, into one layout."""
-    rows = roster_rows(read_uploads(spark, data_dir, "roster_csv", folder), ROSTER_COLUMNS)
+    uploads = read_uploads(spark, data_dir, "roster_csv", folder, f"{output_folder(spark, output)}/ingest")
+    rows = roster_rows(uploads, ROSTER_COLUMNS)
     return rows.select("upload_id", "row_no", *ROSTER_COLUMNS, F.coalesce("second_username", "username").alias("login"))
 
 
@@ -94,16 +104,17 @@ def order_workbook_ingest(
 ) -> DataFrame:
     """Load the first sheet of Shopee order workbooks, as stored text, and return their main columns.
 
-    Writes every column to ``ingest/orders``, and the empty and unreadable files to ``ingest/rejected_order_files``.
+    Writes the known columns, and a map ``other_cells`` of all others, to ``ingest/orders``. The empty and unreadable
+    files go to ``ingest/rejected_order_files``.
     """
     target = f"{output_folder(spark, output)}/ingest"
-    sheets = checkpointed(workbook_sheets(read_uploads(spark, data_dir, "orders_xlsx", folder)))
+    sheets = checkpointed(workbook_sheets(read_uploads(spark, data_dir, "orders_xlsx", folder, target)))
     tags = ["upload_id", "row_no", "file_name"]
 
     def write_orders() -> DataFrame:
         known = [cell(header).alias(name) for name, header in orders.HEADERS.items()]
-        others = other_columns(sheets, known=orders.HEADERS.values(), taken=[*tags, *orders.HEADERS])
-        return write_report(sheet_rows(sheets).select(*tags, *known, *others), target, "orders")
+        rows = sheet_rows(with_other_headers(sheets, orders.HEADERS.values()))
+        return write_report(rows.select(*tags, *known, other_cells()), target, "orders")
 
     rejected = rejected_workbooks(sheets, F.when(F.isnull(F.get("rows", 0)), "empty"))
     table, _ = together(spark, write_orders, lambda: write_report(rejected, target, "rejected_order_files"))

@@ -1,55 +1,132 @@
-"""The accepted exports that a run covers, and their lines."""
+"""What a run reads: the accepted exports and responses that it covers, and their lines."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerspark.periods import Period
+from ledgerspark.functions.identifiers import GOFOOD
+from ledgerspark.functions.text import trimmed
+from ledgerspark.functions.times import order_day
+from ledgerspark.operators.columns import computed_once
+from ledgerspark.operators.joins import lookup
+from ledgerspark.periods import Scope
+from ledgerspark.sinks.reports import FILTERED_MASTER, MASTER
 from ledgerspark.sources import exports
 from ledgerspark.sources.exports import RANGE
-from ledgerspark.sources.ledger import LINE
-from ledgerspark.sources.roster import grab_outlets, only_named
+from ledgerspark.sources.ledger import LINE, line_day
+from ledgerspark.sources.roster import first_rows, grab_outlets, only_named, platform_rows, with_loose_status
 from ledgerspark.sources.tables import read_table
 from ledgerspark.workspace import measured, spread
 
 
-def ledger_lines(
-    spark: SparkSession,
-    data_dir: str,
-    period: Period | None = None,
-    outlets: Sequence[str] | None = None,
-    branches: Sequence[str] | None = None,
-    accounts: Sequence[str] | None = None,
-) -> DataFrame:
-    """The lines of a run's Grab exports, each with the range and name of its file.
-
-    Exports are named after their outlet, so names narrow a run by way of the roster.
-    """
-    listing = exports.in_period(read_table(spark, data_dir, "export_files"), period)
-    files = exports.accepted(exports.screened_ledger_files(listing, ["grab"]))
-    if outlets or branches or accounts:
-        chosen = grab_outlets(read_table(spark, data_dir, "outlet_roster"))
-        for name, wanted in {"outlet_name": outlets, "branch_name": branches, "account": accounts}.items():
-            chosen = only_named(chosen, name, wanted)
-        files = files.join(exports.by_label(files).join(chosen, "label", "left_semi"), "file_id", "left_semi")
-    join = exports.scan_files if period else exports.lines_of
-    return join(read_table(spark, data_dir, "grab_ledger"), files, *RANGE, "file_name")
-
-
-def order_files(
-    spark: SparkSession, data_dir: str, period: Period | None = None, merchants: Sequence[str] | None = None
-) -> DataFrame:
-    """A run's Shopee exports, each with its ``merchant``."""
-    listing = exports.in_period(read_table(spark, data_dir, "export_files"), period)
-    files = exports.accepted(exports.screened_order_files(listing, read_table(spark, data_dir, "outlet_roster")))
-    chosen = only_named(files, "merchant", merchants, match="merchant")
-    return measured(chosen.select("file_id", *RANGE, "modified_at", "merchant"))
-
-
-def order_lines(
-    spark: SparkSession, data_dir: str, period: Period | None = None, merchants: Sequence[str] | None = None
-) -> DataFrame:
-    """The lines of a run's Shopee exports, each with the range and ``merchant`` of its file."""
-    files = order_files(spark, data_dir, period, merchants)
-    join = exports.scan_files if period else exports.lines_of
-    return join(spread(read_table(spark, data_dir, "shopee_orders"), *LINE), files, *RANGE, "merchant")
+@dataclass(frozen=True)
+class Lines:
+    """The lines of a run's files, before any is left out for its ``day``. All of them lie within the id ``bounds``."""
+
+    rows: DataFrame
+    bounds: Column
+    day: Column
+    scope: Scope
+
+    @classmethod
+    def of(cls, table: DataFrame, files: DataFrame, day: Column, scope: Scope) -> "Lines":
+        """The lines in ``table`` that belong to ``files``, with all the columns of those."""
+        bounds = F.lit(True) if scope == Scope() else exports.id_bounds(files)
+        return cls(lookup(table.where(bounds), files, "file_id"), bounds, day, scope)
+
+    def dated(self) -> DataFrame:
+        """The lines that the run covers, each with the range of its file."""
+        if not self.scope.days:
+            return self.rows
+        return computed_once(self.rows, _day=self.day).where(self.scope.takes_day(F.col("_day"))).drop("_day")
+
+    def covered(self) -> DataFrame:
+        """The lines that the run covers, each with the range of its master: chosen days make a single one."""
+        return self.dated().withColumns(self.scope.days.as_range()) if self.scope.days else self.rows
+
+    def undated(self) -> DataFrame:
+        """The lines in files of the run's ranges whose own day cannot be read."""
+        return self.rows.where(self.scope.takes_range() & self.day.isNull())
+
+
+@dataclass(frozen=True)
+class Run:
+    """The input tables as one run sees them. Names narrow it, and ``loose_status`` widens what counts as live."""
+
+    spark: SparkSession
+    data_dir: str
+    scope: Scope = Scope()
+    outlets: Sequence[str] | None = None
+    branches: Sequence[str] | None = None
+    accounts: Sequence[str] | None = None
+    merchants: Sequence[str] | None = None
+    loose_status: bool = False
+
+    @property
+    def is_narrowed(self) -> bool:
+        return bool(self.outlets or self.branches or self.accounts or self.merchants)
+
+    @property
+    def master_name(self) -> str:
+        return FILTERED_MASTER if self.is_narrowed else MASTER
+
+    def table(self, name: str, optional: bool = False) -> DataFrame:
+        return read_table(self.spark, self.data_dir, name, optional)
+
+    def roster(self) -> DataFrame:
+        roster = self.table("outlet_roster")
+        return with_loose_status(roster) if self.loose_status else roster
+
+    @cached_property
+    def ledger_lines(self) -> Lines:
+        """The lines of the Grab exports, with the range and name of their file.
+
+        Exports are named after their outlet, so names narrow a run by way of the roster.
+        """
+        listing = exports.in_scope(self.table("export_files"), self.scope)
+        files = exports.accepted(exports.screened_ledger_files(listing, ["grab"]))
+        if self.is_narrowed:
+            chosen = only_named(grab_outlets(self._named_rows()), "account", self.accounts)
+            files = files.join(exports.by_label(files).join(chosen, "label", "left_semi"), "file_id", "left_semi")
+        return Lines.of(self.table("grab_ledger"), files.select("file_id", *RANGE, "file_name"), line_day(), self.scope)
+
+    @cached_property
+    def order_files(self) -> DataFrame:
+        """The Shopee exports, each with its range and ``merchant``."""
+        listing = exports.in_scope(self.table("export_files"), self.scope)
+        files = exports.accepted(exports.screened_order_files(listing, self.roster()))
+        if self.outlets or self.branches:
+            files = lookup(files, exports.live_merchants(self._named_rows()), "merchant", "left_semi")
+        chosen = only_named(files, "merchant", self.merchants, match="merchant")
+        return measured(chosen.select("file_id", *RANGE, "merchant"))
+
+    @cached_property
+    def order_lines(self) -> Lines:
+        """The lines of the Shopee exports, with the range and ``merchant`` of their file."""
+        lines = spread(self.table("shopee_orders"), *LINE)
+        return Lines.of(lines, self.order_files, order_day("complete_time"), self.scope)
+
+    def responses(self, optional: bool = False) -> DataFrame:
+        """The GoFood responses of all ranges. A store is named by any part of its outlet's name."""
+        responses = self.table("gofood_responses", optional)
+        if not (self.outlets or self.branches):
+            return responses
+        stores = first_rows(platform_rows(self.roster(), GOFOOD), "store_id", trimmed("store_id"))
+        stores = only_named(only_named(stores, "branch_name", self.branches), "outlet_name", self.outlets, "substring")
+        return lookup(responses, measured(stores.select("store_id")), "store_id", "left_semi")
+
+    def with_all_cells(self, lines: DataFrame, bounds: Column, ledger_extras: bool) -> DataFrame:
+        """Add the cells that the line tables lack: a ledger's extra columns, and ``other_cells`` under unknown headers.
+
+        Those are one JSON object, so that the result stays flat enough for a CSV file or a workbook.
+        """
+        if ledger_extras:
+            lines = lines.join(self.table("grab_ledger_extras", optional=True).where(bounds), LINE, "left")
+        others = self.table("other_cells", optional=True).where(bounds)
+        return lines.join(others.withColumn("other_cells", F.to_json("other_cells")), LINE, "left")
+
+    def _named_rows(self) -> DataFrame:
+        return only_named(only_named(self.roster(), "outlet_name", self.outlets), "branch_name", self.branches)

@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerspark.functions.text import unless_empty
+from ledgerspark.functions.identifiers import platform_of
+from ledgerspark.functions.text import cleaned, unless_empty
 from ledgerspark.functions.times import default_periods, local_time, typed_date
 from ledgerspark.operators.columns import conform, stack
 from ledgerspark.operators.joins import lookup
 from ledgerspark.operators.ranking import number_rows
+from ledgerspark.sinks.layouts import GRAB_EXTRAS
+from ledgerspark.sinks.reports import write_report
 from ledgerspark.sinks.tables import StoredTable
 from ledgerspark.sources import exports, ledger, orders
 from ledgerspark.sources.delimited import csv_files, csv_rows
@@ -18,29 +21,32 @@ from ledgerspark.sources.exports import LEDGER_FEEDS, RANGE
 from ledgerspark.sources.roster import first_rows, grab_outlets
 from ledgerspark.sources.roster_files import roster_rows
 from ledgerspark.sources.tables import SCHEMAS, read_table
-from ledgerspark.sources.uploads import cell, read_uploads
+from ledgerspark.sources.uploads import cell, folder_files, other_cells, read_uploads, unread_files, with_other_headers
 from ledgerspark.sources.workbooks import sheet_rows, workbook_sheets
 from ledgerspark.storage import Location
 from ledgerspark.workspace import checkpointed, measured, output_folder, together
 
-# The table that takes each feed's lines, with the header of each of its columns.
+# The tables that take the feeds' lines, with the header of each of their columns.
 LINE_TABLES = {
     "grab_ledger": (LEDGER_FEEDS, ledger.HEADERS),
+    "grab_ledger_extras": (LEDGER_FEEDS, GRAB_EXTRAS),
     "grab_insights": (("grab_insights",), ledger.INSIGHT_HEADERS),
     "shopee_orders": (("shopee",), orders.HEADERS),
 }
 
 _LISTED = ["feed", *RANGE, "file_name", "modified_at"]
+_EXTENSIONS = ("csv", "xlsx")
 
 
 def export_landing(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, output: str | None = None
 ) -> DataFrame:
-    """Unpack the CSV and XLSX exports that are new into ``export_files`` and the three tables of lines.
+    """Unpack the CSV and XLSX exports that are new into ``export_files`` and the tables of lines.
 
     Takes the files ``folder/<feed>/<start>_to_<end>/*``, or else the inbox's ledgers and orders, each as the
     export of the week before it came in. Returns the whole listing. A run that stopped can be started again.
-    Spark doesn't see files of no bytes or whose name starts with ``_`` or ``.``, so those count as not landed.
+    Cells under unknown headers go to the table ``other_cells``. Every file in the folder that was not taken is listed
+    in ``unread_files`` with the reason, and is taken once that is put right.
     """
     target = output_folder(spark, output)
     Location(spark, target).make_folder()
@@ -57,7 +63,13 @@ def export_landing(
     headers = stack([texts, sheets]).selectExpr("file_id", "headers AS header_cells").distinct()
     roster = read_table(spark, data_dir, "outlet_roster", optional=True)
     listing = measured(_with_account(new.select("file_id", *_LISTED), roster).join(headers, "file_id"))
-    rows = stack([csv_rows(texts), sheet_rows(sheets)])
+
+    def rows_of(files: DataFrame, others_only: bool = False) -> DataFrame:
+        inputs = files.where(~exports.is_leftover())
+        opened = [exports.lines_of(read, inputs, "feed", "account") for read in (texts, sheets)]
+        if others_only:
+            opened = [with_other_headers(read, _known_headers()).where("size(other_places) > 0") for read in opened]
+        return stack([csv_rows(opened[0]), sheet_rows(opened[1])])
 
     def append(name: str, frame: DataFrame) -> None:
         landed = read_table(spark, target, name, optional=True).select("file_id").distinct()
@@ -65,12 +77,15 @@ def export_landing(
 
     def append_lines(name: str) -> None:
         feeds, columns = LINE_TABLES[name]
-        tags = [] if name == "shopee_orders" else ["account"]
-        cells = [_stored_text(header).alias(column) for column, header in columns.items()]
-        inputs = exports.of_feeds(listing, *feeds).where(~exports.is_leftover())
-        append(name, exports.lines_of(rows, inputs, *tags).select(*ledger.LINE, *tags, *cells))
+        cells = {column: _stored_text(header) for column, header in columns.items()}
+        lines = rows_of(exports.of_feeds(listing, *feeds)).withColumns(cells)
+        append(name, lines.select(*StructType.fromDDL(SCHEMAS[name]).names))
+
+    def append_other_cells() -> None:
+        rows = rows_of(listing, others_only=True).select(*ledger.LINE, other_cells())
+        append("other_cells", rows.where("size(other_cells) > 0"))
 
-    together(spark, *(partial(append_lines, name) for name in LINE_TABLES))
+    together(spark, append_other_cells, *(partial(append_lines, name) for name in LINE_TABLES))
     # The listing comes last, because it is what marks a file as done.
     append("export_files", listing.select("file_id", *_LISTED, "header_cells"))
     return read_table(spark, target, "export_files")
@@ -81,12 +96,19 @@ def roster_landing(
 ) -> DataFrame:
     """Store the roster downloads of the inbox, or those in ``folder``, as the table ``outlet_roster``.
 
-    The newest download comes first, so its rows win wherever the first row decides.
+    A branch's rows on a platform are those of the newest download that lists it, so an outlet closed since is
+    closed. Newer downloads come first, and so win wherever the first row decides.
     """
-    rows = roster_rows(read_uploads(spark, data_dir, "roster_csv", folder))
-    numbered = number_rows(rows, [F.desc("modified_at"), F.desc("upload_id"), "row_no"], "roster_row")
+    target = output_folder(spark, output)
+    name = F.coalesce(*map(cleaned, ("outlet_name", "merchant_name", "store_id")))
+    branch = F.struct(platform_of("app_label"), F.lower(name), F.lower(cleaned("branch_name")))
+    rows = roster_rows(read_uploads(spark, data_dir, "roster_csv", folder, target))
+    rows = measured(rows.withColumns({"_branch": branch, "_download": F.struct("modified_at", "upload_id")}))
+    newest = rows.groupBy("_branch").agg(F.max("_download").alias("_download"))
+    current = lookup(rows, newest, ["_branch", "_download"], "left_semi")
+    numbered = number_rows(current, [F.desc("_download"), "row_no"], "roster_row")
     columns = StructType.fromDDL(SCHEMAS["outlet_roster"]).names
-    table = StoredTable(spark, f"{output_folder(spark, output)}/outlet_roster")
+    table = StoredTable(spark, f"{target}/outlet_roster")
     return table.replace(conform(numbered, {name: name for name in columns}))
 
 
@@ -99,9 +121,16 @@ def _inbox_exports(spark: SparkSession, data_dir: str, done: DataFrame) -> DataF
 
 def _folder_exports(spark: SparkSession, folder: str, target: str, done: DataFrame) -> DataFrame:
     """The files below a folder that aren't ``done``. Each version of a file gets the next id once and keeps it."""
-    feeds = "|".join(feed for feeds, _ in LINE_TABLES.values() for feed in feeds)
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{csv,xlsx}", recursiveFileLookup=True)
-    files = files.where(F.col("path").rlike(f"/(?:{feeds})/[^/]+_to_[^/]+/[^/]+$"))
+    feeds = "|".join(dict.fromkeys(feed for feeds, _ in LINE_TABLES.values() for feed in feeds))
+    in_feed = f"(?:^|/)(?:{feeds})/[^/]+/[^/]+$"
+    feed, dates, name = (F.split_part("path", F.lit("/"), F.lit(place)) for place in (-3, -2, -1))
+    bounds = {bound: typed_date(F.regexp_extract(dates, "(.*)_to_(.*)", at)) for at, bound in enumerate(RANGE, 1)}
+    files = folder_files(spark, folder, *_EXTENSIONS).where(F.col("path").rlike(in_feed))
+    files = files.withColumns(bounds).dropna(subset=RANGE)
+    is_in_feed = F.concat(F.lit(f"{folder.rstrip('/')}/"), "relative_path").rlike(in_feed)
+    misplaced = F.when(is_in_feed, "unreadable_range").otherwise("no_feed_folder")
+    write_report(unread_files(files, folder, _EXTENSIONS, misplaced), target, "unread_files")
+
     version = ["modificationTime", "path"]
     ids = StoredTable(spark, f"{target}/file_ids")
     unnumbered, highest = files.select(*version), 0
@@ -113,22 +142,23 @@ def _folder_exports(spark: SparkSession, folder: str, target: str, done: DataFra
     pending = measured(ids.read().join(done, "file_id", "left_anti"))
     oldest = pending.agg(F.unix_micros(F.min("modificationTime"))).first()[0]
     recent = files.where(F.col("modificationTime") >= F.timestamp_micros(F.lit(oldest).cast("bigint")))
-    feed, dates, name = (F.split_part("path", F.lit("/"), F.lit(place)) for place in (-3, -2, -1))
-    return (
-        recent.join(pending, version)
-        .select(
-            "file_id",
-            feed.alias("feed"),
-            typed_date(F.substring_index(dates, "_to_", 1)).alias("range_start"),
-            typed_date(F.substring_index(dates, "_to_", -1)).alias("range_end"),
-            name.alias("file_name"),
-            local_time(F.unix_millis("modificationTime")).alias("modified_at"),
-            F.col("content").alias("file_bytes"),
-        )
-        .dropna(subset=RANGE)
+    return recent.join(pending, version).select(
+        "file_id",
+        feed.alias("feed"),
+        *RANGE,
+        name.alias("file_name"),
+        local_time(F.unix_millis("modificationTime")).alias("modified_at"),
+        F.col("content").alias("file_bytes"),
     )
 
 
+def _known_headers() -> Column:
+    """The headers that have a column in some table of a file's ``feed``."""
+    feed = F.col("feed")
+    per_table = (F.when(feed.isin(*feeds), F.lit(list(named.values()))) for feeds, named in LINE_TABLES.values())
+    return F.flatten(F.array_compact(F.array(*per_table)))
+
+
 def _stored_text(header: str) -> Column:
     spellings = filter(None, [header, ledger.OTHER_HEADERS.get(header)])
     return unless_empty(F.coalesce(*map(cell, spellings)))

@@ -4,18 +4,19 @@ from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.identifiers import GRABFOOD, SHOPEEFOOD
 from ledgerspark.functions.money import MONEY
 from ledgerspark.functions.text import cleaned, folded, or_empty
 from ledgerspark.functions.times import ledger_time, report_time
+from ledgerspark.operators.columns import stack
 from ledgerspark.operators.joins import lookup
 from ledgerspark.operators.ranking import keep_first, number_rows
-from ledgerspark.periods import Period
-from ledgerspark.plans.inputs import ledger_lines, order_files, order_lines
-from ledgerspark.sinks.reports import FILTERED_MASTER, MASTER, write_keyed_report, write_masters, write_report
+from ledgerspark.periods import Scope
+from ledgerspark.plans.inputs import Lines, Run
+from ledgerspark.sinks.reports import write_keyed_report, write_masters, write_report
 from ledgerspark.sinks.workbooks import ROWS_PER_SHEET, write_workbooks, written_cell, written_rows
 from ledgerspark.sources import exports, orders
 from ledgerspark.sources.exports import RANGE
@@ -49,6 +50,33 @@ def order_master(lines: DataFrame, rate: Decimal = orders.COMMISSION_RATE) -> Da
     )
 
 
+def full_ledger_master(run: Run, collapse_unidentified: bool = False) -> DataFrame:
+    """A run's Grab master with every cell of its lines. Its ``merchant`` is the outlet that a file is named after."""
+    master = ledger_master(run.ledger_lines.covered(), collapse_unidentified).withColumn("merchant", exports.stem())
+    return run.with_all_cells(master, run.ledger_lines.bounds, ledger_extras=True)
+
+
+def write_ledger_master(run: Run, output: str, collapse_unidentified: bool = False) -> DataFrame:
+    master = full_ledger_master(run, collapse_unidentified)
+    report_undated(run.ledger_lines, f"{output}/grab")
+    return write_masters(master, f"{output}/grab", ["file_name", *LINE], run.master_name)
+
+
+def write_order_master(run: Run, output: str, rate: Decimal = orders.COMMISSION_RATE) -> DataFrame:
+    lines = run.order_lines
+    master = run.with_all_cells(order_master(lines.covered(), rate), lines.bounds, ledger_extras=False)
+    earnings = ["commission", "ofd_fees", "revenue"]
+    master = master.select(*RANGE, *LINE, "merchant", *orders.HEADERS, *earnings, "other_cells")
+    report_undated(lines, f"{output}/shopee")
+    return write_masters(master, f"{output}/shopee", ["merchant", *LINE], run.master_name)
+
+
+def report_undated(lines: Lines, folder: str) -> None:
+    """A run for chosen days cannot place lines without a readable day, and lists them beside its master."""
+    if lines.scope.days:
+        write_report(lines.undated(), f"{folder}/{lines.scope.days.folder}", "undated_lines")
+
+
 def grab_ledger_master(
     spark: SparkSession,
     data_dir: str,
@@ -59,18 +87,18 @@ def grab_ledger_master(
     outlets: Sequence[str] | None = None,
     branches: Sequence[str] | None = None,
     accounts: Sequence[str] | None = None,
+    loose_status: bool = False,
     collapse_unidentified: bool = False,
     output: str | None = None,
 ) -> DataFrame:
-    """Merge the Grab ledgers of all outlets per range, with each transaction once.
+    """Merge the Grab ledgers of all outlets per range, with each transaction once and all its columns.
 
-    Covers the exports within the dates given, or the last full week before ``scheduled_on``, or all of them.
-    Writes each range's master to ``grab/<range>``.
+    Covers every downloaded range, or the last full week's before ``scheduled_on``. Given dates, it makes one master of
+    the lines created on those days, whichever download they came in. Writes each master to ``grab/<range>``.
     """
-    period = Period.previous_weeks(scheduled_on) if scheduled_on else Period.between(start, end)
-    master = ledger_master(ledger_lines(spark, data_dir, period, outlets, branches, accounts), collapse_unidentified)
-    name = FILTERED_MASTER if outlets or branches or accounts else MASTER
-    return write_masters(master, f"{output_folder(spark, output)}/grab", ["file_name", *LINE], name)
+    scope = Scope.of(start, end, scheduled_on)
+    run = Run(spark, data_dir, scope, outlets, branches, accounts, loose_status=loose_status)
+    return write_ledger_master(run, output_folder(spark, output), collapse_unidentified)
 
 
 def shopee_order_master(
@@ -81,35 +109,40 @@ def shopee_order_master(
     end: date | None = None,
     scheduled_on: date | None = None,
     merchants: Sequence[str] | None = None,
+    loose_status: bool = False,
     rate: Decimal = orders.COMMISSION_RATE,
     output: str | None = None,
 ) -> DataFrame:
     """Merge the Shopee exports of all merchants per range, cleaned and with commission, fees and revenue.
 
-    Takes its range like :func:`grab_ledger_master`. Writes each range's master to ``shopee/<range>``.
+    Takes its range like :func:`grab_ledger_master`, by completion time. Writes each master to ``shopee/<range>``.
     """
-    period = Period.previous_weeks(scheduled_on) if scheduled_on else Period.between(start, end)
-    master = order_master(order_lines(spark, data_dir, period, merchants), rate)
-    master = master.select(*RANGE, *LINE, "merchant", *orders.HEADERS, "commission", "ofd_fees", "revenue")
-    name = FILTERED_MASTER if merchants else MASTER
-    return write_masters(master, f"{output_folder(spark, output)}/shopee", ["merchant", *LINE], name)
+    run = Run(spark, data_dir, Scope.of(start, end, scheduled_on), merchants=merchants, loose_status=loose_status)
+    return write_order_master(run, output_folder(spark, output), rate)
 
 
-def master_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def master_run_summary(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date | None = None,
+    end: date | None = None,
+    scheduled_on: date | None = None,
+) -> DataFrame:
     """Per platform and range, what went into the master: files, merchants, lines read and repeats removed."""
-
-    def summary(platform: str, lines: DataFrame, merchant: Column, master_rows: Column) -> DataFrame:
-        return lines.groupBy(F.lit(platform).alias("platform"), *RANGE).agg(
-            F.count_distinct("file_id").alias("files"),
-            F.count_distinct(merchant).alias("merchants"),
-            F.count("*").alias("lines_read"),
-            master_rows.alias("master_rows"),
-        )
-
-    transactions = F.count_distinct(transaction_key())
-    grab = summary(GRABFOOD, ledger_lines(spark, data_dir), cleaned("merchant_name"), transactions)
-    shopee = summary(SHOPEEFOOD, order_lines(spark, data_dir), F.col("merchant"), F.count("*"))
-    return grab.unionByName(shopee).withColumn("repeats_removed", F.col("lines_read") - F.col("master_rows"))
+    run = Run(spark, data_dir, Scope.of(start, end, scheduled_on))
+    ledger = run.ledger_lines.covered().withColumns({"platform": F.lit(GRABFOOD), "merchant": cleaned("merchant_name")})
+    shopee = run.order_lines.covered().withColumn("platform", F.lit(SHOPEEFOOD))
+    master = ["platform", *RANGE]
+    per_file = stack(lines.groupBy(*master, "file_id", "merchant").count() for lines in (ledger, shopee))
+    read = per_file.groupBy(*master).agg(
+        F.count_distinct("file_id").alias("files"),
+        F.count_distinct("merchant").alias("merchants"),
+        F.sum("count").alias("lines_read"),
+    )
+    transactions = ledger.groupBy(*master).agg(F.count_distinct(transaction_key()).alias("master_rows"))
+    summary = read.join(transactions, master, "left").withColumn("master_rows", F.coalesce("master_rows", "lines_read"))
+    return summary.withColumn("repeats_removed", F.col("lines_read") - F.col("master_rows"))
 
 
 def merged_order_report(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -117,7 +150,7 @@ def merged_order_report(spark: SparkSession, data_dir: str, *, output: str | Non
 
     Writes ``shopee/Merged_Report``, whose files in name order hold the rows in that order.
     """
-    lines = orders.with_completion(order_lines(spark, data_dir))
+    lines = orders.with_completion(Run(spark, data_dir).order_lines.covered())
     numbered = number_rows(lines, ["merchant", F.asc_nulls_last("completed_at"), *LINE])
     report = write_report(orders.with_amounts(numbered), f"{output_folder(spark, output)}/shopee", "Merged_Report")
     return report.selectExpr(
@@ -138,7 +171,7 @@ def merchant_workbook_export(
     Returns a manifest whose numbers are read back from the written files.
     """
     folder = f"{output_folder(spark, output)}/shopee"
-    files = order_files(spark, data_dir, merchants=merchants).selectExpr(
+    files = Run(spark, data_dir, merchants=merchants).order_files.selectExpr(
         "file_id", "merchant AS book", "'Orders' AS sheet"
     )
     sheets = files.select("book", "sheet").distinct().withColumn("headers", F.lit(list(orders.HEADERS.values())))

@@ -23,6 +23,7 @@ from ledgerspark.operators.components import connected_components
 from ledgerspark.operators.joins import lookup
 from ledgerspark.operators.matching import match_suffixes
 from ledgerspark.operators.ranking import keep_first, number_rows, number_within
+from ledgerspark.plans.inputs import Run
 from ledgerspark.sources import pages
 from ledgerspark.sources.roster import (
     contact,
@@ -45,11 +46,11 @@ NO_BRANCH = "tanpa cabang"
 DEFAULT_SEARCH_TERMS = ("kedai", "café", "not live")
 
 
-def account_outlets(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_outlets(spark: SparkSession, data_dir: str, *, loose_status: bool = False) -> DataFrame:
     """The Grab download plan: each account once, with the outlets that it serves in roster order."""
     outlet = F.struct("roster_row", "label", trimmed("outlet_name").alias("name"))
     accounts = (
-        grab_outlets(read_table(spark, data_dir, "outlet_roster"))
+        grab_outlets(Run(spark, data_dir, loose_status=loose_status).roster())
         .groupBy("account")
         .agg(F.min("roster_row").alias("first_row"), F.sort_array(F.collect_list(outlet)).alias("outlets"))
     )
@@ -62,14 +63,14 @@ def account_outlets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def eligible_outlets(spark: SparkSession, data_dir: str) -> DataFrame:
+def eligible_outlets(spark: SparkSession, data_dir: str, *, loose_status: bool = False) -> DataFrame:
     """The sorted pick lists of live outlets that have what a run needs, per platform and for ``ALL``."""
     needed = (
         F.when(F.col("platform") == GRABFOOD, login())
         .when(F.col("platform") == SHOPEEFOOD, cleaned("merchant_name"))
         .when(F.col("platform") == GOFOOD, F.coalesce(cleaned("email"), cleaned("phone")))
     )
-    live = read_table(spark, data_dir, "outlet_roster").where(is_live())
+    live = Run(spark, data_dir, loose_status=loose_status).roster().where(is_live())
     rows = computed_once(live, platform=platform_of("app_label"), outlet=cleaned("outlet_name"))
     eligible = rows.where(F.isnotnull("outlet") & F.isnotnull(needed))
     lists = eligible.selectExpr("explode(array(platform, 'ALL')) AS platform", "outlet").distinct()

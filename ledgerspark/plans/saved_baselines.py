@@ -21,6 +21,7 @@ from ledgerspark.workspace import checkpointed, output_folder, together
 
 # The sheet and headers of a saved baseline. A month's headers end in its number.
 SHEET = "Baseline Summary"
+MERCHANT, APP = "Merchant", "Aplikasi"
 MONTH_SALES = "Omzet Bulan ke-"
 MONTH_ORDERS = "Order Bulan ke-"
 AVERAGES = ("Rata-rata Omzet", "Rata-rata Order")
@@ -41,8 +42,8 @@ def recalculated_rows(sheets: DataFrame) -> DataFrame:
     """Every data row with its ``sales`` and ``orders`` over all months and their fresh averages."""
     rows = sheet_rows(sheets.where("months > 0")).withColumns(
         {
-            "merchant": cell("Merchant"),
-            "app_label": cell("Aplikasi"),
+            "merchant": cell(MERCHANT),
+            "app_label": cell(APP),
             "sales": _row_total(MONTH_SALES),
             "orders": _row_total(MONTH_ORDERS),
         }
@@ -77,9 +78,10 @@ def saved_baseline_recalculation(
     Reads the inbox, or the workbooks in ``folder``. Unless it is a dry run, writes every workbook again with
     the new averages, and the rejected ones with their reasons, to ``saved_baselines``.
     """
-    sheets = baseline_sheets(read_uploads(spark, data_dir, "baseline_xlsx", folder))
+    target = f"{output_folder(spark, None if dry_run else output)}/saved_baselines"
+    sheets = baseline_sheets(read_uploads(spark, data_dir, "baseline_xlsx", folder, target))
     if not dry_run:
-        sheets, target = checkpointed(sheets), f"{output_folder(spark, output)}/saved_baselines"
+        sheets = checkpointed(sheets)
         together(
             spark,
             lambda: _write_recalculated(sheets, target),
@@ -96,8 +98,8 @@ def saved_baseline_platforms(
 
     Reads the inbox, or the workbooks in ``folder``. Writes ``saved_baselines/platform_summary``.
     """
-    sheets = checkpointed(baseline_sheets(read_uploads(spark, data_dir, "baseline_xlsx", folder)))
     target = f"{output_folder(spark, output)}/saved_baselines"
+    sheets = checkpointed(baseline_sheets(read_uploads(spark, data_dir, "baseline_xlsx", folder, target)))
     return write_report(platform_summaries(sheets), target, "platform_summary")
 
 

@@ -1,6 +1,7 @@
 """How each GoFood store does over time, from landed analytics responses or from raw booking events.
 
-Every report is gap-free: a day or month without trade is a row of zeros and counts in the averages.
+Every report is gap-free: a day or month without trade is a row of zeros and counts in the averages. Jobs on
+responses list those that they could not use in ``gofood/failed_responses``.
 """
 
 from collections.abc import Sequence
@@ -13,25 +14,66 @@ from ledgerspark.functions.money import or_zero, rounded_quotient, truncated_quo
 from ledgerspark.functions.text import or_empty
 from ledgerspark.functions.times import month_of, month_text
 from ledgerspark.operators.series import days_in_range, each_day, each_period, sum_over_calendar
-from ledgerspark.periods import DEFAULT_RUN_DATE, Period
-from ledgerspark.sinks.reports import FILTERED_MASTER, MASTER, write_json_arrays, write_masters, write_report
+from ledgerspark.periods import DEFAULT_RUN_DATE, Period, Scope
+from ledgerspark.plans.inputs import Run
+from ledgerspark.sinks.reports import write_json_arrays, write_masters, write_report
 from ledgerspark.sinks.tables import StoredTable, by_month
 from ledgerspark.sources import analytics, bookings
 from ledgerspark.sources.analytics import METRICS, STORE_RANGE
-from ledgerspark.sources.roster import only_named, with_gofood_outlet
+from ledgerspark.sources.roster import with_gofood_outlet
 from ledgerspark.sources.tables import read_table
-from ledgerspark.workspace import checkpointed, output_folder, spread, together
+from ledgerspark.workspace import checkpointed, measured, output_folder, spread, together
 
 BOOKING_WEEKS = 16
 
-_FEED_METRICS = ("gross", "commission", "ads", "orders", "cancelled")
+FEED_METRICS = ("gross", "commission", "ads", "orders", "cancelled")
 _REPORT_COLUMNS = ("gross", "net", "commission", "ads", "deduction", "orders", "cancelled")
 
 
-def daily_totals(responses: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
-    """The unrounded metrics for every store, fetched range and day of that range."""
-    values = analytics.daily_values(analytics.current_answers(responses), metrics)
-    return sum_over_calendar(values, each_day(responses.select(*STORE_RANGE).distinct()), metrics)
+def counted_values(run: Run, responses: DataFrame, output: str, metrics: Sequence[str] = METRICS) -> DataFrame:
+    """The daily values of the responses in a run's scope. Only their bodies are read, and each is parsed once."""
+    wanted = responses.where(run.scope.takes_range() & F.col("metric").isin(*metrics))
+    answered = measured(analytics.answered_days(wanted))
+    write_report(analytics.failures(answered), f"{output}/gofood", "failed_responses")
+    return analytics.daily_values(answered, metrics).where(run.scope.takes_day(F.col("day")))
+
+
+def store_days(run: Run, output: str) -> DataFrame:
+    """The daily report: a row for every store, fetched range and day of that range which the run covers."""
+    responses = run.responses()
+    fetched = responses.where(run.scope.takes_range()).select(*STORE_RANGE).distinct()
+    calendar = each_day(fetched).where(run.scope.takes_day(F.col("day")))
+    totals = sum_over_calendar(counted_values(run, responses, output), calendar, METRICS)
+    return with_gofood_outlet(in_whole_rupiah(totals), run.roster()).selectExpr(
+        *STORE_RANGE, "day", "outlet_name", *_REPORT_COLUMNS, "orders + cancelled AS total_orders", "order_value"
+    )
+
+
+def with_covered_range(frame: DataFrame, scope: Scope) -> DataFrame:
+    """Cut each fetched range down to the days that a run covers."""
+    if not scope.days:
+        return frame
+    start, end = scope.days.as_range().values()
+    return frame.withColumns({"range_start": F.greatest("range_start", start), "range_end": F.least("range_end", end)})
+
+
+def write_daily_master(run: Run, output: str) -> DataFrame:
+    days = store_days(run, output).repartition(*(["store_id"] if run.scope.days else STORE_RANGE))
+    return write_masters(days, f"{output}/gofood", ["store_id", "day"], run.master_name, run.scope.days)
+
+
+def feed_active_days(days: DataFrame, output: str) -> DataFrame:
+    """Merge the days of a daily report on which anything happened into the shared table, and export them."""
+    spark, folder, key = days.sparkSession, f"{output}/shared", [*STORE_RANGE, "day"]
+    active = days.where(" OR ".join(f"{metric} <> 0" for metric in FEED_METRICS))
+    feed = checkpointed(active.select(*key, or_empty("outlet_name").alias("outlet_name"), *FEED_METRICS))
+    records = feed.select("day", "outlet_name", "store_id", *FEED_METRICS)
+    together(
+        spark,
+        lambda: StoredTable(spark, f"{folder}/gofood_daily", by_month("day"), follows_key=True).merge(feed, key),
+        lambda: write_json_arrays(records, folder, "gofood_daily_records"),
+    )
+    return feed
 
 
 def in_whole_rupiah(totals: DataFrame) -> DataFrame:
@@ -58,48 +100,39 @@ def analytics_buckets(spark: SparkSession, data_dir: str, *, output: str | None
 
 
 def gofood_daily_master(
-    spark: SparkSession, data_dir: str, *, outlets: Sequence[str] | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date | None = None,
+    end: date | None = None,
+    scheduled_on: date | None = None,
+    outlets: Sequence[str] | None = None,
+    output: str | None = None,
 ) -> DataFrame:
-    """Daily sales, fees, orders and cancellations per GoFood store, for every range that was fetched.
+    """Daily sales, fees, orders and cancellations per GoFood store and fetched range.
 
-    ``outlets`` are parts of outlet names. Writes each range's master to ``gofood/<range>``, and the current
-    responses that failed beside them.
+    Covers every range, the last full week's before ``scheduled_on``, or the days given, which form one master.
+    ``outlets`` are parts of outlet names. Writes each master to ``gofood/<range>``.
     """
-    folder = f"{output_folder(spark, output)}/gofood"
-    responses = read_table(spark, data_dir, "gofood_responses")
-    days = with_gofood_outlet(in_whole_rupiah(daily_totals(responses)), read_table(spark, data_dir, "outlet_roster"))
-    days = only_named(days, "outlet_name", outlets, match="substring").selectExpr(
-        *STORE_RANGE, "day", "outlet_name", *_REPORT_COLUMNS, "orders + cancelled AS total_orders", "order_value"
-    )
-    master, _ = together(
-        spark,
-        lambda: write_masters(
-            days.repartition(*STORE_RANGE), folder, ["store_id", "day"], FILTERED_MASTER if outlets else MASTER
-        ),
-        lambda: write_report(analytics.failures(analytics.current_answers(responses)), folder, "failed_responses"),
-    )
-    return master
+    run = Run(spark, data_dir, Scope.of(start, end, scheduled_on), outlets)
+    return write_daily_master(run, output_folder(spark, output))
 
 
-def gofood_daily_feed(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def gofood_daily_feed(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date | None = None,
+    end: date | None = None,
+    scheduled_on: date | None = None,
+    output: str | None = None,
+) -> DataFrame:
     """Send the days on which a GoFood store was active to ``shared/gofood_daily``, and as JSON arrays.
 
-    A day that was sent before is replaced, so running the feed again doubles nothing.
+    Takes its range like the master does. A day that was sent before is replaced, so running again doubles nothing.
     """
-    folder, key = f"{output_folder(spark, output)}/shared", [*STORE_RANGE, "day"]
-    totals = daily_totals(read_table(spark, data_dir, "gofood_responses"), _FEED_METRICS)
-    whole = totals.selectExpr(*key, *(f"bigint({metric})" for metric in _FEED_METRICS))
-    active = whole.where(" OR ".join(f"{metric} <> 0" for metric in _FEED_METRICS))
-    named = with_gofood_outlet(active, read_table(spark, data_dir, "outlet_roster"))
-    feed = checkpointed(named.select(*key, or_empty("outlet_name").alias("outlet_name"), *_FEED_METRICS))
-    together(
-        spark,
-        lambda: StoredTable(spark, f"{folder}/gofood_daily", by_month("day")).merge(feed, key),
-        lambda: write_json_arrays(
-            feed.select("day", "outlet_name", "store_id", *_FEED_METRICS), folder, "gofood_daily_records"
-        ),
-    )
-    return feed
+    output = output_folder(spark, output)
+    return feed_active_days(store_days(Run(spark, data_dir, Scope.of(start, end, scheduled_on)), output), output)
 
 
 def gofood_monthly_report(
@@ -116,20 +149,33 @@ def gofood_monthly_report(
     Writes ``gofood/<range>/monthly_report``.
     """
     period = Period.previous_months(run_date).overridden(start, end)
-    responses = read_table(spark, data_dir, "gofood_responses")
-    values = analytics.daily_values(analytics.current_answers(responses)).where(period.covers(F.col("day")))
+    run, output = Run(spark, data_dir, Scope(days=period)), output_folder(spark, output)
+    responses = run.responses()
+    values = counted_values(run, responses, output)
     calendar = each_period(responses.select("store_id").distinct(), "month", period.months[0], period.end)
     totals = sum_over_calendar(values.withColumn("month", month_of("day")), calendar, METRICS)
     report = in_whole_rupiah(totals).select("store_id", "month", *_REPORT_COLUMNS, "order_value")
-    return write_report(report, f"{output_folder(spark, output)}/gofood/{period.folder}", "monthly_report")
+    return write_report(report, f"{output}/gofood/{period.folder}", "monthly_report")
 
 
-def gofood_store_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals and daily averages per GoFood store and fetched range, counting the days without trade."""
-    responses = read_table(spark, data_dir, "gofood_responses").where("range_start <= range_end")
+def gofood_store_summary(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date | None = None,
+    end: date | None = None,
+    scheduled_on: date | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Totals and daily averages per GoFood store and fetched range, counting the days without trade.
+
+    Takes its range like the master does. Given dates, each fetched range is cut down to them.
+    """
+    run = Run(spark, data_dir, Scope.of(start, end, scheduled_on))
+    responses = run.responses().where(run.scope.takes_range()).where("range_start <= range_end")
     metrics = [metric for metric in METRICS if metric != "ads"]
-    values = analytics.daily_values(analytics.current_answers(responses), metrics)
-    totals = sum_over_calendar(values, responses.select(*STORE_RANGE), metrics)
+    values = with_covered_range(counted_values(run, responses, output_folder(spark, output), metrics), run.scope)
+    totals = sum_over_calendar(values, with_covered_range(responses.select(*STORE_RANGE), run.scope), metrics)
     money = ("gross", "net", "commission", "deduction")
     return totals.withColumns({"days": days_in_range(), "deduction": F.col("gross") - F.col("net")}).select(
         *STORE_RANGE,

@@ -2,7 +2,7 @@
 
 import re
 
-from ledgerspark.sources import orders
+from ledgerspark.sources import ledger, orders
 
 # The headers of the shared Grab table, in its order. Most are those of the full ledger export.
 GRAB_HEADERS = (
@@ -30,12 +30,19 @@ _GRAB_SOURCES = {"grabfood_grabmart_other_commission": "step_up_commission"}
 
 
 def column_name(header: str) -> str:
-    """The snake_case name of a header: ``Grab Fee (%)`` is ``grab_fee_percent``."""
-    return "_".join(re.findall("[a-z0-9]+", header.lower().replace("%", "percent")))
+    """The snake_case name of a header: ``Grab Fee (%)`` is ``grab_fee_pct``."""
+    return "_".join(re.findall("[a-z0-9]+", header.lower().replace("%", "pct")))
 
 
 GRAB_LAYOUT = {name: _GRAB_SOURCES.get(name, name) for name in map(column_name, GRAB_HEADERS)}
 
+# The export's columns that no report reads, with their headers. They are stored apart from the ledger's lines.
+GRAB_EXTRAS = {
+    source: header
+    for source, header in zip(GRAB_LAYOUT.values(), GRAB_HEADERS)
+    if source not in (*ledger.HEADERS, "flag", "month", "move_to_oe_op")
+}
+
 SHOPEE_LAYOUT = {
     name: name for name in ("flag", "month", *orders.HEADERS, "net_sales", "commission", "revenue", "move_to_oe_op")
 }

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.times import range_folder
 from ledgerspark.operators.columns import quoted
+from ledgerspark.periods import Period
 from ledgerspark.storage import DraftFolder, Location, read_parquet
 
 MASTER = "0Master"
@@ -44,16 +45,19 @@ def write_report(frame: DataFrame, folder: str, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def write_masters(frame: DataFrame, folder: str, order: Sequence[str], name: str = MASTER) -> DataFrame:
+def write_masters(
+    frame: DataFrame, folder: str, order: Sequence[str], name: str = MASTER, period: Period | None = None
+) -> DataFrame:
     """Write the rows of each date range as ``folder/<start>_to_<end>/<name>`` and return all as stored.
 
     One pass writes every range, sorted by ``order`` within each file. A master appears only when complete.
+    With a ``period``, all rows form one master in its folder.
     """
     spark = frame.sparkSession
     paths = []
     with DraftFolder(spark, folder) as draft:
-        ranges = frame.withColumn("_range", range_folder()).sortWithinPartitions("_range", *order)
-        ranges.write.partitionBy("_range").parquet(draft.path)
+        ranges = frame.withColumn("_range", F.lit(period.folder) if period else range_folder())
+        ranges.sortWithinPartitions("_range", *order).write.partitionBy("_range").parquet(draft.path)
         for part in draft.names():
             if part.startswith("_range="):
                 paths.append(free_path(spark, f"{folder}/{part.removeprefix('_range=')}", name))

@@ -11,7 +11,7 @@ from ledgerspark.functions.text import unless_empty
 from ledgerspark.functions.times import local_day
 from ledgerspark.operators.columns import computed_once
 from ledgerspark.operators.ranking import keep_first
-from ledgerspark.operators.series import spread_total
+from ledgerspark.operators.series import even_shares
 from ledgerspark.sources.pages import list_items
 from ledgerspark.workspace import spread
 
@@ -22,7 +22,9 @@ STORE_RANGE = ["store_id", "range_start", "range_end"]
 _COUNTING_METRICS = ("orders", "cancelled")
 
 # Values are added as decimals, so that a total doesn't depend on the order in which tasks deliver them.
-_EXACT = "decimal(23,8)"
+_EXACT = "decimal(38,18)"
+# Reports hold whole numbers of 64 bits, so no value can be this large.
+_TOO_LARGE = 2.0**63
 
 
 def current_answers(responses: DataFrame) -> DataFrame:
@@ -48,36 +50,51 @@ def answers(responses: DataFrame) -> DataFrame:
 
 def failures(answered: DataFrame) -> DataFrame:
     """The responses that failed, each with its reason."""
-    return answered.where("failure IS NOT NULL").drop("total", "buckets")
+    return answered.where("failure IS NOT NULL").drop("total", "buckets", "days")
 
 
 def day_buckets(answered: DataFrame) -> DataFrame:
     """One row per bucket that has a day: its ``position``, ``key_ms``, ``day`` and ``value``."""
     buckets = list_items(answered.where("failure IS NULL"), "buckets", "position", "bucket")
-    # Only the objects among a bucket's fields survive the cast.
-    children = F.array_compact(F.map_values("bucket").try_cast("array<struct<value: variant>>"))
-    counts = F.col("metric").isin(*_COUNTING_METRICS)
-    value = F.when(counts, F.col("bucket.doc_count")).otherwise(F.get(children, 0)["value"])
-    buckets = buckets.withColumn("value", value)
-    read = computed_once(buckets, key_ms=as_number("bucket.key"), value=or_zero(as_number("value", "double")))
+    read = computed_once(buckets, key_ms=as_number("bucket.key"), value=_value(F.col("bucket")))
     dated = read.withColumn("day", local_day("key_ms")).where("key_ms <> 0 AND day IS NOT NULL")
     return dated.drop("failure", "total", "buckets", "bucket")
 
 
-def daily_values(answered: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
-    """What current answers say about the days of their own range: one column per metric, to be summed.
+def answered_days(responses: DataFrame) -> DataFrame:
+    """Each current response with its ``failure``, and the ``days`` (``day``, ``value``) of its range that it covers.
 
-    Where only the total of cancellations is known, it is spread evenly over the range.
+    Where only the total of cancellations is known, it is spread evenly over the range. A value that no report could
+    hold is left out, and marks its response as ``value_out_of_range``; the other days still count.
     """
-    answered = answered.where(F.col("metric").isin(*metrics))
-    columns = [*STORE_RANGE, "day", "metric", F.col("value").try_cast(_EXACT)]
-    values = day_buckets(answered).where("day BETWEEN range_start AND range_end").select(*columns)
-    if "cancelled" in metrics:
-        totals = answered.where("metric = 'cancelled' AND failure IS NULL AND total > 0")
-        only_totals = totals.where(or_zero(F.array_size("buckets")) == 0)
-        values = values.unionByName(spread_total(only_totals, "total", "value").select(*columns))
+
+    def read(bucket: Column) -> Column:
+        return F.struct(F.nullifzero(as_number(bucket["key"])).alias("key_ms"), _value(bucket).alias("value"))
+
+    def dated(bucket: Column) -> Column:
+        exact = F.when(F.abs(bucket["value"]) < _TOO_LARGE, bucket["value"].cast(_EXACT))
+        return F.struct(local_day(bucket["key_ms"]).alias("day"), exact.alias("value"))
+
+    listed = F.transform(F.transform("buckets", read), dated)
+    in_range = F.filter(listed, lambda bucket: bucket["day"].between(F.col("range_start"), F.col("range_end")))
+    has_only_total = F.expr("metric = 'cancelled' AND total > 0") & (or_zero(F.array_size("buckets")) == 0)
+    days = F.when(F.isnull("failure"), F.when(has_only_total, even_shares("total")).otherwise(in_range))
+    answered = computed_once(current_answers(responses), days=days).drop("total", "buckets")
+    misfit = F.when(F.exists("days", lambda day: day["value"].isNull()), "value_out_of_range")
+    return answered.withColumn("failure", F.coalesce("failure", misfit))
+
+
+def daily_values(answered: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
+    """One row per day of :func:`answered_days`, with one column per metric, to be summed."""
     by_metric = [f"if(metric = '{metric}', value, NULL) AS {metric}" for metric in metrics]
-    return values.selectExpr(*STORE_RANGE, "day", *by_metric)
+    return answered.select(*STORE_RANGE, "metric", F.inline("days")).selectExpr(*STORE_RANGE, "day", *by_metric)
+
+
+def _value(bucket: Column) -> Column:
+    # Only the objects among a bucket's fields survive the cast.
+    children = F.array_compact(F.map_values(bucket).try_cast("array<struct<value: variant>>"))
+    value = F.when(F.col("metric").isin(*_COUNTING_METRICS), bucket["doc_count"]).otherwise(F.get(children, 0)["value"])
+    return or_zero(F.transform(F.array(value), lambda found: as_number(found, "double"))[0])
 
 
 def _buckets(answer: str) -> Column:

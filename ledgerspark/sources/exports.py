@@ -13,7 +13,7 @@ from ledgerspark.functions.text import Cell, cleaned, folded, is_one_of
 from ledgerspark.operators.joins import lookup
 from ledgerspark.operators.matching import match_longest_prefix
 from ledgerspark.operators.ranking import keep_first
-from ledgerspark.periods import Period
+from ledgerspark.periods import Scope
 from ledgerspark.sources.roster import first_rows, live_rows
 
 RANGE = ["range_start", "range_end"]
@@ -53,11 +53,11 @@ def of_feeds(files: DataFrame, *feeds: str) -> DataFrame:
     return files.where(F.col("feed").isin(*feeds))
 
 
-def in_period(files: DataFrame, period: Period | None) -> DataFrame:
-    """The files whose range lies within the period; all of them if there is none."""
-    if period is None:
-        return files
-    return files.where(period.covers(F.col("range_start")) & period.covers(F.col("range_end")))
+def in_scope(files: DataFrame, scope: Scope) -> DataFrame:
+    """The files that can hold lines for a run. Lines come late, so for chosen days those are all later files too."""
+    if scope.days:
+        return files.where(F.greatest("range_end", F.to_date("modified_at")) >= scope.days.start.isoformat())
+    return files.where(scope.takes_range())
 
 
 def by_label(files: DataFrame) -> DataFrame:
@@ -142,11 +142,11 @@ def lines_of(lines: DataFrame, files: DataFrame, *file_columns: Column | str) ->
     return lookup(lines, files.select("file_id", *file_columns), "file_id")
 
 
-def scan_files(lines: DataFrame, files: DataFrame, *file_columns: Column | str) -> DataFrame:
-    """Like :func:`lines_of`, for a run that covers a small part of the history.
+def id_bounds(files: DataFrame) -> Column:
+    """A condition on ``file_id`` that all lines of these files meet.
 
-    Files that land together have ids close to each other, so the bounds of their ids let the scan skip the
-    lines of other weeks by their Parquet statistics.
+    Files that land together have ids close to each other, so it lets the scan of a run that covers a small part of
+    the history skip the lines of other weeks by their Parquet statistics.
     """
     lowest, highest = files.agg(F.min("file_id"), F.max("file_id")).first()
-    return lines_of(lines.where(F.col("file_id").between(lowest, highest)), files, *file_columns)
+    return F.col("file_id").between(lowest, highest)

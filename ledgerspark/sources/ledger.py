@@ -129,7 +129,8 @@ def _updated() -> Column:
     return ledger_day("updated_on")
 
 
-def _created_else_updated() -> Column:
+def line_day() -> Column:
+    """The day on which a line was created or, if that cannot be read, updated."""
     return F.coalesce(ledger_day("created_on"), ledger_day("updated_on"))
 
 
@@ -166,7 +167,7 @@ class OrderRule:
 UNFILTERED = OrderRule("grab_unfiltered", _updated)
 ANY_CATEGORY = OrderRule("grab_***", _updated, is_plain, open_only=True)
 STRICT = OrderRule("grab_strict", _updated, is_plain, open_only=True, paid_only=True)
-CREATED = OrderRule("grab_created", _created_else_updated, is_plain, open_only=True, paid_only=True)
+CREATED = OrderRule("grab_created", line_day, is_plain, open_only=True, paid_only=True)
 BASELINE = OrderRule("grab_baseline", _updated_if_present, is_punctuated, open_only=True)
 BRAND_MASTER = OrderRule("grab_vb_master", id_shape=is_punctuated)
 ORDER_RULES = (UNFILTERED, ANY_CATEGORY, STRICT, CREATED, BASELINE, BRAND_MASTER)

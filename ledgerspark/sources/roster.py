@@ -29,6 +29,11 @@ def is_live() -> Column:
     return is_one_of("status", "live")
 
 
+def with_loose_status(roster: DataFrame) -> DataFrame:
+    """Count every status that mentions ``live`` as live: ``Live (new menu)``, but also ``Not Live``."""
+    return roster.withColumn("status", F.when(mentions("status", "live"), "Live").otherwise(F.col("status")))
+
+
 def login() -> Column:
     """The account that a row logs in with; a second username supersedes the first."""
     return F.coalesce(cleaned("second_username"), cleaned("username"))

@@ -32,10 +32,10 @@ WHOLE_HEADERS = {
 
 def roster_rows(uploads: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The records of roster downloads with these columns, or all, cleaned. Headers are chosen per file."""
-    places = {
-        name: place_by_words(HEADER_WORDS[name]) if name in HEADER_WORDS else place_of_repeated(*WHOLE_HEADERS[name])
-        for name in columns or [*HEADER_WORDS, *WHOLE_HEADERS]
-    }
+    known = {name: place_by_words(words) for name, words in HEADER_WORDS.items()}
+    known["second_email"] = place_by_words(HEADER_WORDS["email"], occurrence=2)
+    known |= {name: place_of_repeated(*header) for name, header in WHOLE_HEADERS.items()}
+    places = {name: known[name] for name in columns or known}
     rows = csv_rows(csv_files(uploads).withColumns(places))
     return rows.withColumns({name: cleaned(F.get("cells", F.col(name))) for name in places}).drop(
         "headers", "header_keys", "cells"

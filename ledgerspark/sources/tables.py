@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerspark.sinks.layouts import GRAB_EXTRAS
 from ledgerspark.sinks.tables import StoredTable
 from ledgerspark.storage import Location, read_parquet
 
@@ -17,6 +18,7 @@ SCHEMAS = {
         delivery_fee_discount_merchant_funded string, net_sales string, marketing_success_fee string,
         order_commission string, step_up_commission string, total string, cancellation_reason string,
         description string""",
+    "grab_ledger_extras": "file_id bigint, row_no bigint, " + ", ".join(f"{name} string" for name in GRAB_EXTRAS),
     "grab_insights": """
         file_id bigint, row_no bigint, account string, report_date string, merchant string,
         grab_service string, net_sales_rp string, number_of_transactions string""",
@@ -26,6 +28,7 @@ SCHEMAS = {
         item_discounts string, flash_sale_discount string, surcharge_fee string,
         merchant_voucher_subsidy string, platform_flash_sale_subsidy string, food_voucher_subsidy string,
         food_direct_discount string, transaction_amount string, checkout_murah_price string, notes string""",
+    "other_cells": "file_id bigint, row_no bigint, other_cells map<string, string>",
     "gofood_bookings": """
         booking_id string, time_ms bigint, store_id string,
         detail struct<status: string, cancel_reason_code: string, restaurant_accepted_timestamp: bigint>""",

@@ -4,28 +4,63 @@ Files of one kind differ in their columns, so each is read by its own header. Th
 both give rows with ``headers``, ``header_keys`` (the same, folded), ``row_no`` and ``cells``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.text import folded, or_empty, trimmed
 from ledgerspark.functions.times import local_time
+from ledgerspark.sinks.reports import write_report
 from ledgerspark.sources.tables import read_table
+from ledgerspark.storage import Location, list_files
+from ledgerspark.workspace import output_folder
 
 UPLOAD = ["upload_id", "file_name"]
 
 
-def read_uploads(spark: SparkSession, data_dir: str, kind: str, folder: str | None = None) -> DataFrame:
+def folder_files(spark: SparkSession, folder: str, *extensions: str) -> DataFrame:
+    """The files below a folder that Spark can read and that have one of these extensions, in any case."""
+    endings = ",".join("".join(f"[{letter}{letter.upper()}]" for letter in ending) for ending in extensions)
+    return spark.read.load(folder, "binaryFile", pathGlobFilter=f"*.{{{endings}}}", recursiveFileLookup=True)
+
+
+def unread_files(taken: DataFrame, folder: str, extensions: Sequence[str], other_reason: Column) -> DataFrame:
+    """Every file below ``folder`` that is not among the ``taken`` ones, with the ``reason``."""
+    spark = taken.sparkSession
+    root = Location(spark, folder)
+    if root.is_file():
+        root, names = Location(spark, root.qualified().rpartition("/")[0]), root.names()
+    else:
+        names = root.names()
+    listed = list_files(root, spark.createDataFrame([(name,) for name in names], "entry string"))
+    relative = F.substr(F.regexp_replace("path", "^file:", ""), F.lit(len(root.qualified()) + 2))
+    path = F.col("relative_path")
+    reason = (
+        F.when(~path.rlike(rf"(?i)\.(?:{'|'.join(extensions)})\z"), "other_extension")
+        .when(F.col("size") == 0, "empty")
+        .when(path.rlike("(?:^|/)[_.]"), "hidden_name")
+        .otherwise(other_reason)
+    )
+    unread = listed.join(taken.select(relative.alias("relative_path")), "relative_path", "left_anti")
+    return unread.select("relative_path", reason.alias("reason"))
+
+
+def read_uploads(
+    spark: SparkSession, data_dir: str, kind: str, folder: str | None = None, reports: str | None = None
+) -> DataFrame:
     """The inbox's uploads of one kind or, if ``folder`` is given, the files below it with its extension.
 
-    A file in a folder gets an ``upload_id`` from its path.
+    A file in a folder gets an ``upload_id`` from its path. The folder's other files, and those that Spark cannot
+    see, are listed in ``reports/unread_files``.
     """
     if folder is None:
         inbox = read_table(spark, data_dir, "inbox_files")
         return inbox.where(F.col("kind") == kind).drop("kind")
     extension = kind.rpartition("_")[2]
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*.{extension}", recursiveFileLookup=True)
+    files = folder_files(spark, folder, extension)
+    unread = unread_files(files, folder, [extension], F.lit("landed_meanwhile"))
+    write_report(unread, output_folder(spark, reports), "unread_files")
     return files.select(
         F.xxhash64("path").alias("upload_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
@@ -49,6 +84,36 @@ def cell(header: str | Column) -> Column:
     return F.get("cells", (F.array_position("header_keys", _key(header)) - 1).cast("int"))
 
 
+def told_apart(names: str) -> Column:
+    """``headers`` or ``header_keys`` made distinct: a header that stands again gets `` (2)``, `` (3)`` and so on.
+
+    If that spells another header, a space follows, which no trimmed header ends in.
+    """
+
+    def distinct(name: Column, place: Column) -> Column:
+        key = F.get("header_keys", place)
+        copy = F.size(F.filter(F.slice("header_keys", 1, place + 1), lambda other: other == key))
+        suffix = F.format_string(" (%d)", copy)
+        is_taken = F.array_contains("header_keys", F.concat(key, suffix))
+        return F.when(copy == 1, name).otherwise(F.concat(name, suffix, F.when(is_taken, " ").otherwise("")))
+
+    return F.transform(names, distinct)
+
+
+def with_other_headers(sheets: DataFrame, known: Iterable[str] | Column) -> DataFrame:
+    """Note, once per sheet, the columns that :func:`cell` gives for none of the ``known`` headers."""
+    keys = F.transform(known if isinstance(known, Column) else F.lit(list(known)), lambda header: F.lower(header))
+    is_other = F.transform(told_apart("header_keys"), lambda key: ~F.array_contains(keys, key))
+    return sheets.withColumns({"other_places": places_of(is_other), "header_names": told_apart("headers")})
+
+
+def other_cells() -> Column:
+    """A row's filled cells in those columns, by header. One map holds them, so junk headers change no schema."""
+    filled = F.filter("other_places", lambda place: F.get("cells", place) != "")
+    entries = F.transform(filled, lambda place: F.struct(F.get("header_names", place), F.get("cells", place)))
+    return F.map_from_entries(entries).alias("other_cells")
+
+
 def places_of(matches: Column) -> Column:
     """The indexes of the true elements in an array that has one for each header."""
     return F.array_compact(F.transform(matches, lambda found, index: F.when(found, index)))
@@ -59,11 +124,11 @@ def place_of_repeated(header: str, occurrence: int) -> Column:
     return F.get(places_of(F.transform("header_keys", lambda key: key == header.lower())), occurrence - 1)
 
 
-def place_by_words(words: Sequence[str]) -> Column:
-    """The index of the leftmost header that contains the first of ``words`` that any header contains."""
+def place_by_words(words: Sequence[str], occurrence: int = 1) -> Column:
+    """The index of the leftmost header, or a later one, that contains the first of ``words`` that any contains."""
 
     def leftmost(word: Column) -> Column:
-        return F.get(places_of(F.transform("header_keys", lambda key: key.contains(word))), 0)
+        return F.get(places_of(F.transform("header_keys", lambda key: key.contains(word))), occurrence - 1)
 
     return F.get(F.array_compact(F.transform(F.lit(list(words)), leftmost)), 0)
 

@@ -7,8 +7,8 @@ from ledgerspark.functions.identifiers import is_plain
 from ledgerspark.functions.money import rupiah
 from ledgerspark.functions.text import cleaned
 from ledgerspark.operators.columns import computed_once
-from ledgerspark.sources.uploads import UPLOAD, cell, has_header
-from ledgerspark.sources.workbooks import other_columns, sheet_rows
+from ledgerspark.sources.uploads import UPLOAD, cell, has_header, other_cells, with_other_headers
+from ledgerspark.sources.workbooks import sheet_rows
 
 DETAILS = "Order_Payment_Details"
 
@@ -67,10 +67,12 @@ def amounts(rows: DataFrame) -> DataFrame:
 
 
 def sheet_table(sheets: DataFrame, name: str) -> DataFrame:
-    """The rows of one sheet of all statements: whichever other columns occur, then all its money columns."""
-    sheets, money, tags = sheets.where(F.col("sheet") == name), MONEY_COLUMNS[name], [*UPLOAD, "row_no"]
-    return statement_rows(sheets).select(
-        *tags,
-        *other_columns(sheets, known=money, taken=[*tags, *money]),
+    """The rows of one sheet of all statements: all its money columns, and the ``other_cells`` by header."""
+    money = MONEY_COLUMNS[name]
+    return statement_rows(with_other_headers(sheets.where(F.col("sheet") == name), money)).select(
+        *UPLOAD,
+        "row_no",
+        *(["order_id"] if name == DETAILS else []),
         *(F.get("amounts", index).alias(header) for index, header in enumerate(money)),
+        other_cells(),
     )

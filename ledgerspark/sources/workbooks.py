@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgerspark.operators.columns import WIDEST_TABLE, distinct_names
-from ledgerspark.sources.uploads import UPLOAD, place_of_repeated, with_headers
+from ledgerspark.sources.uploads import UPLOAD, with_headers
 from ledgerspark.sources.xlsx import DAMAGE, filled_rows, shared_strings, sheet_parts
 
 # A long sheet is handed on in pieces of this many rows, so that no single value grows with the file.
@@ -63,30 +62,6 @@ def rejected_workbooks(sheets: DataFrame, reason: Column | None = None) -> DataF
     return sheets.select(*UPLOAD, reason.alias("reason"), "damage").where("reason IS NOT NULL").distinct()
 
 
-def other_columns(sheets: DataFrame, known: Iterable[str], taken: Iterable[str]) -> list[Column]:
-    """One column for every header of these sheets but the ``known`` ones, named unlike those ``taken``.
-
-    A header that stands twice in a sheet gives two. If they are too many for any table, each row keeps its
-    ``headers`` and ``cells`` as arrays instead.
-    """
-    layouts = sheets.select("headers", "header_keys").distinct()
-    occurrence = F.expr("size(filter(slice(header_keys, 1, place + 1), other -> other = key)) AS occurrence")
-    others = (
-        layouts.select("*", F.posexplode("header_keys").alias("place", "key"))
-        .groupBy("key", occurrence)
-        .agg(F.min("place").alias("place"), F.min(F.get("headers", F.col("place"))).alias("header"))
-        .where(~F.col("key").isin([header.lower() for header in known]) | (F.col("occurrence") > 1))
-        .orderBy("place", "key", "occurrence")
-        .limit(WIDEST_TABLE + 1)
-        .collect()
-    )
-    if len(others) > WIDEST_TABLE:
-        return [F.col("headers"), F.col("cells")]
-    names = distinct_names((other.header for other in others), taken)
-    places = (place_of_repeated(other.key, other.occurrence) for other in others)
-    return [F.get("cells", place).alias(name) for place, name in zip(places, names)]
-
-
 def _pieces(content: bytes, names: Sequence[str] | None) -> list[dict]:
     """The pieces of one workbook. Damage anywhere in the wanted sheets rejects all of it."""
     pieces = []

@@ -16,7 +16,8 @@ def check_statements() -> dict[str, str]:
     definitions = DEFINITIONS.read_text(encoding="utf-8")
     macros = re.findall(r"^CREATE MACRO (\w+)\(cell\) AS\s(.*?);$", definitions, re.M | re.S)
     views = dict(re.findall(r"^CREATE VIEW (\w+) AS\s(.*?);$", definitions, re.M | re.S))
-    jobs = {path.stem: path.read_text(encoding="utf-8") for path in sorted(_PACKAGE.glob("*/sql/*.sql"))}
+    paths = sorted(path for package in ("plans", "streaming") for path in _PACKAGE.glob(f"{package}/sql/*.sql"))
+    jobs = {path.stem: path.read_text(encoding="utf-8") for path in paths}
 
     statements = {}
     for job in jobs:

@@ -11,7 +11,7 @@ from ledgerspark.sinks.tables import StoredTable, by_month
 from ledgerspark.sources.ledger import LINE
 from ledgerspark.sources.tables import read_table
 from ledgerspark.warehouse.facts import FACT_KEY, FACT_UPDATES, fact_rows
-from ledgerspark.warehouse.staging import Feed, rejected_lines, staged_rows, update_rules
+from ledgerspark.warehouse.staging import Feed, rejected_lines, update_rules
 from ledgerspark.workspace import output_folder, together
 
 
@@ -22,6 +22,7 @@ class Warehouse:
         self.spark = spark
         self.root = output_folder(spark, root)
         self.dimension = StoredTable(spark, f"{self.root}/dim_merchants")
+        self.staged_files = StoredTable(spark, f"{self.root}/staged_files")
         self.loaded_files = StoredTable(spark, f"{self.root}/loaded_files")
         by_platform_and_month = F.concat_ws("-", "platform", by_month("created_on"))
         self.facts = StoredTable(spark, f"{self.root}/fact_transactions", by_platform_and_month)
@@ -39,30 +40,36 @@ class Warehouse:
         return read_table(self.spark, data_dir, "dim_merchants", optional=True)
 
     def unloaded(self, files: DataFrame) -> DataFrame:
-        """The files that no complete load has covered yet."""
-        return files.join(self.loaded_files.read(), "file_id", "left_anti") if self.loaded_files.version() else files
-
-    def stage(self, feed: Feed, lines: DataFrame, run_time: datetime) -> DataFrame:
-        """Merge lines into staging and set the rejected ones aside. Returns their orders as now staged."""
-        table, batch = self.staging(feed), staged_rows(feed, lines, run_time)
-        staged, _ = together(
-            self.spark,
-            lambda: table.merge(batch, [feed.key], update_rules(feed, batch)),
-            lambda: self.rejects(feed).append_new(rejected_lines(lines, feed.read_key(feed.key)), LINE),
-        )
-        return staged
+        """The files that have not reached the fact table yet."""
+        return _not_in(files, self.loaded_files)
+
+    def unstaged(self, files: DataFrame) -> DataFrame:
+        """The files that have not even reached staging."""
+        return _not_in(self.unloaded(files), self.staged_files)
+
+    def set_aside(self, feed: Feed, lines: DataFrame) -> None:
+        """Keep the lines that staging rejects, with their reasons."""
+        self.rejects(feed).append_new(rejected_lines(lines, feed.read_key(feed.key)), LINE)
+
+    def stage(self, feed: Feed, batch: DataFrame) -> DataFrame:
+        """Merge a batch of ``staged_rows`` into staging. Returns its orders as now staged."""
+        return self.staging(feed).merge(batch, [feed.key], update_rules(feed, batch))
 
     def load(
         self,
-        lines: Mapping[Feed, DataFrame],
+        batches: Mapping[Feed, DataFrame],
         dimension: DataFrame,
         run_time: datetime,
         fact_updates: Mapping[str, str] | None = FACT_UPDATES,
     ) -> None:
-        """Stage the lines of each feed and refresh the facts of their orders.
+        """Stage a batch of each feed and refresh the facts of their orders.
 
         With ``fact_updates`` None, stored facts are rebuilt whole instead of corrected.
         """
-        staged = together(self.spark, *(partial(self.stage, feed, rows, run_time) for feed, rows in lines.items()))
-        by_platform = {feed.platform: rows for feed, rows in zip(lines, staged)}
+        staged = together(self.spark, *(partial(self.stage, feed, rows, run_time) for feed, rows in batches.items()))
+        by_platform = {feed.platform: rows for feed, rows in zip(batches, staged)}
         self.facts.merge(fact_rows(by_platform, dimension, run_time), FACT_KEY, fact_updates)
+
+
+def _not_in(files: DataFrame, done: StoredTable) -> DataFrame:
+    return files.join(done.read(), "file_id", "left_anti") if done.version() else files

@@ -48,7 +48,7 @@ FILLED = {
 
 
 def write_odd_tables(sample_dir: Path, target: Path, seed: int = 0) -> None:
-    for name in SCHEMAS:
+    for name in (name for name in SCHEMAS if (sample_dir / f"{name}.parquet").exists()):
         chance = random.Random(f"{name} {seed}")
         table = pq.read_table(sample_dir / f"{name}.parquet")
         for index, field in enumerate(table.schema):

@@ -31,6 +31,7 @@ LANDED = datetime(2026, 2, 9, 6)
 _NUMBERED_BY = {
     "export_files": "file_id",
     "grab_ledger": "row_no",
+    "grab_ledger_extras": "row_no",
     "grab_insights": "row_no",
     "shopee_orders": "row_no",
     "gofood_responses": "response_id",
@@ -50,6 +51,7 @@ _DEFAULTS = {
         "header_cells": [*REQUIRED_LEDGER_HEADERS, *REQUIRED_ORDER_HEADERS],
     },
     "grab_ledger": {"file_id": 1},
+    "grab_ledger_extras": {"file_id": 1},
     "grab_insights": {"file_id": 1},
     "shopee_orders": {"file_id": 1},
     "gofood_bookings": {"booking_id": "F-1"},
@@ -68,6 +70,11 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(numbered), schema)
 
 
+def records(columns: str, *contents: tuple, **shared) -> list[dict]:
+    """Rows from the names of their columns, one tuple each, and the values that all of them share."""
+    return [shared | dict(zip(columns.split(), values, strict=True)) for values in contents]
+
+
 def land(data_dir: Path | str, name: str, rows: list[dict]) -> None:
     """Add one file to the folder of an input table."""
     folder = Path(data_dir) / f"{name}.parquet"
@@ -79,7 +86,8 @@ def duckdb_over(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SCHEMAS:
         path = Path(data_dir) / f"{name}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        if path.exists():
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
     return connection
 
 
@@ -165,6 +173,13 @@ def response(metric: str, values: dict[int, float], total: int = 0) -> dict:
     return {"metric": metric, "body": json.dumps({"responses": [*others, answer]})}
 
 
+def page(endpoint: str, data, **columns) -> dict:
+    """A portal page of the account ``a`` that reports no error."""
+    return {
+        "endpoint": endpoint, "account": "a", "body": json.dumps({"code": 0, "error": None, "data": data})
+    } | columns
+
+
 def python_rupiah(cell: str | None) -> int:
     """Whole rupiah from text, worked out step by step."""
     text = re.sub(r"[^0-9.,-]", "", cell or "")

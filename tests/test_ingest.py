@@ -84,6 +84,20 @@ def test_ledger_files_are_read_by_their_own_headers(spark, tmp_path, output):
     ]
 
 
+def test_every_file_of_a_folder_is_read_or_reported(spark, tmp_path, output):
+    folder, ledger = tmp_path / "new files", b"Created On,Long Order ID,Net Sales,Category\n,A-1,,\n"
+    contents = {"Kedai.csv": ledger, "sub/Upper.CSV": ledger, "_Warung.csv": ledger, "None.csv": b"", "a.txt": ledger}
+    (folder / "sub").mkdir(parents=True)
+    for name, content in contents.items():
+        (folder / name).write_bytes(content)
+    assert ingest.ledger_csv_ingest(spark, "unused", folder=str(folder), output=str(output)).count() == 2
+    assert rows(spark.read.parquet(f"{output}/ingest/unread_files")) == [
+        ("None.csv", "empty"),
+        ("_Warung.csv", "hidden_name"),
+        ("a.txt", "other_extension"),
+    ]
+
+
 def test_ragged_rows_get_the_width_of_their_header(spark, tables):
     files = uploads(
         "ragged_csv",
@@ -167,6 +181,6 @@ def test_order_workbooks_keep_unknown_columns_and_report_bad_files(spark, tables
     assert rows(table, "upload_id", "row_no", "transaction_id", "status", "notes") == [
         (1, 1, "3000241214070011433", None, None)
     ]
-    assert rows(spark.read.parquet(f"{output}/ingest/orders"), "Kurir", "`Status (2)`") == [("x", "b")]
+    assert rows(spark.read.parquet(f"{output}/ingest/orders"), "other_cells") == [({"Kurir": "x", "Status (2)": "b"},)]
     rejected = spark.read.parquet(f"{output}/ingest/rejected_order_files")
     assert rows(rejected, "upload_id", "reason") == [(2, "empty"), (3, "unreadable"), (4, "unreadable"), (5, "empty")]

@@ -3,15 +3,19 @@
 The people, accounts and outlets are made up for the tests.
 """
 
-from datetime import date
+import json
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from ledgerspark.plans import baselines, deliveries, ingest, landing
+from ledgerspark.plans import baselines, deliveries, ingest, landing, masters, publishing, roster, warehouse
+from ledgerspark.sinks.layouts import GRAB_EXTRAS, GRAB_HEADERS
 from ledgerspark.sources import exports, ledger
 from ledgerspark.sources.tables import read_table
-from tests.support import rows, workbook
+from ledgerspark.warehouse.staging import GRAB
+from ledgerspark.warehouse.store import Warehouse
+from tests.support import json_lines, rows, workbook
 
 WEEK = "2026-02-02_to_2026-02-08"
 LEDGER = b"Created On,Long Order ID,Net Sales,Category\n3 Feb 2026 9:15 AM,A-1,10000,Payment\n"
@@ -51,6 +55,62 @@ def test_downloads_become_a_scorecard(spark, download, tmp_path, output):
     ]
 
 
+def test_every_cell_of_an_export_reaches_the_master_and_the_shared_table(spark, download, tmp_path, output):
+    headers = [*ledger.HEADERS.values(), *GRAB_EXTRAS.values()]
+    download(f"in/grab/{WEEK}/Kedai.csv", (",".join(f'"{cell}"' for cell in [*headers, "Tip"]) + "\n").encode() * 2)
+    download(f"in/shopee/{WEEK}/Kedai_Dua_1.xlsx", workbook({"S": [[*ORDERS[0], "Kurir"], [7, None, 1, 1, "Budi"]]}))
+    download("roster/roster.csv", ROSTER)
+    data = str(output)
+    landing.roster_landing(spark, data, folder=f"{tmp_path}/roster", output=data)
+    landing.export_landing(spark, data, folder=f"{tmp_path}/in", output=data)
+
+    publishing.grab_master_publish(spark, data, output=data)
+    [record] = json_lines(output / "shared" / "grab_records")
+    assert len(headers) == 71 and tuple(record) == GRAB_HEADERS
+    assert {header: cell for header, cell in record.items() if cell != header} == {
+        "Flag": "Final OP",
+        "Month": "",
+        "GrabFood / GrabMart Other Commission": "Step-up commission",
+        "Move to OE/OP": "",
+    }
+    assert rows(masters.shopee_order_master(spark, data), "other_cells") == [('{"Kurir":"Budi"}',)]
+    warehouse.grab_staging_upsert(spark, data, warehouse=data)
+    raw = json.loads(Warehouse(spark, data).staging(GRAB).read().first().raw_json)
+    assert (raw["withholding_tax"], raw["other_cells"]) == ("Withholding Tax", '{"Tip":"Tip"}')
+
+
+def test_files_that_cannot_land_are_reported(spark, download, tmp_path, output):
+    expected = {
+        f"grab/{WEEK}/None.csv": "empty",
+        f"grab/{WEEK}/_Warung.csv": "hidden_name",
+        "grab/2026-02-30_to_soon/Kedai.csv": "unreadable_range",
+        f"other/{WEEK}/Kedai.csv": "no_feed_folder",
+    }
+    for path in [*expected, f"grab/{WEEK}/Upper.CSV"]:
+        download(f"in/{path}", b"" if expected.get(path) == "empty" else LEDGER)
+    landed = landing.export_landing(spark, str(output), folder=f"{tmp_path}/in", output=str(output))
+    assert rows(landed, "file_name") == [("Upper.CSV",)]
+    assert dict(rows(spark.read.parquet(f"{output}/unread_files"))) == expected
+
+
+def test_the_newest_download_decides_about_each_branch(spark, tables, output):
+    header = "Aplikasi,Nama Outlet,Status,Nama Pengguna,Email Utama,Email Lain\n"
+    old = "Grab,Kedai,Live,k,,\nGrab,Warung,Live,w,w@example.com,w@example.org\n"
+    new = "GrabFood, KEDAI,Closed,k,,\nGrab,Sate,Live soon,s,,\n"
+    downloads = [
+        {"kind": "roster_csv", "file_bytes": (header + body).encode(), "modified_at": datetime(2026, month, 1)}
+        for body, month in [(new, 3), (old, 2)]
+    ]
+    landed = landing.roster_landing(spark, tables(inbox_files=downloads), output=str(output))
+    assert rows(landed, "roster_row", "status", "second_email") == [
+        (1, "Closed", None),
+        (2, "Live soon", None),
+        (3, "Live", "w@example.org"),
+    ]
+    assert set(rows(roster.eligible_outlets(spark, str(output)), "outlet")) == {("Warung",)}
+    assert rows(roster.account_outlets(spark, str(output), loose_status=True), "account") == [("s",), ("w",)]
+
+
 def test_other_ledger_layouts_land_in_the_same_columns_and_leftovers_not_at_all(spark, download, tmp_path, output):
     download(f"grab/{WEEK}/Kedai.csv", b"Update Time,Main Category\n2026-02-03 09:15,Payment\n")
     download(f"grab/{WEEK}/0Master.csv", LEDGER)

@@ -1,6 +1,6 @@
 """Masters, the shared tables and the exports cut from them."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -10,7 +10,7 @@ from ledgerspark.plans import brands, masters, publishing
 from ledgerspark.sinks.reports import read_keyed_report
 from ledgerspark.sinks.tables import StoredTable
 from ledgerspark.sql_checks import check_statements
-from tests.support import assert_same_rows, duckdb_over, json_lines, names_in, rows, stored_workbook, workbook
+from tests.support import assert_same_rows, duckdb_over, json_lines, names_in, records, rows, stored_workbook, workbook
 
 WEEK = "2026-02-02_to_2026-02-08"
 NEXT_WEEK = {"range_start": date(2026, 2, 9), "range_end": date(2026, 2, 15)}
@@ -55,12 +55,58 @@ def test_a_ledger_master_has_each_transaction_once_per_range(spark, grab_data, o
     assert names_in(output / "grab" / WEEK) == ["0Master", "0Master-02", "CUSTOM_Master"]
 
 
+# Transaction, file and day of lines in weeks that straddle February. One comes late, one twice, and one has no day.
+STRADDLING = [
+    ("a", 1, "31 Jan"), ("b", 1, "1 Feb"), ("c", 2, "3 Feb"), ("d", 2, "6 Feb"), ("e", 2, "soon"),
+    ("f", 3, "28 Feb"), ("g", 3, "1 Mar"), ("h", 4, "5 Feb"), ("c", 4, "3 Feb"), ("i", 4, "soon"),
+]
+WEEKS = [(monday, monday + timedelta(6)) for monday in (date(2026, 1, 26) + timedelta(weeks=n) for n in (0, 1, 4, 7))]
+
+
+@pytest.mark.parametrize(("first", "last", "expected"), [(1, 28, "bcdfh"), (3, 5, "ch")])
+def test_a_master_for_chosen_days_has_exactly_their_lines(spark, tables, output, first, last, expected):
+    def files(feed, name):
+        return records("range_start range_end", *WEEKS, feed=feed, file_name=name)
+
+    def lines(offset, time_column, clock):
+        return [
+            {"file_id": file + offset, "transaction_id": name, time_column: f"{day} 2026 {clock}"}
+            for name, file, day in STRADDLING
+        ]
+
+    data = tables(
+        export_files=[*files("grab", "K.csv"), *files("grab_vb", "K_.csv"), *files("shopee", "K_1.xlsx")],
+        grab_ledger=[line | {"long_order_id": "A-1"} for at in (0, 4) for line in lines(at, "created_on", "11:59 PM")],
+        shopee_orders=lines(8, "complete_time", "0:00"),
+        outlet_roster=[{"app_label": "Shopee", "status": "Live", "merchant_name": "K"}],
+        portal_logins=[{"sheet": "grab_vb", "portal": "K", "username": "brand"}],
+    )
+    days = {"start": date(2026, 2, first), "end": date(2026, 2, last)}
+    for feed, job, repeats in [
+        ("grab", masters.grab_ledger_master, ""),
+        ("grab_vb", brands.brand_ledger_master, ""),
+        ("shopee", masters.shopee_order_master, "c"),
+    ]:
+        master = job(spark, data, output=str(output), **days)
+        assert rows(master, "transaction_id") == sorted(zip(expected + repeats))
+        [folder] = (output / feed / name for name in names_in(output / feed))
+        assert folder.name == "{start}_to_{end}".format(**days) and names_in(folder) == ["0Master", "undated_lines"]
+        assert rows(spark.read.parquet(f"{folder}/undated_lines"), "transaction_id") == [("e",)]
+
+
+def test_a_run_without_rows_leaves_the_shared_table_alone(spark, shopee_data, output, caplog):
+    publishing.shopee_master_publish(spark, shopee_data, output=str(output))
+    assert publishing.shopee_master_publish(spark, shopee_data, end=date(2026, 1, 1), output=str(output)).isEmpty()
+    assert StoredTable(spark, f"{output}/shared/shopee").read().count() == 2 and "stays as it was" in caplog.text
+    assert names_in(output / "shared") == ["shopee", "shopee_records"]
+
+
 def test_the_shared_grab_table_has_a_fixed_layout(spark, grab_data, output):
     published = publishing.grab_master_publish(spark, grab_data, output=str(output))
     assert len(published.columns) == 74 and published.count() == len(
         json_lines(output / "shared" / "grab_records")
     ) == 5
-    shown = ["flag", "month", "transaction_id", "grabfood_grabmart_other_commission", "grab_fee_percent"]
+    shown = ["flag", "month", "transaction_id", "grabfood_grabmart_other_commission", "grab_fee_pct"]
     assert rows(published.where("month <> ''"), *shown) == [("Final OP", "2026-02", "t1", "0", "")]
 
 
@@ -89,12 +135,14 @@ def test_publishing_replaces_or_appends_but_not_for_filtered_runs(spark, shopee_
     assert [list(record) for record in json_lines(output / "shared" / "shopee_records")] == [published.columns] * 2
 
 
-def test_the_merged_report_lies_in_order_in_its_files(spark, sample_data, configure, output):
+@pytest.mark.parametrize("most_files", [3, 100_000])
+def test_the_merged_report_lies_in_order_in_its_files(spark, sample_data, configure, monkeypatch, output, most_files):
+    monkeypatch.setattr("ledgerspark.operators.ranking.MOST_SLICES", most_files)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     report = masters.merged_order_report(spark, str(sample_data / "sf0.01"), output=str(output))
     files = sorted(output.glob("shopee/Merged_Report/part-*"))
     positions = [position for file in files for position in pq.read_table(file)["position"].to_pylist()]
-    assert len(files) > 1 and positions == list(range(1, report.count() + 1))
+    assert 1 < len(files) <= most_files and positions == list(range(1, report.count() + 1))
 
 
 def test_a_merchant_without_lines_still_gets_a_workbook(spark, shopee_data):
@@ -189,10 +237,10 @@ def test_wallet_statements_merge_sheet_by_sheet(spark, wallet_data, output):
     ]
     master = output / "shopee_vb" / "0Master"
     assert names_in(master) == ["Adjustment", "Ads_Deduction", "Order_Payment_Details", "Overall"]
-    assert rows(spark.read.parquet(f"{master}/Overall"), "file_name", "Item", "Amount") == [
+    assert rows(spark.read.parquet(f"{master}/Overall"), "file_name", "other_cells.Item", "Amount") == [
         ("Dapur_Satu_1.xlsx", "Sales", 1234)
     ]
-    assert spark.read.parquet(f"{master}/Adjustment").columns[-2:] == ["Reason", "Wallet Adjustment Amount"]
+    assert spark.read.parquet(f"{master}/Adjustment").columns[-2:] == ["Wallet Adjustment Amount", "other_cells"]
     assert rows(spark.read.parquet(f"{output}/shopee_vb/unreadable_workbooks"), "upload_id") == [(3,)]
 
 

@@ -12,7 +12,7 @@ from ledgerspark.operators.components import connected_components
 from ledgerspark.operators.joins import complete_grid, lookup
 from ledgerspark.operators.matching import match_longest_prefix, match_substrings, match_suffixes
 from ledgerspark.operators.ranking import keep_first, number_rows, number_within, page_within
-from ledgerspark.operators.series import each_day, spread_total, sum_over_calendar
+from ledgerspark.operators.series import each_day, even_shares, sum_over_calendar
 from ledgerspark.operators.upsert import ALWAYS, upsert
 from tests.support import MONDAY, SUNDAY, plan, rows
 
@@ -146,8 +146,8 @@ def test_components_follow_long_chains_and_crowded_links(spark):
 
 def test_a_spread_total_keeps_its_sum(spark):
     ranges = [(MONDAY, SUNDAY, 10), (SUNDAY, MONDAY, 5)]
-    shares = spread_total(spark.createDataFrame(ranges, "range_start date, range_end date, total long"), "total", "n")
-    assert [share for _, share in rows(shares, "day", "n")] == [2, 2, 2, 1, 1, 1, 1]
+    totals = spark.createDataFrame(ranges, "range_start date, range_end date, total long")
+    assert [share for _, share in rows(totals.select(F.inline(even_shares("total"))))] == [2, 2, 2, 1, 1, 1, 1]
 
 
 def test_calendar_gaps_become_zeros(spark):
@@ -174,5 +174,10 @@ def test_layouts_and_names(spark):
     assert conform(frame, layout).first().asDict() == {"id": "1", "note": None}
     assert conform(frame, layout, keep_extra=True).columns == ["id", "note", "extra"]
     assert distinct_names(["A", "a", "", "id"], taken=["ID"]) == ["A", "a (2)", "(empty)", "id (2)"]
-    assert distinct_values(spark.range(3), "id", limit=3) == [0, 1, 2]
-    assert distinct_values(spark.range(4), "id", limit=3) is None
+
+
+def test_too_many_values_for_columns_are_an_error(spark, configure):
+    configure({"spark.sql.pivotMaxValues": "3"})
+    assert distinct_values(spark.range(3), "id") == [0, 1, 2]
+    with pytest.raises(ValueError, match="more than 3 values"):
+        distinct_values(spark.range(4), "id")

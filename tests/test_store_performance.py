@@ -2,12 +2,13 @@
 
 import json
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 
-from ledgerspark.plans import ingest, portal, store_performance
+from ledgerspark.plans import baselines, ingest, portal, store_performance
 from ledgerspark.sinks.tables import StoredTable
-from tests.support import DAY_MS, MONDAY, MONDAY_MS, SUNDAY, json_lines, names_in, response, rows
+from tests.support import DAY_MS, MONDAY, MONDAY_MS, SUNDAY, json_lines, names_in, page, records, response, rows
 
 
 def test_buckets_are_found_at_any_depth_and_read_in_text_order(spark, tables, output):
@@ -71,6 +72,86 @@ def test_the_feed_sends_active_days_once(spark, responses, output):
     ]
 
 
+def test_values_are_summed_exactly_and_one_that_fits_no_report_is_reported(spark, tables, output):
+    data = tables(gofood_responses=[response("gross", {0: 2e15, 1: 12499.999999999998, 2: 1e30})])
+    master = store_performance.gofood_daily_master(spark, data, output=str(output))
+    assert [gross for _, gross in rows(master, "day", "gross")][:3] == [2 * 10**15, 12499, 0]
+    assert rows(spark.read.parquet(f"{output}/gofood/failed_responses"), "failure") == [("value_out_of_range",)]
+
+
+@pytest.fixture
+def two_weeks(tables):
+    week_before = {"range_start": date(2026, 1, 26), "range_end": date(2026, 2, 1)}
+    return tables(
+        gofood_responses=[
+            response("gross", {-2: 1_000, -1: 10.5}) | week_before,
+            response("gross", {0: 20.75, 6: 40}),
+            response("net", {0: 80.5}),
+            response("orders", {0: 1, 1: 4}),
+            response("cancelled", {}, total=9) | week_before,
+            {"store_id": "G2", "metric": "gross", "range_start": date(2025, 1, 2), "range_end": date(2025, 1, 1)},
+        ]
+    )
+
+
+def test_a_weekly_run_writes_one_master_and_feeds_only_its_days(spark, two_weeks, output):
+    run = {"scheduled_on": date(2026, 2, 11), "output": str(output)}
+    assert store_performance.gofood_daily_master(spark, two_weeks, **run).count() == 7
+    assert names_in(output / "gofood") == ["2026-02-02_to_2026-02-08", "failed_responses"]
+    assert rows(store_performance.gofood_daily_feed(spark, two_weeks, **run), "gross") == [(0,), (20,), (40,)]
+
+
+def test_chosen_days_cut_across_fetched_ranges(spark, two_weeks, output):
+    days = {"start": date(2026, 2, 1), "end": date(2026, 2, 3)}
+    master = store_performance.gofood_daily_master(spark, two_weeks, output=str(output), **days)
+    assert rows(master, "day(day)", "gross", "cancelled") == [(1, 10, 1), (2, 20, 0), (3, 0, 0)]
+    assert names_in(output / "gofood" / "2026-02-01_to_2026-02-03") == ["0Master"]
+    summary = store_performance.gofood_store_summary(spark, two_weeks, **days)
+    assert rows(summary, "days", "gross", "orders", "avg_orders") == [(1, 10, 0, 0), (2, 20, 5, 2)]
+
+
+def test_the_range_reaches_the_only_scan_of_the_bodies(spark, two_weeks, monkeypatch, capsys):
+    def noting(frame, store=store_performance.measured):
+        frame.explain("formatted")
+        return store(frame)
+
+    monkeypatch.setattr(store_performance, "measured", noting)
+    assert rows(baselines.gofood_baseline(spark, two_weeks), "store_id", "sales_1") == [("G1", 71), ("G2", 0)]
+    [pushed] = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters")]
+    assert "GreaterThanOrEqual(range_end,2026-02-01)" in pushed and "LessThanOrEqual(range_start,2026-04-30)" in pushed
+
+
+def test_months_add_unrounded_days_and_every_store_has_all_months(spark, two_weeks):
+    report = store_performance.gofood_monthly_report(spark, two_weeks)
+    february, *others = rows(report)
+    assert february == ("G1", date(2026, 2, 1), 71, 80, 0, 0, -9, 5, 1, 14)
+    assert [row[2:] for row in others] == [(0,) * 8] * 5
+
+
+def test_a_summary_averages_over_all_days_and_skips_reversed_ranges(spark, two_weeks):
+    assert [row[3:] for row in rows(store_performance.gofood_store_summary(spark, two_weeks))] == [
+        (7, 1010, 0, 0, 1010, 0, 9, 144, 0, 0, 144, 0, Decimal("1.29")),
+        (7, 60, 80, 0, -19, 5, 0, 8, 11, 0, -2, 1, 0),
+    ]
+
+
+def test_the_prior_window_is_the_ten_days_before_the_range(spark, tables):
+    february, both = MONDAY_MS - DAY_MS, {"restaurant_accepted_timestamp": 0, "cancel_reason_code": "HIGH_DEMAND"}
+    events = records(
+        "booking_id time_ms detail",
+        ("F-1", february - 10 * DAY_MS - 1, both),
+        ("F-1", february - 10 * DAY_MS, None),
+        ("F-1", february - 1, {"cancel_reason_code": "high_demand"}),
+        ("F-1", february, both),
+        ("FP-1", february, both),
+        ("F-1", None, both),
+        ("F-1", february + 89 * DAY_MS, both),
+        store_id="G1",
+    )
+    found = store_performance.prior_window_comparison(spark, tables(gofood_bookings=events))
+    assert rows(found) == [("G1", 1, 1, 1, 2, 0, 0)]
+
+
 def test_bookings_fall_on_jakarta_days(spark, tables):
     moments = [MONDAY_MS - 1, MONDAY_MS, MONDAY_MS + 7 * DAY_MS - 1, MONDAY_MS + 7 * DAY_MS, 2**63 - 1]
     data = tables(gofood_bookings=[{"store_id": "G1", "time_ms": moment} for moment in moments])
@@ -80,15 +161,6 @@ def test_bookings_fall_on_jakarta_days(spark, tables):
         store_performance.store_daily_bookings(spark, data, start=SUNDAY, end=MONDAY)
 
 
-def page(endpoint, data, **columns):
-    return {
-        "endpoint": endpoint,
-        "account": "a",
-        "body": json.dumps({"code": 0, "error": None, "data": data}),
-        **columns,
-    }
-
-
 def test_records_are_numbered_through_good_pages(spark, tables, output):
     records = [{"id": 3000241214070011433123, "name": 5, "more": {"é": [1.5, None]}}, {"name": "Kedai"}]
     landed = [

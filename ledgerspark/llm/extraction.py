@@ -50,7 +50,7 @@ def extract_main_text(
     cohort_pages: int = 128,
     cohort_bytes: int = 8 << 20,
 ) -> DataFrame:
-    """For every row: ``page_id``, ``url``, the main ``text`` of ``html``, and the ``template_chars`` removed as repeats.
+    """For every row: ``page_id``, ``url``, the main ``text`` of its ``html``, and the ``template_chars`` removed.
 
     Blocks keep their order and are joined by line breaks. Null html, or a page of nothing but furniture, gives an
     empty text. Pages of any length are read whole, and broken markup as far as it goes. Pages without a host form one

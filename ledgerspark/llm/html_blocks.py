@@ -16,7 +16,9 @@ _INLINE = set(
     "ruby s samp small source span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = set(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _ASIDES = set("aside dialog footer menu nav".split())
 # Elements whose end tag may be left out, with the siblings that end them.
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr"}} | dict.fromkeys(

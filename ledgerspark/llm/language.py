@@ -8,6 +8,7 @@ host publishes in. Every level of the address is smoothed towards the one above
 domain and a new domain from its suffix. A long text decides for itself; a short one leans on the rest.
 """
 
+import operator
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -76,8 +77,8 @@ def train_text_model(labelled: DataFrame, texts_per_language: int = 5_000) -> Te
     sizes = texts.groupBy("lang").count().limit(MOST_LANGUAGES + 1).collect()
     if len(sizes) > MOST_LANGUAGES:
         raise ValueError(f"the labels name more than {MOST_LANGUAGES} languages")
-    shares = F.create_map(*(F.lit(cell) for lang, size in [("", 1), *sizes] for cell in (lang, texts_per_language / size)))
-    sample = texts.where(F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53 < shares[F.col("lang")])
+    size_of = F.map_from_arrays(F.lit(["", *(row[0] for row in sizes)]), F.lit([0, *(row[1] for row in sizes)]))
+    sample = texts.where(F.pmod(F.xxhash64("text"), size_of[F.col("lang")]) < texts_per_language)
 
     partial = sample.selectExpr("lang", "binary(coalesce(text, '')) AS text")
     partial = partial.mapInArrow(_count_trigrams, "lang string, bucket long, seen long")
@@ -136,8 +137,8 @@ def identify_languages(
         hosts = lookup(hosts, totals, level)
     counted = lookup(lookup(scored, measured(hosts), "host"), measured(tally(scored, "vote", "declared")), "declared")
 
-    codes = F.lit(model.languages)
-    fused = computed_once(counted, posterior=_posterior(codes, F.lit((everywhere / everywhere.sum()).tolist()), beliefs))
+    codes, overall = F.lit(model.languages), F.lit((everywhere / everywhere.sum()).tolist())
+    fused = computed_once(counted, posterior=_posterior(codes, overall, beliefs))
     has_evidence = F.expr("has_text OR host <> '' OR declared <> ''") & F.lit(model.languages != [UNDETERMINED])
 
     def likeliest(shares: str, is_known: Column) -> Column:
@@ -154,8 +155,8 @@ def identify_languages(
 
 def _posterior(codes: Column, overall: Column, beliefs: Beliefs) -> Column:
     def assumed(level: str, trust: float) -> Column:
-        named = F.zip_with(codes, overall, lambda code, share: (code == F.col(level)).cast("int") * trust + (1 - trust) * share)
-        return _normalised(named)
+        named = F.transform(codes, lambda code: F.when(code == F.col(level), trust).otherwise(0.0))
+        return _normalised(F.zip_with(named, overall, lambda extra, share: extra + (1 - trust) * share))
 
     def smoothed(level: str, parent: Column) -> Column:
         """The shares of the languages among the other rows with this row's value of ``level``."""
@@ -165,21 +166,15 @@ def _posterior(codes: Column, overall: Column, beliefs: Beliefs) -> Column:
 
     prior = smoothed("host", smoothed("domain", smoothed("suffix", assumed("suffix", beliefs.suffix))))
     given_declared = smoothed("declared", assumed("declared", beliefs.declared))
-    declared_likelihood = F.zip_with(given_declared, overall, lambda given, share: given / share)
-    return _normalised(_product(_product(prior, declared_likelihood), F.col("likelihood")))
-
-
-def _product(left: Column, right: Column) -> Column:
-    return F.zip_with(left, right, lambda one, other: one * other)
+    declared_likelihood = F.zip_with(given_declared, overall, operator.truediv)
+    return _normalised(F.zip_with(F.zip_with(prior, declared_likelihood, operator.mul), "likelihood", operator.mul))
 
 
 def _normalised(weights: Column) -> Column:
     """The array scaled to sum to 1. Both it and its sum are bound to variables, so neither is computed twice."""
 
     def scaled(bound: Column) -> Column:
-        return F.aggregate(
-            bound, F.lit(0.0), lambda total, part: total + part, lambda total: F.transform(bound, lambda part: part / total)
-        )
+        return F.aggregate(bound, F.lit(0.0), operator.add, lambda total: F.transform(bound, lambda part: part / total))
 
     return F.transform(F.array(weights), scaled)[0]
 

@@ -106,7 +106,8 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     trees = max(1, math.ceil(quotas.count() / SOURCES_PER_TREE))
     whole = F.struct("origin", "quota", F.lit(0).cast("long").alias("first"), F.col("quota").alias("count"))
     roots = quotas.groupBy(F.pmod(F.xxhash64("origin"), F.lit(trees)).alias("tree"))
-    nodes = roots.agg(F.lit(0).alias("low"), F.lit(shards).alias("high"), F.sort_array(F.collect_list(whole)).alias("parts"))
+    parts = F.sort_array(F.collect_list(whole)).alias("parts")
+    nodes = roots.agg(F.lit(0).alias("low"), F.lit(shards).alias("high"), parts)
     for _ in range((shards - 1).bit_length()):
         nodes = _halved(nodes, seed)
     # Trees start at different shards, so that their odd blocks do not all end up in the same ones.

@@ -37,7 +37,8 @@ def with_positions(frame: DataFrame, group: str, length: Column, ties: Sequence[
 
     in_order = Window.partitionBy(group, "slice").orderBy("draw", *ties).rowsBetween(Window.unboundedPreceding, 0)
     placed = sliced.join(broadcast_if_few(offsets.drop("rows"), offsets.count()), [group, "slice"])
-    return placed.withColumn("position", F.col("offset") + F.sum(length).over(in_order) - length).drop("slice", "offset")
+    position = F.col("offset") + F.sum(length).over(in_order) - length
+    return placed.withColumn("position", position).drop("slice", "offset")
 
 
 def _redrawn(frame: DataFrame) -> DataFrame:

@@ -129,7 +129,8 @@ def _labels(words: Words, lines: np.ndarray, examples: Sequence[tuple], kinds: l
     starts, ends = words.spans(np.arange(len(labels)), np.arange(len(labels)) + 1)
     for low, high, (_, spans) in zip(words.bounds, words.bounds[1:], examples):
         for start, end, kind in sorted(spans):
-            touched = low + np.flatnonzero((starts[low:high] < end) & (ends[low:high] > start) & (labels[low:high] == 0))
+            is_touched = (starts[low:high] < end) & (ends[low:high] > start)
+            touched = low + np.flatnonzero(is_touched & (labels[low:high] == 0))
             labels[touched] = 2 * kinds.index(kind) + 2
             labels[touched[:1]] -= 1
     # A span that runs over a line break begins anew on the next line.

@@ -13,7 +13,9 @@ DOCUMENT_COLUMNS = "doc_id long, text string, lang string, source string"
 
 def documents_of(spark: SparkSession, texts: list[str | None]) -> DataFrame:
     """The texts as documents of one language and source, numbered from 0."""
-    return spark.createDataFrame([(at, text, "en", "web") for at, text in enumerate(texts)], DOCUMENT_COLUMNS).coalesce(2)
+    return spark.createDataFrame(
+        [(at, text, "en", "web") for at, text in enumerate(texts)], DOCUMENT_COLUMNS
+    ).coalesce(2)
 
 
 def prose(seed: int, words: int) -> str:
@@ -98,7 +100,9 @@ def pattern_spans(text: str | None) -> list[tuple[str, int, int]]:
         ("card", r"[0-9]([ -]?[0-9])+", lambda found: 14 <= len(digits(found)) <= 19 and passes_luhn(digits(found))),
         ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 10 <= len(digits(found)) <= 15),
     ]
-    spans = [(kind, *m.span()) for kind, pattern, valid in kinds for m in re.finditer(pattern, text or "") if valid(m[0])]
+    spans = [
+        (kind, *m.span()) for kind, pattern, valid in kinds for m in re.finditer(pattern, text or "") if valid(m[0])
+    ]
     return sorted(spans, key=lambda span: span[1])
 
 

@@ -22,7 +22,9 @@ def test_the_automaton_reports_every_window_and_the_longest_match(items, text, w
     automaton = SuffixAutomaton([(str(name), list(item)) for name, item in enumerate(items)], window)
     found = set()
     for stop, length, match in automaton.matches(automaton.vocabulary.get(word, -1) for word in text):
-        assert length == max(size for size in range(stop + 1) if any(text[stop - size : stop] in item for item in items))
+        assert length == max(
+            size for size in range(stop + 1) if any(text[stop - size : stop] in item for item in items)
+        )
         found |= {(stop, name) for name in automaton.items_of[match]}
     assert found == {
         (stop, str(name))

@@ -17,7 +17,9 @@ EVIDENCE = "page_id long, host string, declared string, text string"
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_text_model(spark.createDataFrame([*SENTENCES.items(), (None, "x"), ("fr", None)], "lang string, text string"))
+    return train_text_model(
+        spark.createDataFrame([*SENTENCES.items(), (None, "x"), ("fr", None)], "lang string, text string")
+    )
 
 
 def verdicts(spark, model, asked, background):
@@ -27,7 +29,13 @@ def verdicts(spark, model, asked, background):
 
 
 def test_addresses_are_split_into_host_domain_and_suffix(spark):
-    urls = ["HTTPS://user@Blog.Example.co.id.:8080/a@b?c", "example.de/x", "http://192.0.2.7", "//a.b.example.com#c", None]
+    urls = [
+        "HTTPS://user@Blog.Example.co.id.:8080/a@b?c",
+        "example.de/x",
+        "http://192.0.2.7",
+        "//a.b.example.com#c",
+        None,
+    ]
     hosts = spark.createDataFrame([(url,) for url in urls], "url string").select(host_of(F.col("url")).alias("host"))
     assert rows(hosts.select("host", domain_of(F.col("host")), suffix_of(F.col("host")))) == [
         ("", "", ""),
@@ -67,8 +75,14 @@ def test_a_declaration_that_is_usually_wrong_is_not_trusted(spark, model):
 
 
 def test_pages_give_their_declaration_and_their_text_without_furniture(spark):
-    htmls = ["<HTML class=a LANG='de-AT'><nav>Home</nav>Haus", '<meta content="fr" http-equiv="Content-Language">', None]
-    pages = spark.createDataFrame([(at, None, html) for at, html in enumerate(htmls)], "page_id long, url string, html string")
+    htmls = [
+        "<HTML class=a LANG='de-AT'><nav>Home</nav>Haus",
+        '<meta content="fr" http-equiv="Content-Language">',
+        None,
+    ]
+    pages = spark.createDataFrame(
+        [(at, None, html) for at, html in enumerate(htmls)], "page_id long, url string, html string"
+    )
     assert rows(page_evidence(pages)) == [(0, "", "de", "Haus"), (1, "", "fr", ""), (2, "", None, "")]
 
 

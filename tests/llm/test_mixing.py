@@ -53,7 +53,9 @@ def test_what_a_source_cannot_give_goes_to_the_others_by_weight(spark):
 
 
 def test_odd_rows_and_weights(spark, odd_documents):
-    weights = spark.createDataFrame([("web", 1), ("web", 1), (None, 1), ("books", None), ("gone", 9)], "source string, weight int")
+    weights = spark.createDataFrame(
+        [("web", 1), ("web", 1), (None, 1), ("books", None), ("gone", 9)], "source string, weight int"
+    )
     mix = plan_mix(odd_documents, weights, max_epochs=2, shards=1)
     assert rows(mix.taken().where("taken > 0"), "key.doc_id", "taken") == [(n, 120) for n in (None, None, 1, 1, 1, 2)]
     copies = mix.apply(odd_documents).select("doc.*")

@@ -73,7 +73,9 @@ def test_very_long_runs_take_linear_time(spark, tagger):
 
 def test_the_report_counts_and_digests_only_the_patterns(spark):
     documents = documents_of(spark, ["é (202) 555-0100, 10.0.0.1@a.org"])
-    [report] = personal_data_report(documents, spark.createDataFrame(list(map(example, range(150))), LABELLED)).collect()
+    [report] = personal_data_report(
+        documents, spark.createDataFrame(list(map(example, range(150))), LABELLED)
+    ).collect()
     assert report[:5] == (0, 1, 1, 0, 0) and report.spans.startswith("phone:2:16,email:18:32,ip:18:26")
     assert report.base_sha256 == hashlib.sha256(b"email:18:32,ip:18:26").hexdigest()
 

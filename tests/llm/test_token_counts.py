@@ -46,7 +46,9 @@ def test_splicing_changes_no_count(folder, name, chunk_chars, overlap_chars):
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("piece_bpe_32k.model", False)])
 def test_odd_rows_are_counted_whole(folder, odd_documents, odd_rows, name, by_word):
     texts = [row[1] or "" for row in odd_rows]
-    expected = zip((row[0] for row in odd_rows), (len(text.encode()) for text in texts), whole_counts(folder / name, texts))
+    expected = zip(
+        (row[0] for row in odd_rows), (len(text.encode()) for text in texts), whole_counts(folder / name, texts)
+    )
     found = rows(count_tokens(odd_documents, str(folder / name), by_word=by_word), "doc_id", "n_bytes", "n_tokens")
     assert sorted(found, key=str) == sorted(expected, key=str)
 

@@ -54,16 +54,17 @@ def read_blocks(html: str) -> list[Block]:
     reader.close()
     _mark_furniture(reader.elements)
     main_parts = _main_parts(reader.blocks)
+    around_title = set() if main_parts else _around_title(reader.elements, reader.blocks)
 
-    def role(text: str, element: _Element, link_chars: int) -> int:
+    def role(element: _Element, is_links: bool) -> int:
         if element.is_furniture:
             return FURNITURE
         if main_parts:
             is_title = element.tag == "h1" and element.main
             return DECLARED if is_title or {element.article, element.main} & main_parts else FURNITURE
-        return FURNITURE if link_chars > 0.7 * len(text) else UNDECLARED
+        return FURNITURE if is_links or element not in around_title else UNDECLARED
 
-    return [Block(text, element.slot, role(text, element, link_chars)) for text, element, link_chars in reader.blocks]
+    return [Block(text, element.slot, role(element, is_links)) for text, element, is_links in reader.blocks]
 
 
 @dataclass(eq=False)
@@ -82,6 +83,10 @@ class _Element:
     is_furniture: bool = False
 
 
+# A block's text, its element, and whether it is mostly links.
+_Found = tuple[str, _Element, bool]
+
+
 class _Open(NamedTuple):
     """An open tag, with the block element that holds its text."""
 
@@ -94,7 +99,7 @@ class _Reader(HTMLParser):
     def __init__(self):
         super().__init__()
         self.elements = [_Element("")]
-        self.blocks: list[tuple[str, _Element, int]] = []
+        self.blocks: list[_Found] = []
         self._stack = [_Open("", self.elements[0], False)]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
@@ -168,7 +173,7 @@ class _Reader(HTMLParser):
                 element = self._stack[-1].block
                 element.chars += len(text)
                 element.has_title = element.tag == "h1"
-                self.blocks.append((text, element, self._link_chars))
+                self.blocks.append((text, element, self._link_chars > 0.7 * len(text)))
             self._pieces, self._link_chars = [], 0
 
 
@@ -205,7 +210,7 @@ def _mark_furniture(elements: list[_Element]) -> None:
         )
 
 
-def _main_parts(blocks: list[tuple[str, _Element, int]]) -> set[_Element]:
+def _main_parts(blocks: list[_Found]) -> set[_Element]:
     """The elements declared to hold the main text: articles with a title, else sizeable articles, else ``main``."""
     content = [(len(text), element) for text, element, _ in blocks if not element.is_furniture]
     articles = {element.article for _, element in content} - {None}
@@ -214,3 +219,21 @@ def _main_parts(blocks: list[tuple[str, _Element, int]]) -> set[_Element]:
     if 4 * sum(chars for chars, element in content if element.article) > sum(chars for chars, _ in content):
         return articles
     return {element.main for _, element in content} - {None}
+
+
+def _around_title(elements: list[_Element], blocks: list[_Found]) -> set[_Element]:
+    """The innermost box that has a title and most of the running text, with all in it; else the whole page."""
+    running: Counter[_Element] = Counter()
+    for text, element, is_links in blocks:
+        running[element] += 0 if is_links or element.is_furniture or element.tag == "h1" else len(text)
+    page, *inner = elements
+    for element in reversed(inner):
+        running[element.parent] += running[element]
+    # A box with look-alikes is one part of several, such as the first section of an article.
+    alike = Counter(element.slot for element in inner if running[element])
+    boxes = [box for box in inner if box.has_title and alike[box.slot] == 1 and 2 * running[box] > running[page]]
+    inside = {boxes[-1] if boxes else page}
+    for element in inner:
+        if element.parent in inside:
+            inside.add(element)
+    return inside

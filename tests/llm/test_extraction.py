@@ -39,13 +39,15 @@ def test_suffixes_are_sorted_and_shared_runs_counted(tokens, length):
         ("<div>x</div><article><header><h1>T</h1></header>a<article>reply</article></article>", "T\na"),
         ("<main><h1>T</h1><article>a</article><section id=comments><article>long reply</article></main>", "T\na"),
         ("<div class='cookieNotice'>c</div><div class='post has-sidebar'>a</div><p class=ad>x<p>b", "a\nb"),
+        ("<div class=x><h1>T</h1><p>the story</div><div class=y><p>reply</div>", "T\nthe story"),
+        ("<section><h1>T</h1><p>first part</section><section><p>end</section>", "T\nfirst part\nend"),
         ("<form><div class=sidebar-layout><h1>T</h1><p>a</p></div></form>", "T\na"),
         ("<ul><li><a href=/>Home</a><li hidden>x<li>see <a href=/>this</a> too</ul>", "see this too"),
         ("<p>a<span style='display: none'>x</span><svg><text>y</text></svg>b<!-- c --><![odd]>c", "abc"),
         ("<table><tr><td class=menu>m<td>a<tr><td>b</table>1 < 2<a href='cut", "a\nb\n1 < 2"),
         (f"&#{'9' * 5_000};&#{'0' * 5_000}65;{'<div>' * 5_000}deep", "\N{REPLACEMENT CHARACTER}A\ndeep"),
     ],
-    ids=range(10),
+    ids=range(12),
 )
 def test_markup_alone(html, text):
     assert "\n".join(block.text for block in read_blocks(html) if block.role != FURNITURE) == text

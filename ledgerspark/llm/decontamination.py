@@ -38,7 +38,7 @@ def benchmark_overlaps(
     ``n_words``, the number ``n_hit`` of words inside an occurrence of a window, the ``spans`` of those words, the
     sorted ``item_ids`` of the windows, and the ``longest_match`` with one item that ends in a window, in words.
 
-    One automaton takes about ``automaton_bytes`` of item text, which bounds the driver's and the workers' memory.
+    One automaton takes about ``automaton_bytes`` of item text, which bounds what is collected and broadcast.
     A larger benchmark is split, and each part costs one more scan of the documents.
 
     Null and wordless texts match nothing, on either side, and texts of any length are read whole. Repeated rows

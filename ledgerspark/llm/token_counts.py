@@ -7,6 +7,8 @@ does not depend on what came before it. If the overlap holds no such boundary, i
 """
 
 import itertools
+import os
+from collections.abc import Iterable
 from functools import cached_property
 from pathlib import Path
 from typing import NamedTuple
@@ -103,7 +105,7 @@ class _PieceEncoder:
 _ENCODERS = {".json": _SplittingEncoder, ".model": _PieceEncoder}
 
 
-def _by_offset(stable, offsets: list[tuple[int, int]], origin: int) -> dict[int, int]:
+def _by_offset(stable: Iterable[int], offsets: list[tuple[int, int]], origin: int) -> dict[int, int]:
     """Index the stable tokens by their offset, leaving out those that start inside a character."""
     return {origin + offsets[at][0]: at for at in stable if offsets[at - 1][0] < offsets[at - 1][1] <= offsets[at][0]}
 
@@ -124,6 +126,8 @@ class TokenCounter:
 
     @cached_property
     def _encoder(self) -> _SplittingEncoder | _PieceEncoder:
+        # A task has one core, and the library would start a thread for every core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return _ENCODERS[self.suffix](self.model)
 
     def __call__(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

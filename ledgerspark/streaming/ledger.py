@@ -12,9 +12,9 @@ from ledgerspark.sinks.tables import StoredTable
 from ledgerspark.sources.ledger import LINE, transaction_key, typed
 from ledgerspark.sources.tables import stream_table
 from ledgerspark.streaming.runner import catch_up, for_each_batch
-from ledgerspark.warehouse.staging import GRAB
+from ledgerspark.warehouse.staging import GRAB, staged_rows
 from ledgerspark.warehouse.store import Warehouse
-from ledgerspark.workspace import output_folder
+from ledgerspark.workspace import output_folder, together
 
 
 def typed_lines(ledger: DataFrame) -> DataFrame:
@@ -68,8 +68,8 @@ def stream_warehouse_corrections(
 ) -> DataFrame:
     """Merge ledger exports into staging and facts as they land, applying corrections of any age by order id.
 
-    Exports rank by ``file_id``, not by arrival. An early one that lands late changes what an order first
-    looked like, so its facts are rebuilt from staging rather than corrected.
+    Exports rank by ``file_id``, not by arrival, also against those that a batch job loaded. An early one that lands
+    late changes what an order first looked like, so its facts are rebuilt from staging rather than corrected.
     """
     store = Warehouse(spark, warehouse)
     dimension = store.current_dimension(data_dir)
@@ -77,7 +77,11 @@ def stream_warehouse_corrections(
     lines = lines.withColumn("modified_at", F.lit(None).cast("timestamp_ntz"))
 
     def load(batch: DataFrame) -> None:
-        store.load({GRAB: batch}, dimension, run_time, fact_updates=None)
+        together(
+            batch.sparkSession,
+            lambda: store.load({GRAB: staged_rows(GRAB, batch, run_time)}, dimension, run_time, fact_updates=None),
+            lambda: store.set_aside(GRAB, batch),
+        )
 
     for_each_batch(lines, load, f"{store.root}/progress/corrections", store.facts)
     staged = store.staging(GRAB).read().selectExpr("long_order_id AS external_id", "last_file_id", "store_id", "total")

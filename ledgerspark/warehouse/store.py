@@ -66,7 +66,7 @@ class Warehouse:
 
         With ``fact_updates`` None, stored facts are rebuilt whole instead of corrected.
         """
-        staged = together(self.spark, *(partial(self.stage, feed, rows, run_time) for feed, rows in batches.items()))
+        staged = together(self.spark, *(partial(self.stage, feed, rows) for feed, rows in batches.items()))
         by_platform = {feed.platform: rows for feed, rows in zip(batches, staged)}
         self.facts.merge(fact_rows(by_platform, dimension, run_time), FACT_KEY, fact_updates)
 

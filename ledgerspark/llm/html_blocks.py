@@ -2,7 +2,7 @@
 
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -31,6 +31,8 @@ _FURNITURE_WORDS = set(
     "nav navbar navigation newsletter notice pager pagination popup promo related replies reply search share sharing "
     "side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Words by which they name the main text. A header there belongs to the text, not to the site.
+_TEXT_WORDS = set("article entry post story".split())
 # Classes that describe an element's state or topic, such as has-sidebar or tag-social, name no furniture.
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -57,12 +59,12 @@ def read_blocks(html: str) -> list[Block]:
     around_title = set() if main_parts else _around_title(reader.elements, reader.blocks)
 
     def role(element: _Element, is_links: bool) -> int:
-        if element.is_furniture:
+        if element.is_furniture or (is_links and element.article not in main_parts):
             return FURNITURE
         if main_parts:
             is_title = element.tag == "h1" and element.main
             return DECLARED if is_title or {element.article, element.main} & main_parts else FURNITURE
-        return FURNITURE if is_links or element not in around_title else UNDECLARED
+        return UNDECLARED if element in around_title else FURNITURE
 
     return [Block(text, element.slot, role(element, is_links)) for text, element, is_links in reader.blocks]
 
@@ -101,7 +103,7 @@ class _Reader(HTMLParser):
         self.elements = [_Element("")]
         self.blocks: list[_Found] = []
         self._stack = [_Open("", self.elements[0], False)]
-        self._open_tags: Counter[str] = Counter()
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._link_chars = 0
 
@@ -118,24 +120,27 @@ class _Reader(HTMLParser):
             return
         values = {name: value or "" for name, value in attrs}
         is_hidden = is_hidden or tag in _UNSEEN or (bool(values) and tag not in ("html", "body") and _hides(values))
+        self._depths[tag].append(len(self._stack))
         self._stack.append(_Open(tag, self._add_element(tag, values, block) if is_block else block, is_hidden))
-        self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if not self._open_tags[tag]:
+        if not self._depths[tag]:
             return
-        if tag not in _INLINE and tag not in _UNSEEN and not self._stack[-1].is_hidden:
+        depth, innermost = self._depths[tag].pop(), self._stack[-1]
+        # As in a browser, an inline element that ends too early does not end the blocks that began within it.
+        if tag in _INLINE and self._stack[depth].block is not innermost.block and not innermost.is_hidden:
+            return
+        if tag not in _INLINE and not self._stack[depth].is_hidden:
             self._end_block()
-        while True:
-            closed = self._stack.pop().tag
-            self._open_tags[closed] -= 1
-            if closed == tag:
-                return
+        while len(self._stack) > depth:
+            depths = self._depths[self._stack.pop().tag]
+            if depths and depths[-1] == len(self._stack):
+                depths.pop()
 
     def handle_data(self, data: str) -> None:
         if not self._stack[-1].is_hidden:
             self._pieces.append(data)
-            if self._open_tags["a"]:
+            if self._depths["a"]:
                 self._link_chars += len(data.strip())
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
@@ -149,7 +154,7 @@ class _Reader(HTMLParser):
         self._end_block()
 
     def _end_implied(self, tag: str) -> None:
-        if self._stack[-1].block.tag == "p" and not any(map(self._open_tags.get, _UNSEEN)):
+        if self._stack[-1].block.tag == "p" and not any(map(self._depths.get, _UNSEEN)):
             self.handle_endtag("p")
         while tag in _ENDED_BY.get(self._stack[-1].block.tag, ()):
             self.handle_endtag(self._stack[-1].block.tag)
@@ -173,7 +178,7 @@ class _Reader(HTMLParser):
                 element = self._stack[-1].block
                 element.chars += len(text)
                 element.has_title = element.tag == "h1"
-                self.blocks.append((text, element, self._link_chars > 0.7 * len(text)))
+                self.blocks.append((text, element, self._link_chars > 0.7 * len(text) and not element.has_title))
             self._pieces, self._link_chars = [], 0
 
 
@@ -200,7 +205,7 @@ def _mark_furniture(elements: list[_Element]) -> None:
         is_suspect = (
             element.tag == "form"
             or not element.names.isdisjoint(_FURNITURE_WORDS)
-            or (is_header and not (parent.article or parent.main))
+            or (is_header and not (parent.article or parent.main or (element.names | parent.names) & _TEXT_WORDS))
             # An article within an article is how HTML marks up a reader's comment.
             or (element.tag == "article" and parent.article is not None and not element.has_title)
         )

@@ -33,8 +33,8 @@ _FURNITURE_WORDS = set(
 )
 # Words by which they name the main text. A header there belongs to the text, not to the site.
 _TEXT_WORDS = set("article entry post story".split())
-# Classes that describe an element's state or topic, such as has-sidebar or tag-social, name no furniture.
-_STATE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*")
+# Classes for a state or topic, such as has-sidebar or tag-social, and generated ones such as c7ad21 name nothing.
+_NO_NAME = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*|(?<![^\W_])[A-Za-z]*+[0-9]++[A-Za-z][^\W_]*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert thousands of digits, and eight are already beyond every code point.
@@ -163,7 +163,9 @@ class _Reader(HTMLParser):
 
     def _add_element(self, tag: str, values: dict[str, str], parent: _Element) -> _Element:
         names = _names(values) if values and tag not in ("html", "body") else frozenset()
-        slot = zlib.crc32(" ".join([tag, *sorted(names)]).encode(), parent.slot) >> 1
+        # Numbers as in post-17 differ from page to page, while the place in the template stays the same.
+        classes = re.sub(r"[-_][0-9]+\b", "", values["class"]) if "class" in values and tag != "body" else ""
+        slot = zlib.crc32(" ".join([tag, classes, *sorted(names)]).encode(), parent.slot) >> 1
         element = _Element(tag, parent, slot, names, parent.article, parent.main)
         if tag == "main" or values.get("role") == "main" or values.get("itemprop") == "articleBody":
             element.main, element.has_main = element, True
@@ -188,7 +190,7 @@ def _hides(values: dict[str, str]) -> bool:
 
 
 def _names(values: dict[str, str]) -> frozenset[str]:
-    named = _STATE_CLASS.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
+    named = _NO_NAME.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
     return frozenset(map(str.lower, _NAME_WORD.findall(named)))
 
 

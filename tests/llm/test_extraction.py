@@ -38,7 +38,7 @@ def test_suffixes_are_sorted_and_shared_runs_counted(tokens, length):
         ("<header>h</header><nav>n</nav><p>a</p><aside>s</aside><form><p>f</form><footer>f</footer>", "a"),
         ("<div>x</div><article><header><h1>T</h1></header>a<article>reply</article></article>", "T\na"),
         ("<main><h1>T</h1><article>a</article><section id=comments><article>long reply</article></main>", "T\na"),
-        ("<div class='cookieNotice'>c</div><div class='post has-sidebar'>a</div><p class=ad>x<p>b", "a\nb"),
+        ("<div class='cookieNotice'>c</div><div class='post has-sidebar'>a</div><p class=ad>x<p id=c7ad2>b", "a\nb"),
         ("<div class=x><h1>T</h1><p>the story</div><div class=y><p>reply</div>", "T\nthe story"),
         ("<section><h1>T</h1><p>first part</section><section><p>end</section>", "T\nfirst part\nend"),
         ("<div class=post><header><h1><a href=/>T</a></h1></header><b><div class=ad>x</b>y</div>z</div>", "T\nz"),

@@ -54,8 +54,8 @@ def extract_main_text(
 
     Blocks keep their order and are joined by line breaks. Null html, or a page of nothing but furniture, gives an
     empty text. Pages of any length are read whole, and broken markup as far as it goes. Pages without a host form one
-    host. Repeated rows and copies of a page count as one page and get the same text. Other columns are ignored, and no
-    rows give no rows.
+    host. Repeated rows and copies of a page count as one page, so they do not make each other boilerplate. Other
+    columns are ignored, and no rows give no rows.
     """
     if rule.run_tokens != article_rule.run_tokens:
         raise ValueError("both rules must use the same run length")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.llm.corpus import WORD, document_key, packed
 from ledgerspark.llm.distributions import array_sum, multivariate_hypergeometric
-from ledgerspark.llm.positions import with_positions
+from ledgerspark.llm.positions import permuted, with_positions
 from ledgerspark.operators.columns import computed_once
 from ledgerspark.operators.joins import lookup
 from ledgerspark.operators.ranking import keep_first, number_rows
@@ -25,8 +25,6 @@ from ledgerspark.workspace import measured
 # A tree node holds the quotas of about this many sources at most; more sources get several trees.
 SOURCES_PER_TREE = 1_000
 _BLOCKS_PER_ROW = 4_096
-# A prime above any quota, so that multiplying by it permutes a source's blocks.
-_STRIDE = 2**61 - 1
 
 
 @dataclass(frozen=True)
@@ -139,8 +137,8 @@ def _permuted_blocks(leaves: DataFrame, seed: int) -> DataFrame:
     runs = leaves.withColumn("run", F.explode(F.sequence("first", last, F.lit(_BLOCKS_PER_ROW))))
     ranks = F.sequence("run", F.least(F.col("run") + _BLOCKS_PER_ROW - 1, last))
     ranked = runs.repartition("origin", "run").withColumn("rank", F.explode(ranks))
-    permuted = F.col("rank").cast("decimal(18,0)") * _STRIDE + F.xxhash64(F.lit(seed), "origin")
-    return ranked.select("origin", F.pmod(permuted, F.col("quota")).cast("long").alias("block"), "shard")
+    block = permuted(F.col("rank"), F.col("quota"), F.xxhash64(F.lit(seed), "origin"))
+    return ranked.select("origin", block.alias("block"), "shard")
 
 
 def _targets(rows: DataFrame, weights: DataFrame, budget: float, max_epochs: float) -> DataFrame:

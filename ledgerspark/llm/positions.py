@@ -13,9 +13,17 @@ from ledgerspark.workspace import measured
 LEAST_SLICES = 64
 SLICE_ROWS = 50_000
 
+# A prime above any count, so that multiplying by it modulo the count is one-to-one.
+_STRIDE = 2**61 - 1
+
+
+def permuted(index: Column, count: Column, shift: Column | int = 0) -> Column:
+    """A permutation of the numbers from 0 to before ``count`` that sends neighbours apart."""
+    return F.pmod(index.cast("decimal(18,0)") * _STRIDE + shift, count).cast("long")
+
 
 def with_positions(frame: DataFrame, group: str, length: Column, ties: Sequence[Column | str] = ()) -> DataFrame:
-    """Lay each group's rows end to end and add the ``position`` at which a row starts, given its ``length``.
+    """Lay each group's rows end to end by their ``length``, and add each one's ``position`` and ``group_length``.
 
     Rows follow the 64-bit hash in their column ``draw``, then ``ties``. Its leading bits cut a group into slices:
     the slices' totals give their offsets, and a window does the rest within each slice. ``group`` must not be null.
@@ -26,8 +34,9 @@ def with_positions(frame: DataFrame, group: str, length: Column, ties: Sequence[
 
     def offsets_of(rows: DataFrame) -> DataFrame:
         totals = rows.groupBy(group, "slice").agg(F.sum(length).alias("total"), F.count("*").alias("rows"))
-        reached = F.sum("total").over(Window.partitionBy(group).orderBy("slice"))
-        return measured(totals.select(group, "slice", "rows", (reached - F.col("total")).alias("offset")))
+        whole = Window.partitionBy(group)
+        offset = F.sum("total").over(whole.orderBy("slice")) - F.col("total")
+        return measured(totals.withColumns({"offset": offset, "group_length": F.sum("total").over(whole)}))
 
     sliced = frame.withColumn("slice", slice_of_draw)
     offsets = offsets_of(sliced)
@@ -36,7 +45,7 @@ def with_positions(frame: DataFrame, group: str, length: Column, ties: Sequence[
         offsets = offsets_of(sliced)
 
     in_order = Window.partitionBy(group, "slice").orderBy("draw", *ties).rowsBetween(Window.unboundedPreceding, 0)
-    placed = sliced.join(broadcast_if_few(offsets.drop("rows"), offsets.count()), [group, "slice"])
+    placed = sliced.join(broadcast_if_few(offsets.drop("rows", "total"), offsets.count()), [group, "slice"])
     position = F.col("offset") + F.sum(length).over(in_order) - length
     return placed.withColumn("position", position).drop("slice", "offset")
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.positions import with_positions
+from ledgerspark.llm.positions import permuted, with_positions
 
 # The multiplier of the paper's 64-bit linear congruential generator.
 _MULTIPLIER = 2862933555777941757
@@ -41,9 +41,10 @@ def shard_of(key: Column, shards: int) -> Column:
 def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", ties: Sequence[str] = ()) -> DataFrame:
     """Add each row's ``shard``, and its ``slot`` there: gapless from 0, in a repeatable pseudo-random order.
 
-    Rows with equal keys, null included, share a shard and are ordered by the columns ``ties``. If there are tens of
-    thousands of them they are scattered over the shard's slots instead, so that no task has to sort them all. Other
-    columns pass through whatever they hold, but existing ``shard`` and ``slot`` are replaced. No rows give no rows.
+    Rows with equal keys, null included, share a shard but are dealt apart within it, so that a document's repeats are
+    not read back to back. The columns ``ties`` decide which gets which slot, unless there are tens of thousands of
+    them. Other columns pass through whatever they hold, but existing ``shard`` and ``slot`` are replaced. No rows give
+    no rows.
     """
     keyed = rows.select(
         F.struct("*").alias("row"),
@@ -51,7 +52,8 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", ties: Seque
         F.xxhash64(F.lit("slot"), F.col(key).cast("string")).alias("draw"),
     )
     placed = with_positions(keyed, "shard", F.lit(1), [F.col("row")[name] for name in ties])
-    row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("position"))
+    slot = permuted(F.col("position"), F.col("group_length"))
+    row = F.col("row").withField("shard", F.col("shard")).withField("slot", slot)
     return placed.select(row.alias("row")).select("row.*")
 
 

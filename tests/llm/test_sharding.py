@@ -43,12 +43,19 @@ def test_slots_do_not_depend_on_the_partitioning_and_files_hold_them_in_order(sp
     assert len(files) > 1 and slots == list(range(one.where("shard = 2").count()))
 
 
-def test_a_key_on_most_rows_is_scattered_over_its_shard(spark, monkeypatch):
+def test_repeats_of_a_key_are_not_neighbours(spark):
+    places = rows(assign_shards(spark.range(1_000).selectExpr("id div 2 AS doc_id"), 1), "doc_id", "slot")
+    assert all(second - first > 10 for (_, first), (_, second) in zip(places[::2], places[1::2]))
+
+
+def test_a_key_on_half_the_rows_is_spread_over_tasks(spark, monkeypatch, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     monkeypatch.setattr("ledgerspark.llm.positions.SLICE_ROWS", 20)
     sharded = assign_shards(spark.range(600).selectExpr("if(id % 2 = 0, id, NULL) AS doc_id"), 2)
-    places = rows(sharded, "doc_id", "shard", "slot")
-    assert_gapless([place[1:] for place in places])
-    assert places[299][2] - places[0][2] > 400 and places[299][1] == places[0][1]
+    places = rows(sharded, "shard", "slot", "doc_id", "spark_partition_id()")
+    assert_gapless([place[:2] for place in places])
+    shards, tasks = map(set, zip(*((shard, task) for shard, _, doc_id, task in places if doc_id is None)))
+    assert len(shards) == 1 and len(tasks) > 4
 
 
 def test_odd_rows_and_no_rows(odd_documents, no_documents):

@@ -76,12 +76,12 @@ def stream_warehouse_corrections(
     lines = stream_table(spark, data_dir, "grab_ledger", files_per_batch)
     lines = lines.withColumn("modified_at", F.lit(None).cast("timestamp_ntz"))
 
+    def merge(batch: DataFrame) -> None:
+        staged = store.stage(GRAB, staged_rows(GRAB, batch, run_time))
+        store.refresh_facts({GRAB: staged}, dimension, run_time, updates=None)
+
     def load(batch: DataFrame) -> None:
-        together(
-            batch.sparkSession,
-            lambda: store.load({GRAB: staged_rows(GRAB, batch, run_time)}, dimension, run_time, fact_updates=None),
-            lambda: store.set_aside(GRAB, batch),
-        )
+        together(batch.sparkSession, lambda: merge(batch), lambda: store.set_aside(GRAB, batch))
 
     for_each_batch(lines, load, f"{store.root}/progress/corrections", store.facts)
     staged = store.staging(GRAB).read().selectExpr("long_order_id AS external_id", "last_file_id", "store_id", "total")

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from ledgerspark.sources.ledger import LINE
 from ledgerspark.sources.tables import read_table
 from ledgerspark.warehouse.facts import FACT_KEY, FACT_UPDATES, fact_rows
 from ledgerspark.warehouse.staging import Feed, rejected_lines, update_rules
-from ledgerspark.workspace import output_folder, together
+from ledgerspark.workspace import output_folder
 
 
 class Warehouse:
@@ -55,20 +54,16 @@ class Warehouse:
         """Merge a batch of ``staged_rows`` into staging. Returns its orders as now staged."""
         return self.staging(feed).merge(batch, [feed.key], update_rules(feed, batch))
 
-    def load(
+    def refresh_facts(
         self,
-        batches: Mapping[Feed, DataFrame],
+        staged: Mapping[Feed, DataFrame],
         dimension: DataFrame,
         run_time: datetime,
-        fact_updates: Mapping[str, str] | None = FACT_UPDATES,
+        updates: Mapping[str, str] | None = FACT_UPDATES,
     ) -> None:
-        """Stage a batch of each feed and refresh the facts of their orders.
-
-        With ``fact_updates`` None, stored facts are rebuilt whole instead of corrected.
-        """
-        staged = together(self.spark, *(partial(self.stage, feed, rows) for feed, rows in batches.items()))
-        by_platform = {feed.platform: rows for feed, rows in zip(batches, staged)}
-        self.facts.merge(fact_rows(by_platform, dimension, run_time), FACT_KEY, fact_updates)
+        """Merge the facts of each feed's staged orders. With ``updates`` None, stored facts are rebuilt whole."""
+        by_platform = {feed.platform: rows for feed, rows in staged.items()}
+        self.facts.merge(fact_rows(by_platform, dimension, run_time), FACT_KEY, updates)
 
 
 def _not_in(files: DataFrame, done: StoredTable) -> DataFrame:

@@ -6,6 +6,7 @@ Angelopoulos et al., 2021). Rejections only grow along the ladder, so the levels
 of tests, and only the strata need a Bonferroni correction. Any level that passes may then be used.
 """
 
+import functools
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -20,6 +21,7 @@ from ledgerspark.operators.joins import lookup
 from ledgerspark.workspace import measured
 
 LEVELS = 20
+_WINDOW_WORDS = 5
 # What fails a document whatever the labels say: under ten words, or over a fifth of them in repeated windows.
 BASE_RULE = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
 
@@ -58,7 +60,7 @@ def quality_verdicts(
     confidence: float = 0.95,
     rules: Sequence[Rule] = RULES,
 ) -> DataFrame:
-    """Judge every row: its ``key``, ``text_statistics``, ``base_failed``, the ``level`` used, ``failed_rule``, ``kept``.
+    """Judge every row: ``key``, ``text_statistics``, ``base_failed``, ``level``, ``failed_rule`` and ``kept``.
 
     ``labels`` has a ``doc_id`` and a ``quality`` of 1 (good) or 0. If they are a random sample, then with the given
     ``confidence`` the rules reject at most the share ``max_false_rejection`` of the good documents that pass the base
@@ -125,40 +127,58 @@ def text_statistics(frame: DataFrame) -> DataFrame:
     with a word), ``n_dup_lines`` (those equal to an earlier one) and ``n_repeat_words`` (words inside a window of
     five that occurs more than once).
     """
-    text, words, lines = F.coalesce("text", F.lit("")), F.col("words"), F.col("lines")
     others = [name for name in frame.columns if name != "text"]
-    split = computed_once(
-        frame,
-        words=F.regexp_extract_all(text, F.lit(WORD), 0),
-        lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
-        n_symbols=F.regexp_count(text, F.lit("[#*$%&|<>]")),
-        n_capitals=F.regexp_count(text, F.lit(r"\p{Lu}")),
-    )
+    text, words, lines = F.coalesce("text", F.lit("")), F.col("words"), F.col("lines")
+    # Plain replacing and splitting is several times faster than matching words by a pattern.
+    spaced = functools.reduce(lambda some, mark: F.replace(some, F.lit(mark), F.lit(" ")), "\t\n\v\f\r", text)
+    steps = {
+        "words": F.array_remove(F.split(spaced, " "), ""),
+        "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
+        **_repeated_windows(words, _WINDOW_WORDS),
+    }
+    # Each step is used several times by later ones, so Catalyst keeps it as a column and computes it once.
+    for name, step in steps.items():
+        frame = frame.withColumn(name, step)
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": F.col("n_symbols"),
-        "n_capitals": F.col("n_capitals"),
+        "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
+        "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _words_in_repeats(F.col("windows"), 5),
+        "n_repeat_words": _words_in_repeats(F.col("windows"), _WINDOW_WORDS),
     }
-    windowed = computed_once(split, windows=_sorted_windows(words, 5))
-    return windowed.select(*others, *(count.cast("long").alias(name) for name, count in counts.items()))
+    return frame.select(*others, *(count.cast("long").alias(name) for name, count in counts.items()))
 
 
-def _sorted_windows(words: Column, width: int) -> Column:
-    """Each run of ``width`` words with its place, sorted so that equal runs are neighbours; null if all differ."""
+def _repeated_windows(words: Column, width: int) -> dict[str, Column]:
+    """Steps that end in ``windows``: the ``run`` and ``place`` of every window that may repeat, sorted by run.
 
-    def run_at(word: Column, place: Column) -> Column:
-        return F.concat(word, *(part for step in range(1, width) for part in (F.lit(" "), words[place + step])))
-
-    def sorted_if_repeating(runs: Column) -> Column:
-        placed = F.transform(runs, lambda run, place: F.struct(run.alias("run"), place.alias("place")))
-        return F.when(F.size(F.array_distinct(runs)) < F.size(runs), F.sort_array(placed))
-
-    runs = F.transform(F.slice(words, 1, F.greatest(F.size(words) - width + 1, F.lit(0))), run_at)
-    return F.transform(F.array(runs), sorted_if_repeating)[0]
+    Hashes of neighbouring runs are combined until they span a window. In most texts they then all differ. In the
+    others they are sorted as numbers, a hash above a place, and only windows that share their hash are spelled out.
+    """
+    steps, hashes, spanned, marks = {}, words, 1, F.col("marks")
+    while spanned < width:
+        shift = min(spanned, width - spanned)
+        count, spanned = F.greatest(F.size(hashes) - shift, F.lit(0)), spanned + shift
+        halves = F.slice(hashes, 1, count), F.slice(hashes, 1 + shift, count)
+        steps[f"hashes_{spanned}"] = F.zip_with(*halves, lambda left, right: F.hash(left, right))
+        hashes = F.col(f"hashes_{spanned}")
+
+    def is_suspect(own: Column, at: Column) -> Column:
+        before, after = (own.bitwiseXOR(F.get(marks, at + step)) for step in (-1, 1))
+        return (F.shiftright(before, 32) == 0) | (F.shiftright(after, 32) == 0)
+
+    def spelled(own: Column) -> Column:
+        place = own.bitwiseAND(0xFFFFFFFF).cast("int")
+        run = F.concat_ws(" ", *(words[place + step] for step in range(width)))
+        return F.struct(run.alias("run"), place.alias("place"))
+
+    placed = F.transform(hashes, lambda own, place: F.shiftleft(own.cast("long"), 32).bitwiseOR(place))
+    return steps | {
+        "marks": F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), F.sort_array(placed)),
+        "windows": F.sort_array(F.transform(F.filter(marks, is_suspect), spelled)),
+    }
 
 
 def _words_in_repeats(windows: Column, width: int) -> Column:

@@ -244,16 +244,17 @@ def gofood_baseline(
 ) -> DataFrame:
     """Each GoFood store's sales and orders for every calendar month of the range, with monthly averages.
 
-    ``measure`` is ``gross`` or ``net``. Writes ``gofood_baseline/<range>``.
+    ``measure`` is ``gross`` or ``net``. Writes the report, and the responses that failed, to
+    ``gofood_baseline/<range>``.
     """
     if measure not in ("gross", "net"):
         raise ValueError(f"sales are gross or net, not {measure}")
     period = Period.previous_months(run_date).overridden(start, end)
-    run, output = Run(spark, data_dir, Scope(days=period)), output_folder(spark, output)
+    run, folder = Run(spark, data_dir, Scope(days=period)), f"{output_folder(spark, output)}/gofood_baseline"
     responses = run.responses(optional=True)
-    values = counted_values(run, responses, output, [measure, "orders"])
+    values = counted_values(run, responses, f"{folder}/{period.folder}", [measure, "orders"])
     baseline = store_baseline(values, responses.select("store_id"), run.roster(), period, measure)
-    return write_report(baseline, f"{output}/gofood_baseline/{period.folder}", REPORT)
+    return write_report(baseline, f"{folder}/{period.folder}", REPORT)
 
 
 def outlet_baselines(

@@ -30,11 +30,14 @@ FEED_METRICS = ("gross", "commission", "ads", "orders", "cancelled")
 _REPORT_COLUMNS = ("gross", "net", "commission", "ads", "deduction", "orders", "cancelled")
 
 
-def counted_values(run: Run, responses: DataFrame, output: str, metrics: Sequence[str] = METRICS) -> DataFrame:
-    """The daily values of the responses in a run's scope. Only their bodies are read, and each is parsed once."""
+def counted_values(run: Run, responses: DataFrame, folder: str, metrics: Sequence[str] = METRICS) -> DataFrame:
+    """The daily values of the responses in a run's scope. Only their bodies are read, and each is parsed once.
+
+    Those that could not be used are reported in ``folder``.
+    """
     wanted = responses.where(run.scope.takes_range() & F.col("metric").isin(*metrics))
     answered = measured(analytics.answered_days(wanted))
-    write_report(analytics.failures(answered), f"{output}/gofood", "failed_responses")
+    write_report(analytics.failures(answered), folder, "failed_responses")
     return analytics.daily_values(answered, metrics).where(run.scope.takes_day(F.col("day")))
 
 
@@ -43,7 +46,7 @@ def store_days(run: Run, output: str) -> DataFrame:
     responses = run.responses()
     fetched = responses.where(run.scope.takes_range()).select(*STORE_RANGE).distinct()
     calendar = each_day(fetched).where(run.scope.takes_day(F.col("day")))
-    totals = sum_over_calendar(counted_values(run, responses, output), calendar, METRICS)
+    totals = sum_over_calendar(counted_values(run, responses, f"{output}/gofood"), calendar, METRICS)
     return with_gofood_outlet(in_whole_rupiah(totals), run.roster()).selectExpr(
         *STORE_RANGE, "day", "outlet_name", *_REPORT_COLUMNS, "orders + cancelled AS total_orders", "order_value"
     )
@@ -151,7 +154,7 @@ def gofood_monthly_report(
     period = Period.previous_months(run_date).overridden(start, end)
     run, output = Run(spark, data_dir, Scope(days=period)), output_folder(spark, output)
     responses = run.responses()
-    values = counted_values(run, responses, output)
+    values = counted_values(run, responses, f"{output}/gofood")
     calendar = each_period(responses.select("store_id").distinct(), "month", period.months[0], period.end)
     totals = sum_over_calendar(values.withColumn("month", month_of("day")), calendar, METRICS)
     report = in_whole_rupiah(totals).select("store_id", "month", *_REPORT_COLUMNS, "order_value")
@@ -174,8 +177,9 @@ def gofood_store_summary(
     run = Run(spark, data_dir, Scope.of(start, end, scheduled_on))
     responses = run.responses().where(run.scope.takes_range()).where("range_start <= range_end")
     metrics = [metric for metric in METRICS if metric != "ads"]
-    values = with_covered_range(counted_values(run, responses, output_folder(spark, output), metrics), run.scope)
-    totals = sum_over_calendar(values, with_covered_range(responses.select(*STORE_RANGE), run.scope), metrics)
+    values = counted_values(run, responses, f"{output_folder(spark, output)}/gofood", metrics)
+    values, ranges = (with_covered_range(frame, run.scope) for frame in (values, responses.select(*STORE_RANGE)))
+    totals = sum_over_calendar(values, ranges, metrics)
     money = ("gross", "net", "commission", "deduction")
     return totals.withColumns({"days": days_in_range(), "deduction": F.col("gross") - F.col("net")}).select(
         *STORE_RANGE,

@@ -20,6 +20,7 @@ _UNSEEN = set(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
 _ASIDES = set("aside dialog footer menu nav".split())
+_HEADINGS = {"h1", "h2", "h3"}
 # Elements whose end tag may be left out, with the siblings that end them.
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr"}} | dict.fromkeys(
     ("td", "th"), {"td", "th", "tr"}
@@ -152,6 +153,10 @@ class _Reader(HTMLParser):
         if not re.match("<[A-Za-z/!?]", self.rawdata):
             super().close()
         self._end_block()
+        # A page's only heading is its title, whatever its level.
+        headings = {element for _, element, _ in self.blocks if element.tag in _HEADINGS}
+        if len(headings) == 1:
+            headings.pop().has_title = True
 
     def _end_implied(self, tag: str) -> None:
         if self._stack[-1].block.tag == "p" and not any(map(self._depths.get, _UNSEEN)):
@@ -232,13 +237,15 @@ def _around_title(elements: list[_Element], blocks: list[_Found]) -> set[_Elemen
     """The innermost box that has a title and most of the running text, with all in it; else the whole page."""
     running: Counter[_Element] = Counter()
     for text, element, is_links in blocks:
-        running[element] += 0 if is_links or element.is_furniture or element.tag == "h1" else len(text)
+        running[element] += 0 if is_links or element.is_furniture or element.tag in _HEADINGS else len(text)
     page, *inner = elements
     for element in reversed(inner):
         running[element.parent] += running[element]
-    # A box with look-alikes is one part of several, such as the first section of an article.
+    # A box beside look-alikes or paragraphs is one part of several, such as the first section of an article.
     alike = Counter(element.slot for element in inner if running[element])
-    boxes = [box for box in inner if box.has_title and alike[box.slot] == 1 and 2 * running[box] > running[page]]
+    with_paragraphs = {element.parent for element in inner if element.tag == "p" and running[element]}
+    whole = (box for box in inner if alike[box.slot] == 1 and box.parent not in with_paragraphs)
+    boxes = [box for box in whole if box.has_title and 2 * running[box] > running[page]]
     inside = {boxes[-1] if boxes else page}
     for element in inner:
         if element.parent in inside:

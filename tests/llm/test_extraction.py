@@ -43,13 +43,15 @@ def test_suffixes_are_sorted_and_shared_runs_counted(tokens, length):
         ("<section><h1>T</h1><p>first part</section><section><p>end</section>", "T\nfirst part\nend"),
         ("<div class=post><header><h1><a href=/>T</a></h1></header><b><div class=ad>x</b>y</div>z</div>", "T\nz"),
         ("<main><p><a href=/>Back</a><p>a<span hidden>x</p><p>b</main>", "a\nb"),
+        ("<div class=y>offer</div><div class=x><h2>T</h2><p>the story</div>", "T\nthe story"),
+        ("<div class=x><h1>T</h1>a long lead</div><p>end", "T\na long lead\nend"),
         ("<form><div class=sidebar-layout><h1>T</h1><p>a</p></div></form>", "T\na"),
         ("<ul><li><a href=/>Home</a><li hidden>x<li>see <a href=/>this</a> too</ul>", "see this too"),
         ("<p>a<span style='display: none'>x</span><svg><text>y</text></svg>b<!-- c --><![odd]>c", "abc"),
         ("<table><tr><td class=menu>m<td>a<tr><td>b</table>1 < 2<a href='cut", "a\nb\n1 < 2"),
         (f"&#{'9' * 5_000};&#{'0' * 5_000}65;{'<div>' * 5_000}deep", "\N{REPLACEMENT CHARACTER}A\ndeep"),
     ],
-    ids=range(14),
+    ids=range(16),
 )
 def test_markup_alone(html, text):
     assert "\n".join(block.text for block in read_blocks(html) if block.role != FURNITURE) == text

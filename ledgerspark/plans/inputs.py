@@ -118,13 +118,12 @@ class Run:
         stores = only_named(only_named(stores, "branch_name", self.branches), "outlet_name", self.outlets, "substring")
         return lookup(responses, measured(stores.select("store_id")), "store_id", "left_semi")
 
-    def with_all_cells(self, lines: DataFrame, bounds: Column, ledger_extras: bool) -> DataFrame:
-        """Add the cells that the line tables lack: a ledger's extra columns, and ``other_cells`` under unknown headers.
+    def ledger_extras(self, bounds: Column) -> DataFrame:
+        """The further columns of the ledger lines within these id bounds. Not every line has a row."""
+        return self.table("grab_ledger_extras", optional=True).where(bounds)
 
-        Those are one JSON object, so that the result stays flat enough for a CSV file or a workbook.
-        """
-        if ledger_extras:
-            lines = lines.join(self.table("grab_ledger_extras", optional=True).where(bounds), LINE, "left")
+    def with_other_cells(self, lines: DataFrame, bounds: Column) -> DataFrame:
+        """Add the ``other_cells`` under unknown headers, as JSON text, which also fits a CSV file or a workbook."""
         others = self.table("other_cells", optional=True).where(bounds)
         return lines.join(others.withColumn("other_cells", F.to_json("other_cells")), LINE, "left")
 

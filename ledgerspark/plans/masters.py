@@ -53,7 +53,8 @@ def order_master(lines: DataFrame, rate: Decimal = orders.COMMISSION_RATE) -> Da
 def full_ledger_master(run: Run, collapse_unidentified: bool = False) -> DataFrame:
     """A run's Grab master with every cell of its lines. Its ``merchant`` is the outlet that a file is named after."""
     master = ledger_master(run.ledger_lines.covered(), collapse_unidentified).withColumn("merchant", exports.stem())
-    return run.with_all_cells(master, run.ledger_lines.bounds, ledger_extras=True)
+    bounds = run.ledger_lines.bounds
+    return run.with_other_cells(master.join(run.ledger_extras(bounds), LINE, "left"), bounds)
 
 
 def write_ledger_master(run: Run, output: str, collapse_unidentified: bool = False) -> DataFrame:
@@ -64,7 +65,7 @@ def write_ledger_master(run: Run, output: str, collapse_unidentified: bool = Fal
 
 def write_order_master(run: Run, output: str, rate: Decimal = orders.COMMISSION_RATE) -> DataFrame:
     lines = run.order_lines
-    master = run.with_all_cells(order_master(lines.covered(), rate), lines.bounds, ledger_extras=False)
+    master = run.with_other_cells(order_master(lines.covered(), rate), lines.bounds)
     earnings = ["commission", "ofd_fees", "revenue"]
     master = master.select(*RANGE, *LINE, "merchant", *orders.HEADERS, *earnings, "other_cells")
     report_undated(lines, f"{output}/shopee")

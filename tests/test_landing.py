@@ -76,7 +76,7 @@ def test_every_cell_of_an_export_reaches_the_master_and_the_shared_table(spark,
     assert rows(masters.shopee_order_master(spark, data), "other_cells") == [('{"Kurir":"Budi"}',)]
     warehouse.grab_staging_upsert(spark, data, warehouse=data)
     raw = json.loads(Warehouse(spark, data).staging(GRAB).read().first().raw_json)
-    assert (raw["withholding_tax"], raw["other_cells"]) == ("Withholding Tax", '{"Tip":"Tip"}')
+    assert (raw["extras"]["withholding_tax"], raw["other_cells"]) == ("Withholding Tax", '{"Tip":"Tip"}')
 
 
 def test_files_that_cannot_land_are_reported(spark, download, tmp_path, output):

@@ -4,6 +4,9 @@ Operators work on narrow tables of findings and touch the full rows only at the
 one struct column, so that no column of the caller's can clash with one of the operator's.
 """
 
+import threading
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,10 @@ from ledgerspark.workspace import measured
 # A word, unless an operator says otherwise: a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_writers: Counter[SparkSession] = Counter()
+_writers_lock = threading.Lock()
+
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of the tables ``documents``, ``pages``, ``benchmark`` and ``labels``, with all the columns it has."""
@@ -33,10 +40,31 @@ def packed(documents: DataFrame) -> DataFrame:
     return documents.select(document_key(), F.struct("*").alias("doc"))
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """Write ``frame`` to the shared folder and read it back, freeing its shuffle files as soon as it is written.
+
+    Spark would keep them until the next garbage collection, so the disk of a long chain of steps would add up. The
+    session's setting is changed only for that time, and not at all if its owner has chosen one.
+    """
+    spark = frame.sparkSession
+    with _writers_lock:
+        is_ours = _writers[spark] > 0 or spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+        if is_ours:
+            _writers[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return measured(frame)
+    finally:
+        with _writers_lock:
+            _writers[spark] -= is_ours
+            if is_ours and not _writers[spark]:
+                spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def join_side(findings: DataFrame) -> DataFrame:
     """Short rows to join to the texts: stored, counted, and broadcast only if they are few."""
-    stored = measured(findings)
-    return broadcast_if_few(stored, stored.count())
+    rows = stored(findings)
+    return broadcast_if_few(rows, rows.count())
 
 
 def without(documents: DataFrame, findings: DataFrame) -> DataFrame:

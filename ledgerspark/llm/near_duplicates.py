@@ -9,13 +9,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.corpus import document_key, join_side, packed, without
+from ledgerspark.llm.corpus import document_key, join_side, packed, stored, without
 from ledgerspark.llm.shingles import Banding, shingle_sets
 from ledgerspark.llm.similarity import similar_groups
 from ledgerspark.llm.words import map_texts
 from ledgerspark.operators.joins import lookup
 from ledgerspark.operators.ranking import keep_first
-from ledgerspark.workspace import measured
 
 
 def duplicate_groups(
@@ -40,11 +39,11 @@ def duplicate_groups(
 
     texts = documents.select(document_key(), "text")
     sketches = map_texts(texts, sketch, "n_shingles long, high long, low long, bands array<long>")
-    sketches = measured(sketches.withColumn("node", F.monotonically_increasing_id()))
+    sketches = stored(sketches.withColumn("node", F.monotonically_increasing_id()))
 
     # Equal sets, told by a 128-bit fingerprint, become one node before anything is banded.
     by_set = sketches.where("n_shingles > 0").groupBy("high", "low")
-    nodes = measured(by_set.agg(*(F.min(name).alias(name) for name in ("node", "key", "bands"))))
+    nodes = stored(by_set.agg(*(F.min(name).alias(name) for name in ("node", "key", "bands"))))
 
     def sets_of(wanted: DataFrame) -> DataFrame:
         keys = join_side(nodes.select("node", "key").join(wanted, "node"))
@@ -60,7 +59,7 @@ def duplicate_groups(
 
 def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Keep one row of every group of ``duplicate_groups``: that of its leader, once, with its columns unchanged."""
-    groups = measured(duplicate_groups(documents, threshold).groupBy("key", "leader").count())
+    groups = stored(duplicate_groups(documents, threshold).groupBy("key", "leader").count())
     leaders = without(documents, groups.where("key <> leader"))
     if groups.where("key = leader AND count > 1").isEmpty():
         return leaders

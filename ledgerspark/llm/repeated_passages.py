@@ -11,13 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.corpus import document_key, join_side
+from ledgerspark.llm.corpus import document_key, join_side, stored
 from ledgerspark.llm.shingles import Banding, RunHasher, shingle_sets
 from ledgerspark.llm.similarity import similar_groups
 from ledgerspark.llm.spans import cut_spans
 from ledgerspark.llm.words import Words, bounds_of, folding, lists_of, map_texts, ranges
 from ledgerspark.operators.joins import lookup
-from ledgerspark.workspace import measured
 
 _UNITS = """
     paragraphs array<struct<start: int, end: int, node: long, bands: array<long>>>,
@@ -52,14 +51,14 @@ def remove_repeated_passages(
         return _paragraphs(words, hasher, paragraph_words, banding), _excerpts(words, hasher, passage_words)
 
     texts = documents.select(document_key(), "text")
-    units = measured(map_texts(texts, find_units, _UNITS))
+    units = stored(map_texts(texts, find_units, _UNITS))
     paragraphs = units.select("key", F.inline("paragraphs"))
     groups = similar_groups(
         paragraphs.select("node", "bands"), lambda nodes: _paragraph_sets(texts, paragraphs, nodes), threshold
     )
     clustered = lookup(paragraphs.drop("bands"), groups, "node", "left").withColumn("node", F.coalesce("root", "node"))
     repeats = _later_copies(clustered.drop("root").unionByName(units.select("key", F.inline("excerpts"))))
-    cut = cut_spans(documents, measured(repeats))
+    cut = cut_spans(documents, stored(repeats))
     return cut.select(F.col("doc").withField("removed", F.col("removed")).alias("doc")).select("doc.*")
 
 
@@ -109,7 +108,7 @@ def _paragraph_sets(texts: DataFrame, paragraphs: DataFrame, nodes: DataFrame) -
 
     copies = lookup(paragraphs.drop("bands"), nodes, "node", "left_semi")
     chosen = copies.groupBy("node").agg(F.min(F.struct("key", "start", "end")).alias("at")).select("node", "at.*")
-    wanted = measured(chosen.groupBy("key").agg(F.collect_list(F.struct("node", "start", "end")).alias("wanted")))
+    wanted = stored(chosen.groupBy("key").agg(F.collect_list(F.struct("node", "start", "end")).alias("wanted")))
     holders = texts.join(join_side(wanted.select("key")), "key", "left_semi").dropDuplicates(["key"])
     schema = "found array<struct<node: long, shingles: array<long>>>"
     return map_texts(holders.join(wanted, "key"), read_sets, schema, "wanted").select(F.inline("found"))
@@ -119,5 +118,5 @@ def _later_copies(units: DataFrame) -> DataFrame:
     """Per ``key``, the ``spans`` of the units whose ``node`` also occurs in a document with a lower id."""
     rank = F.coalesce(F.col("key.doc_id"), F.lit(2**63 - 1))
     clusters = units.groupBy("node").agg(F.min(rank).alias("first"), F.max(rank).alias("last"))
-    later = lookup(units, measured(clusters.where("first < last").drop("last")), "node").where(rank > F.col("first"))
+    later = lookup(units, stored(clusters.where("first < last").drop("last")), "node").where(rank > F.col("first"))
     return later.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))

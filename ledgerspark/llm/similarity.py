@@ -23,10 +23,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.corpus import join_side
+from ledgerspark.llm.corpus import join_side, stored
 from ledgerspark.operators.components import connected_components
 from ledgerspark.operators.joins import lookup
-from ledgerspark.workspace import measured
 
 # These sizes shape the work only. A block holds about this many sets, and fewer if they are long.
 BLOCK_SETS = 1_024
@@ -48,16 +47,16 @@ def similar_groups(sketches: DataFrame, sets_of: Callable[[DataFrame], DataFrame
     ``threshold`` or more.
     """
     least = Fraction(threshold).limit_denominator(10_000)
-    members = measured(_neighbourhoods(measured(_shared_buckets(sketches))))
-    sets = measured(sets_of(members.select("node").distinct()).withColumn("size", F.size("shingles")))
+    members = stored(_neighbourhoods(stored(_shared_buckets(sketches))))
+    sets = stored(sets_of(members.select("node").distinct()).withColumn("size", F.size("shingles")))
     sized = lookup(members, sets.select("node", "size"), "node")
-    members = measured(lookup(sized, sized.groupBy("hood").agg(_block_count().alias("blocks")), "hood"))
+    members = stored(lookup(sized, sized.groupBy("hood").agg(_block_count().alias("blocks")), "hood"))
 
     groups = _components(_compare(_single_blocks(members), sets, least))
     crowded = members.where("blocks > 1")
     if crowded.isEmpty():
         return groups
-    crowded = measured(lookup(crowded, groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    crowded = stored(lookup(crowded, groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
     further = _compare(_block_pairs(_screened(crowded, sets, least)), sets, least)
     return _components(groups.unionByName(further))
 
@@ -111,7 +110,7 @@ def _screened(crowded: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame
     common = shingles.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("common")).where("common")
     counts = lookup(shingles, common, "shingle", "left_semi").groupBy("node", "size").count()
     hopeful = counts.where(F.col("count") * least.denominator >= F.col("size").cast("long") * least.numerator)
-    return measured(crowded.where(~is_huge).unionByName(lookup(huge, hopeful, "node", "left_semi")))
+    return stored(crowded.where(~is_huge).unionByName(lookup(huge, hopeful, "node", "left_semi")))
 
 
 def _block_pairs(crowded: DataFrame) -> DataFrame:
@@ -186,9 +185,9 @@ def _overlaps(sets: dict[int, np.ndarray], least: Fraction) -> tuple[np.ndarray,
 
 def _components(links: DataFrame) -> DataFrame:
     """Contract the links within tasks of bounded size, then merge what different tasks found."""
-    links = measured(links)
+    links = stored(links)
     tasks = max(1, math.ceil(links.count() / LINKS_PER_TASK))
-    stars = measured(links.repartition(tasks).mapInArrow(_contract, "node long, link long"))
+    stars = stored(links.repartition(tasks).mapInArrow(_contract, "node long, link long"))
     if tasks > 1:
         return connected_components(stars)
     return stars.where("node <> link").withColumnRenamed("link", "root")

@@ -47,12 +47,12 @@ class Mix:
     def apply(self, documents: DataFrame) -> DataFrame:
         """One row per copy: its ``shard``, its ``order`` there, and the document's columns in the struct ``doc``.
 
-        Each shard is spread over tasks by ranges of ``order``, and sorted within them.
+        Texts move once: the join scatters every shard over all tasks at random, and each task sorts what it holds.
         """
         rows = packed(documents).withColumn("origin", F.struct("doc.source"))
         distinct = keep_first(rows, ["key", "origin"], [F.to_json(F.col("doc").dropFields("text"))])
         copies = distinct.join(self.draws, ["key", "origin"]).select("shard", "order", "doc")
-        return copies.repartition("shard", F.shiftright("order", 52)).sortWithinPartitions("shard", "order")
+        return copies.sortWithinPartitions("shard", "order")
 
 
 def plan_mix(

@@ -6,20 +6,21 @@ text is shuffled to find a match.
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.automaton import SuffixAutomaton
-from ledgerspark.llm.corpus import document_key, without
-from ledgerspark.llm.spans import cut_spans, merged
-from ledgerspark.llm.words import Words, folding, lists_of, map_texts, ranges
-from ledgerspark.operators.columns import stack
+from ledgerspark.llm.corpus import document_key, packed
+from ledgerspark.llm.spans import cut_marked, merged
+from ledgerspark.llm.words import Words, analysed, folding, lists_of, map_texts, ranges
+from ledgerspark.operators.columns import computed_once, stack
+from ledgerspark.operators.joins import lookup
 from ledgerspark.workspace import measured
 
 # Words are runs of ASCII letters, digits and anything beyond ASCII, with A-Z in lower case.
@@ -28,9 +29,14 @@ _FOUND = """
     n_words long, longest_match long, item_ids array<string>,
     spans array<struct<first: long, stop: long, start: long, end: long>>"""
 
+AUTOMATON_BYTES = 2 << 20
+
+# Takes texts and returns the columns of ``_FOUND`` for one automaton.
+_Matcher = Callable[[list[bytes]], tuple]
+
 
 def benchmark_overlaps(
-    documents: DataFrame, benchmark: DataFrame, window: int = 10, automaton_bytes: int = 2 << 20
+    documents: DataFrame, benchmark: DataFrame, window: int = 10, automaton_bytes: int = AUTOMATON_BYTES
 ) -> DataFrame:
     """What each document has in common with the items (``item_id``, ``text``) of ``benchmark``.
 
@@ -45,43 +51,61 @@ def benchmark_overlaps(
     count once. An item without an id is matched but not listed. Other columns are ignored. An empty benchmark hits
     nothing, and no documents give no rows.
     """
-    texts = documents.select(document_key(), "text")
-    scans = [_scan(texts, automaton) for automaton in _automata(benchmark, window, automaton_bytes)]
-    found = stack(scans).groupBy("key")
-    gathered = found.agg(
-        F.max("n_words").alias("n_words"),
-        F.max("longest_match").alias("longest_match"),
-        *(F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name) for name in ("item_ids", "spans")),
-    )
-    return gathered.withColumn("n_hit", _covered_words(F.col("spans")))
+    return _gathered(documents, list(_matchers(benchmark, window, automaton_bytes)))
 
 
 def decontaminate(
-    documents: DataFrame, benchmark: DataFrame, window: int = 10, max_match: int = 50, max_coverage: float = 0.2
+    documents: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    max_match: int = 50,
+    max_coverage: float = 0.2,
+    automaton_bytes: int = AUTOMATON_BYTES,
 ) -> DataFrame:
     """The documents without what ``benchmark_overlaps`` finds in them.
 
     A document goes altogether if it matches an item for more than ``max_match`` words in a row, or if more than the
     share ``max_coverage`` of its words is hit. From the others only the spans are cut. Clean rows stay as they are,
     null texts and repeated rows included.
+
+    With one automaton, every row is judged and cut in the task that reads it. Several take turns, which bounds a
+    task's memory, and their findings are joined to the documents.
     """
-    hit = measured(benchmark_overlaps(documents, benchmark, window).where("n_hit > 0"))
+    rows, matchers = packed(documents), list(_matchers(benchmark, window, automaton_bytes))
+    if len(matchers) == 1:
+        found = computed_once(rows, found=analysed(F.col("doc.text"), matchers[0], _FOUND))
+        marked = found.select("doc", "found.*", _covered_words(F.col("found.spans")).alias("n_hit"))
+    else:
+        marked = lookup(rows, measured(_gathered(documents, matchers).where("n_hit > 0")), "key", "left")
     is_beyond_repair = (F.col("longest_match") > max_match) | (F.col("n_hit") > max_coverage * F.col("n_words"))
-    remaining, repairable = without(documents, hit.where(is_beyond_repair)), hit.where(~is_beyond_repair)
-    return remaining if repairable.isEmpty() else cut_spans(remaining, repairable).select("doc.*")
+    remaining = marked.where(~is_beyond_repair.eqNullSafe(True))
+    return (cut_marked(remaining) if max_coverage > 0 else remaining).select("doc.*")
+
+
+def _gathered(documents: DataFrame, matchers: Sequence[_Matcher]) -> DataFrame:
+    """Scan the documents once for each matcher, and merge the findings per ``key``."""
+    texts = documents.select(document_key(), "text")
+    found = stack(map_texts(texts, matcher, _FOUND) for matcher in matchers).groupBy("key")
+    gathered = found.agg(
+        F.max("n_words").alias("n_words"),
+        F.max("longest_match").alias("longest_match"),
+        *(F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name) for name in ("item_ids", "spans")),
+    )
+    return gathered.withColumn("n_hit", _covered_words(F.col("spans")))
 
 
-def _automata(benchmark: DataFrame, window: int, automaton_bytes: int) -> Iterator[SuffixAutomaton]:
+def _matchers(benchmark: DataFrame, window: int, automaton_bytes: int) -> Iterator[_Matcher]:
     items = benchmark.where("text IS NOT NULL").selectExpr("string(item_id)", "binary(text) AS text").distinct()
     parts = math.ceil((items.agg(F.sum(F.length("text") + 1)).first()[0] or 1) / automaton_bytes)
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("*"), F.lit(parts)) == part).collect()
-        yield SuffixAutomaton([(name, bytes(text).translate(_NORMALISED).split()) for name, text in rows], window)
+        words = [(name, bytes(text).translate(_NORMALISED).split()) for name, text in rows]
+        yield _broadcast_matcher(benchmark.sparkSession, SuffixAutomaton(words, window))
 
 
-def _scan(texts: DataFrame, automaton: SuffixAutomaton) -> DataFrame:
+def _broadcast_matcher(spark: SparkSession, automaton: SuffixAutomaton) -> _Matcher:
     """Each task unpacks the automaton for itself, so that a reused worker does not keep those of earlier scans."""
-    state = texts.sparkSession.sparkContext.broadcast(cloudpickle.dumps(automaton))
+    state = spark.sparkContext.broadcast(cloudpickle.dumps(automaton))
     unpacked = []
 
     def analyse(some: list[bytes]) -> tuple:
@@ -89,7 +113,7 @@ def _scan(texts: DataFrame, automaton: SuffixAutomaton) -> DataFrame:
             unpacked.append(cloudpickle.loads(state.value))
         return _match(unpacked[0], some)
 
-    return map_texts(texts, analyse, _FOUND)
+    return analyse
 
 
 def _match(automaton: SuffixAutomaton, texts: list[bytes]) -> tuple:

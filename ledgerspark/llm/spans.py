@@ -22,23 +22,28 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def cut_spans(documents: DataFrame, findings: DataFrame) -> DataFrame:
-    """Cut from each document the ``spans`` that ``findings`` lists, once, for its ``key``.
+    """Apply ``cut_marked`` with the ``spans`` that ``findings`` lists, once, for each document's ``key``."""
+    return cut_marked(packed(documents).join(findings.select("key", "spans"), "key", "left"))
 
-    Returns the struct ``doc`` and the ranges ``removed`` from the old text. A cut takes the white space on one side
-    along: the side with fewer line breaks, so that neighbouring words and lines stay apart. A column ``n_chars``
-    follows the new text. Documents without spans stay as they are.
+
+def cut_marked(marked: DataFrame) -> DataFrame:
+    """Cut each row's ``spans`` from the text of its struct ``doc``.
+
+    Returns ``doc`` and the ranges ``removed`` from the old text. A cut takes the white space on one side along: the
+    side with fewer line breaks, so that neighbouring words and lines stay apart. A field ``n_chars`` follows the new
+    text. Documents without spans stay as they are.
     """
-    joined = packed(documents).join(findings.select("key", "spans"), "key", "left")
-    is_cut = F.col("spans").isNotNull()
-    apart = joined.select(
+    fields = marked.schema["doc"].dataType
+    is_cut = F.col("spans").isNotNull() & (F.size("spans") > 0)
+    apart = marked.select(
         F.col("doc").withField("text", F.when(~is_cut, F.col("doc.text"))).alias("doc"),
         F.when(is_cut, F.col("doc.text")).alias("text"),
         "spans",
     )
     result = map_texts(apart, lambda *rows: zip(*map(_cut, *rows)), f"text string, removed {SPANS}", "spans")
     changed = F.col("doc").withField("text", F.col("text"))
-    if "n_chars" in documents.columns:
-        changed = changed.withField("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
+    if "n_chars" in fields.names:
+        changed = changed.withField("n_chars", F.length("text").cast(fields["n_chars"].dataType))
     return result.select(F.when(F.size("removed") > 0, changed).otherwise(F.col("doc")).alias("doc"), "removed")
 
 

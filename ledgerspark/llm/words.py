@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -35,7 +35,27 @@ def map_texts(frame: DataFrame, analyse: Callable[..., Sequence], schema: str, *
             columns = [pa.array(values, kind) for values, kind in zip(found, types, strict=True)]
             yield pa.record_batch([rows[field.name] for field in passed] + columns, names=result.names)
 
-    return frame.withColumn("text", F.coalesce("text", F.lit("")).cast("binary")).mapInArrow(run, result)
+    return frame.withColumn("text", _encoded(F.col("text"))).mapInArrow(run, result)
+
+
+def analysed(text: Column, analyse: Callable[[list[bytes]], Sequence], schema: str) -> Column:
+    """What ``map_texts`` would find in ``text``, as one struct. The rest of the row stays in the JVM."""
+    result = StructType.fromDDL(schema)
+    types = [to_arrow_type(field.dataType) for field in result]
+
+    @F.arrow_udf(result)
+    def run(texts: pa.Array) -> pa.Array:
+        pieces = []
+        for rows in _slices(pa.record_batch([texts], names=["text"])):
+            found = zip(analyse(rows["text"].to_pylist()), types, strict=True)
+            pieces.append(pa.StructArray.from_arrays([pa.array(values, kind) for values, kind in found], result.names))
+        return pa.concat_arrays(pieces)
+
+    return run(_encoded(text))
+
+
+def _encoded(text: Column) -> Column:
+    return F.coalesce(text, F.lit("")).cast("binary")
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from ledgerspark.llm.automaton import SuffixAutomaton
 from ledgerspark.llm.decontamination import benchmark_overlaps, decontaminate
 from tests.llm.brute_force import benchmark_hits, documents_of, prose
-from tests.support import rows
+from tests.support import plan, rows
 
 
 def benchmark_of(spark, items):
@@ -49,7 +49,8 @@ def test_overlaps_equal_a_direct_search_however_the_benchmark_is_split(spark, au
     ]
 
 
-def test_small_spans_are_cut_and_documents_over_a_limit_go(spark):
+@pytest.mark.parametrize("automaton_bytes", [1 << 20, 200])
+def test_small_spans_are_cut_and_documents_over_a_limit_go(spark, automaton_bytes):
     item, before, after = prose(0, 80), prose(1, 200), prose(2, 200)
     texts = [
         f"{before} {prose(0, 12)}\n{after}",
@@ -57,10 +58,15 @@ def test_small_spans_are_cut_and_documents_over_a_limit_go(spark):
         f"{prose(3, 20)} {prose(0, 10)}",
         f"{before} {prose(0, 9)}",
     ]
-    kept = decontaminate(documents_of(spark, texts), benchmark_of(spark, [(1, item)]))
+    kept = decontaminate(documents_of(spark, texts), benchmark_of(spark, [(1, item)]), automaton_bytes=automaton_bytes)
     assert rows(kept, "doc_id", "text") == [(0, f"{before}\n{after}"), (3, texts[3])]
 
 
+def test_one_automaton_matches_each_text_once_and_moves_none(spark, odd_documents):
+    steps = plan(decontaminate(odd_documents, benchmark_of(spark, [(1, prose(1, 10))])))
+    assert "Exchange" not in steps and steps.count("FileScan") == steps.count("ArrowEvalPython") == 1
+
+
 def test_odd_rows_on_both_sides(spark, odd_documents):
     benchmark = benchmark_of(spark, [(None, prose(4, 10)), (1, None), (2, "?!"), *[(3, prose(1, 30))] * 2])
     found = benchmark_overlaps(odd_documents, benchmark)

@@ -14,13 +14,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.corpus import WORD, document_key, without
+from ledgerspark.llm.corpus import WORD, document_key, join_side, without
 from ledgerspark.llm.distributions import binomial_cdf
 from ledgerspark.operators.columns import computed_once
-from ledgerspark.operators.joins import lookup
+from ledgerspark.operators.joins import BROADCAST_ROWS, lookup
 from ledgerspark.workspace import measured
 
 LEVELS = 20
+# Up to this share of the documents is scored twice if that saves joining verdicts to all texts.
+RESCORED_SHARE = 0.05
 _WINDOW_WORDS = 5
 # What fails a document whatever the labels say: under ten words, or over a fifth of them in repeated windows.
 BASE_RULE = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
@@ -71,27 +73,56 @@ def quality_verdicts(
     counts as the empty one. Null labels are ignored, and of conflicting ones the good one counts. Repeated rows get
     equal verdicts and count once as evidence. Other columns are ignored, and no rows give no rows.
     """
+    scored = measured(_scored(documents, stratum, rules))
+    return _judged(scored, calibrate(_holdout(scored, labels), max_false_rejection, confidence))
+
+
+def keep_good_documents(
+    documents: DataFrame,
+    labels: DataFrame,
+    stratum: str = "lang",
+    max_false_rejection: float = 0.05,
+    confidence: float = 0.95,
+    rules: Sequence[Rule] = RULES,
+) -> DataFrame:
+    """The rows that ``quality_verdicts`` keeps, with their columns unchanged.
+
+    The cutoffs depend on the labelled documents alone. If those are few, they are scored first, and every row is then
+    judged in the task that reads it, with no shuffle of texts. Otherwise all are scored once and joined to their
+    verdicts. Both ways keep the same rows.
+    """
+    n_labels = labels.count()
+    if n_labels > BROADCAST_ROWS or n_labels > RESCORED_SHARE * documents.count():
+        verdicts = quality_verdicts(documents, labels, stratum, max_false_rejection, confidence, rules)
+        return without(documents, verdicts.where("NOT kept"))
+    labelled = documents.join(join_side(labels.select("doc_id").distinct()), "doc_id", "left_semi")
+    holdout = _holdout(_scored(labelled, stratum, rules), labels)
+    scored = _scored(documents, stratum, rules, F.struct("*").alias("doc"))
+    return _judged(scored, calibrate(holdout, max_false_rejection, confidence)).where("kept").select("doc.*")
+
+
+def _scored(documents: DataFrame, stratum: str, rules: Sequence[Rule], *carried: Column) -> DataFrame:
+    """Each row's statistics, whether it is ``base_failed``, and else the rule under which it is ``weakest``."""
     named = F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum")
-    statistics = text_statistics(documents.select(document_key(), named, "text"))
+    statistics = text_statistics(documents.select(document_key(), named, *carried, "text"))
     passes = [F.struct(rule.levels_passed().alias("levels"), F.lit(rule.name).alias("rule")) for rule in rules]
     weakest = F.when(~F.expr(BASE_RULE), F.array_min(F.array(*passes)))
-    scored = measured(statistics.withColumns({"base_failed": F.expr(BASE_RULE), "weakest": weakest}))
+    return computed_once(statistics, base_failed=F.expr(BASE_RULE), weakest=weakest)
+
 
+def _holdout(scored: DataFrame, labels: DataFrame) -> DataFrame:
     known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg((F.max("quality") == 1).alias("good"))
-    judged = scored.where("NOT base_failed").select("key.doc_id", "key", "stratum", "weakest.levels").distinct()
-    levels = calibrate(lookup(judged, known, "doc_id"), max_false_rejection, confidence)
+    passing = scored.where("NOT base_failed").select("key.doc_id", "key", "stratum", "weakest.levels").distinct()
+    return lookup(passing, known, "doc_id")
 
-    levelled = lookup(scored, measured(levels.select("stratum", "level")), "stratum", "left").fillna({"level": 0})
+
+def _judged(scored: DataFrame, levels: DataFrame) -> DataFrame:
+    levelled = lookup(scored, join_side(levels.select("stratum", "level")), "stratum", "left").fillna({"level": 0})
     failed_rule = F.when(F.col("weakest.levels") < F.col("level"), F.col("weakest.rule"))
     verdicts = {"failed_rule": failed_rule, "kept": ~F.col("base_failed") & failed_rule.isNull()}
     return levelled.withColumns(verdicts).drop("weakest")
 
 
-def keep_good_documents(documents: DataFrame, labels: DataFrame, **options) -> DataFrame:
-    """The rows that ``quality_verdicts`` keeps under these ``options``, with their columns unchanged."""
-    return without(documents, quality_verdicts(documents, labels, **options).where("NOT kept"))
-
-
 def calibrate(holdout: DataFrame, max_false_rejection: float, confidence: float) -> DataFrame:
     """The ``level`` of each ``stratum`` for which one is provably safe, with the evidence for it.
 

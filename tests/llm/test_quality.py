@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerspark.llm.distributions import binomial_cdf
 from ledgerspark.llm.quality import LEVELS, calibrate, keep_good_documents, quality_verdicts, text_statistics
 from tests.llm.brute_force import DOCUMENT_COLUMNS, documents_of, prose, text_counts
-from tests.support import rows
+from tests.support import plan, rows
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -19,6 +19,12 @@ def labels_of(spark, contents):
     return spark.createDataFrame(contents, "doc_id long, quality int")
 
 
+@pytest.fixture
+def judged_in_place(monkeypatch):
+    """Makes the filter treat the labels as few, however small the test's corpus is."""
+    monkeypatch.setattr("ledgerspark.llm.quality.RESCORED_SHARE", 1)
+
+
 def test_statistics_equal_plain_counting(spark):
     chance, pieces = random.Random(2), ["a ", "a ", "a ", "b\n", "a\n", "\n", "#|\v", "🌶\xa0", "\r\n", " "]
     texts = [None, "", "a a a a a", "a a a a a a", *("".join(chance.choices(pieces, k=size)) for size in range(120))]
@@ -63,19 +69,30 @@ def test_more_strata_need_more_evidence(spark):
     assert [rows(frame, "level") for frame in chosen] == [[(LEVELS,)], [(5,), (5,)]]
 
 
-def test_each_stratum_gets_the_cutoff_that_its_labels_allow(spark):
+def test_each_stratum_gets_the_cutoff_that_its_labels_allow(spark, judged_in_place):
     def with_symbols(seed, symbols):
         return prose(seed, 30).replace(" ", f"{symbols} ")
 
     kinds = [("en", "", 1), ("en", "|", 0), ("code", "*", 1), ("code", "###", 0)]
     contents = [(at, with_symbols(at, kinds[at % 4][1]), kinds[at % 4][0], "web") for at in range(480)]
     documents = spark.createDataFrame([*contents, (999, with_symbols(0, "###"), "new", "web")], DOCUMENT_COLUMNS)
-    verdicts = quality_verdicts(documents, labels_of(spark, [(at, kinds[at % 4][2]) for at in range(400)]))
+    labels = labels_of(spark, [(at, kinds[at % 4][2]) for at in range(400)])
+    verdicts = quality_verdicts(documents, labels)
     expected = [(at, at % 2 == 0, "symbols" if at % 2 else None) for at in range(480)]
     assert rows(verdicts, "key.doc_id", "kept", "failed_rule") == [*expected, (999, True, None)]
+    assert rows(keep_good_documents(documents, labels), "doc_id") == rows(verdicts.where("kept"), "key.doc_id")
+
+
+def test_filtering_splits_each_text_once_and_moves_none(spark, odd_documents, judged_in_place, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("ledgerspark.operators.joins.BROADCAST_ROWS", 1)
+    steps = plan(keep_good_documents(odd_documents, labels_of(spark, [(2, 1)])))
+    assert "hashpartitioning" not in steps and steps.count("array_remove(") == 1
 
 
-def test_odd_rows_and_labels_leave_the_base_rule(spark, odd_documents):
+@pytest.mark.parametrize("rescored_share", [0, 1], ids=["joined", "in place"])
+def test_odd_rows_and_labels_leave_the_base_rule(spark, odd_documents, monkeypatch, rescored_share):
+    monkeypatch.setattr("ledgerspark.llm.quality.RESCORED_SHARE", rescored_share)
     kept = keep_good_documents(odd_documents, labels_of(spark, [(1, 1), (1, 0), (2, None), (None, 1), (3, 0)]))
     assert kept.columns == odd_documents.columns
     assert rows(kept, "doc_id", "kept") == [(doc_id, "kept") for doc_id in (None, None, 1, 1, 1, 2, 6)]
@@ -83,3 +100,4 @@ def test_odd_rows_and_labels_leave_the_base_rule(spark, odd_documents):
 
 def test_empty_tables(spark, no_documents):
     assert quality_verdicts(no_documents, labels_of(spark, [])).isEmpty()
+    assert keep_good_documents(no_documents, labels_of(spark, [])).isEmpty()

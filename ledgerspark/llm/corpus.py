@@ -27,12 +27,12 @@ def read_corpus(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def document_key() -> Column:
-    """What tells documents apart: the id and, for rows that share an id or have none, a hash of the text.
+    """What tells documents apart: the id and, for rows that share an id or have none, a 64-bit hash of the text.
 
     Keys are never null. They sort by id, with documents that lack one last.
     """
     doc_id = F.col("doc_id")
-    return F.struct(doc_id.isNull().alias("unnamed"), doc_id, F.hash("text").alias("variant")).alias("key")
+    return F.struct(doc_id.isNull().alias("unnamed"), doc_id, F.xxhash64("text").alias("variant")).alias("key")
 
 
 def packed(documents: DataFrame) -> DataFrame:

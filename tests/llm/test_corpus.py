@@ -1,12 +1,17 @@
-"""Stored steps leave neither shuffle files nor changed settings behind."""
+"""Keys tell documents apart, and stored steps leave neither shuffle files nor changed settings behind."""
 
 import time
 from pathlib import Path
 
-from ledgerspark.llm.corpus import stored
+from ledgerspark.llm.corpus import document_key, stored
 from tests.support import rows
 
 
+def test_many_documents_without_an_id_have_different_keys(spark):
+    unnamed = spark.range(300_000).selectExpr("bigint(NULL) doc_id", "concat('text number ', id, ' of many') text")
+    assert unnamed.select(document_key()).distinct().count() == 300_000
+
+
 def test_a_stored_step_frees_its_shuffle_and_restores_the_session(spark):
     manager = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
 

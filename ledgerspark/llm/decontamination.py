@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from ledgerspark.llm.automaton import SuffixAutomaton
 from ledgerspark.llm.corpus import document_key, packed
 from ledgerspark.llm.spans import cut_marked, merged
-from ledgerspark.llm.words import Words, analysed, folding, lists_of, map_texts, ranges
-from ledgerspark.operators.columns import computed_once, stack
+from ledgerspark.llm.words import Words, folding, lists_of, map_texts, ranges
+from ledgerspark.operators.columns import stack
 from ledgerspark.operators.joins import lookup
 from ledgerspark.workspace import measured
 
@@ -73,8 +73,8 @@ def decontaminate(
     """
     rows, matchers = packed(documents), list(_matchers(benchmark, window, automaton_bytes))
     if len(matchers) == 1:
-        found = computed_once(rows, found=analysed(F.col("doc.text"), matchers[0], _FOUND))
-        marked = found.select("doc", "found.*", _covered_words(F.col("found.spans")).alias("n_hit"))
+        found = map_texts(rows.select("doc", "doc.text"), matchers[0], _FOUND)
+        marked = found.withColumn("n_hit", _covered_words(F.col("spans")))
     else:
         marked = lookup(rows, measured(_gathered(documents, matchers).where("n_hit > 0")), "key", "left")
     is_beyond_repair = (F.col("longest_match") > max_match) | (F.col("n_hit") > max_coverage * F.col("n_words"))

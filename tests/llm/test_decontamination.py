@@ -64,7 +64,9 @@ def test_small_spans_are_cut_and_documents_over_a_limit_go(spark, automaton_byte
 
 def test_one_automaton_matches_each_text_once_and_moves_none(spark, odd_documents):
     steps = plan(decontaminate(odd_documents, benchmark_of(spark, [(1, prose(1, 10))])))
-    assert "Exchange" not in steps and steps.count("FileScan") == steps.count("ArrowEvalPython") == 1
+    matching = [step for step in steps.splitlines() if "MapInArrow" in step and "longest_match" in step]
+    assert "Exchange" not in steps and steps.count("FileScan") == len(matching) == 1
+    assert "EvalPython" not in steps
 
 
 def test_odd_rows_on_both_sides(spark, odd_documents):

@@ -13,13 +13,24 @@ from ledgerspark.workspace import measured
 LEAST_SLICES = 64
 SLICE_ROWS = 50_000
 
-# A prime above any count, so that multiplying by it modulo the count is one-to-one.
-_STRIDE = 2**61 - 1
+# Unrelated primes above any count, so that multiplying by one of them modulo the count is one-to-one: the first
+# after 10**18 times the square roots of 2, 3, 5, 7, 11, 13, 17 and 19.
+_PRIMES = (
+    1414213562373095051, 1732050807568877293, 2236067977499789801, 2645751311064590657,
+    3316624790355399851, 3605551275463989301, 4123105625617660553, 4358898943540673633,
+)
+# Steps of this share of a circle, the golden section, spread any run of them most evenly.
+_IDEAL_STRIDE = 0.382
 
 
 def permuted(index: Column, count: Column, shift: Column | int = 0) -> Column:
-    """A permutation of the numbers from 0 to before ``count`` that sends neighbours apart."""
-    return F.pmod(index.cast("decimal(18,0)") * _STRIDE + shift, count).cast("long")
+    """A permutation of the numbers from 0 to before ``count`` that sends neighbours apart.
+
+    Any one prime leaves a remainder of 1 for some counts, so the stride is the best remainder of several.
+    """
+    remainders = (F.lit(prime) % count for prime in _PRIMES)
+    rated = (F.struct(F.abs(rest - _IDEAL_STRIDE * count).alias("miss"), rest.alias("stride")) for rest in remainders)
+    return F.pmod(index.cast("decimal(18,0)") * F.least(*rated)["stride"] + shift, count).cast("long")
 
 
 def with_positions(frame: DataFrame, group: str, length: Column, ties: Sequence[Column | str] = ()) -> DataFrame:

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerspark.llm.positions import permuted
 from ledgerspark.llm.sharding import assign_shards, jump_hash, shard_of, write_shards
 from tests.llm.brute_force import jump
 from tests.support import plan, rows
@@ -48,6 +49,13 @@ def test_repeats_of_a_key_are_not_neighbours(spark):
     assert all(second - first > 10 for (_, first), (_, second) in zip(places[::2], places[1::2]))
 
 
+def test_neighbours_are_dealt_apart_whatever_the_size_of_the_shard(spark):
+    places = spark.range(7, 1_100).selectExpr("id AS size", "explode(sequence(0, id - 1)) AS at")
+    slot, following = (permuted(F.col("at") + step, F.col("size")) for step in (0, 1))
+    shards = places.groupBy("size").agg(F.count_distinct(slot), F.max(slot) + 1, F.min(F.abs(slot - following)))
+    assert all(size == slots == end and gap > max(1, size // 50) for size, slots, end, gap in rows(shards))
+
+
 def test_a_key_on_half_the_rows_is_spread_over_tasks(spark, monkeypatch, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     monkeypatch.setattr("ledgerspark.llm.positions.SLICE_ROWS", 20)

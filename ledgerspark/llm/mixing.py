@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.corpus import WORD, document_key, packed
+from ledgerspark.llm.corpus import WORD, document_key, packed, stored
 from ledgerspark.llm.distributions import array_sum, multivariate_hypergeometric
 from ledgerspark.llm.positions import permuted, with_positions
 from ledgerspark.operators.columns import computed_once
@@ -24,6 +24,8 @@ from ledgerspark.workspace import measured
 
 # A tree node holds the quotas of about this many sources at most; more sources get several trees.
 SOURCES_PER_TREE = 1_000
+# One task writes about this many copies of a repeated row at most.
+COPIES_PER_TASK = 20_000
 _BLOCKS_PER_ROW = 4_096
 
 
@@ -48,11 +50,20 @@ class Mix:
         """One row per copy: its ``shard``, its ``order`` there, and the document's columns in the struct ``doc``.
 
         Texts move once: the join scatters every shard over all tasks at random, and each task sorts what it holds.
+        If the input repeats a row so often that one task should not write all its copies, they move a second time.
         """
+        keys, draws = ["key", "origin"], self.draws
         rows = packed(documents).withColumn("origin", F.struct("doc.source"))
-        distinct = keep_first(rows, ["key", "origin"], [F.to_json(F.col("doc").dropFields("text"))])
-        copies = distinct.join(self.draws, ["key", "origin"]).select("shard", "order", "doc")
-        return copies.sortWithinPartitions("shard", "order")
+        distinct = keep_first(rows, keys, [F.to_json(F.col("doc").dropFields("text"))])
+        needed = F.ceil(F.count("*") / COPIES_PER_TASK).alias("tasks")
+        crowded = stored(draws.groupBy(*keys).agg(needed).where("tasks > 1"))
+        if not crowded.isEmpty():
+            tasks = F.coalesce("tasks", F.lit(1))
+            every_salt = F.explode(F.sequence(F.lit(0), tasks - 1))
+            distinct = distinct.join(crowded, keys, "left").withColumn("salt", every_salt)
+            draws = lookup(draws, crowded, keys, "left").withColumn("salt", F.pmod("order", tasks))
+            keys = [*keys, "salt"]
+        return distinct.join(draws, keys).select("shard", "order", "doc").sortWithinPartitions("shard", "order")
 
 
 def plan_mix(

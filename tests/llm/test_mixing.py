@@ -52,6 +52,16 @@ def test_what_a_source_cannot_give_goes_to_the_others_by_weight(spark):
     assert rows(mix.apply(documents).groupBy("shard").count()) == [(shard, 65) for shard in range(4)]
 
 
+def test_the_copies_of_a_much_repeated_row_are_spread_over_tasks(spark, monkeypatch, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("ledgerspark.llm.mixing.COPIES_PER_TASK", 20)
+    documents = spark.range(600).selectExpr("if(id < 300, 0, id) AS doc_id", "'some words' AS text", "'web' AS source")
+    copies = plan_mix(documents, cyclic_weights(documents, [1]), budget=2, max_epochs=2, shards=1).apply(documents)
+    places = rows(copies, "doc.doc_id", "spark_partition_id()")
+    assert Counter(doc_id for doc_id, _ in places) == {0: 600} | dict.fromkeys(range(300, 600), 2)
+    assert len({task for doc_id, task in places if doc_id == 0}) > 4
+
+
 def test_odd_rows_and_weights(spark, odd_documents):
     weights = spark.createDataFrame(
         [("web", 1), ("web", 1), (None, 1), ("books", None), ("gone", 9)], "source string, weight int"

@@ -4,8 +4,8 @@ The pages' blocks are concatenated into one stream of tokens. Its suffix array g
 pages share, and blocks that such runs cover are the host's boilerplate. What is left is kept, unless the markup calls
 it furniture: reader comments are unique text, and a host with one page has nothing to compare.
 
-A large host is dealt at random into *cohorts* of bounded size. Its template shows in each of them, so every page is
-judged in the same way and no task holds a whole host.
+A large host is dealt into *cohorts* of bounded size, so that no task holds a whole host. They are units of work only:
+their counts of runs and their totals per slot are added up, and every block is judged on those of its whole host.
 """
 
 from dataclasses import dataclass
@@ -13,14 +13,26 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.addresses import host_of
-from ledgerspark.llm.corpus import join_side
+from ledgerspark.llm.corpus import join_side, stored
 from ledgerspark.llm.html_blocks import DECLARED, FURNITURE, read_blocks
+from ledgerspark.llm.shingles import scrambled
 from ledgerspark.llm.suffix_array import pages_sharing
 from ledgerspark.llm.words import Words, bounds_of, lists_of, map_texts, ranges
+from ledgerspark.operators.joins import lookup
+
+# A task adds up about as many runs as this many cohorts have.
+COHORTS_PER_BUCKET = 4
+
+_UNIT = ["host", "cohort", "piece"]
+_UNIT_COLUMNS = "host string, cohort long, piece long"
+_RUN_COLUMNS = "runs array<long>, pages array<long>"
+_SLOT_TOTALS = ["chars", "repeated_chars", "article_repeated_chars"]
+_RUN_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -55,71 +67,182 @@ def extract_main_text(
     Blocks keep their order and are joined by line breaks. Null html, or a page of nothing but furniture, gives an
     empty text. Pages of any length are read whole, and broken markup as far as it goes. Pages without a host form one
     host. Repeated rows and copies of a page count as one page, so they do not make each other boilerplate. Other
-    columns are ignored, and no rows give no rows.
+    columns are ignored, and no rows give no rows. Equal pages, and equal runs of different cohorts, are recognised by
+    64-bit hashes. The cohort sizes shape the work and change no result.
     """
     if rule.run_tokens != article_rule.run_tokens:
         raise ValueError("both rules must use the same run length")
 
-    def extract(cohort: pa.Table) -> pa.Table:
-        blocks = _Cohort(cohort, rule.run_tokens)
-        is_template = blocks.template(rule, article_rule)
+    def count_runs(cohort: pa.Table) -> pa.Table:
+        runs, counts = _Cohort(cohort, rule, article_rule).run_counts()
+        buckets = runs % -(-cohort["cohorts"][0].as_py() // COHORTS_PER_BUCKET)
+        first, lists = _run_lists(buckets, runs, counts)
+        return _of_unit(cohort, {"bucket": buckets[first], **lists})
+
+    def total_slots(cohort: pa.Table, host_runs: pa.Table) -> pa.Table:
+        blocks = _Cohort(cohort, rule, article_rule)
+        return _of_unit(cohort, blocks.slot_totals(blocks.sharing_from(host_runs)))
+
+    def extract(cohort: pa.Table, of_host: pa.Table) -> pa.Table:
+        blocks = _Cohort(cohort, rule, article_rule)
+        if cohort["cohorts"][0].is_valid:
+            sharing, host_pages = blocks.sharing_from(of_host), cohort["host_pages"][0].as_py()
+            slots = of_host.filter(pc.is_valid(of_host["slot"])).sort_by("slot")
+            totals = {name: slots[name].to_numpy() for name in _SLOT_TOTALS}
+        else:
+            sharing, host_pages = blocks.own_sharing(), len(cohort["content"].unique())
+            totals = blocks.slot_totals(sharing)
+        is_template = blocks.template(sharing, totals, host_pages)
         texts = blocks.joined(~is_template & (blocks.roles != FURNITURE))
         result = cohort.select(["page_id", "url"]).append_column("text", texts)
         return result.append_column("template_chars", pa.array(blocks.chars_per_page(is_template)))
 
     hosted = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), F.col("html").alias("text"))
-    needed = F.ceil(F.greatest(F.count("*") / cohort_pages, F.sum(F.octet_length("text")) / cohort_bytes))
-    large_hosts = join_side(hosted.groupBy("host").agg(needed.alias("cohorts")).where("cohorts > 1"))
-    dealt = hosted.withColumn("draw", F.xxhash64("page_id", "url", "text"))
-    parsed = map_texts(dealt, _parse, "text string, slots array<int>, roles array<tinyint>")
-    cohort = F.pmod("draw", F.coalesce("cohorts", F.lit(1)))
-    cohorts = parsed.join(large_hosts, "host", "left").withColumn("cohort", cohort).drop("draw", "cohorts")
+    sized = hosted.withColumns({"draw": F.xxhash64("page_id", "url", "text"), "bytes": F.octet_length("text")})
+    parsed = stored(map_texts(sized, _parse, "text string, slots array<int>, roles array<tinyint>, content long"))
+    dealt = _dealt(parsed, cohort_pages, cohort_bytes)
+
+    # A host of one cohort has all its counts in one task already.
+    large = dealt.where("cohorts > 1").drop("page_id", "url").groupBy(*_UNIT)
+    counted = large.applyInArrow(count_runs, f"{_UNIT_COLUMNS}, bucket long, {_RUN_COLUMNS}")
+    runs = stored(_host_runs(counted, min(rule.pages, article_rule.pages)))
+    slot_columns = ", ".join(f"{name} long" for name in ("slot", *_SLOT_TOTALS))
+    slots = stored(large.cogroup(runs.groupBy(*_UNIT)).applyInArrow(total_slots, f"{_UNIT_COLUMNS}, {slot_columns}"))
+    sums = slots.groupBy("host", "slot").agg(*(F.sum(name).alias(name) for name in _SLOT_TOTALS))
+    of_hosts = runs.unionByName(lookup(slots.drop(*_SLOT_TOTALS), sums, ["host", "slot"]), allowMissingColumns=True)
+
     schema = hosted.select("page_id", "url").schema.add("text", "string").add("template_chars", "long")
-    return cohorts.groupBy("host", "cohort").applyInArrow(extract, schema)
+    return dealt.groupBy(*_UNIT).cogroup(of_hosts.groupBy(*_UNIT)).applyInArrow(extract, schema)
 
 
-def _parse(pages: list[bytes]) -> tuple[list, list, list]:
+def _parse(pages: list[bytes]) -> tuple[list, list, list, list]:
     parsed = [read_blocks(page.decode(errors="replace")) for page in pages]
+    contents = ("\n".join(block.text for block in blocks if block.role != FURNITURE) for blocks in parsed)
     return (
         ["\n".join(block.text for block in blocks) for blocks in parsed],
         [[block.slot for block in blocks] for blocks in parsed],
         [[block.role for block in blocks] for blocks in parsed],
+        [xxhash.xxh3_64_intdigest(content.encode()) - 2**63 for content in contents],
     )
 
 
+def _dealt(parsed: DataFrame, cohort_pages: int, cohort_bytes: int) -> DataFrame:
+    """Add each page's ``cohort`` and ``piece``, and for a large host its ``cohorts`` and distinct ``host_pages``.
+
+    Copies of a page share a cohort, so the cohorts' counts of distinct pages add up. Copies that are too many for one
+    task are a cohort of their own, in several pieces.
+    """
+    needed = F.ceil(F.greatest(F.col("rows") / cohort_pages, F.col("bytes") / cohort_bytes))
+    copies = stored(parsed.groupBy("host", "content").agg(F.count("*").alias("rows"), F.sum("bytes").alias("bytes")))
+    hosts = copies.groupBy("host").agg(
+        F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes"), F.count("*").alias("host_pages")
+    )
+    large_hosts = join_side(hosts.select("host", "host_pages", needed.alias("cohorts")).where("cohorts > 1"))
+    much_copied = join_side(copies.select("host", "content", needed.alias("pieces")).where("pieces > 1"))
+    shared_cohort = F.pmod("content", F.coalesce("cohorts", F.lit(1)))
+    places = {
+        "cohort": F.when(F.isnull("pieces"), shared_cohort).otherwise(F.col("content")),
+        "piece": F.pmod("draw", F.coalesce("pieces", F.lit(1))),
+    }
+    joined = parsed.join(large_hosts, "host", "left").join(much_copied, ["host", "content"], "left")
+    return joined.withColumns(places).drop("draw", "bytes", "pieces")
+
+
+def _host_runs(counted: DataFrame, least_pages: int) -> DataFrame:
+    """For every piece of a cohort, its ``runs`` that ``least_pages`` of the host have, with the host's ``pages``."""
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        runs, counts = (pc.list_flatten(bucket[name]).to_numpy() for name in ("runs", "pages"))
+        senders = np.repeat(np.arange(len(bucket)), pc.list_value_length(bucket["runs"]).to_numpy())
+        cohorts = np.unique(bucket["cohort"].to_numpy(), return_inverse=True)[1][senders]
+        numbers = np.unique(runs, return_inverse=True)[1]
+        # The pieces of a cohort hold copies of one page, which counts once.
+        once = np.unique(cohorts * len(runs) + numbers, return_index=True)[1]
+        totals = np.bincount(numbers[once], counts[once]).astype(np.int64)[numbers]
+        is_repeated = totals >= least_pages
+        senders = senders[is_repeated]
+        first, lists = _run_lists(senders, runs[is_repeated], totals[is_repeated])
+        return pa.table({name: bucket[name].take(senders[first]) for name in _UNIT} | lists)
+
+    return counted.groupBy("host", "bucket").applyInArrow(add_up, f"{_UNIT_COLUMNS}, {_RUN_COLUMNS}")
+
+
+def _run_lists(groups: np.ndarray, runs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, dict[str, pa.Array]]:
+    """For each distinct one of ``groups``: where it first stands, and the lists of its runs and of their counts."""
+    order = np.argsort(groups, kind="stable")
+    bounds = np.flatnonzero(np.diff(groups[order], prepend=-1, append=-2))
+    return order[bounds[:-1]], {"runs": lists_of(runs[order], bounds), "pages": lists_of(counts[order], bounds)}
+
+
+def _of_unit(cohort: pa.Table, columns: dict[str, np.ndarray | pa.Array]) -> pa.Table:
+    rows = len(next(iter(columns.values())))
+    return pa.table({name: pa.repeat(cohort[name][0], rows) for name in _UNIT} | columns)
+
+
 class _Cohort:
-    """The blocks of some pages of one host, and for each token how many pages share the run that starts there."""
+    """The blocks of some pages of one host, as one stream of tokens.
 
-    def __init__(self, pages: pa.Table, run_tokens: int):
+    A ``sharing`` says for each token how many pages have the run that starts there. No run goes beyond its page.
+    """
+
+    def __init__(self, pages: pa.Table, rule: TemplateRule, article_rule: TemplateRule):
         texts = [line for page in pages["text"].cast(pa.binary()).to_pylist() if page for line in page.split(b"\n")]
         self._texts = pa.array(texts, pa.string())
         self._chars = pc.utf8_length(self._texts).to_numpy()
         self._page_bounds = bounds_of(pc.list_value_length(pages["slots"]).to_numpy())
         self._pages = np.repeat(np.arange(len(pages)), np.diff(self._page_bounds))
-        self._slots = np.unique(pc.list_flatten(pages["slots"]).to_numpy(), return_inverse=True)[1]
+        self._slot_keys, self._slots = np.unique(pc.list_flatten(pages["slots"]).to_numpy(), return_inverse=True)
         self.roles = pc.list_flatten(pages["roles"]).to_numpy()
-
-        contents = self.joined(self.roles != FURNITURE).dictionary_encode()
-        self._distinct_pages = len(contents.dictionary)
-        self._run_tokens = run_tokens
+        self._contents = np.unique(pages["content"].to_numpy(), return_inverse=True)[1]
+        self._rule, self._article_rule, self._run_tokens = rule, article_rule, rule.run_tokens
 
         # A block is led by tokens for its slot: one, or as many as make a short block a whole run.
-        words = Words(texts)
-        word_counts = np.diff(words.bounds)
-        self._lengths = np.maximum(word_counts + 1, run_tokens)
+        self._words = Words(texts)
+        word_counts = np.diff(self._words.bounds)
+        self._lengths = np.maximum(word_counts + 1, self._run_tokens)
         self._bounds = bounds_of(self._lengths)
-        tokens = np.repeat(len(words.vocabulary) + self._slots, self._lengths)
         self._word_starts = self._bounds[1:] - word_counts
-        tokens[ranges(self._word_starts, word_counts)] = words.ids
-        owners = np.repeat(contents.indices.to_numpy()[self._pages], self._lengths)
-        self._sharing = pages_sharing(tokens, owners, run_tokens)
+        self._page_edges = edges = self._bounds[self._page_bounds]
+        self._run_starts = ranges(edges[:-1], np.maximum(np.diff(edges) - self._run_tokens + 1, 0))
+
+    def own_sharing(self) -> np.ndarray:
+        """The sharing among these pages alone. In the suffix array, the token 0 ends each page."""
+        tokens = 1 + self._stream(len(self._words.vocabulary) + self._slots, self._words.ids)
+        ended = np.insert(tokens, self._page_edges[1:], 0)
+        owners = np.repeat(self._contents, np.diff(self._page_edges) + 1)
+        return self._at_run_starts(pages_sharing(ended, owners, self._run_tokens)[ended > 0][self._run_starts])
 
-    def template(self, rule: TemplateRule, article_rule: TemplateRule) -> np.ndarray:
+    def run_counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of every distinct run, however rare, and how many of these pages have it."""
+        runs, first = np.unique(self._run_hashes(), return_index=True)
+        return runs, self.own_sharing()[self._run_starts[first]]
+
+    def sharing_from(self, listed: pa.Table) -> np.ndarray:
+        """The sharing by lists of ``runs`` and their ``pages``; 0 for a run that is in none."""
+        runs, counts = (pc.list_flatten(listed[name]).combine_chunks() for name in ("runs", "pages"))
+        return self._at_run_starts(counts.take(pc.index_in(self._run_hashes(), runs)).fill_null(0).to_numpy())
+
+    def slot_totals(self, sharing: np.ndarray) -> dict[str, np.ndarray]:
+        """For each ``slot`` in rising order, its characters, and those in blocks that either rule finds repeated."""
+        repeated = (self._covered(sharing, rule.pages) >= rule.coverage for rule in (self._rule, self._article_rule))
+        sums = (np.bincount(self._slots, self._chars * chosen).astype(np.int64) for chosen in (True, *repeated))
+        return {"slot": self._slot_keys.astype(np.int64), **dict(zip(_SLOT_TOTALS, sums))}
+
+    def template(self, sharing: np.ndarray, totals: dict[str, np.ndarray], host_pages: int) -> np.ndarray:
         """Which blocks are boilerplate. An article that would lose most of its text is a near copy, and stays."""
+
+        def boilerplate(rule: TemplateRule, repeated_chars: np.ndarray) -> np.ndarray:
+            is_repeated = self._covered(sharing, rule.pages) >= rule.coverage
+            is_everywhere = self._covered(sharing, max(rule.pages, rule.host_share * host_pages)) >= rule.coverage
+            repeated_share = repeated_chars / totals["chars"]
+            return is_everywhere | (is_repeated & (repeated_share[self._slots] >= rule.slot_share))
+
         is_declared = self.roles == DECLARED
-        in_articles = is_declared & self._boilerplate(article_rule)
-        is_near_copy = self.chars_per_page(in_articles) > article_rule.coverage * self.chars_per_page(is_declared)
-        return np.where(is_declared, in_articles & ~is_near_copy[self._pages], self._boilerplate(rule))
+        in_articles = is_declared & boilerplate(self._article_rule, totals["article_repeated_chars"])
+        most_chars = self._article_rule.coverage * self.chars_per_page(is_declared)
+        is_near_copy = self.chars_per_page(in_articles) > most_chars
+        elsewhere = boilerplate(self._rule, totals["repeated_chars"])
+        return np.where(is_declared, in_articles & ~is_near_copy[self._pages], elsewhere)
 
     def joined(self, chosen: np.ndarray) -> pa.Array:
         """The text of each page's ``chosen`` blocks."""
@@ -128,15 +251,27 @@ class _Cohort:
     def chars_per_page(self, chosen: np.ndarray) -> np.ndarray:
         return np.diff(bounds_of(self._chars * chosen)[self._page_bounds])
 
-    def _boilerplate(self, rule: TemplateRule) -> np.ndarray:
-        is_repeated = self._covered(rule.pages) >= rule.coverage
-        is_everywhere = self._covered(max(rule.pages, rule.host_share * self._distinct_pages)) >= rule.coverage
-        repeated_share = np.bincount(self._slots, self._chars * is_repeated) / np.bincount(self._slots, self._chars)
-        return is_everywhere | (is_repeated & (repeated_share[self._slots] >= rule.slot_share))
+    def _stream(self, of_slots: np.ndarray, of_words: np.ndarray) -> np.ndarray:
+        tokens = np.repeat(of_slots, self._lengths)
+        tokens[ranges(self._word_starts, np.diff(self._words.bounds))] = of_words
+        return tokens
+
+    def _run_hashes(self) -> np.ndarray:
+        """A hash of the run at each start, the same in every cohort."""
+        tokens = self._stream(scrambled(self._slot_keys.astype(np.uint64) + 1)[self._slots], self._words.hashes())
+        hashes = np.zeros(max(len(tokens) - self._run_tokens + 1, 0), np.uint64)
+        for step in range(self._run_tokens):
+            hashes = hashes * _RUN_MULTIPLIER + tokens[step : step + len(hashes)]
+        return scrambled(hashes[self._run_starts]).view(np.int64)
+
+    def _at_run_starts(self, counts: np.ndarray) -> np.ndarray:
+        sharing = np.zeros(self._bounds[-1], np.int64)
+        sharing[self._run_starts] = counts
+        return sharing
 
-    def _covered(self, least_pages: float) -> np.ndarray:
+    def _covered(self, sharing: np.ndarray, least_pages: float) -> np.ndarray:
         """The share of each block's words that lie in a run which this many pages have."""
-        started = np.cumsum(self._sharing >= least_pages)
+        started = np.cumsum(sharing >= least_pages)
         ended = np.concatenate([np.zeros(self._run_tokens, np.int64), started])[: len(started)]
         covered = bounds_of(started > ended)
         return (covered[self._bounds[1:]] - covered[self._word_starts]) / (self._bounds[1:] - self._word_starts)

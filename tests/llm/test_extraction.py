@@ -74,6 +74,30 @@ def test_a_template_without_telling_markup_is_found_by_its_repeats(spark, cohort
     assert extracted(spark, sites, cohort_pages=cohort_pages) == [*expected, prose(900, 12)]
 
 
+@pytest.mark.parametrize("cohort_pages", [1_000, 128, 7])
+def test_rotating_notices_are_counted_over_the_whole_host(spark, cohort_pages):
+    def page(at):
+        return f"<div class=b>{prose(1_000 + at % 100, 15)}</div><div class=c>{prose(at, 40)}</div>"
+
+    sites = {"thrice.example": list(map(page, range(300))), "twice.example": list(map(page, range(200)))}
+    assert extracted(spark, sites, cohort_pages=cohort_pages) == [
+        *(prose(at, 40) for at in range(300)),
+        *(f"{prose(1_000 + at % 100, 15)}\n{prose(at, 40)}" for at in range(200)),
+    ]
+
+
+def test_copies_spread_over_many_tasks_count_as_one_page(spark):
+    copies = [f"<nav>{at}</nav><div class=b>{prose(9, 15)}</div><div>{prose(at % 2, 30)}</div>" for at in range(20)]
+    third = f"<div class=b>{prose(9, 15)}</div><div>{prose(2, 30)}</div>"
+    sites = {"two.example": [*copies, None, ""], "three.example": [*copies, third]}
+    assert extracted(spark, sites, cohort_pages=1) == [
+        *(f"{prose(9, 15)}\n{prose(at % 2, 30)}" for at in range(20)),
+        *["", ""],
+        *(prose(at % 2, 30) for at in range(20)),
+        prose(2, 30),
+    ]
+
+
 def test_a_notice_in_every_article_goes_but_copies_of_an_article_stay(spark):
     sites = {
         "notices.example": [f"<article><p>{prose(at, 30)}<p>{prose(99, 9)}</article>" for at in range(10)],

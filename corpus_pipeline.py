@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.llm.corpus import read_corpus
 from ledgerspark.llm.decontamination import decontaminate
-from ledgerspark.llm.jobs import NEAR_DUPLICATE_SIMILARITY, SHARDS, production_mix
+from ledgerspark.llm.jobs import SHARDS, production_mix
 from ledgerspark.llm.near_duplicates import drop_near_duplicates
 from ledgerspark.llm.quality import keep_good_documents
 from ledgerspark.llm.sharding import assign_shards, write_shards
 from ledgerspark.session import build_session
 from ledgerspark.workspace import measured
 
+# Documents from this Jaccard similarity on are near copies, of which a training mix takes one.
+NEAR_COPY_SIMILARITY = 0.8
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, null and empty texts included."""
@@ -27,7 +30,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the lowest id of every group of near duplicates, and one of any repeated rows."""
-    return drop_near_duplicates(docs, NEAR_DUPLICATE_SIMILARITY)
+    return drop_near_duplicates(docs, NEAR_COPY_SIMILARITY)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import corpus_pipeline
 from ledgerspark.llm import jobs, sql_checks
 from ledgerspark.llm.corpus import read_corpus
 from ledgerspark.workspace import measured
-from tests.llm.brute_force import benchmark_hits, lowest_linked, shingles_in, text_counts
+from tests.llm.brute_force import benchmark_hits, documents_of, lowest_linked, prose, shingles_in, text_counts
 from tests.support import assert_same_rows, rows
 
 
@@ -61,7 +61,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, sample_data):
 
     kept = rows(jobs.document_quality(spark, folder).where("kept"), "doc_id")
     assert good == [row for row in raw if row[:1] in kept] != raw
-    lowest = lowest_linked([shingles_in(row[1]) for row in good], "0.85")
+    lowest = lowest_linked([shingles_in(row[1]) for row in good], "0.8")
     assert distinct == [row for at, row in enumerate(good) if lowest[at] == at] != good
     items = {item["item_id"]: item["text"] for item in stored(folder, "benchmark")}
     assert clean == [row for row in distinct if not benchmark_hits(row[1], items)[1]] != distinct
@@ -70,6 +70,14 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, sample_data):
     assert words[1] == pytest.approx(1.5 * words[0], rel=0.03) and sharded == mixed
 
 
+def test_the_pipeline_drops_near_copies_that_the_group_report_keeps_apart(spark, tmp_path):
+    # Of the 100 shingles of a long text, its shortened copy has 80 in the first pair and 79 in the second.
+    documents = documents_of(spark, [prose(0, 104), prose(0, 84), prose(1, 104), prose(1, 83)])
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    assert rows(corpus_pipeline.keep_one_of_each_group(spark, documents, str(tmp_path)), "doc_id") == [(0,), (2,), (3,)]
+    assert jobs.near_duplicate_groups(spark, str(tmp_path)).where("kept").count() == 4
+
+
 @pytest.mark.parametrize(("chosen", "ids"), [("true", {None, 1, 6}), ("false", set())])
 def test_the_pipeline_takes_odd_rows_and_empty_tables(spark, corpus, odd_documents, tmp_path, chosen, ids):
     odd_documents.where(chosen).write.parquet(f"{tmp_path}/documents.parquet")

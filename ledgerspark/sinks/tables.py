@@ -19,7 +19,7 @@ from ledgerspark.operators.upsert import upsert, would_change
 from ledgerspark.storage import Location, read_parquet
 from ledgerspark.workspace import measured
 
-# After this many changes their folders are merged into one per partition, and so on for every power of it.
+# Once in this many changes, the rows that stay are read and written anew, into one folder per partition.
 COMPACTION_STEP = 16
 
 
@@ -79,8 +79,9 @@ class StoredTable:
 
         written = self._write(rows, version + 1)
         if written or not (version and unless_empty):
-            folders = self._compacted(kept, rows.schema, version + 1) | written
-            listing = {"schema": rows.schema.jsonValue(), "folders": folders}
+            if (version + 1) % COMPACTION_STEP == 0 and len(kept) > len(set(kept.values())):
+                kept = self._write(self._read(rows.schema, kept), version + 1)
+            listing = {"schema": rows.schema.jsonValue(), "folders": kept | written}
             self._versions.add_file(f"{version + 1:06d}.json", json.dumps(listing))
         return self._read(rows.schema, written)
 
@@ -129,15 +130,6 @@ class StoredTable:
         parts = [name for name in (self.root / data).names() if name.startswith("_part=")]
         return {f"{data}/{name}": name.removeprefix("_part=") for name in parts}
 
-    def _compacted(self, folders: dict[str, str], schema: StructType, version: int) -> dict[str, str]:
-        """Merge recent folders when it is due, so that their number grows with the logarithm of the changes."""
-        span = 1
-        while version % (span * COMPACTION_STEP) == 0:
-            span *= COMPACTION_STEP
-        older = {folder: part for folder, part in folders.items() if int(folder.split("-")[1]) <= version - span}
-        recent = folders.keys() - older.keys()
-        return older | self._write(self._read(schema, recent), version) if len(recent) > 1 else folders
-
     def _read(self, schema: StructType, folders: Collection[str]) -> DataFrame:
         return read_parquet(self.spark, schema, [f"{self.root.path}/{folder}" for folder in folders])
 

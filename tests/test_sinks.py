@@ -89,6 +89,15 @@ def test_many_appends_leave_few_folders(spark, output, monkeypatch):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
 
 
+def test_compaction_leaves_one_folder_per_partition_of_the_earlier_rows(spark, output, monkeypatch):
+    monkeypatch.setattr("ledgerspark.sinks.tables.COMPACTION_STEP", 3)
+    table, added = StoredTable(spark, str(output), by_month("day")), list(enumerate([MARCH, APRIL] * 3))
+    for row in added:
+        table.append(spark.createDataFrame([row], "id int, day date"))
+    folders = {Path(file).parent for file in table.read().inputFiles()}
+    assert rows(table.read()) == added and len(folders) == 3
+
+
 @pytest.mark.parametrize("largest_plain", [2**32 - 2, 20])
 def test_pieces_make_an_archive_with_plain_or_long_fields(largest_plain):
     stream, members = io.BytesIO(), {"a": ["面馆 " * 999, "", "🌶"], "b/c": ["x"], "none": []}

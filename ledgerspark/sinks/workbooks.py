@@ -5,6 +5,7 @@ compresses and checksums the rows that it holds, and the last step only streams
 """
 
 import io
+import math
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -20,7 +21,7 @@ from pyspark.sql.types import NumericType
 
 from ledgerspark.functions.text import unless_empty
 from ledgerspark.operators.columns import quoted, stack
-from ledgerspark.operators.ranking import Order, number_within
+from ledgerspark.operators.ranking import Order, number_rows, number_within
 from ledgerspark.sinks.archive import Archive, Piece
 from ledgerspark.sinks.reports import free_path
 from ledgerspark.sinks.xlsx import ENTITIES, add_contents, add_sheet, column_letters, packed_rows, sheet_member
@@ -95,17 +96,34 @@ def file_stem(name: Column, identity: Column | None = None) -> Column:
     return F.format_string("%s-%s", readable, F.substring(F.sha2(name if identity is None else identity, 256), 1, 20))
 
 
-def write_workbook(frame: DataFrame, folder: str, name: str) -> str:
-    """Write a whole table, in its present order, as one workbook in ``folder/name``. Returns the file's path."""
+def write_workbook(frame: DataFrame, folder: str, name: str, rows_per_book: int = ROWS_PER_SHEET) -> str:
+    """Write a whole table, in its present order, as a workbook in ``folder/name``. Returns the file's path.
+
+    More than ``rows_per_book`` rows make several numbered workbooks, which tasks write side by side. The path returned
+    is then that of their folder.
+    """
+    if rows_per_book < 1:
+        raise ValueError("a workbook holds at least 1 row")
     tags = [F.lit(name).alias("book"), F.lit("Report").alias("sheet")]
-    sheets = frame.sparkSession.range(1).select(*tags, F.lit(frame.columns).alias("headers"))
     rows = frame.select(
         *tags,
         F.array(*(F.col(quoted(column)).cast("string") for column in frame.columns)).alias("cells"),
         F.lit([isinstance(field.dataType, NumericType) for field in frame.schema]).alias("numeric"),
         F.monotonically_increasing_id().alias("place"),
     )
-    return write_workbooks(sheets, checkpointed(rows), ["place"], folder, name).first().path
+    rows = checkpointed(rows)
+    books = max(1, math.ceil(rows.count() / rows_per_book))
+    sheets = frame.sparkSession.range(books).select("id", *tags, F.lit(frame.columns).alias("headers"))
+    if books == 1:
+        return write_workbooks(sheets, rows, ["place"], folder, name).first().path
+
+    def numbered(index: Column) -> Column:
+        return F.format_string(f"%0{len(str(books))}d %s", index + 1, "book")
+
+    book = numbered(F.expr(f"(row_no - 1) div {rows_per_book}"))
+    rows = number_rows(rows, ["place"], "row_no").withColumn("book", book)
+    manifest = write_workbooks(sheets.withColumn("book", numbered(F.col("id"))), rows, ["place"], folder, name)
+    return manifest.first().path.rpartition("/")[0]
 
 
 def written_rows(manifest: DataFrame, rows_per_sheet: int = ROWS_PER_SHEET) -> DataFrame:

@@ -19,6 +19,26 @@ def test_column_letters_are_the_same_in_spark_and_python(spark):
     ]
 
 
+def test_a_large_result_becomes_numbered_workbooks_written_by_several_tasks(spark, output, monkeypatch, configure):
+    writers = spark.sparkContext.accumulator(0)
+
+    def counted(folders, batches, assemble=sink._assemble):
+        manifests = list(assemble(folders, batches))
+        writers.add(bool(manifests))
+        yield from manifests
+
+    monkeypatch.setattr(sink, "_assemble", counted)
+    # Spark would put books of so few bytes into one task.
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    result = spark.range(32).orderBy("id", ascending=False)
+    assert sink.write_workbook(result, str(output), "books", rows_per_book=3).endswith(f"{output}/books")
+    lines = [[str(number)] for number in reversed(range(32))]
+    assert [stored_workbook(str(path)) for path in sorted(output.glob("books/*.xlsx"))] == [
+        {"Report": [["id"], *lines[start : start + 3]]} for start in range(0, 32, 3)
+    ]
+    assert writers.value > 1
+
+
 def test_baseline_workbooks_hold_the_combined_baseline(spark, sample_data):
     data = sample_data / "sf0.01"
     expected = duckdb_over(data).sql(

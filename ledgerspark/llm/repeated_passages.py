@@ -2,13 +2,14 @@
 
 Paragraphs are matched by MinHash banding, confirmed by their exact Jaccard similarity and clustered into connected
 components. A passage pasted into the middle of otherwise different paragraphs leaves those dissimilar, so *excerpts*
-take part in the clustering too: runs of words chosen by winnowing (Schleimer et al., SIGMOD 2003), in such a way that
-all copies of a long passage have at least one excerpt in common.
+are matched too: runs of words chosen by winnowing (Schleimer et al., SIGMOD 2003), in such a way that all copies of
+a long passage have at least one excerpt in common. Shared excerpts are only *seeds*. Around each, the run that starts
+at every word is matched against all earlier copies, which extends the match to the real ends of the repeat.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.corpus import document_key, join_side, stored
@@ -18,9 +19,12 @@ from ledgerspark.llm.spans import cut_spans
 from ledgerspark.llm.words import Words, bounds_of, folding, lists_of, map_texts, ranges
 from ledgerspark.operators.joins import lookup
 
+# The runs around seeds are matched in this many parts, one after another, so that fewer shuffle files exist at once.
+RUN_PARTS = 4
+
 _UNITS = """
     paragraphs array<struct<start: int, end: int, node: long, bands: array<long>>>,
-    excerpts array<struct<start: int, end: int, node: long>>"""
+    excerpts array<struct<word: int, node: long>>"""
 
 
 def remove_repeated_passages(
@@ -36,8 +40,8 @@ def remove_repeated_passages(
     A paragraph is a line of ``paragraph_words`` words or more. Paragraphs are linked if their five-word shingles,
     ignoring the case of A-Z, have a Jaccard similarity of ``threshold`` or more; a pair right at the threshold is
     found with the chance ``recall``. A cluster stays in its first document only. Besides, a verbatim repeat of
-    ``passage_words`` words or more is always cut, wherever it starts, except for less than half that many words at
-    either end. Repeats from half that length on may be cut too. Equal text is recognised by a 64-bit hash.
+    ``passage_words`` words or more is always cut from its first word to its last, wherever it starts. Repeats from
+    half that length on may be cut too. Equal text is recognised by a 64-bit hash.
 
     Null and empty texts stay as they are, and texts of any length are read whole. Rows with the same id never cut
     each other, so repeats within a document and repeated rows stay. Rows without an id come last. Other columns
@@ -57,7 +61,12 @@ def remove_repeated_passages(
         paragraphs.select("node", "bands"), lambda nodes: _paragraph_sets(texts, paragraphs, nodes), threshold
     )
     clustered = lookup(paragraphs.drop("bands"), groups, "node", "left").withColumn("node", F.coalesce("root", "node"))
-    repeats = _later_copies(clustered.drop("root").unionByName(units.select("key", F.inline("excerpts"))))
+    runs = stored(_runs_around_seeds(texts, units.select("key", F.inline("excerpts")), passage_words))
+    spans = _later_copies(clustered)
+    for part in range(RUN_PARTS):
+        of_part = runs.select("key", F.inline("runs")).where(F.pmod("node", F.lit(RUN_PARTS)) == part)
+        spans = spans.unionByName(stored(_passages(_later_copies(of_part))))
+    repeats = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     cut = cut_spans(documents, stored(repeats))
     return cut.select(F.col("doc").withField("removed", F.col("removed")).alias("doc")).select("doc.*")
 
@@ -87,7 +96,39 @@ def _excerpts(words: Words, hasher: RunHasher, passage_words: int) -> pa.Array:
     # Where a few words repeat over and over, every position is chosen; one equal excerpt per width is enough.
     changes = [np.diff(mark, prepend=-1) != 0 for mark in (first // width, words.text_of(first))]
     first = first[changes[0] | changes[1] | (hashes[first] != np.roll(hashes[first], 1))]
-    return _per_text(words, first, first + width, node=hashes[first].view(np.int64))
+    within_text = (first - words.bounds[words.text_of(first)]).astype(np.int32)
+    excerpts = pa.StructArray.from_arrays([within_text, hashes[first].view(np.int64)], ["word", "node"])
+    return lists_of(excerpts, np.searchsorted(first, words.bounds))
+
+
+def _runs_around_seeds(texts: DataFrame, excerpts: DataFrame, passage_words: int) -> DataFrame:
+    """Per ``key``, all ``runs`` of half a passage in the stretches for which a shared excerpt can have been chosen."""
+    width = passage_words // 2
+
+    def read_runs(encoded: list[bytes], seeds: list[list[int]]) -> list[pa.Array]:
+        words = Words(encoded, folding(lower=True))
+        owners = np.repeat(np.arange(len(seeds)), list(map(len, seeds)))
+        starts = np.concatenate(seeds) + words.bounds[owners]
+        low = np.maximum(starts - (passage_words - width), words.bounds[owners])
+        # A seed also stands for the equal excerpts that were left out up to one width after it.
+        high = np.minimum(starts + passage_words, words.bounds[owners + 1] - width + 1)
+        opened, closed = (np.bincount(edges, minlength=len(words.ids) + 1) for edges in (low, high))
+        first = np.flatnonzero(np.cumsum(opened - closed))
+        return [_per_text(words, first, first + width, node=RunHasher(words)(first, first + width).view(np.int64))]
+
+    seeds = lookup(excerpts, _shared_nodes(excerpts).select("node"), "node", "left_semi")
+    holders = _holders(texts, seeds.groupBy("key").agg(F.collect_set("word").alias("seeds")))
+    return map_texts(holders, read_runs, "runs array<struct<start: int, end: int, node: long>>", "seeds")
+
+
+def _passages(runs: DataFrame) -> DataFrame:
+    """Join the overlapping ``runs`` of each ``key``. All have the same number of words, so none holds another."""
+    in_order = Window.partitionBy("key").orderBy("start")
+    opens = F.lag("end", default=-1).over(in_order) < F.col("start")
+    closes = F.coalesce(F.lead("start").over(in_order) > F.col("end"), F.lit(True))
+    edges = runs.withColumns({"opens": opens, "closes": closes}).where("opens OR closes")
+    end = F.when(F.col("closes"), F.col("end")).otherwise(F.lead("end").over(in_order))
+    return edges.withColumn("end", end).where("opens").select("key", "start", "end")
 
 
 def _per_text(words: Words, first: np.ndarray, stop: np.ndarray, **fields: np.ndarray | pa.Array) -> pa.Array:
@@ -108,15 +149,27 @@ def _paragraph_sets(texts: DataFrame, paragraphs: DataFrame, nodes: DataFrame) -
 
     copies = lookup(paragraphs.drop("bands"), nodes, "node", "left_semi")
     chosen = copies.groupBy("node").agg(F.min(F.struct("key", "start", "end")).alias("at")).select("node", "at.*")
-    wanted = stored(chosen.groupBy("key").agg(F.collect_list(F.struct("node", "start", "end")).alias("wanted")))
-    holders = texts.join(join_side(wanted.select("key")), "key", "left_semi").dropDuplicates(["key"])
+    wanted = chosen.groupBy("key").agg(F.collect_list(F.struct("node", "start", "end")).alias("wanted"))
     schema = "found array<struct<node: long, shingles: array<long>>>"
-    return map_texts(holders.join(wanted, "key"), read_sets, schema, "wanted").select(F.inline("found"))
+    return map_texts(_holders(texts, wanted), read_sets, schema, "wanted").select(F.inline("found"))
+
+
+def _holders(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each row of ``wanted`` with the text of its ``key``."""
+    wanted = stored(wanted)
+    return texts.join(join_side(wanted.select("key")), "key", "left_semi").dropDuplicates(["key"]).join(wanted, "key")
+
+
+def _rank() -> Column:
+    return F.coalesce(F.col("key.doc_id"), F.lit(2**63 - 1))
+
+
+def _shared_nodes(units: DataFrame) -> DataFrame:
+    """Each ``node`` that documents with different ids have, and the ``first`` of those ids."""
+    clusters = units.groupBy("node").agg(F.min(_rank()).alias("first"), F.max(_rank()).alias("last"))
+    return stored(clusters.where("first < last").drop("last"))
 
 
 def _later_copies(units: DataFrame) -> DataFrame:
-    """Per ``key``, the ``spans`` of the units whose ``node`` also occurs in a document with a lower id."""
-    rank = F.coalesce(F.col("key.doc_id"), F.lit(2**63 - 1))
-    clusters = units.groupBy("node").agg(F.min(rank).alias("first"), F.max(rank).alias("last"))
-    later = lookup(units, stored(clusters.where("first < last").drop("last")), "node").where(rank > F.col("first"))
-    return later.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    """The ``key``, ``start`` and ``end`` of the units whose ``node`` also occurs in a document with a lower id."""
+    return lookup(units, _shared_nodes(units), "node").where(_rank() > F.col("first")).select("key", "start", "end")

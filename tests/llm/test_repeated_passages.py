@@ -30,6 +30,25 @@ def test_a_passage_inside_different_paragraphs_is_cut_from_the_later_ones(spark)
         assert set(runs_of(text.split(" "), 50)).isdisjoint(runs_of(texts[at % 10].split(" "), 50))
 
 
+def test_no_word_of_a_repeated_passage_remains(spark):
+    passages = [prose(at, 50 + 5 * at) for at in range(30)]
+    passages += [f"{prose(at, 3)} {f'echo{at} ' * (20 + at)}{prose(300 + at, 4)}" for at in range(30, 50)]
+    firsts = [f"{prose(400 + at, 90)} {passage} {prose(500 + at, 90)}" for at, passage in enumerate(passages)]
+    parts = [(prose(600 + at, 70 + at), passage, prose(700 + at, 90)) for at, passage in enumerate(passages)]
+    result = remove_repeated_passages(documents_of(spark, [*firsts, *map(" ".join, parts)]))
+    assert [row[1:] for row in rows(result, "doc_id", "text", "removed")] == [
+        *((text, []) for text in firsts),
+        *((f"{head} {tail}", [(len(head) + 1, len(head) + len(passage) + 2)]) for head, passage, tail in parts),
+    ]
+
+
+def test_a_passage_is_cut_whole_although_its_first_holder_has_only_a_part(spark):
+    passages = [prose(at, 60) for at in range(10)]
+    inner = [" ".join(passage.split(" ")[8:-8]) for passage in passages]
+    texts = [f"{prose(100 + at, 40)} {piece} {prose(200 + at, 40)}" for at, piece in enumerate(inner + passages * 2)]
+    assert cleaned(spark, texts)[20:] == [f"{prose(100 + at, 40)} {prose(200 + at, 40)}" for at in range(20, 30)]
+
+
 def test_cuts_keep_short_lines_and_line_breaks_and_update_the_length(spark):
     shared = prose(0, 12)
     texts = [f"Contents\n{shared}\n{shared}", f"Contents\n面馆 🌶\n\n{shared.upper().replace('É', 'é')}\nThe end"]

@@ -1,5 +1,6 @@
 """Helpers that build small input tables and compare results."""
 
+import gzip
 import io
 import itertools
 import json
@@ -103,7 +104,9 @@ def names_in(folder: Path) -> list[str]:
 
 
 def json_lines(folder: Path | str) -> list:
-    return [json.loads(line) for part in sorted(Path(folder).glob("part-*")) for line in part.read_bytes().splitlines()]
+    parts = sorted(Path(folder).glob("part-*"))
+    contents = (gzip.decompress(part.read_bytes()) if part.suffix == ".gz" else part.read_bytes() for part in parts)
+    return [json.loads(line) for content in contents for line in content.splitlines()]
 
 
 def plan(frame: DataFrame) -> str:

@@ -110,6 +110,14 @@ def test_the_shared_grab_table_has_a_fixed_layout(spark, grab_data, output):
     assert rows(published.where("month <> ''"), *shown) == [("Final OP", "2026-02", "t1", "0", "")]
 
 
+def test_published_records_keep_every_key_in_little_room(spark, tables, output):
+    data = tables(export_files=[{}], grab_ledger=[{"transaction_id": f"t{at}"} for at in range(300)])
+    publishing.grab_master_publish(spark, data, output=str(output))
+    folder = output / "shared" / "grab_records"
+    assert [len(record) for record in json_lines(folder)] == [74] * 300
+    assert sum(part.stat().st_size for part in folder.glob("part-*")) < 300 * 200
+
+
 def test_each_outlet_of_an_account_gets_all_its_lines(spark, grab_data, output):
     assert masters.account_fan_out(spark, grab_data, output=str(output)).count() == 12
     assert read_keyed_report(spark, f"{output}/grab/outlet_lines", "label", "Warung_Pusat").count() == 6

@@ -103,3 +103,8 @@ def test_a_warehouse_load_keeps_every_cell_but_shuffles_it_once(spark, data, out
     raw = json.loads(Warehouse(spark, str(output)).staging(GRAB).read().where("long_order_id = 'A-0'").first().raw_json)
     assert (raw["description"], raw["total"], raw["extras"]) == (long_cell(0), None, {"booking_id": "B-1"})
     assert sum(shuffled.values()) < 1.5 * ALL_CELLS
+
+
+def test_staging_shuffles_whole_lines_once(spark, data, shuffled):
+    assert warehouse.grab_staging_upsert(spark, data).count() == LINES
+    assert shuffled["stg_grab_orders"] < 1.5 * ALL_CELLS

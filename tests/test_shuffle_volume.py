@@ -108,3 +108,12 @@ def test_a_warehouse_load_keeps_every_cell_but_shuffles_it_once(spark, data, out
 def test_staging_shuffles_whole_lines_once(spark, data, shuffled):
     assert warehouse.grab_staging_upsert(spark, data).count() == LINES
     assert shuffled["stg_grab_orders"] < 1.5 * ALL_CELLS
+
+
+def test_a_fact_refresh_finds_its_rejects_without_shuffling_the_other_lines(spark, data, output, shuffled):
+    assert warehouse.grab_fact_refresh(spark, data, warehouse=str(output)).count() == LINES
+    assert rows(Warehouse(spark, str(output)).rejects(GRAB).read(), "reason", "description") == [
+        ("missing_order_id", long_cell(LINES + 1)),
+        ("repeated_in_batch", long_cell(LINES)),
+    ]
+    assert shuffled["rejected_grab_orders"] < ALL_CELLS / 10

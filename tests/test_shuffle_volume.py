@@ -11,6 +11,7 @@ from ledgerspark.operators.joins import sifted
 from ledgerspark.plans import warehouse
 from ledgerspark.sinks.tables import StoredTable
 from ledgerspark.sources.lines import filled_cells, packed, unpacked
+from ledgerspark.streaming.ledger import stream_warehouse_corrections
 from ledgerspark.warehouse.staging import GRAB
 from ledgerspark.warehouse.store import Warehouse
 from tests.support import rows
@@ -117,3 +118,8 @@ def test_a_fact_refresh_finds_its_rejects_without_shuffling_the_other_lines(spar
         ("repeated_in_batch", long_cell(LINES)),
     ]
     assert shuffled["rejected_grab_orders"] < ALL_CELLS / 10
+
+
+def test_streamed_corrections_shuffle_whole_lines_once(spark, data, shuffled):
+    assert stream_warehouse_corrections(spark, data).count() == LINES
+    assert sum(shuffled.values()) < 1.5 * ALL_CELLS

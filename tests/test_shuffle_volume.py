@@ -9,6 +9,8 @@ import pytest
 
 from ledgerspark.operators.joins import sifted
 from ledgerspark.plans import warehouse
+from ledgerspark.plans.inputs import Run
+from ledgerspark.plans.masters import full_ledger_master
 from ledgerspark.sinks.tables import StoredTable
 from ledgerspark.sources.lines import filled_cells, packed, unpacked
 from ledgerspark.streaming.ledger import stream_warehouse_corrections
@@ -123,3 +125,10 @@ def test_a_fact_refresh_finds_its_rejects_without_shuffling_the_other_lines(spar
 def test_streamed_corrections_shuffle_whole_lines_once(spark, data, shuffled):
     assert stream_warehouse_corrections(spark, data).count() == LINES
     assert sum(shuffled.values()) < 1.5 * ALL_CELLS
+
+
+def test_a_ledger_master_shuffles_whole_lines_once(spark, data, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    master = full_ledger_master(Run(spark, data))
+    assert shuffled_bytes(master) < 1.5 * ALL_CELLS
+    assert rows(master.where("long_order_id = 'A-0'"), "description", "booking_id") == [(long_cell(0), "B-1")]

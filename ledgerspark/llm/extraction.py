@@ -6,9 +6,13 @@ it furniture: reader comments are unique text, and a host with one page has noth
 
 A large host is dealt into *cohorts* of bounded size, so that no task holds a whole host. They are units of work only:
 their counts of runs and their totals per slot are added up, and every block is judged on those of its whole host.
+The hashes of all runs outweigh the pages, so they are added up in several passes, each freeing its disk for the next.
 """
 
+import zlib
+from contextvars import copy_context
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +27,20 @@ from ledgerspark.llm.html_blocks import DECLARED, FURNITURE, read_blocks
 from ledgerspark.llm.shingles import scrambled
 from ledgerspark.llm.suffix_array import pages_sharing
 from ledgerspark.llm.words import Words, bounds_of, lists_of, map_texts, ranges
+from ledgerspark.operators.columns import stack
 from ledgerspark.operators.joins import lookup
+from ledgerspark.workspace import own_scratch
 
 # A task adds up about as many runs as this many cohorts have.
 COHORTS_PER_BUCKET = 4
 
+# Runs are added up in at most this many passes of equal size, which are laid out over this many groups of hosts.
+COUNTING_PASSES = 5
+HOST_GROUPS = 1024
+
 _UNIT = ["host", "cohort", "piece"]
 _UNIT_COLUMNS = "host string, cohort long, piece long"
+_PAGE_ORDER = [("draw", "ascending"), ("content", "ascending")]
 _RUN_COLUMNS = "runs array<long>, pages array<long>"
 _SLOT_TOTALS = ["chars", "repeated_chars", "article_repeated_chars"]
 _RUN_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -73,53 +84,79 @@ def extract_main_text(
     if rule.run_tokens != article_rule.run_tokens:
         raise ValueError("both rules must use the same run length")
 
-    def count_runs(cohort: pa.Table) -> pa.Table:
-        runs, counts = _Cohort(cohort, rule, article_rule).run_counts()
-        buckets = runs % -(-cohort["cohorts"][0].as_py() // COHORTS_PER_BUCKET)
-        first, lists = _run_lists(buckets, runs, counts)
-        return _of_unit(cohort, {"bucket": buckets[first], **lists})
-
-    def total_slots(cohort: pa.Table, host_runs: pa.Table) -> pa.Table:
-        blocks = _Cohort(cohort, rule, article_rule)
-        return _of_unit(cohort, blocks.slot_totals(blocks.sharing_from(host_runs)))
+    def runs_of_pass(shares: dict[int, tuple[float, float]]) -> DataFrame:
+        def count_runs(cohort: pa.Table) -> pa.Table:
+            start, stop = shares[cohort["group"][0].as_py()]
+            runs, counts = _Cohort(cohort, rule, article_rule).run_counts()
+            places = (runs >> 32) / 2**32 + 0.5
+            runs, counts = (values[(start <= places) & (places < stop)] for values in (runs, counts))
+            buckets = runs % -(-cohort["cohorts"][0].as_py() // COHORTS_PER_BUCKET)
+            first, lists = _run_lists(buckets, runs, counts)
+            return _of_unit(cohort, {"bucket": buckets[first], **lists})
+
+        cohorts = large.where(F.col("group").isin(*shares)).groupBy(*_UNIT)
+        counted = cohorts.applyInArrow(count_runs, f"{_UNIT_COLUMNS}, bucket long, {_RUN_COLUMNS}")
+        return stored(_host_runs(counted, min(rule.pages, article_rule.pages)))
+
+    def weigh(cohort: pa.Table, host_runs: pa.Table) -> pa.Table:
+        blocks = _Cohort(cohort.sort_by(_PAGE_ORDER), rule, article_rule)
+        evidence = blocks.evidence(blocks.sharing_from(host_runs), cohort["host_pages"][0].as_py())
+        found = (blocks.slot_totals(evidence), {"evidence": pa.array([np.packbits(evidence).tobytes()], pa.binary())})
+        return pa.concat_tables([_of_unit(cohort, columns) for columns in found], promote_options="default")
+
+    def weighed_half(runs: DataFrame, half: int) -> DataFrame:
+        chosen = F.pmod(F.xxhash64(*_UNIT), F.lit(2)) == half
+        cohorts, host_runs = (rows.where(chosen).groupBy(*_UNIT) for rows in (large, runs))
+        slot_columns = ", ".join(f"{name} long" for name in ("slot", *_SLOT_TOTALS))
+        schema = f"{_UNIT_COLUMNS}, {slot_columns}, evidence binary"
+        return stored(cohorts.cogroup(host_runs).applyInArrow(weigh, schema))
 
     def extract(cohort: pa.Table, of_host: pa.Table) -> pa.Table:
+        cohort = cohort.sort_by(_PAGE_ORDER)
         blocks = _Cohort(cohort, rule, article_rule)
         if cohort["cohorts"][0].is_valid:
-            sharing, host_pages = blocks.sharing_from(of_host), cohort["host_pages"][0].as_py()
+            bits = np.frombuffer(of_host["evidence"].drop_null()[0].as_py(), np.uint8)
+            evidence = np.unpackbits(bits)[: 4 * len(blocks.roles)].astype(bool).reshape(2, 2, len(blocks.roles))
             slots = of_host.filter(pc.is_valid(of_host["slot"])).sort_by("slot")
             totals = {name: slots[name].to_numpy() for name in _SLOT_TOTALS}
         else:
-            sharing, host_pages = blocks.own_sharing(), len(cohort["content"].unique())
-            totals = blocks.slot_totals(sharing)
-        is_template = blocks.template(sharing, totals, host_pages)
+            evidence = blocks.evidence(blocks.own_sharing(), len(cohort["content"].unique()))
+            totals = blocks.slot_totals(evidence)
+        is_template = blocks.template(evidence, totals)
         texts = blocks.joined(~is_template & (blocks.roles != FURNITURE))
         result = cohort.select(["page_id", "url"]).append_column("text", texts)
         return result.append_column("template_chars", pa.array(blocks.chars_per_page(is_template)))
 
     hosted = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), F.col("html").alias("text"))
     sized = hosted.withColumns({"draw": F.xxhash64("page_id", "url", "text"), "bytes": F.octet_length("text")})
-    parsed = stored(map_texts(sized, _parse, "text string, slots array<int>, roles array<tinyint>, content long"))
-    dealt = _dealt(parsed, cohort_pages, cohort_bytes)
+    parsed_columns = "text binary, text_bytes long, slots array<int>, roles array<tinyint>, content long"
+    dealt = _dealt(stored(map_texts(sized, _parse, parsed_columns)), cohort_pages, cohort_bytes)
 
     # A host of one cohort has all its counts in one task already.
-    large = dealt.where("cohorts > 1").drop("page_id", "url").groupBy(*_UNIT)
-    counted = large.applyInArrow(count_runs, f"{_UNIT_COLUMNS}, bucket long, {_RUN_COLUMNS}")
-    runs = stored(_host_runs(counted, min(rule.pages, article_rule.pages)))
-    slot_columns = ", ".join(f"{name} long" for name in ("slot", *_SLOT_TOTALS))
-    slots = stored(large.cogroup(runs.groupBy(*_UNIT)).applyInArrow(total_slots, f"{_UNIT_COLUMNS}, {slot_columns}"))
+    group = F.pmod(F.xxhash64("host"), F.lit(HOST_GROUPS))
+    large = dealt.where("cohorts > 1").drop("page_id", "url").withColumn("group", group)
+    sizes = dict(large.groupBy("group").agg(F.sum(F.col("text_bytes") + 1)).collect())
+    # The runs are removed once they have been boiled down to a few bits per block, which are stored to last.
+    lasting = copy_context()
+    with own_scratch(pages.sparkSession):
+        runs = stack(map(runs_of_pass, _passes(sizes, cohort_bytes)))
+        weighed = stack(lasting.run(weighed_half, runs, half) for half in range(2))
+    slots = weighed.where("slot IS NOT NULL")
     sums = slots.groupBy("host", "slot").agg(*(F.sum(name).alias(name) for name in _SLOT_TOTALS))
-    of_hosts = runs.unionByName(lookup(slots.drop(*_SLOT_TOTALS), sums, ["host", "slot"]), allowMissingColumns=True)
+    of_hosts = stack([weighed.where("slot IS NULL"), lookup(slots.select(*_UNIT, "slot"), sums, ["host", "slot"])])
 
     schema = hosted.select("page_id", "url").schema.add("text", "string").add("template_chars", "long")
     return dealt.groupBy(*_UNIT).cogroup(of_hosts.groupBy(*_UNIT)).applyInArrow(extract, schema)
 
 
-def _parse(pages: list[bytes]) -> tuple[list, list, list, list]:
+def _parse(pages: list[bytes]) -> tuple[list, list, list, list, list]:
+    """Each page's blocks. Their text is compressed here, more tightly than a shuffle would."""
     parsed = [read_blocks(page.decode(errors="replace")) for page in pages]
     contents = ("\n".join(block.text for block in blocks if block.role != FURNITURE) for blocks in parsed)
+    texts = ["\n".join(block.text for block in blocks).encode() for blocks in parsed]
     return (
-        ["\n".join(block.text for block in blocks) for blocks in parsed],
+        [zlib.compress(text) for text in texts],
+        [len(text) for text in texts],
         [[block.slot for block in blocks] for blocks in parsed],
         [[block.role for block in blocks] for blocks in parsed],
         [xxhash.xxh3_64_intdigest(content.encode()) - 2**63 for content in contents],
@@ -145,7 +182,22 @@ def _dealt(parsed: DataFrame, cohort_pages: int, cohort_bytes: int) -> DataFrame
         "piece": F.pmod("draw", F.coalesce("pieces", F.lit(1))),
     }
     joined = parsed.join(large_hosts, "host", "left").join(much_copied, ["host", "content"], "left")
-    return joined.withColumns(places).drop("draw", "bytes", "pieces")
+    return joined.withColumns(places).drop("bytes", "pieces")
+
+
+def _passes(sizes: dict[int, int], least_size: int) -> list[dict[int, tuple[float, float]]]:
+    """Cut groups of these ``sizes`` into equal passes. Each takes of some groups a range, within 0 to 1, of the runs.
+
+    Only a group that lies across a cut is read by more than one pass.
+    """
+    groups = sorted(sizes, key=sizes.get, reverse=True)
+    edges = bounds_of([sizes[group] for group in groups])
+    cuts = np.linspace(0, edges[-1], min(COUNTING_PASSES, 1 + edges[-1] // least_size) + 1)
+    done = np.clip((cuts[:, None] - edges[:-1]) / np.diff(edges), 0, 1).tolist()
+    return [
+        {group: (start, stop) for group, start, stop in zip(groups, before, after) if start < stop}
+        for before, after in pairwise(done)
+    ]
 
 
 def _host_runs(counted: DataFrame, least_pages: int) -> DataFrame:
@@ -154,10 +206,12 @@ def _host_runs(counted: DataFrame, least_pages: int) -> DataFrame:
     def add_up(bucket: pa.Table) -> pa.Table:
         runs, counts = (pc.list_flatten(bucket[name]).to_numpy() for name in ("runs", "pages"))
         senders = np.repeat(np.arange(len(bucket)), pc.list_value_length(bucket["runs"]).to_numpy())
-        cohorts = np.unique(bucket["cohort"].to_numpy(), return_inverse=True)[1][senders]
         numbers = np.unique(runs, return_inverse=True)[1]
+        may_repeat = np.bincount(numbers, counts)[numbers] >= least_pages
+        runs, counts, senders, numbers = (values[may_repeat] for values in (runs, counts, senders, numbers))
+        cohorts = np.unique(bucket["cohort"].to_numpy(), return_inverse=True)[1][senders]
         # The pieces of a cohort hold copies of one page, which counts once.
-        once = np.unique(cohorts * len(runs) + numbers, return_index=True)[1]
+        once = np.unique(numbers * len(bucket) + cohorts, return_index=True)[1]
         totals = np.bincount(numbers[once], counts[once]).astype(np.int64)[numbers]
         is_repeated = totals >= least_pages
         senders = senders[is_repeated]
@@ -186,7 +240,8 @@ class _Cohort:
     """
 
     def __init__(self, pages: pa.Table, rule: TemplateRule, article_rule: TemplateRule):
-        texts = [line for page in pages["text"].cast(pa.binary()).to_pylist() if page for line in page.split(b"\n")]
+        contents = map(zlib.decompress, pages["text"].to_pylist())
+        texts = [line for page in contents if page for line in page.split(b"\n")]
         self._texts = pa.array(texts, pa.string())
         self._chars = pc.utf8_length(self._texts).to_numpy()
         self._page_bounds = bounds_of(pc.list_value_length(pages["slots"]).to_numpy())
@@ -222,26 +277,33 @@ class _Cohort:
         runs, counts = (pc.list_flatten(listed[name]).combine_chunks() for name in ("runs", "pages"))
         return self._at_run_starts(counts.take(pc.index_in(self._run_hashes(), runs)).fill_null(0).to_numpy())
 
-    def slot_totals(self, sharing: np.ndarray) -> dict[str, np.ndarray]:
+    def evidence(self, sharing: np.ndarray, host_pages: int) -> np.ndarray:
+        """By the rule and then by the article rule: which blocks are repeated, and which are all over their host."""
+
+        def by(rule: TemplateRule) -> list[np.ndarray]:
+            least_pages = (rule.pages, max(rule.pages, rule.host_share * host_pages))
+            return [self._covered(sharing, least) >= rule.coverage for least in least_pages]
+
+        return np.array([by(self._rule), by(self._article_rule)])
+
+    def slot_totals(self, evidence: np.ndarray) -> dict[str, np.ndarray]:
         """For each ``slot`` in rising order, its characters, and those in blocks that either rule finds repeated."""
-        repeated = (self._covered(sharing, rule.pages) >= rule.coverage for rule in (self._rule, self._article_rule))
-        sums = (np.bincount(self._slots, self._chars * chosen).astype(np.int64) for chosen in (True, *repeated))
+        sums = (np.bincount(self._slots, self._chars * chosen).astype(np.int64) for chosen in (True, *evidence[:, 0]))
         return {"slot": self._slot_keys.astype(np.int64), **dict(zip(_SLOT_TOTALS, sums))}
 
-    def template(self, sharing: np.ndarray, totals: dict[str, np.ndarray], host_pages: int) -> np.ndarray:
+    def template(self, evidence: np.ndarray, totals: dict[str, np.ndarray]) -> np.ndarray:
         """Which blocks are boilerplate. An article that would lose most of its text is a near copy, and stays."""
 
-        def boilerplate(rule: TemplateRule, repeated_chars: np.ndarray) -> np.ndarray:
-            is_repeated = self._covered(sharing, rule.pages) >= rule.coverage
-            is_everywhere = self._covered(sharing, max(rule.pages, rule.host_share * host_pages)) >= rule.coverage
+        def boilerplate(rule: TemplateRule, found: np.ndarray, repeated_chars: np.ndarray) -> np.ndarray:
+            is_repeated, is_everywhere = found
             repeated_share = repeated_chars / totals["chars"]
             return is_everywhere | (is_repeated & (repeated_share[self._slots] >= rule.slot_share))
 
         is_declared = self.roles == DECLARED
-        in_articles = is_declared & boilerplate(self._article_rule, totals["article_repeated_chars"])
+        in_articles = is_declared & boilerplate(self._article_rule, evidence[1], totals["article_repeated_chars"])
         most_chars = self._article_rule.coverage * self.chars_per_page(is_declared)
         is_near_copy = self.chars_per_page(in_articles) > most_chars
-        elsewhere = boilerplate(self._rule, totals["repeated_chars"])
+        elsewhere = boilerplate(self._rule, evidence[0], totals["repeated_chars"])
         return np.where(is_declared, in_articles & ~is_near_copy[self._pages], elsewhere)
 
     def joined(self, chosen: np.ndarray) -> pa.Array:

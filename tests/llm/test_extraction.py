@@ -1,10 +1,13 @@
 """Main text by markup and by a host's repeats. The pages are made up for the tests."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ledgerspark.llm import extraction
 from ledgerspark.llm.extraction import extract_main_text
 from ledgerspark.llm.html_blocks import FURNITURE, read_blocks
 from ledgerspark.llm.suffix_array import pages_sharing, suffix_array
@@ -86,6 +89,28 @@ def test_rotating_notices_are_counted_over_the_whole_host(spark, cohort_pages):
     ]
 
 
+def test_runs_are_added_up_a_share_at_a_time_and_then_removed(spark, monkeypatch):
+    def page(at):
+        return f"<div class=b>{prose(1_000 + at % 20, 15)}</div><div class=c>{prose(at, 100)}</div>"
+
+    def add_up(counted, least_pages):
+        shipped.append(counted.selectExpr("sum(size(runs))").first()[0])
+        return host_runs(counted, least_pages)
+
+    def store(frame):
+        kept = stored(frame)
+        run_files.extend(kept.inputFiles() if "runs" in kept.columns else [])
+        return kept
+
+    shipped, run_files, host_runs, stored = [], [], extraction._host_runs, extraction.stored
+    monkeypatch.setattr(extraction, "_host_runs", add_up)
+    monkeypatch.setattr(extraction, "stored", store)
+    sites = {"large.example": list(map(page, range(120))), "small.example": list(map(page, range(60)))}
+    assert extracted(spark, sites, cohort_bytes=10_000) == [prose(at, 100) for at in (*range(120), *range(60))]
+    assert max(shipped) < sum(shipped) / 4
+    assert run_files and not any(Path.from_uri(file).exists() for file in run_files)
+
+
 def test_copies_spread_over_many_tasks_count_as_one_page(spark):
     copies = [f"<nav>{at}</nav><div class=b>{prose(9, 15)}</div><div>{prose(at % 2, 30)}</div>" for at in range(20)]
     third = f"<div class=b>{prose(9, 15)}</div><div>{prose(2, 30)}</div>"

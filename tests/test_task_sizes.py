@@ -51,6 +51,15 @@ def test_staging_loads_and_rewrites_in_bounded_tasks(spark, data, output, outgro
     assert most_rows_of_a_task(output / "stg_grab_orders") <= ORDERS / 4
 
 
+@pytest.mark.parametrize("job", [warehouse.grab_fact_refresh, warehouse.warehouse_load])
+def test_facts_are_staged_and_built_in_bounded_tasks(spark, data, output, outgrown, configure, job):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    facts = job(spark, data, warehouse=str(output))
+    assert facts.count() == ORDERS and rows(facts.where("status = 'Cancelled'"), "external_id") == [("A-0",)]
+    assert most_rows_of_a_task(output / "stg_grab_orders") <= ORDERS / 4
+    assert most_rows_of_a_task(output / "fact_transactions") <= ORDERS / 4
+
+
 def test_finer_settings_hold_and_even_a_failed_load_leaves_the_session_as_it_was(spark, configure, outgrown):
     configure({SPLIT_SIZE: "8KB"})
     before = spark.conf.getAll

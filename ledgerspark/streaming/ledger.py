@@ -10,11 +10,11 @@ from ledgerspark.operators.ranking import keep_first
 from ledgerspark.periods import DEFAULT_RUN_TIME
 from ledgerspark.sinks.tables import StoredTable
 from ledgerspark.sources.ledger import LINE, transaction_key, typed
-from ledgerspark.sources.tables import stream_table
+from ledgerspark.sources.tables import read_table, stream_table
 from ledgerspark.streaming.runner import catch_up, for_each_batch
 from ledgerspark.warehouse.staging import GRAB, staged_rows
 from ledgerspark.warehouse.store import Warehouse
-from ledgerspark.workspace import output_folder, together
+from ledgerspark.workspace import bounded_tasks, output_folder, tasks_for, together
 
 
 def typed_lines(ledger: DataFrame) -> DataFrame:
@@ -83,9 +83,14 @@ def stream_warehouse_corrections(
     def load(batch: DataFrame) -> None:
         together(batch.sparkSession, lambda: merge(batch), lambda: store.set_aside(GRAB, batch))
 
-    for_each_batch(lines, load, f"{store.root}/progress/corrections", store.facts)
+    # One batch may hold all that has landed, and a stream keeps the settings that it starts with.
+    with bounded_tasks(read_table(spark, data_dir, "grab_ledger")):
+        for_each_batch(lines, load, f"{store.root}/progress/corrections", store.facts)
     staged = store.staging(GRAB).read().selectExpr("long_order_id AS external_id", "last_file_id", "store_id", "total")
     facts = store.facts.read().where(F.col("platform") == GRAB.platform)
+    # This join runs only when the caller reads the result, so it names its own number of tasks.
+    tasks = tasks_for(staged.count())
+    facts, staged = (table.repartition(tasks, "external_id") for table in (facts, staged))
     return facts.join(staged, "external_id").select(
         "external_id", "last_file_id", "store_id", "group_code", "created_on", "status", "total", "net_sales", "revenue"
     )

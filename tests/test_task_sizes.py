@@ -8,6 +8,7 @@ import pytest
 
 from ledgerspark import workspace
 from ledgerspark.plans import warehouse
+from ledgerspark.streaming.ledger import stream_warehouse_corrections
 from tests.support import rows
 from tests.test_shuffle_volume import long_cell
 
@@ -60,6 +61,15 @@ def test_facts_are_staged_and_built_in_bounded_tasks(spark, data, output, outgro
     assert most_rows_of_a_task(output / "fact_transactions") <= ORDERS / 4
 
 
+def test_a_backlog_is_streamed_and_read_back_in_bounded_tasks(spark, data, output, outgrown, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stream_warehouse_corrections(spark, data, warehouse=str(output)).write.parquet(f"{output}/result")
+    orders = spark.read.parquet(f"{output}/result")
+    assert orders.count() == ORDERS and rows(orders.where("status = 'Cancelled'"), "external_id") == [("A-0",)]
+    for table in ("stg_grab_orders", "fact_transactions", "result"):
+        assert most_rows_of_a_task(output / table) <= ORDERS / 4
+
+
 def test_finer_settings_hold_and_even_a_failed_load_leaves_the_session_as_it_was(spark, configure, outgrown):
     configure({SPLIT_SIZE: "8KB"})
     before = spark.conf.getAll
